@@ -1,0 +1,115 @@
+"""Jobs that make synthetic data: a stand-in as large as a real data set, or one of any size.
+
+A stand-in takes only row keys and the number of merchants from the real sources, so it can leave
+production for staging systems and load tests.
+"""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from settlekit.books import Books
+from settlekit.quality.profiles import freshness
+from settlekit.session import side_by_side
+from settlekit.sources.layouts import CORE_SOURCES, MERCHANTS, RESULTS, RUNS, SOURCES, TRANSACTIONS
+from settlekit.storage.deliveries import write_settlement_files, write_transaction_extracts
+from settlekit.storage.scratch import materialize, output_folder
+from settlekit.storage.tables import write_parquet
+from settlekit.synthetic import payments as synthetic
+from settlekit.synthetic.scenario import NO_DEFECTS, DefectRates, Scenario
+
+
+def _numbers(spark: SparkSession, count: int) -> DataFrame:
+    return spark.range(1, count + 1).toDF("key")
+
+
+def _stand_in(spark: SparkSession, source_dir: str, seed: int) -> tuple[DataFrame, Scenario]:
+    """A planned payment for each row key of the real transactions, and their scenario."""
+    books = Books(spark, source_dir)
+    merchants = books.merchant_log.select("merchant_id").distinct().count()
+    scenario = Scenario(seed, merchants=max(merchants, 1))
+    keys = books.transaction_log.select(F.col("id").alias("key")).distinct()
+    return synthetic.plan_payments(keys, scenario), scenario
+
+
+def _write_sources(payments: DataFrame, scenario: Scenario, folder: str) -> DataFrame:
+    """Write a complete source folder, and return the size and the dates of each source in it."""
+    spark, payments = payments.sparkSession, materialize(payments)
+    lines = synthetic.as_filed(synthetic.processor_settlements(payments, scenario), scenario)
+    changes = synthetic.internal_changes(payments, scenario)
+    register = synthetic.merchant_register(_numbers(spark, scenario.merchants), scenario)
+    books = Books(spark, folder)
+
+    def write(source: str, typed: DataFrame) -> None:
+        write_parquet(SOURCES[source].render(typed), books.path(source))
+
+    side_by_side(
+        spark,
+        lambda: write_transaction_extracts(changes, folder, scenario.schema_change),
+        lambda: write_settlement_files(lines, folder),
+        lambda: write("reconciliation_results", synthetic.stored_results(payments)),
+        lambda: write("reconciliation_runs", synthetic.run_changes(payments, scenario)),
+        lambda: write("enterprise_company", register),
+    )
+    return freshness({source: books.raw(source) for source in CORE_SOURCES})
+
+
+def stand_in_payments(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """The plan behind a stand-in: each payment with its drawn outcome, currency and status."""
+    return _stand_in(spark, source_dir, seed)[0]
+
+
+def stand_in_merchants(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """A synthetic register extract, with a merchant for each row key of the real one."""
+    keys = Books(spark, source_dir).merchant_log.select(F.col("id").alias("key")).distinct()
+    return MERCHANTS.render(synthetic.merchant_register(keys, Scenario(seed)))
+
+
+def stand_in_transactions(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """The transaction changes of a stand-in, in the format of the extracts."""
+    return TRANSACTIONS.render(synthetic.internal_changes(*_stand_in(spark, source_dir, seed)))
+
+
+def stand_in_settlements(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """The settlements of a stand-in, typed: what a faultless load of its files must give."""
+    return synthetic.processor_settlements(*_stand_in(spark, source_dir, seed))
+
+
+def stand_in_lines(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """The settlement lines of a stand-in as they are filed, with their formatting defects."""
+    payments, scenario = _stand_in(spark, source_dir, seed)
+    return synthetic.as_filed(synthetic.processor_settlements(payments, scenario), scenario)
+
+
+def stand_in_results(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """The stored results of a stand-in, in the format of the extract."""
+    return RESULTS.render(synthetic.stored_results(stand_in_payments(spark, source_dir, seed)))
+
+
+def stand_in_runs(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """The run change log of a stand-in, in the format of the extract."""
+    return RUNS.render(synthetic.run_changes(*_stand_in(spark, source_dir, seed)))
+
+
+def stand_in_dataset(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, seed: int = 42
+) -> DataFrame:
+    """Write a whole stand-in as a new source folder, and return the size of each source in it."""
+    return _write_sources(*_stand_in(spark, source_dir, seed), output_folder(spark, output_dir))
+
+
+def generate_dataset(
+    spark: SparkSession,
+    output_dir: str,
+    payments: int = 1_000_000,
+    days: int = Scenario.days,
+    merchants: int = Scenario.merchants,
+    first_date: date = Scenario.first_date,
+    seed: int = Scenario.seed,
+    clean: bool = False,
+) -> DataFrame:
+    """Write a new source folder with any number of payments, with defects unless it is `clean`."""
+    scenario = Scenario(seed, first_date, days, merchants, NO_DEFECTS if clean else DefectRates())
+    planned = synthetic.plan_payments(_numbers(spark, payments), scenario)
+    return _write_sources(planned, scenario, output_folder(spark, output_dir))

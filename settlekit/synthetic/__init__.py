@@ -1,0 +1 @@
+"""Synthetic sources derived from any keyed table, for staging systems and load tests."""

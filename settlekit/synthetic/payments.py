@@ -1,0 +1,214 @@
+"""Synthetic payments, and each source as a view of them.
+
+`plan_payments` decides everything about a payment from its key. The sources are projections and
+filters of that plan, so they agree with each other without a join, on any number of executors.
+"""
+
+from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from settlekit.domain import (
+    HIGHEST_AMOUNT,
+    INSERT,
+    LOWEST_AMOUNT,
+    MISMATCHED,
+    REVERSED,
+    SETTLED,
+    SETTLEMENT_FIELDS,
+    UNRECONCILED_INTERNAL,
+    UNRECONCILED_PROCESSOR,
+)
+from settlekit.functions.draws import Draws
+from settlekit.functions.identifiers import daily_file_name, hyphenate_uuid
+from settlekit.functions.measures import has_category
+from settlekit.functions.money import MONEY, clamp, difference, from_cents
+from settlekit.functions.times import DAY, HOUR, MINUTE, format_instant, midnight, shift, utc_date
+from settlekit.operators.runs import as_change_log, number_runs
+from settlekit.operators.settlements import evaluated_once, standard_text
+from settlekit.synthetic import scenario as mixes
+from settlekit.synthetic.scenario import Scenario
+
+REGISTER_OPENED = date(2024, 1, 1)
+RUN_START_HOUR = 2
+
+
+def _merchant_id(number: Column) -> Column:
+    return F.format_string("MERCH_%04d", number)
+
+
+def _uuid(draws: Draws, purpose: str) -> Column:
+    """A version 4 UUID."""
+    versioned = F.overlay(draws.digest(purpose), F.lit("4"), 13)
+    return hyphenate_uuid(F.overlay(versioned, draws.choice(f"{purpose}-variant", "89ab"), 17))
+
+
+def plan_payments(keys: DataFrame, scenario: Scenario) -> DataFrame:
+    """One payment for each distinct, positive `key`, with its outcome and what both sides see.
+
+    The amount of a side that doesn't know the payment is null.
+    """
+    draws = Draws(scenario.seed, "key")
+    second = draws.integer("created", 0, scenario.days * DAY - 1)
+    drawn_amount = draws.log_normal("amount", mixes.AMOUNT_MU, mixes.AMOUNT_SIGMA).cast(MONEY)
+    delay = F.when(
+        draws.chance("late", scenario.defects.late_settlement), draws.integer("delay", 8, 15) * DAY
+    ).otherwise(draws.integer("delay", 1, 48) * HOUR)
+    traits = {
+        "transaction_id": _uuid(draws, "id"),
+        "merchant_id": _merchant_id(draws.integer("merchant", 1, scenario.merchants)),
+        "category": draws.weighted("category", mixes.CATEGORY_SHARES),
+        "currency": draws.weighted("currency", mixes.CURRENCY_SHARES),
+        "status": draws.weighted("status", mixes.STATUS_SHARES),
+        "created_at": shift(midnight(F.lit(scenario.first_date)), second),
+        "amount": clamp(drawn_amount, LOWEST_AMOUNT, HIGHEST_AMOUNT),
+    }
+    gap_cents = F.when(has_category(MISMATCHED), draws.integer("gap", 5, 500)).otherwise(
+        draws.chance("gap", mixes.ROUNDING_RATE).cast("int")
+    )
+    reported = F.col("amount") + from_cents(gap_cents * draws.choice("direction", (-1, 1)))
+    reported = F.greatest(reported, F.lit(Decimal("0.01"))).cast(MONEY)
+    is_recorded, is_filed = ~has_category(UNRECONCILED_PROCESSOR), ~has_category(UNRECONCILED_INTERNAL)
+    sides = {
+        "internal_amount": F.when(is_recorded, F.col("amount")),
+        "processor_amount": F.when(is_filed, reported),
+        "settled_at": F.when(is_filed, shift("created_at", delay)),
+    }
+    return keys.select("key", evaluated_once(traits)).withColumns(sides).drop("amount")
+
+
+def merchant_register(keys: DataFrame, scenario: Scenario) -> DataFrame:
+    """A typed change log with one inserted merchant for each `key`."""
+    draws, key = Draws(scenario.seed, "key"), F.col("key")
+    registered = shift(midnight(F.lit(REGISTER_OPENED)), draws.integer("registered", 0, 365), DAY)
+    document = [draws.integer("owner", 10**7, 10**8 - 1), draws.integer("branch", 0, 10**6 - 1)]
+    return keys.select(
+        key.alias("id"),
+        _merchant_id(key).alias("merchant_id"),
+        F.format_string("Empresa %04d LTDA", key).alias("legal_name"),
+        F.format_string("Loja %04d", key).alias("trade_name"),
+        F.format_string("%08d%06d", *document).alias("tax_document"),
+        draws.choice("industry", mixes.INDUSTRY_CODES).alias("primary_cnae"),
+        registered.alias("created_at"),
+        shift(registered, draws.integer("amended", 0, 180), DAY).alias("updated_at"),
+        F.lit(INSERT).alias("op"),
+        registered.alias("changed_at"),
+    )
+
+
+def internal_changes(payments: DataFrame, scenario: Scenario) -> DataFrame:
+    """The typed change log of the recorded payments, with lost merchants and replayed inserts.
+
+    A replay comes a second later, under an id beyond all keys.
+    """
+    draws, defects = Draws(scenario.seed, "key"), scenario.defects
+    has_method = draws.chance("has-method", mixes.PAYMENT_METHOD_RATE) & (
+        F.col("created_at") >= F.lit(scenario.schema_change)
+    )
+    keeps_merchant = ~draws.chance("lost-merchant", defects.missing_merchant)
+    replays = draws.chance("replay", defects.replayed_insert).cast("int")
+    return (
+        payments.where(F.col("internal_amount").isNotNull())
+        .withColumn("replay_no", F.explode(F.sequence(F.lit(0), replays)))
+        .select(
+            (F.col("key") + F.col("replay_no") * payments.agg(F.max("key")).scalar()).alias("id"),
+            "transaction_id",
+            F.when(keeps_merchant, F.col("merchant_id")).alias("merchant_id"),
+            F.col("internal_amount").alias("amount"),
+            "currency",
+            "status",
+            F.format_string("Payment %d", "key").alias("description"),
+            "created_at",
+            shift("created_at", draws.integer("updated", 0, 180), MINUTE).alias("updated_at"),
+            F.lit(INSERT).alias("op"),
+            shift("created_at", F.col("replay_no")).alias("changed_at"),
+            F.when(has_method, draws.choice("method", mixes.PAYMENT_METHODS)).alias("payment_method"),
+        )
+    )
+
+
+def processor_settlements(payments: DataFrame, scenario: Scenario) -> DataFrame:
+    """The typed settlements of the filed payments, and reversals that belong to no payment."""
+    draws, orphan_rate = Draws(scenario.seed, "key"), scenario.defects.orphan_reversal
+    year = F.year(utc_date("settled_at"))
+    filed = payments.where(F.col("processor_amount").isNotNull()).withColumns(
+        {
+            "amount": F.col("processor_amount"),
+            "processor_reference": F.format_string("REF-%d-%010d", year, "key"),
+            "status": F.when(draws.chance("undo", mixes.REVERSAL_RATE), REVERSED).otherwise(SETTLED),
+        }
+    )
+    # However few the payments, a data set with orphans has at least the last key's.
+    is_last = F.lit(orphan_rate > 0) & (F.col("key") == payments.agg(F.max("key")).scalar())
+    orphans = payments.where(draws.chance("orphan", orphan_rate) | is_last).withColumns(
+        {
+            "transaction_id": _uuid(draws, "orphan-id"),
+            "amount": from_cents(draws.integer("orphan-amount", 1_000, 500_000)),
+            "currency": F.lit("BRL"),
+            "settled_at": F.col("created_at"),
+            "processor_reference": F.format_string("REF-ORPHAN-%010d", "key"),
+            "status": F.lit(REVERSED),
+        }
+    )
+    reference_date = utc_date("settled_at").alias("reference_date")
+    return filed.unionByName(orphans).select(reference_date, *SETTLEMENT_FIELDS)
+
+
+def as_filed(settlements: DataFrame, scenario: Scenario) -> DataFrame:
+    """Typed settlements as the text of a file, with the scenario's formatting defects."""
+    draws, defects = Draws(scenario.seed, "processor_reference"), scenario.defects
+    text = standard_text()
+    spoiled = {
+        "amount": (defects.decimal_comma, F.replace(text["amount"], F.lit("."), F.lit(","))),
+        "settled_at": (defects.zoneless_time, format_instant("settled_at", "")),
+        "merchant_id": (defects.lower_case_merchant, F.lower("merchant_id")),
+    }
+    for name, (rate, value) in spoiled.items():
+        text[name] = F.when(draws.chance(f"spoil-{name}", rate), value).otherwise(text[name])
+    return settlements.withColumns(text)
+
+
+def _anchor_date() -> Column:
+    return utc_date(F.coalesce("settled_at", "created_at")).alias("reference_date")
+
+
+def _runs(payments: DataFrame) -> DataFrame:
+    return number_runs(payments.select(_anchor_date()).distinct())
+
+
+def stored_results(payments: DataFrame) -> DataFrame:
+    """The typed change log of results: one per payment with its planned outcome, late or not."""
+    # There is one run per date, so the calendar bounds what is broadcast.
+    dated = payments.select("*", _anchor_date()).join(F.broadcast(_runs(payments)), "reference_date")
+    return dated.select(
+        F.col("key").alias("id"),
+        "run_id",
+        "transaction_id",
+        "merchant_id",
+        "category",
+        "internal_amount",
+        "processor_amount",
+        difference(F.col("internal_amount"), F.col("processor_amount")).alias("difference"),
+        "created_at",
+        F.lit(INSERT).alias("op"),
+        F.col("created_at").alias("changed_at"),
+    )
+
+
+def run_changes(payments: DataFrame, scenario: Scenario) -> DataFrame:
+    """The typed change log of runs. Each declares the lines of its date, orphans included."""
+    lines = processor_settlements(payments, scenario).groupBy("reference_date").count()
+    started_at = shift(midnight("reference_date"), RUN_START_HOUR, HOUR)
+    minutes = Draws(scenario.seed, "run_id").integer("duration", 5, 90)
+    runs = _runs(payments).join(lines, "reference_date", "left")
+    completed = runs.select(
+        "run_id",
+        "reference_date",
+        daily_file_name(F.col("reference_date")).alias("file_name"),
+        F.zeroifnull("count").alias("total_transactions"),
+        started_at.alias("started_at"),
+        shift(started_at, minutes, MINUTE).alias("completed_at"),
+    )
+    return as_change_log(completed).drop("run_id")

@@ -1,0 +1,62 @@
+"""What a synthetic data set looks like: its period, its mixes and its defects."""
+
+from dataclasses import dataclass, fields
+from datetime import date, datetime, time, timedelta, timezone
+
+# Shares of outcomes, transaction statuses and currencies.
+CATEGORY_SHARES = {
+    "MATCHED": 0.85,
+    "MISMATCHED": 0.05,
+    "UNRECONCILED_PROCESSOR": 0.05,
+    "UNRECONCILED_INTERNAL": 0.05,
+}
+STATUS_SHARES = {"COMPLETED": 0.92, "PENDING": 0.05, "FAILED": 0.03}
+CURRENCY_SHARES = {"BRL": 0.95, "USD": 0.04, "EUR": 0.01}
+
+# Payment methods and industry codes, each equally likely.
+PAYMENT_METHODS = ("pix", "credit_card", "debit_card", "boleto")
+INDUSTRY_CODES = ("4712100", "5611203", "4711302", "6201501", "4789099")
+
+# Amounts are log-normal with these parameters.
+AMOUNT_MU = 4.5
+AMOUNT_SIGMA = 1.2
+
+# How often ordinary things happen, in clean data as well.
+PAYMENT_METHOD_RATE = 0.6
+ROUNDING_RATE = 0.3
+REVERSAL_RATE = 0.02
+
+# The part of the period that passes before the payment method is recorded.
+SCHEMA_CHANGE_POINT = 0.7
+
+
+@dataclass(frozen=True)
+class DefectRates:
+    """The share of rows that gets each defect."""
+
+    replayed_insert: float = 0.001
+    decimal_comma: float = 0.0005
+    missing_merchant: float = 0.0001
+    orphan_reversal: float = 0.003
+    zoneless_time: float = 0.01
+    lower_case_merchant: float = 0.0005
+    late_settlement: float = 0.005
+
+
+NO_DEFECTS = DefectRates(**{rate.name: 0.0 for rate in fields(DefectRates)})
+
+
+@dataclass(frozen=True)
+class Scenario:
+    """With the same keys, the same scenario always gives the same data."""
+
+    seed: int = 42
+    first_date: date = date(2025, 3, 1)
+    days: int = 90
+    merchants: int = 500
+    defects: DefectRates = DefectRates()
+
+    @property
+    def schema_change(self) -> datetime:
+        day = self.first_date + timedelta(int(self.days * SCHEMA_CHANGE_POINT))
+        return datetime.combine(day, time(), timezone.utc)
