@@ -1,13 +1,13 @@
 """The company's books: typed, lazy views of one folder of sources, on which all jobs build."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.domain import COMPLETED, STANDARD_RULE, MatchRule
+from settlekit.domain import COMPLETED, REVERSED, STANDARD_RULE, MatchRule
 from settlekit.errors import SourceError
 from settlekit.functions.identifiers import (
     DAILY_FILE_NAME,
@@ -28,11 +28,14 @@ from settlekit.operators.settlements import (
     valid_lines,
     volume_lines,
 )
-from settlekit.operators.skew import HotKeys, colocate, find_hot_keys
+from settlekit.operators.skew import HotKeys, colocate, find_hot_keys, lookup
 from settlekit.sources.extracts import read_extract, transaction_log
-from settlekit.sources.layouts import SOURCES, TRANSACTION_EXTRACTS
+from settlekit.sources.layouts import SOURCES, TRANSACTION_EXTRACTS, TRANSACTIONS
 from settlekit.sources.settlement_files import read_settlement_files
 from settlekit.storage import files
+from settlekit.storage.scratch import materialize
+
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 class Books:
@@ -86,7 +89,7 @@ class Books:
     @cached_property
     def transaction_log(self) -> DataFrame:
         extracts = {batch: self.raw(source) for batch, source in TRANSACTION_EXTRACTS.items()}
-        return transaction_log(extracts)
+        return TRANSACTIONS.with_optional(transaction_log(extracts))
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -176,9 +179,28 @@ class Books:
                 is_wanted = file_reference_date("file_name") >= first
             if last is not None:
                 is_wanted &= file_reference_date("file_name") <= last
-        books = Books(self.spark, self.source_dir, self.settlement_dir)
-        books._opened = {**self._opened, "settlement_rows": self.raw_lines.where(is_wanted)}
-        return books
+        return _NarrowedBooks(self, {"settlement_rows": lambda lines: lines.where(is_wanted)})
+
+    def concerning(self, suspects: DataFrame) -> "Books":
+        """The same books with all the changes and lines of the ids in `suspects`, and no others.
+
+        A report on something rare first finds the ids that could have it, with a cheap filter.
+        Parsing and sorting are then spent on those alone, and the result is the same.
+        """
+        ids = materialize(suspects.select(F.col("transaction_id").alias("suspect")).distinct())
+
+        def keeping(key: Column) -> Narrowing:
+            def narrow(rows: DataFrame) -> DataFrame:
+                return lookup(rows.withColumn("suspect", key), ids, "suspect", "semi").drop("suspect")
+
+            return narrow
+
+        changes, lines = keeping(F.col("transaction_id")), keeping(lower_code("transaction_id"))
+        extracts = dict.fromkeys(TRANSACTION_EXTRACTS.values(), changes)
+        return _NarrowedBooks(self, {**extracts, "settlement_rows": lines})
+
+    def concerning_reversals(self) -> "Books":
+        return self.concerning(self.line_keys.where(has_status(REVERSED)))
 
     @cached_property
     def earliest_date(self) -> date | None:
@@ -235,3 +257,16 @@ class Books:
     def changes_by_id(self) -> DataFrame:
         """The transaction log, arranged for several steps that each need all changes of an id."""
         return colocate(self.transaction_log, self.hot_changed_ids)
+
+
+class _NarrowedBooks(Books):
+    """Books that see only some rows of the sources of other books."""
+
+    def __init__(self, whole: Books, narrowings: Mapping[str, Narrowing]):
+        super().__init__(whole.spark, whole.source_dir, whole.settlement_dir)
+        self._whole = whole
+        self._narrowings = narrowings
+
+    def raw(self, source: str) -> DataFrame:
+        rows = self._whole.raw(source)
+        return self._narrowings[source](rows) if source in self._narrowings else rows

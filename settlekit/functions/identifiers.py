@@ -8,7 +8,7 @@ UUID_TEXT = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigi
 COMPACT_UUID_TEXT = r"\A\p{XDigit}{32}\z"
 CURRENCY_TEXT = r"\A[A-Z]{3}\z"
 DAILY_FILE_NAME = "settlement_%s.csv"
-DAILY_FILE_TEXT = r"\Asettlement_(?!0000)\d{4}-\d\d-\d\d\.csv\z"
+DAILY_FILE_TEXT = r"\Asettlement_(?!0000)\d\d\d\d-\d\d-\d\d\.csv\z"
 
 
 def tidy(text: Column | str) -> Column:

@@ -1,6 +1,8 @@
 """Turning conditions into findings and reasons."""
 
-from collections.abc import Mapping
+import functools
+import operator
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +20,10 @@ def all_labels(conditions: Mapping[str, Column]) -> Column:
     return F.nullif(F.concat_ws(",", *labels), F.lit(""))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return functools.reduce(operator.or_, conditions)
+
+
 def holds(condition: Column) -> Column:
     """The condition with unknown read as false."""
     return F.coalesce(condition, F.lit(False))

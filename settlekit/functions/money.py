@@ -34,8 +34,8 @@ def difference(one: Column, other: Column) -> Column:
 
 def clamp(amount: Column, lowest: Decimal, highest: Decimal) -> Column:
     """The nearest amount within the range. Null stays null."""
-    bounded = F.when(amount < lowest, lowest).when(amount > highest, highest).otherwise(amount)
-    return bounded.cast(MONEY)
+    bounded = F.greatest(F.lit(lowest), F.least(amount, F.lit(highest)))
+    return F.when(amount.isNotNull(), bounded).cast(MONEY)
 
 
 def total(amount: Column | str, where: Column | None = None) -> Column:

@@ -14,8 +14,11 @@ HOUR = 3_600
 DAY = 86_400
 
 # A clock time to the second, followed by Z, by an offset or by nothing.
-TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)?\z"
-UTC_SUFFIXES = ("Z", "+00:00", "")
+TIME_TEXT = r"\A(?!0000)\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d|)\z"
+CLOCK_LENGTH = len("YYYY-MM-DDTHH:MM:SS")
+
+# How the times of a change log usually end.
+LOG_SUFFIX = "+00:00"
 
 
 def _epoch_clock() -> Column:
@@ -24,11 +27,15 @@ def _epoch_clock() -> Column:
 
 def parse_instant(text: Column) -> Column:
     """Read ISO 8601 text, as UTC if it names no zone. Other text and unreal times give null."""
-    clock = F.substring(text, 1, 19).try_cast("timestamp_ntz")
+    zoned = F.when(F.octet_length(text) == CLOCK_LENGTH, F.concat(text, F.lit("Z"))).otherwise(text)
+    return F.when(text.rlike(TIME_TEXT), zoned.try_cast("timestamp"))
+
+
+def parse_logged_instant(text: Column) -> Column:
+    """`parse_instant` for times that a machine wrote: the usual form needs no pattern or zone."""
+    clock = F.substring(text, 1, CLOCK_LENGTH).try_cast("timestamp_ntz")
     in_utc = F.timestamp_seconds((clock - _epoch_clock()).cast("bigint"))
-    is_utc = F.substring(text, 20, 6).isin(*UTC_SUFFIXES)
-    parsed = F.when(is_utc, in_utc).otherwise(text.try_cast("timestamp"))
-    return F.when(text.rlike(TIME_TEXT), parsed)
+    return F.when(text.endswith(LOG_SUFFIX), in_utc).otherwise(parse_instant(text))
 
 
 def format_instant(instant: Column | str, suffix: str = "Z") -> Column:

@@ -27,10 +27,14 @@ def op_rank() -> Column:
     return F.when(is_op(INSERT), 1).when(is_op(UPDATE), 2).otherwise(3)
 
 
+def change_identity(log: DataFrame) -> list[str]:
+    """The columns in which only exact copies of a row of the log are equal."""
+    return [name for name in ("changed_at", "op", "id", "batch") if name in log.columns]
+
+
 def change_order(log: DataFrame) -> list[Column]:
     """What makes one change earlier than another. A row's own `updated_at` is not reliable."""
-    order = [F.col("changed_at"), op_rank(), F.col("id")]
-    return [*order, F.col("batch")] if "batch" in log.columns else order
+    return [op_rank() if name == "op" else F.col(name) for name in change_identity(log)]
 
 
 def distinct_changes(log: DataFrame, key: str) -> DataFrame:

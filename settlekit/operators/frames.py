@@ -1,7 +1,7 @@
 """General helpers on DataFrames."""
 
 import functools
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -47,5 +47,14 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return first_per_key(rows, keys, [F.desc(column) for column in order])
 
 
+def evaluated_once(values: Mapping[str, Column]) -> Column:
+    """Select several parsed columns so that each is parsed only once.
+
+    Spark pushes a filter below an ordinary projection by copying the expressions into it, which
+    would parse every field again for each test on it. It doesn't push below a generator.
+    """
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()])))
+
+
 def prefixed(prefix: str, *names: str) -> list[Column]:
     return [F.col(name).alias(f"{prefix}_{name}") for name in names]

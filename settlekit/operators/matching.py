@@ -1,6 +1,6 @@
 """Reconciliation: pairing settlements with current transactions and categorising the outcome."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +17,7 @@ from settlekit.domain import (
 from settlekit.functions.labels import holds
 from settlekit.functions.measures import has_category
 from settlekit.functions.money import difference, total
-from settlekit.operators.calendars import is_one_of
+from settlekit.operators.calendars import date_range, is_one_of
 from settlekit.operators.frames import union_all
 from settlekit.operators.skew import HotKeys, known_or_measured
 
@@ -122,12 +122,17 @@ def ledger(
     return rows.withColumn("reference_date", F.coalesce("reference_date", "created_date"))
 
 
-def in_scope(transactions: DataFrame, dates: Iterable[date], rule: MatchRule) -> DataFrame:
+def in_scope(transactions: DataFrame, dates: Collection[date], rule: MatchRule) -> DataFrame:
     """Each transaction once for every `run_date`, among the dates, whose window holds it."""
-    if rule.window_days is None:
-        raise ValueError("a daily run needs a rule with a window")
+    created = {day for last in dates for day in date_range(rule.window_start(last), last)}
     window = F.sequence("created_date", F.date_add("created_date", rule.window_days))
-    return transactions.withColumn("run_date", F.explode(window)).where(is_one_of("run_date", dates))
+    # Shuffling by id comes before the copies are made, and is free for rows already so arranged.
+    return (
+        transactions.where(is_one_of("created_date", created))
+        .repartition("transaction_id")
+        .withColumn("run_date", F.explode(window))
+        .where(is_one_of("run_date", dates))
+    )
 
 
 def daily_results(

@@ -1,6 +1,6 @@
 """Upserts into tables that are stored by date. Only the dates that change are rewritten."""
 
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,29 +8,39 @@ from pyspark.sql import functions as F
 from settlekit.domain import DELETE, SETTLEMENT_FIELDS
 from settlekit.functions.labels import first_label
 from settlekit.operators.calendars import dates_of
-from settlekit.operators.changes import change_order, is_op, last_changes
+from settlekit.operators.changes import change_identity, current_state, is_op, last_changes
 from settlekit.operators.frames import last_per_key, union_all
 from settlekit.storage.scratch import materialize
 from settlekit.storage.tables import Table
 
 
-def upsert(
-    table: Table, rows: DataFrame, key: str, touched: DataFrame | None = None
-) -> set[date | None]:
-    """Make `rows` the table's rows of their keys, and return the dates that were rewritten.
+def _rewrite_keys(
+    table: Table, keys: DataFrame, arriving: DataFrame, revise: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace the stored rows of some distinct keys by what `revise` makes of them.
 
-    Keys that are in `touched` but not in `rows` are deleted. A row may move to another date.
-    Both inputs are read more than once, so they should come from storage.
+    Only the dates that hold one of the keys, or that one of the `arriving` rows has, are read in
+    full and rewritten. Of the other dates only the key column is scanned.
     """
-    if not table.exists():
-        return table.overwrite(rows).dates()
     day = table.partition_by[0]
-    keys = (rows if touched is None else touched).select(key)
-    vacated = table.read().join(keys, key, "semi").select(day)
-    dates = dates_of(vacated.union(rows.select(day)), day)
-    if dates:
-        table.replace_dates(union_all([table.read(dates).join(keys, key, "anti"), rows]), dates)
-    return dates
+    vacated = table.read().join(keys, keys.columns, "semi")
+    dates = dates_of(vacated.select(day).union(arriving.select(day)), day)
+    stored = table.read(dates)
+    kept, affected = (stored.join(keys, keys.columns, how) for how in ("anti", "semi"))
+    table.replace_dates(union_all([kept, revise(affected)]), dates)
+
+
+def upsert(table: Table, rows: DataFrame, key: str, touched: DataFrame | None = None) -> None:
+    """Make `rows` the table's rows of their keys. A row may move to another date.
+
+    Keys that are in `touched` but not in `rows` are deleted. Both have one row per key, and both
+    are read more than once, so they should come from storage.
+    """
+    if table.exists():
+        keys = (rows if touched is None else touched).select(key)
+        _rewrite_keys(table, keys, rows, lambda affected: rows)
+    else:
+        table.overwrite(rows)
 
 
 class Mirror:
@@ -45,29 +55,35 @@ class Mirror:
         self.deletes = Table(table.spark, f"{table.path}_deletes")
         self.key = key
 
-    def apply(self, changes: DataFrame) -> set[date | None]:
-        """Merge typed changes into the table and return the dates that were rewritten."""
-        stored = [table.read() for table in (self.table, self.deletes) if table.exists()]
+    def apply(self, changes: DataFrame) -> None:
+        """Merge typed changes into the table, which gains any columns that they add."""
+        # Deletes go first, so that no row is ever gone without its delete being on record.
+        self._remember(last_changes(changes.where(is_op(DELETE)), self.key))
+        if not self.table.exists():
+            self.table.overwrite(current_state(changes, self.key))
+            return
         keys = changes.select(self.key).distinct()
-        rivals = [union_all(stored).join(keys, self.key, "semi")] if stored else []
-        winners = materialize(
-            last_changes(union_all([changes.withColumn("is_new", F.lit(True)), *rivals]), self.key)
-        )
-        # Deletes go first: should the job stop in between, its retry finds them and carries on.
-        self.deletes.append(winners.where(is_op(DELETE) & F.col("is_new")).drop("is_new"))
-        return upsert(self.table, winners.where(~is_op(DELETE)).drop("is_new"), self.key, winners)
+        deleted = self.deletes.read().join(keys, self.key, "semi")
+
+        def revise(stored: DataFrame) -> DataFrame:
+            return current_state(union_all([stored, deleted, changes]), self.key)
+
+        _rewrite_keys(self.table, keys, changes, revise)
+
+    def _remember(self, deletes: DataFrame) -> None:
+        if self.deletes.exists():
+            deletes = deletes.join(self.deletes.read(), change_identity(deletes), "anti")
+        self.deletes.append(deletes)
 
 
 def merge_actions(before: DataFrame, after: DataFrame, deletes: DataFrame, key: str) -> DataFrame:
     """What a merge did to each key that is current before or after it, with its last change."""
-    change = F.struct(*change_order(after.drop("batch")))
-    place = change.cast("struct<at: timestamp, op: int, id: bigint>")
-    was = F.col("was")
+    change, was = F.struct("id", "op", "changed_at"), F.col("was")
     compared = last_changes(union_all([after, deletes]), key).join(
-        before.select(key, place.alias("was")), key, "left"
+        before.select(key, change.alias("was")), key, "left"
     )
     action = first_label(
-        DELETED=is_op(DELETE), INSERTED=was.isNull(), UPDATED=was != place, otherwise="UNCHANGED"
+        DELETED=is_op(DELETE), INSERTED=was.isNull(), UPDATED=was != change, otherwise="UNCHANGED"
     )
     return compared.where(was.isNotNull() | ~is_op(DELETE)).withColumn("action", action).drop("was")
 

@@ -5,8 +5,6 @@ what has one safe reading (case, padding, decimal commas, zoneless times); anyth
 fault. Lines without faults are *valid*; valid lines without repeats are the *settlements*.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,25 +17,16 @@ from settlekit.functions.identifiers import (
     tidy,
     upper_code,
 )
-from settlekit.functions.labels import all_labels, holds
+from settlekit.functions.labels import all_labels, any_of, holds
 from settlekit.functions.measures import has_status
 from settlekit.functions.money import MONEY, parse_amount
 from settlekit.functions.times import format_instant, parse_instant
-from settlekit.operators.frames import first_per_key, last_per_key
+from settlekit.operators.frames import evaluated_once, first_per_key, last_per_key
 from settlekit.operators.skew import HotKeys, with_overall
 
 SETTLEMENT_COLUMNS = ("file_name", "line_no", "reference_date", *SETTLEMENT_FIELDS)
 
 
-def evaluated_once(values: Mapping[str, Column]) -> Column:
-    """Select several parsed columns so that each is parsed only once.
-
-    Spark pushes a filter below an ordinary projection by copying the expressions into it, which
-    would parse every field again for each test on it. It doesn't push below a generator.
-    """
-    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()])))
-
-
 def field_faults() -> dict[str, Column]:
     """When each cleaned field is unusable. Merchant and processor reference may be anything."""
     return {
@@ -49,6 +38,15 @@ def field_faults() -> dict[str, Column]:
     }
 
 
+def _line_faults() -> dict[str, Column]:
+    return {"file_name": F.col("reference_date").isNull(), **field_faults()}
+
+
+def is_faulty() -> Column:
+    """Whether a cleaned line has a fault, which is cheaper to ask than what its faults are."""
+    return any_of(_line_faults().values())
+
+
 def clean_lines(raw_lines: DataFrame) -> DataFrame:
     """Every line with its cleaned fields, its `faults` (null if none) and its `raw` values."""
     cleaned = {
@@ -64,20 +62,19 @@ def clean_lines(raw_lines: DataFrame) -> DataFrame:
     lines = raw_lines.withColumn("raw", F.struct("*")).select(
         "file_name", "line_no", evaluated_once(cleaned), "raw"
     )
-    faults = {"file_name": F.col("reference_date").isNull(), **field_faults()}
-    return lines.withColumn("faults", all_labels(faults))
+    return lines.withColumn("faults", all_labels(_line_faults()))
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
     """The cleaned lines without faults, repeats included."""
-    return lines.where(F.col("faults").isNull()).select(*SETTLEMENT_COLUMNS)
+    return lines.where(~is_faulty()).select(*SETTLEMENT_COLUMNS)
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
     """The lines to quarantine: their raw values with every fault."""
     position = ("file_name", "line_no")
     raw_values = [name for name in lines.schema["raw"].dataType.names if name not in position]
-    return lines.where(F.col("faults").isNotNull()).select(
+    return lines.where(is_faulty()).select(
         *position,
         "reference_date",
         "faults",

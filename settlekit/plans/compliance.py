@@ -109,7 +109,7 @@ def audit_sample(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFr
 
 def reversal_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each chargeback or refund with the settlement that it undoes."""
-    books = Books(spark, source_dir)
+    books = Books(spark, source_dir).concerning_reversals()
     hot = find_hot_keys(books.line_keys, "transaction_id", "currency")
     return compliance.reversal_links(books.settlements, hot=hot)
 

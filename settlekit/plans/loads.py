@@ -193,7 +193,7 @@ def merge_transaction_changes(
     before = mirror.table.read()
     mirror.apply(extract)
     actions = merge_actions(before, mirror.table.read(), mirror.deletes.read(), mirror.key)
-    return actions.select(
+    return TRANSACTIONS.with_optional(actions).select(
         "transaction_id", "action", *TRANSACTION_STATE, "payment_method", "created_at", "changed_at"
     )
 

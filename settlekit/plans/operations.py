@@ -101,6 +101,7 @@ def replayed_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 def missing_merchant_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions without a merchant, with the merchant that the processor names for them."""
     books = Books(spark, source_dir)
+    books = books.concerning(books.transaction_log.where(F.col("merchant_id").isNull()))
     return exceptions.missing_merchant_recovery(
         books.transactions, books.valid_lines, books.merchants
     )
@@ -114,7 +115,7 @@ def false_processor_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_reversals(spark: SparkSession, source_dir: str) -> DataFrame:
     """The processor's reversals for which no internal transaction exists."""
-    books = Books(spark, source_dir)
+    books = Books(spark, source_dir).concerning_reversals()
     return exceptions.orphan_reversals(
         books.settlements, books.transaction_log, books.hot_settled_ids
     )
@@ -147,7 +148,9 @@ def amounts_out_of_bounds(
     highest: Decimal = HIGHEST_AMOUNT,
 ) -> DataFrame:
     """Transactions whose amount lies outside the accepted range."""
-    return exceptions.amounts_out_of_bounds(Books(spark, source_dir).transactions, lowest, highest)
+    books = Books(spark, source_dir)
+    books = books.concerning(books.transaction_log.where(~F.col("amount").between(lowest, highest)))
+    return exceptions.amounts_out_of_bounds(books.transactions, lowest, highest)
 
 
 def possible_double_charges(

@@ -184,7 +184,8 @@ def rebuild_run_log(
     )
     # Ids are drawn straight from stored files, so a task that is retried draws the same ones.
     numbered = ledger.withColumn("id", F.monotonically_increasing_id() + 1)
-    results = numbered.join(runs, "reference_date").withColumns(
+    # There is one run per date, so the calendar bounds what is broadcast.
+    results = numbered.join(F.broadcast(runs), "reference_date").withColumns(
         {"op": F.lit(INSERT), "changed_at": started_at}
     )
     write_parquet(RESULTS.render(results), f"{folder}/reconciliation_results.parquet")

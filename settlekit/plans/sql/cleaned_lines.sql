@@ -18,7 +18,8 @@ FROM (
            upper(nullif(trim(currency, ' '), '')) AS currency,
            CASE WHEN regexp_full_match(trim(settled_at, ' '), '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)?')
                 THEN try_strptime(trim(settled_at, ' ')[:19], '%Y-%m-%dT%H:%M:%S')
-                     - coalesce(try_cast(trim(settled_at, ' ')[20:] || ':00' AS INTERVAL), INTERVAL 0 SECOND)
+                     - coalesce(try_cast(ltrim(trim(settled_at, ' ')[20:], '+') || ':00' AS INTERVAL),
+                                INTERVAL 0 SECOND)
            END AS settled_at,
            nullif(trim(processor_reference, ' '), '') AS processor_reference,
            upper(nullif(trim(status, ' '), '')) AS status

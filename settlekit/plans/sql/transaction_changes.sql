@@ -1,4 +1,4 @@
 -- Both extracts as one typed log, repeated rows kept.
 SELECT id, transaction_id, merchant_id, amount, currency, status, description, created_at,
-       updated_at, op, changed_at, payment_method, batch, created_date
+       updated_at, op, changed_at, batch, payment_method, created_date
 FROM transaction_log

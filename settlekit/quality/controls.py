@@ -16,7 +16,7 @@ from settlekit.functions.measures import has_category, ratio, sums
 from settlekit.operators.changes import current_state, is_op, op_rank
 from settlekit.operators.frames import small_frame, union_all
 from settlekit.operators.runs import attach_run
-from settlekit.operators.settlements import daily_line_totals, standard_text
+from settlekit.operators.settlements import daily_line_totals, is_faulty, standard_text
 from settlekit.quality.rules import STOP, WARN
 
 
@@ -101,7 +101,7 @@ def file_verdicts(lines: DataFrame, settlements: DataFrame, runs: DataFrame) ->
         lines.groupBy("file_name")
         .agg(
             F.count("*").alias("line_count"),
-            F.count("faults").alias("faulty_lines"),
+            F.count_if(is_faulty()).alias("faulty_lines"),
             F.max("reference_date").alias("reference_date"),
         )
         .join(settlements.groupBy("file_name").agg(F.count("*").alias("clean")), "file_name", "left")
@@ -141,7 +141,7 @@ def _settlement_tally(lines: DataFrame) -> DataFrame:
     as_filed = F.array(*[F.col("raw")[name] for name in SETTLEMENT_FIELDS])
     is_valid = F.col("is_valid")
     copies = lines.groupBy(
-        *SETTLEMENT_FIELDS, "reference_date", F.col("faults").isNull().alias("is_valid")
+        *SETTLEMENT_FIELDS, "reference_date", (~is_faulty()).alias("is_valid")
     ).agg(
         F.count("*").alias("copies"),
         F.min_by(standard != as_filed, F.struct("file_name", "line_no")).alias("is_repaired"),

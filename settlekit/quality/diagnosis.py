@@ -14,6 +14,7 @@ from settlekit.functions.measures import has_status, sums
 from settlekit.operators.calendars import fill_calendar
 from settlekit.operators.frames import last_per_key, small_frame, union_all
 from settlekit.operators.runs import RUN_ORDER
+from settlekit.operators.settlements import is_faulty
 from settlekit.storage.scratch import materialize
 
 # Each cause with the stage that it breaks and what to do about it.
@@ -38,7 +39,7 @@ def _follow_files(lines: DataFrame, runs: DataFrame, results: DataFrame) -> Data
     delivered = (
         lines.where(F.col("reference_date").isNotNull())
         .groupBy("file_name", F.col("reference_date").alias("filed_date"))
-        .agg(F.count("*").alias("line_count"), F.count_if(F.isnull("faults")).alias("valid_lines"))
+        .agg(F.count("*").alias("line_count"), F.count_if(~is_faulty()).alias("valid_lines"))
     )
     stored = results.groupBy("run_id").agg(F.count("*").alias("stored_results"))
     decisive = last_per_key(runs, ["file_name"], [has_status(COMPLETED), *RUN_ORDER])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from settlekit.functions.identifiers import file_reference_date
 from settlekit.functions.labels import holds
 from settlekit.functions.measures import ratio, sum_or_zero, sums
-from settlekit.functions.times import parse_instant, utc_date
+from settlekit.functions.times import parse_logged_instant, utc_date
 from settlekit.operators.frames import union_all
 
 
@@ -73,7 +73,7 @@ def schema_drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 def _row_date(source: DataFrame) -> Column:
     if "_timestamp" in source.columns:
-        return utc_date(parse_instant(F.col("_timestamp")))
+        return utc_date(parse_logged_instant(F.col("_timestamp")))
     if "event_time" in source.columns:
         return utc_date("event_time")
     return file_reference_date("file_name")

@@ -204,7 +204,9 @@ def rerun_differences(results: DataFrame, runs: DataFrame) -> DataFrame:
 def audit_sample(results: DataFrame, seed: int) -> DataFrame:
     """A sample that auditors can redraw: each result's fate follows from the seed and its id."""
     weight = F.when(is_discrepancy(), DISCREPANCY_SAMPLE_WEIGHT).otherwise(MATCH_SAMPLE_WEIGHT)
-    return results.where(Draws(seed, "result_id").uniform("audit") * weight < 1).select(
+    draw = Draws(seed, "result_id").uniform("audit")
+    # The first test needs only the id, so Spark applies it to the change log before any shuffle.
+    return results.where((draw * DISCREPANCY_SAMPLE_WEIGHT < 1) & (draw * weight < 1)).select(
         "result_id",
         "reference_date",
         "transaction_id",

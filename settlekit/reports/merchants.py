@@ -41,7 +41,7 @@ OWNER_DIGITS = 8
 
 def merchant_scorecard(ledger: DataFrame, merchants: DataFrame) -> DataFrame:
     """Each merchant's month: discrepancies, reversals and money at stake, beside its industry."""
-    at_stake = F.abs(F.zeroifnull("internal_amount") - F.zeroifnull("processor_amount"))
+    at_stake = F.coalesce("difference", "internal_amount", "processor_amount")
     cards = ledger.groupBy(
         "merchant_id", month_start("reference_date").alias("month_start"), "currency"
     ).agg(

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from settlekit.domain import SETTLEMENT_FIELDS
 from settlekit.functions.money import MONEY
-from settlekit.functions.times import format_instant, parse_instant
+from settlekit.functions.times import LOG_SUFFIX, format_instant, parse_logged_instant
 
 
 def _unchanged(value: Column) -> Column:
@@ -31,7 +31,7 @@ BIGINT = Kind(T.LongType())
 INSTANT = Kind(T.TimestampType())
 DOUBLE_MONEY = Kind(T.DoubleType(), lambda amount: amount.cast(MONEY))
 DATE_TEXT = Kind(T.StringType(), lambda text: text.try_cast("date"))
-TIME_TEXT = Kind(T.StringType(), parse_instant, lambda instant: format_instant(instant, "+00:00"))
+TIME_TEXT = Kind(T.StringType(), parse_logged_instant, lambda at: format_instant(at, LOG_SUFFIX))
 
 # Stored columns that go by another name once they are typed.
 TYPED_NAMES = {"_timestamp": "changed_at"}
@@ -53,12 +53,13 @@ class Layout:
 
     def conform(self, raw: DataFrame) -> DataFrame:
         """Give stored columns their true types. Undeclared columns pass through."""
-        typed = [
-            kind.read(F.col(name) if name in raw.columns else F.lit(None).cast(kind.stored_as))
-            .alias(TYPED_NAMES.get(name, name))
-            for name, kind in self.columns.items()
-        ]
-        return raw.select(*typed, *[name for name in raw.columns if name not in self.columns])
+        typed = {n: kind.read(F.col(n)) for n, kind in self.columns.items() if n in raw.columns}
+        return raw.withColumns(typed).withColumnsRenamed(TYPED_NAMES)
+
+    def with_optional(self, rows: DataFrame) -> DataFrame:
+        """Add the optional columns that the rows lack, as nulls."""
+        absent = [name for name in self.optional if name not in rows.columns]
+        return rows.withColumns({n: F.lit(None).cast(self.columns[n].stored_as) for n in absent})
 
     def render(self, typed: DataFrame) -> DataFrame:
         """The reverse of `conform`: the declared columns as the source stores them."""

@@ -15,8 +15,8 @@ from settlekit.functions.identifiers import hyphenate_uuid, upper_code
 from settlekit.functions.labels import all_labels
 from settlekit.functions.money import from_cents
 from settlekit.functions.times import utc_date
-from settlekit.operators.frames import first_per_key
-from settlekit.operators.settlements import evaluated_once, field_faults
+from settlekit.operators.frames import evaluated_once, first_per_key
+from settlekit.operators.settlements import field_faults
 from settlekit.sources.layouts import PARTNER_ENTRIES, Layout
 
 MAIN_PROCESSOR = "MAIN"

@@ -16,7 +16,7 @@ from settlekit.functions.csv_text import (
 )
 from settlekit.functions.identifiers import DAILY_FILE_NAME
 from settlekit.functions.labels import first_label, holds
-from settlekit.operators.settlements import evaluated_once
+from settlekit.operators.frames import evaluated_once
 from settlekit.operators.skew import lookup
 from settlekit.storage import files
 

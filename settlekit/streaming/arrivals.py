@@ -50,10 +50,21 @@ def process_available(
     checkpoint: str,
     handle: Callable[[DataFrame, int], object],
     output_mode: str = "append",
+    reused: bool = False,
 ) -> None:
-    """Give each batch of what has arrived since the checkpoint to `handle`, then return."""
+    """Give each batch of what has arrived since the checkpoint to `handle`, then return.
+
+    A batch that is `reused` by several actions is cached while it is handled.
+    """
+
+    def handle_cached(batch: DataFrame, batch_id: int) -> None:
+        try:
+            handle(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle_cached if reused else handle)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -16,7 +16,8 @@ def apply_transaction_changes(changes: DataFrame, output_dir: str) -> Table:
     """Keep the table of current transactions up to date, in whatever order changes arrive."""
     table = Table(changes.sparkSession, f"{output_dir}/live_transactions", "created_date")
     mirror = Mirror(table, "transaction_id")
-    process_available(changes, f"{table.path}_checkpoint", lambda batch, _: mirror.apply(batch))
+    checkpoint = f"{table.path}_checkpoint"
+    process_available(changes, checkpoint, lambda batch, _: mirror.apply(batch), reused=True)
     return table
 
 
@@ -46,5 +47,5 @@ def track_daily_health(
         is_alert = ratio("matched", "result_count") < least_match_share
         health.overwrite(days.withColumn("is_alert", is_alert))
 
-    process_available(result_changes, f"{health.path}_checkpoint", handle)
+    process_available(result_changes, f"{health.path}_checkpoint", handle, reused=True)
     return health

@@ -27,7 +27,7 @@ from settlekit.functions.measures import has_category
 from settlekit.functions.money import MONEY, clamp, difference, from_cents
 from settlekit.functions.times import DAY, HOUR, MINUTE, format_instant, midnight, shift, utc_date
 from settlekit.operators.runs import as_change_log, number_runs
-from settlekit.operators.settlements import evaluated_once, standard_text
+from settlekit.operators.settlements import standard_text
 from settlekit.synthetic import scenario as mixes
 from settlekit.synthetic.scenario import Scenario
 
@@ -76,7 +76,7 @@ def plan_payments(keys: DataFrame, scenario: Scenario) -> DataFrame:
         "processor_amount": F.when(is_filed, reported),
         "settled_at": F.when(is_filed, shift("created_at", delay)),
     }
-    return keys.select("key", evaluated_once(traits)).withColumns(sides).drop("amount")
+    return keys.select("key").withColumns(traits).withColumns(sides).drop("amount")
 
 
 def merchant_register(keys: DataFrame, scenario: Scenario) -> DataFrame:

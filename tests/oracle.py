@@ -53,8 +53,8 @@ def _same(one, other) -> bool:
     return one == other
 
 
-def assert_matches_sql(frame: DataFrame, source_dir: Path | str, sql: str) -> None:
-    """The frame has the statement's columns, types and rows."""
+def assert_matches_sql(frame: DataFrame, source_dir: Path | str, sql: str) -> int:
+    """The frame has the statement's columns, types and rows. Returns how many rows that is."""
     connection = connect(source_dir)
     described = connection.sql(f"DESCRIBE {sql}").fetchall()
     types = [(name, DUCKDB_TYPE_NAMES.get(kind.lower(), kind.lower())) for name, kind, *_ in described]
@@ -63,3 +63,4 @@ def assert_matches_sql(frame: DataFrame, source_dir: Path | str, sql: str) -> No
     for got, wanted in zip(actual, expected):
         assert all(map(_same, got, wanted)), (got, wanted)
     assert len(actual) == len(expected), (len(actual), len(expected))
+    return len(actual)

@@ -1,0 +1,110 @@
+"""Synthetic data sets: complete, consistent, reproducible, and dirty only on request."""
+
+from dataclasses import replace
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
+from settlekit import Books, MatchRule
+from settlekit.domain import SETTLEMENT_FIELDS
+from settlekit.plans import operations, quality, stand_ins
+from settlekit.synthetic import payments as synthetic
+from settlekit.synthetic.scenario import Scenario
+from tests.oracle import rows_of
+
+SIZE = {"payments": 30_000, "days": 10, "merchants": 50, "seed": 123}
+
+
+@pytest.fixture(scope="module")
+def dirty(spark, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("dirty"))
+    stand_ins.generate_dataset(spark, folder, **SIZE)
+    return folder
+
+
+@pytest.fixture(scope="module")
+def clean(spark, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("clean"))
+    stand_ins.generate_dataset(spark, folder, **SIZE, clean=True)
+    return folder
+
+
+def failed_checks(spark, folder: str) -> set[str]:
+    checks = rows_of(quality.dataset_acceptance_checks(spark, folder), "check_name", "passed")
+    return {name for name, passed in checks if not passed}
+
+
+def test_clean_data_is_complete_and_has_no_planted_defect(spark, clean):
+    assert list(Path(clean, "settlement_latest.csv").glob("part-*"))
+    assert failed_checks(spark, clean) == {"orphan_reversals"}
+    # Those are ordinary reversals of payments that only the processor knows, so each has a result.
+    orphans = operations.orphan_reversals(spark, clean)
+    judged = orphans.join(Books(spark, clean).results, "transaction_id", "left")
+    assert set(rows_of(judged, "category")) == {("UNRECONCILED_PROCESSOR",)}
+
+
+def test_clean_data_reconciles_to_its_stored_results(spark, clean):
+    books = Books(spark, clean)
+    amounts = ("internal_amount", "processor_amount", "difference")
+    shown = ("transaction_id", "reference_date", "merchant_id", "category", *amounts)
+    stored = rows_of(books.effective_results, *shown)
+    assert len(stored) == SIZE["payments"]
+    assert stored == rows_of(books.ledger(), *shown)
+
+
+def test_dirty_data_has_all_seven_defects(spark, dirty):
+    on_raw_rows = {"null_merchants", "missing_z", "comma_amounts", "merchant_case", "orphan_reversals"}
+    assert failed_checks(spark, dirty) == on_raw_rows
+    assert operations.replayed_transactions(spark, dirty).count() == pytest.approx(28, abs=16)
+    assert operations.late_settlements(spark, dirty).count() == pytest.approx(135, abs=35)
+
+
+def test_defects_change_no_outcome_but_for_orphans_and_the_window(spark, dirty):
+    books = Books(spark, dirty)
+    ledger = books.ledger(MatchRule(window_days=None))
+    planned = ledger.where("processor_reference IS NULL OR processor_reference NOT LIKE '%ORPHAN%'")
+    shown = ("transaction_id", "category", "processor_amount")
+    assert rows_of(planned, *shown) == rows_of(books.results, *shown)
+
+
+def test_runs_are_balanced_and_declare_their_lines(spark, dirty):
+    assert set(rows_of(quality.run_change_balance(spark, dirty), "finding")) == {("BALANCED",)}
+    assert set(rows_of(quality.control_totals(spark, dirty), "declared_gap")) == {(0,)}
+
+
+def test_the_seed_decides_and_partitioning_does_not(spark):
+    def planned(scenario: Scenario, partitions: int) -> list[tuple]:
+        keys = spark.range(1, 500, numPartitions=partitions).toDF("key")
+        return rows_of(synthetic.plan_payments(keys, scenario))
+
+    first = planned(Scenario(), 1)
+    assert first == planned(Scenario(), 7)
+    assert first != planned(replace(Scenario(), seed=1), 1)
+
+
+def test_a_stand_in_is_as_large_as_its_source_and_loads_to_its_plan(spark, awkward_dir, out):
+    sizes = dict(rows_of(stand_ins.stand_in_dataset(spark, awkward_dir, out), "source_name", "row_count"))
+    keys = Books(spark, awkward_dir).transaction_log.agg(F.count_distinct("id")).first()[0]
+    assert sizes["reconciliation_results"] == keys
+
+    written = Books(spark, out)
+    values = ("reference_date", *SETTLEMENT_FIELDS)
+    views = {
+        stand_ins.stand_in_settlements: written.settlements.select(*values),
+        stand_ins.stand_in_lines: written.lines.select("reference_date", "raw.*").select(*values),
+        stand_ins.stand_in_results: written.raw("reconciliation_results"),
+        stand_ins.stand_in_runs: written.raw("reconciliation_runs"),
+        stand_ins.stand_in_transactions: written.raw("transactions_batch_1").unionByName(
+            written.raw("transactions_batch_2"), allowMissingColumns=True
+        ),
+    }
+    for job, stored in views.items():
+        assert rows_of(job(spark, awkward_dir)) == rows_of(stored), job.__name__
+
+
+def test_stand_in_merchants_are_well_formed(spark, awkward_dir):
+    register = stand_ins.stand_in_merchants(spark, awkward_dir).toPandas()
+    assert len(register) and register.merchant_id.is_unique
+    assert register.tax_document.str.fullmatch(r"\d{14}").all()
+    assert (register.created_at <= register.updated_at).all()
