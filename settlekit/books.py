@@ -2,20 +2,14 @@
 
 from collections.abc import Callable, Mapping
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.domain import COMPLETED, REVERSED, STANDARD_RULE, MatchRule
 from settlekit.errors import SourceError
-from settlekit.functions.identifiers import (
-    DAILY_FILE_NAME,
-    file_reference_date,
-    lower_code,
-    tidy,
-    upper_code,
-)
+from settlekit.functions.identifiers import is_filed_between, lower_code, tidy, upper_code
 from settlekit.functions.measures import has_status
 from settlekit.operators import matching
 from settlekit.operators.changes import current_state, current_where
@@ -35,15 +29,13 @@ from settlekit.sources.settlement_files import read_settlement_files
 from settlekit.storage import files
 from settlekit.storage.scratch import materialize
 
-Narrowing = Callable[[DataFrame], DataFrame]
-
 
 class Books:
     """Views of the sources in `source_dir`. A source is opened and checked on its first use.
 
     The main processor's lines come from the CSV files under `settlement_dir` if that is given.
     Otherwise they come from the folder's `settlement_rows` table or, if it has none, from the
-    CSV files under its `settlements` folder.
+    CSV files under its `settlements` folder. CSV is split into fields once, into scratch space.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, settlement_dir: str | None = None):
@@ -59,7 +51,7 @@ class Books:
         """A source as it is stored. Raises SourceError if it, or a column of it, is missing."""
         if source not in self._opened:
             if source == "settlement_rows" and (folder := self._csv_folder()):
-                self._opened[source] = read_settlement_files(self.spark, folder)
+                self._opened[source] = materialize(read_settlement_files(self.spark, folder))
             else:
                 self._opened[source] = read_extract(self.spark, self.path(source), SOURCES[source])
         return self._opened[source]
@@ -168,18 +160,16 @@ class Books:
     def volume_lines(self) -> DataFrame:
         return volume_lines(colocate(self.valid_lines, self.hot_settled_ids), self.hot_settled_ids)
 
+    # Parts of the books
+
     def filed(self, first: date | None = None, last: date | None = None) -> "Books":
         """The same books with only the settlement files of a range of dates, ends included."""
-        if first is not None and first == last:
-            # Parquet can answer this form from its dictionaries and skip the other dates.
-            is_wanted = F.col("file_name").endswith(DAILY_FILE_NAME % first)
+        if "settlement_rows" not in self._opened and (folder := self._csv_folder()):
+            lines = materialize(read_settlement_files(self.spark, folder, first, last))
         else:
-            is_wanted = file_reference_date("file_name").isNotNull()
-            if first is not None:
-                is_wanted = file_reference_date("file_name") >= first
-            if last is not None:
-                is_wanted &= file_reference_date("file_name") <= last
-        return _NarrowedBooks(self, {"settlement_rows": lambda lines: lines.where(is_wanted)})
+            lines = self.raw_lines
+        wanted = lines.where(is_filed_between("file_name", first, last))
+        return _PartOfBooks(self, {"settlement_rows": lambda: wanted})
 
     def concerning(self, suspects: DataFrame) -> "Books":
         """The same books with all the changes and lines of the ids in `suspects`, and no others.
@@ -189,19 +179,19 @@ class Books:
         """
         ids = materialize(suspects.select(F.col("transaction_id").alias("suspect")).distinct())
 
-        def keeping(key: Column) -> Narrowing:
-            def narrow(rows: DataFrame) -> DataFrame:
-                return lookup(rows.withColumn("suspect", key), ids, "suspect", "semi").drop("suspect")
+        def rows_of(source: str, key: Column) -> DataFrame:
+            keyed = self.raw(source).withColumn("suspect", key)
+            return lookup(keyed, ids, "suspect", "semi").drop("suspect")
 
-            return narrow
-
-        changes, lines = keeping(F.col("transaction_id")), keeping(lower_code("transaction_id"))
-        extracts = dict.fromkeys(TRANSACTION_EXTRACTS.values(), changes)
-        return _NarrowedBooks(self, {**extracts, "settlement_rows": lines})
+        keys = dict.fromkeys(TRANSACTION_EXTRACTS.values(), F.col("transaction_id"))
+        keys["settlement_rows"] = lower_code("transaction_id")
+        return _PartOfBooks(self, {name: partial(rows_of, name, key) for name, key in keys.items()})
 
     def concerning_reversals(self) -> "Books":
         return self.concerning(self.line_keys.where(has_status(REVERSED)))
 
+    # The period that the files cover
+
     @cached_property
     def earliest_date(self) -> date | None:
         """The earliest reference date with a settlement."""
@@ -213,7 +203,7 @@ class Books:
         return self._outermost_date(F.max)
 
     def _outermost_date(self, extreme: Callable[[str], Column]) -> date | None:
-        """The file names nearly always tell. All lines are parsed only if that date has no valid one."""
+        """Go by the file names, and parse all lines only if their date has no valid one."""
         day = file_sizes(self.raw_lines).agg(extreme("reference_date")).first()[0]
         if day is None or not self.filed(day, day).valid_lines.isEmpty():
             return day
@@ -242,6 +232,7 @@ class Books:
                 "merchant_id": upper_code("merchant_id"),
                 "currency": upper_code("currency"),
                 "processor_reference": tidy("processor_reference"),
+                "status": upper_code("status"),
             }
         )
 
@@ -259,14 +250,16 @@ class Books:
         return colocate(self.transaction_log, self.hot_changed_ids)
 
 
-class _NarrowedBooks(Books):
-    """Books that see only some rows of the sources of other books."""
+class _PartOfBooks(Books):
+    """Books that take some sources from `parts`, and all others from the `whole`."""
 
-    def __init__(self, whole: Books, narrowings: Mapping[str, Narrowing]):
-        super().__init__(whole.spark, whole.source_dir, whole.settlement_dir)
+    def __init__(self, whole: Books, parts: Mapping[str, Callable[[], DataFrame]]):
+        super().__init__(whole.spark, whole.source_dir)
         self._whole = whole
-        self._narrowings = narrowings
+        self._parts = parts
 
     def raw(self, source: str) -> DataFrame:
-        rows = self._whole.raw(source)
-        return self._narrowings[source](rows) if source in self._narrowings else rows
+        return self._parts[source]() if source in self._parts else self._whole.raw(source)
+
+    def _csv_folder(self) -> None:
+        return None

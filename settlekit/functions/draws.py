@@ -1,6 +1,6 @@
 """Random draws that depend only on a seed and a row's key.
 
-Unlike `rand`, they survive task retries and repartitioning, and anyone with MD5 can redo them.
+Unlike `rand`, they come out the same after a task retry and under any partitioning.
 """
 
 import math
@@ -12,6 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def verifiable_uniform(seed: int, purpose: str, key: str) -> Column:
+    """A draw that anyone can redo: the first 8 hex digits of MD5(`seed:purpose:key`) over 2^32."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:{purpose}:"), F.col(key).cast("string")))
+    return F.conv(digest.substr(1, 8), 16, 10).cast("bigint") / 2**32
+
+
 @dataclass(frozen=True)
 class Draws:
     """Draws for the rows keyed by `key`. Draws for different purposes are independent."""
@@ -19,13 +25,13 @@ class Draws:
     seed: int
     key: str
 
-    def digest(self, purpose: str) -> Column:
-        """The MD5 of `seed:purpose:key` as 32 hex digits."""
-        return F.md5(F.concat(F.lit(f"{self.seed}:{purpose}:"), F.col(self.key).cast("string")))
+    def bits(self, purpose: str) -> Column:
+        """64 random bits as a bigint."""
+        return F.xxhash64(F.lit(f"{self.seed}:{purpose}"), self.key)
 
     def uniform(self, purpose: str) -> Column:
         """A number from 0 up to, but not including, 1."""
-        return F.conv(self.digest(purpose).substr(1, 8), 16, 10).cast("bigint") / 2**32
+        return F.shiftrightunsigned(self.bits(purpose), 11) / 2**53
 
     def chance(self, purpose: str, probability: float) -> Column:
         return self.uniform(purpose) < probability if probability else F.lit(False)
@@ -49,3 +55,15 @@ class Draws:
         radius = F.sqrt(-2 * F.log(1 - self.uniform(f"{purpose}-radius")))
         angle = 2 * math.pi * self.uniform(f"{purpose}-angle")
         return F.exp(mu + sigma * radius * F.cos(angle))
+
+    def uuid(self, purpose: str) -> Column:
+        """A version 4 UUID in lower case."""
+
+        def digits(part: int, count: int) -> Column:
+            bits = F.shiftrightunsigned(self.bits(f"{purpose}-{part}"), 64 - 4 * count)
+            return F.lpad(F.hex(bits), count, "0")
+
+        version = F.concat(F.lit("4"), digits(3, 3))
+        variant = F.concat(self.choice(f"{purpose}-variant", "89ab"), digits(4, 3))
+        groups = [digits(1, 8), digits(2, 4), version, variant, digits(5, 12)]
+        return F.lower(F.concat_ws("-", *groups))

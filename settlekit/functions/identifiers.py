@@ -1,5 +1,7 @@
 """Transaction ids, merchant codes, tax documents and the names of settlement files."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,5 +47,16 @@ def file_reference_date(file_name: Column | str) -> Column:
     return F.when(ending.rlike(DAILY_FILE_TEXT), day.try_cast("date"))
 
 
+def is_filed_between(file_name: str, first: date | None, last: date | None) -> Column:
+    """Whether a file's reference date is in a range, either end of which may be open."""
+    if first and first == last:
+        # Parquet can answer this form from its dictionaries, and skip the other dates.
+        return F.col(file_name).endswith(DAILY_FILE_NAME % first)
+    day = file_reference_date(file_name)
+    if first and last:
+        return day.between(first, last)
+    return day >= first if first else day <= (last or date.max)
+
+
 def daily_file_name(reference_date: Column) -> Column:
     return F.format_string(DAILY_FILE_NAME, reference_date.cast("string"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.domain import REVERSED, SETTLEMENT_ORDER, STANDARD_RULE
+from settlekit.functions.labels import first_label
 from settlekit.functions.measures import has_status, sums
 from settlekit.functions.times import HOUR, seconds_between
 from settlekit.operators.calendars import date_range
@@ -62,7 +63,8 @@ def learn_profiles(days: DataFrame, merchants: DataFrame) -> DataFrame:
     totals = days.groupBy("merchant_id").agg(
         F.min("business_date").alias("first_date"), *sums(*MEASURES)
     )
-    own = materialize(attach_merchant(totals, merchants, "primary_cnae").fillna({"primary_cnae": ""}))
+    with_industry = attach_merchant(totals, merchants, "primary_cnae")
+    own = materialize(with_industry.fillna({"primary_cnae": "UNKNOWN"}))
     industries = own.groupBy("primary_cnae").agg(*sums(*MEASURES))
     return lookup(
         own.select("merchant_id", "primary_cnae", "first_date", *prefixed("own", *MEASURES)),
@@ -72,7 +74,9 @@ def learn_profiles(days: DataFrame, merchants: DataFrame) -> DataFrame:
 
 
 def _surprise(observed: Column, expected: Column) -> Column:
-    return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0) - observed + expected
+    """Half the Poisson deviance of a count."""
+    log_term = F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0)
+    return log_term - (observed - expected)
 
 
 def _signed_root(deviance: Column, direction: Column) -> Column:
@@ -94,6 +98,11 @@ def _share_departure(measure: str) -> Column:
     return _signed_root(deviance, hits - expected)
 
 
+def _once_known(departure: Column) -> Column:
+    """A recent day's slow settlements and reversals are still to come, so it cannot be too low."""
+    return F.when(F.col("is_open") & (departure < 0), 0.0).otherwise(departure)
+
+
 def _with_expectations(days: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the silent days of busy merchants, and to each day what would have been normal.
 
@@ -120,6 +129,7 @@ def _with_expectations(days: DataFrame, profiles: DataFrame) -> DataFrame:
     return lookup(every_day.agg(*sums(*MEASURES)), profiles, "merchant_id").withColumns(
         {
             "expected_count": F.coalesce(share * business_today, own_today),
+            "is_open": STANDARD_RULE.in_window("business_date", last),
             **{f"usual_{measure}": _usual(measure) for measure in MEASURES[2:]},
         }
     )
@@ -135,11 +145,12 @@ def rank_days(days: DataFrame, profiles: DataFrame) -> DataFrame:
     departures = {
         "volume": _signed_root(_surprise(count, expected), count - expected),
         "mismatch": _share_departure("mismatches"),
-        "reversal": _share_departure("reversals"),
-        "delay": F.zeroifnull(F.try_divide(extra_delay, F.sqrt(settled * spread))),
+        "reversal": _once_known(_share_departure("reversals")),
+        "delay": _once_known(F.zeroifnull(F.try_divide(extra_delay, F.sqrt(settled * spread)))),
     }
-    signals = [F.col(f"{name}_z") for name in SIGNALS]
-    strengths = [F.struct(F.abs(z).alias("z"), F.lit(n).alias("n")) for n, z in zip(SIGNALS, signals)]
+    score = F.sqrt(sum(F.col(f"{name}_z") ** 2 for name in SIGNALS))
+    strongest = F.greatest(*[F.abs(f"{name}_z") for name in SIGNALS])
+    main_signal = first_label(**{name: F.abs(f"{name}_z") == strongest for name in SIGNALS})
     scored = (
         _with_expectations(days, profiles)
         .select(
@@ -152,14 +163,10 @@ def rank_days(days: DataFrame, profiles: DataFrame) -> DataFrame:
             F.round(F.expm1(F.try_divide("delay", settled)), 4).alias("typical_delay_hours"),
             *[F.round(departures[name], 4).alias(f"{name}_z") for name in SIGNALS],
         )
-        .withColumns(
-            {
-                "score": F.round(F.sqrt(sum(z * z for z in signals)), 4),
-                "main_signal": F.greatest(*strengths)["n"],
-            }
-        )
-        .withColumns({"is_anomaly": F.col("score") >= ANOMALY_SCORE, "everyone": F.lit(True)})
+        .withColumns({"score": F.round(score, 4), "main_signal": main_signal})
+        .withColumn("is_anomaly", F.col("score") >= ANOMALY_SCORE)
     )
+    # One ranking over all rows is a single hot group, and is numbered in slices like any other.
+    everyone = materialize(scored).withColumn("group", F.lit(0))
     order = [F.desc("score"), "merchant_id", "business_date"]
-    ranked = with_running(materialize(scored), ["everyone"], order, totals={"rank_no": F.lit(1)})
-    return ranked.drop("everyone")
+    return with_running(everyone, ["group"], order, totals={"rank_no": F.lit(1)}).drop("group")

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.functions.measures import ratio, sums
+from settlekit.functions.measures import sums
 from settlekit.operators.calendars import date_range
 from settlekit.operators.frames import union_all
 from settlekit.operators.skew import lookup
@@ -73,7 +73,8 @@ def _ticket() -> Column:
 def forecast(daily: DataFrame, start: date, days: int) -> DataFrame:
     """Expected count and amount of every series for `days` dates, from the dates before `start`."""
     history = daily.where(F.col("created_date") < start)
-    totals = project_totals(dict(history.groupBy("created_date").sum("count").collect()), start, days)
+    count_by_date = dict(history.groupBy("created_date").sum("count").collect())
+    totals = project_totals(count_by_date, start, days)
 
     recency = F.pow(0.5, F.datediff(F.lit(start), "created_date") / HALF_LIFE_DAYS)
     series = materialize(
@@ -110,12 +111,12 @@ def forecast_errors(expected: DataFrame, daily: DataFrame, start: date, days: in
     Beside each stands the error of the naive forecast, which repeats the `days` before.
     """
     age = F.datediff("created_date", F.lit(start))
+    measures = ("count", "amount")
     parts = {
-        "model": expected.withColumnsRenamed({"expected_count": "count", "expected_amount": "amount"}),
+        "model": expected.withColumnsRenamed({f"expected_{name}": name for name in measures}),
         "naive": daily.where(age.between(-days, -1)),
         "actual": daily.where(age.between(0, days - 1)),
     }
-    measures = ("count", "amount")
     stacked = union_all(
         rows.select(*SERIES, *[F.col(name).alias(f"{part}_{name}") for name in measures])
         for part, rows in parts.items()

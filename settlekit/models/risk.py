@@ -46,9 +46,11 @@ def _cells(history: DataFrame) -> DataFrame:
 
 
 def _training_rows(cells: DataFrame) -> DataFrame:
+    """Weighted examples. However large a merchant is, it has only a few cells."""
+
     def on_other_folds(name: str) -> Column:
-        merchant, fold = Window.partitionBy("merchant_id"), Window.partitionBy("merchant_id", "fold")
-        return F.sum(name).over(merchant) - F.sum(name).over(fold)
+        on_all_folds = F.sum(name).over(Window.partitionBy("merchant_id"))
+        return on_all_folds - F.sum(name).over(Window.partitionBy("merchant_id", "fold"))
 
     record = _track_record(on_other_folds("misses"), on_other_folds("expected"))
     outcomes = F.array(F.col("payments") - F.col("misses"), F.col("misses"))
@@ -59,9 +61,8 @@ def _training_rows(cells: DataFrame) -> DataFrame:
         .select(*TRAITS, "track_record", F.posexplode(outcomes).alias("label", "weight"))
     )
     # One imagined payment of each outcome keeps the fit finite on a history that lacks either.
-    prior = small_frame(
-        cells.sparkSession, [(0.0, 0, 1), (0.0, 1, 1)], "track_record double, label int, weight long"
-    )
+    imagined = [(0.0, label, 1) for label in (0, 1)]
+    prior = small_frame(cells.sparkSession, imagined, "track_record double, label int, weight long")
     return union_all([observed.where(F.col("weight") > 0), prior])
 
 
@@ -80,7 +81,9 @@ class RiskModel:
             inputCols=[*TRAITS, "track_record"], outputCol="features", numFeatures=2**14
         )
         regression = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30, tol=1e-5)
-        training = materialize(_training_rows(cells).hint("rebalance"))
+        # In a fixed order, the same examples add up to the same coefficients.
+        examples = _training_rows(cells).hint("rebalance")
+        training = materialize(examples.sortWithinPartitions(*examples.columns))
         records = cells.groupBy("merchant_id").agg(
             _track_record(F.sum("misses"), F.sum("expected")).alias("track_record")
         )

@@ -42,8 +42,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node either has one root or is one."""
     ends = edges.select(F.posexplode(F.array("node", "root")).alias("is_root", "end"))
-    roles = ends.groupBy("end").agg(F.count("*").alias("edges"), F.min("is_root").alias("only_root"))
-    return roles.where((F.col("edges") > 1) & (F.col("only_root") == 0)).isEmpty()
+    is_tangled = (F.count("*") > 1) & (F.min("is_root") == 0)
+    return ends.groupBy("end").agg(is_tangled.alias("is_tangled")).where("is_tangled").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -193,30 +193,39 @@ def _in_chains(items: DataFrame) -> DataFrame:
 
 def _sweep(items: DataFrame) -> DataFrame:
     """Match amounts one cent apart by going through each chain in order of time."""
-    chain = [*ACCOUNT, "chain"]
-    max_lag, columns = MAX_LAG_SECONDS, [field.split()[0] for field in PAIR_SCHEMA.split(",")]
+
+    def take_best(stacks: dict[int, list], cents: int, at: int) -> tuple[int, str, int] | None:
+        """Pop the better of a settlement's two tops, and return its lag, id and amount."""
+        offers = []
+        for near in (cents - 1, cents + 1):
+            if stacks.get(near):
+                created_at, internal_id = stacks[near][-1]
+                offers.append((at - created_at, internal_id, near))
+        best = min(offers, default=None)
+        if best is None or best[0] > MAX_LAG_SECONDS:
+            return None
+        stacks[best[2]].pop()
+        return best
 
     def sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, stacks = None, {}
+        current_chain, stacks = None, {}
         for batch in batches:
             pairs = []
-            for *key, cents, at, is_internal, item_id in batch.itertuples(index=False, name=None):
-                if key != current:
-                    current, stacks = key, {}
-                if is_internal:
-                    stacks.setdefault(cents, []).append((at, item_id))
-                    continue
-                tops = [(near, *stacks[near][-1]) for near in (cents - 1, cents + 1) if stacks.get(near)]
-                offers = [(at - made, top, near) for near, made, top in tops if at - made <= max_lag]
-                if offers:
-                    lag, internal_id, near = min(offers)
-                    stacks[near].pop()
-                    pairs.append((internal_id, item_id, *key[:-1], near, cents, lag))
+            for item in batch.itertuples(index=False):
+                account = (item.merchant_id, item.currency)
+                if (account, item.chain) != current_chain:
+                    current_chain, stacks = (account, item.chain), {}
+                if item.is_internal:
+                    stacks.setdefault(item.cents, []).append((item.at, item.id))
+                elif best := take_best(stacks, item.cents, item.at):
+                    lag, internal_id, internal_cents = best
+                    pairs.append((internal_id, item.id, *account, internal_cents, item.cents, lag))
             if pairs:
-                yield pd.DataFrame(pairs, columns=columns)
+                yield pd.DataFrame(pairs)
 
+    chain = [*ACCOUNT, "chain"]
     ordered = items.repartition(*chain).sortWithinPartitions(*chain, *_time_order())
-    return ordered.select(*chain, "cents", "at", "is_internal", "id").mapInPandas(sweep, PAIR_SCHEMA)
+    return ordered.mapInPandas(sweep, PAIR_SCHEMA)
 
 
 def _revise_until_stable(items: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.domain import DELETE, SETTLEMENT_FIELDS
-from settlekit.functions.labels import first_label
+from settlekit.functions.labels import any_of, first_label
 from settlekit.operators.calendars import dates_of
 from settlekit.operators.changes import change_identity, current_state, is_op, last_changes
 from settlekit.operators.frames import last_per_key, union_all
@@ -102,8 +102,8 @@ def merge_delivery(table: Table, audit: Table, lines: DataFrame) -> DataFrame:
     """
     key, was = "processor_reference", F.col("was")
     stored = table.read().select(key, F.struct(*lines.columns).alias("was"))
-    is_same = F.struct(*SETTLEMENT_FIELDS) == F.struct(*[was[n].alias(n) for n in SETTLEMENT_FIELDS])
-    action = first_label(INSERTED=was.isNull(), RESENT=is_same, otherwise="UPDATED")
+    differs = any_of(~was[name].eqNullSafe(F.col(name)) for name in SETTLEMENT_FIELDS)
+    action = first_label(INSERTED=was.isNull(), UPDATED=differs, otherwise="RESENT")
     delivery = materialize(
         latest_per_reference(lines).join(stored, key, "left").withColumn("action", action)
     )

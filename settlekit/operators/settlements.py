@@ -131,8 +131,16 @@ def volume_lines(lines: DataFrame, hot_ids: HotKeys | None = None) -> DataFrame:
 
 def standard_text() -> dict[str, Column]:
     """The cleaned fields as a well-formed file writes them."""
-    rendered = {"amount": F.col("amount").cast("string"), "settled_at": format_instant("settled_at")}
-    return {name: rendered.get(name, F.col(name)) for name in SETTLEMENT_FIELDS}
+    text = {name: F.col(name).cast("string") for name in SETTLEMENT_FIELDS}
+    return text | {"settled_at": format_instant("settled_at")}
+
+
+def was_repaired() -> Column:
+    """Whether any field of a valid line was filed in another form than its standard text."""
+    raw, standard = F.col("raw"), standard_text()
+    # A readable time that ends in Z is standard but for padding, so it need not be rendered.
+    standard["settled_at"] = F.when(raw["settled_at"].endswith("Z"), F.trim(raw["settled_at"]))
+    return any_of(~raw[name].eqNullSafe(text) for name, text in standard.items())
 
 
 def file_sizes(raw_lines: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def audit_trail(spark: SparkSession, source_dir: str, output_dir: str | None = N
     """Store all that happened to each transaction, in order, with its change, file and run."""
     books = Books(spark, source_dir)
     sources = (books.transaction_log, books.line_keys, books.result_log)
-    hot = find_hot_keys(union_all(rows.select("transaction_id") for rows in sources), "transaction_id")
+    mentions = union_all(rows.select("transaction_id") for rows in sources)
+    hot = find_hot_keys(mentions, "transaction_id")
     trail = compliance.audit_trail(
         books.transaction_log, books.settlements, books.result_log, books.runs, hot
     )

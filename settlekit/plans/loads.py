@@ -72,7 +72,9 @@ def load_transactions(
     )
 
 
-def load_merchants(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_merchants(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the merchant dimension: the current state of the register."""
     table = Table(spark, f"{output_folder(spark, output_dir)}/dim_merchant")
     return table.overwrite(merchant_dimension(Books(spark, source_dir).merchants)).read()
@@ -214,9 +216,10 @@ def merge_settlement_deliveries(
     table = Table(spark, f"{out}/settlements_by_reference", "reference_date")
     if not table.exists():
         table.overwrite(latest_per_reference(books.settlements))
+    replaced = Table(spark, f"{table.path}_replaced")
     actions, _ = side_by_side(
         spark,
-        lambda: merge_delivery(table, Table(spark, f"{table.path}_replaced"), valid_lines(delivered)),
+        lambda: merge_delivery(table, replaced, valid_lines(delivered)),
         lambda: Table(spark, f"{out}/inbox_quarantine").overwrite(_unusable(delivered)),
     )
     merged = table.read().join(actions, "processor_reference", "left")

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.books import Books
-from settlekit.domain import HIGHEST_AMOUNT, LOWEST_AMOUNT, STANDARD_RULE, MatchRule
+from settlekit.domain import HIGHEST_AMOUNT, INSERT, LOWEST_AMOUNT, STANDARD_RULE, MatchRule
+from settlekit.operators.changes import is_op
 from settlekit.operators.skew import find_hot_keys
+from settlekit.quality.rules import duplicate_keys
 from settlekit.reports import estimates, exceptions, merchants, operations
 from settlekit.storage.scratch import output_folder
 from settlekit.storage.tables import Table
@@ -95,7 +97,9 @@ def settlement_lag_percentiles(spark: SparkSession, source_dir: str) -> DataFram
 
 def replayed_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions that the change feed inserted more than once."""
-    return exceptions.replayed_transactions(Books(spark, source_dir).changes_by_id)
+    books = Books(spark, source_dir)
+    inserted_again = duplicate_keys(books.transaction_log.where(is_op(INSERT)), "transaction_id")
+    return exceptions.replayed_transactions(books.concerning(inserted_again).transaction_log)
 
 
 def missing_merchant_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -138,6 +142,7 @@ def side_disagreements(
 def multiple_settlements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions settled more than once: resent lines, split payouts or double payments."""
     books = Books(spark, source_dir)
+    books = books.concerning(duplicate_keys(books.line_keys, "transaction_id"))
     return exceptions.multiple_settlements(books.settlements, books.transactions)
 
 

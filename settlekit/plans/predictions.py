@@ -52,7 +52,8 @@ def discrepancy_risk_model(
     scored = RiskModel.load(spark, folder).score(labelled.where(created >= score_from))
     has_closed = created + STANDARD_RULE.window_days <= date_literal(books.latest_date)
     label = F.when(has_closed, F.col("label")).alias("label")
-    risks = Table(spark, f"{out}/risks").overwrite(scored.select("transaction_id", created, label, "risk"))
+    risks = Table(spark, f"{out}/risks")
+    risks.overwrite(scored.select("transaction_id", created, label, "risk"))
     quality = Table(spark, f"{out}/risk_quality").overwrite(score_quality(risks.read()))
     log.info("risk model quality: %s", quality.read().first().asDict())
     return risks.read()

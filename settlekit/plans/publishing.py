@@ -116,11 +116,11 @@ def export_settlement_files(
 
     daily = deliveries.read_delivery(spark, f"{folder}/{deliveries.DAILY_FOLDER}", dated=True)
     latest = deliveries.read_delivery(spark, f"{folder}/{deliveries.LATEST_COPY}")
-    names = [(daily, daily_file_name(F.col("reference_date"))), (latest, F.lit(deliveries.LATEST_COPY))]
-    return union_all(
-        lines.select(name.alias("export_name"), deliveries.line_text().alias("line_text"))
-        for lines, name in names
-    )
+    exports = [
+        daily.withColumn("export_name", daily_file_name(F.col("reference_date"))),
+        latest.withColumn("export_name", F.lit(deliveries.LATEST_COPY)),
+    ]
+    return union_all(exports).select("export_name", deliveries.line_text().alias("line_text"))
 
 
 def export_change_batches(

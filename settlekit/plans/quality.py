@@ -24,10 +24,11 @@ log = logging.getLogger(__name__)
 def _available(books: Books, sources: Sequence[str]) -> tuple[dict[str, DataFrame], list[str]]:
     """The raw sources and the names of those that are unusable, which are logged and left empty."""
     problems = books.problems(*sources)
-    for problem in problems.values():
+    rows = {name: books.raw(name) for name in sources if name not in problems}
+    for name, problem in problems.items():
         log.warning(problem)
-    stand_ins = {name: empty_frame(books.spark, SOURCES[name].required_schema()) for name in problems}
-    return {name: books.raw(name) for name in sources if name not in problems} | stand_ins, [*problems]
+        rows[name] = empty_frame(books.spark, SOURCES[name].required_schema())
+    return rows, list(problems)
 
 
 def quality_gate(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that catch up with a landing folder. Each run handles the files that are new since the last."""
+"""Jobs that catch up with a landing folder. Each run handles only the files that are new."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,11 +47,15 @@ def follow_transaction_changes(
 
 
 def follow_settled_volume(
-    spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Add newly arrived lines to the hourly totals, and return those."""
     lines = Arrivals(spark, landing_dir, files_per_batch).raw_lines()
-    return volume.track_settled_volume(lines, output_dir).read()
+    return volume.track_settled_volume(lines, output_dir, state_partitions).read()
 
 
 def follow_settlement_status(

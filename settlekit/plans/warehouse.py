@@ -2,23 +2,23 @@
 
 import logging
 import time
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from settlekit.books import Books
 from settlekit.domain import COMPLETED, FAILED
 from settlekit.errors import SourceError
-from settlekit.functions.times import utc_date
-from settlekit.operators.changes import distinct_changes
+from settlekit.functions.times import date_literal, utc_date
+from settlekit.operators.changes import current_state, distinct_changes
 from settlekit.operators.frames import small_frame
 from settlekit.operators.merchants import merchant_dimension
 from settlekit.operators.runs import attach_run, run_dimension
 from settlekit.operators.settlements import volume_lines
-from settlekit.operators.skew import colocate, find_hot_keys
+from settlekit.operators.skew import colocate, find_hot_keys, lookup
 from settlekit.quality.rules import unique
 from settlekit.reports.facts import reconciliation_fact
 from settlekit.reports.finance import daily_volume
@@ -26,7 +26,7 @@ from settlekit.reports.operations import daily_health
 from settlekit.session import side_by_side
 from settlekit.sources.extracts import added_columns
 from settlekit.sources.layouts import CORE_SOURCES, SOURCES
-from settlekit.storage.scratch import output_folder
+from settlekit.storage.scratch import materialize, output_folder
 from settlekit.storage.tables import Release, Table
 
 log = logging.getLogger(__name__)
@@ -67,25 +67,33 @@ class _Build:
     counts: list[tuple] = field(default_factory=list)
     stages: list[tuple] = field(default_factory=list)
 
-    def write(self, contents: Mapping[str, DataFrame]) -> None:
-        side_by_side(self.spark, *[partial(self._stage, *table) for table in contents.items()])
-
-    def _stage(self, name: str, rows: DataFrame) -> None:
-        """Write one table, then check and count what was written."""
-        shape, started = SHAPES[name], time.monotonic()
-        status, row_count = FAILED, None
+    @contextmanager
+    def stage(self, name: str) -> Iterator[None]:
+        """Log how a stage ended, how long it took and, if it wrote a table, how many rows."""
+        status, started = FAILED, time.monotonic()
         try:
-            partition_by = [shape.date_column] if shape.is_partitioned else []
-            table = Table(self.spark, f"{self.folder}/{name}", *partition_by)
-            stored = self.tables[name] = table.overwrite(rows).read()
-            unique(*shape.key)(stored)
-            days = stored.groupBy(shape.date_column or F.lit(None).cast("date")).count().collect()
-            self.counts.extend((name, *day) for day in days)
-            status, row_count = COMPLETED, sum(day["count"] for day in days)
+            yield
+            status = COMPLETED
         finally:
-            seconds = time.monotonic() - started
+            seconds, row_count = time.monotonic() - started, self.row_count(name)
             self.stages.append((self.folder, name, status, seconds, row_count))
-            log.info("%s: %s after %.1f s with %s rows", name, status, seconds, row_count)
+            log.info("%s: %s after %.1f s with %d rows", name, status, seconds, row_count)
+
+    def row_count(self, table: str) -> int:
+        return sum(count for name, _, count in self.counts if name == table)
+
+    def write(self, contents: Mapping[str, DataFrame]) -> None:
+        side_by_side(self.spark, *[partial(self._write_one, *table) for table in contents.items()])
+
+    def _write_one(self, name: str, rows: DataFrame) -> None:
+        """Write a table, then check and count what was written."""
+        shape = SHAPES[name]
+        partition_by = [shape.date_column] if shape.is_partitioned else []
+        with self.stage(name):
+            table = Table(self.spark, f"{self.folder}/{name}", *partition_by)
+            stored = self.tables[name] = table.overwrite(rows, unique(*shape.key)).read()
+            days = stored.groupBy(shape.date_column or date_literal(None)).count()
+            self.counts.extend([(name, *day) for day in days.collect()])
 
 
 def _check_sources(books: Books) -> None:
@@ -118,7 +126,7 @@ def _write_tables(books: Books, build: _Build) -> None:
             "finance_daily": daily_volume(facts["fact_transaction"], moved),
         }
     )
-    if quarantined := sum(count for name, _, count in build.counts if name == "quarantine"):
+    if quarantined := build.row_count("quarantine"):
         log.warning("%d settlement lines were quarantined", quarantined)
 
 
@@ -135,10 +143,11 @@ def build_warehouse(
     in each table, by business date.
     """
     books, out = Books(spark, source_dir, settlement_dir), output_folder(spark, output_dir)
-    _check_sources(books)
     release = Release(spark, f"{out}/warehouse")
     build = _Build(spark, release.new_folder())
     try:
+        with build.stage("check_sources"):
+            _check_sources(books)
         _write_tables(books, build)
         release.publish(build.folder)
     finally:
@@ -153,6 +162,13 @@ def read_warehouse(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]
     return {name: Table(spark, f"{folder}/{name}").read() for name in SHAPES}
 
 
+def _results_of_unknown_runs(books: Books) -> DataFrame:
+    """Only a result that ever named an unknown run can do so now, so only those are sorted."""
+    suspects = materialize(attach_run(books.result_log, books.runs, "anti").select("id").distinct())
+    current = current_state(lookup(books.result_log, suspects, "id", "semi"), "id")
+    return attach_run(current.withColumnRenamed("id", "result_id"), books.runs, "anti")
+
+
 def build_reconciliation_fact(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -168,7 +184,7 @@ def build_reconciliation_fact(
         books.merchants,
         find_hot_keys(books.result_log, "transaction_id"),
     )
-    undated = attach_run(books.results, books.runs, "anti")
+    undated = _results_of_unknown_runs(books)
     table = Table(spark, f"{out}/reconciliation_fact", "reference_date")
     side_by_side(
         spark,

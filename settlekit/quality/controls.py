@@ -14,9 +14,14 @@ from settlekit.domain import (
 from settlekit.functions.labels import all_labels, first_label, holds
 from settlekit.functions.measures import has_category, ratio, sums
 from settlekit.operators.changes import current_state, is_op, op_rank
-from settlekit.operators.frames import small_frame, union_all
+from settlekit.operators.frames import evaluated_once, small_frame, union_all
 from settlekit.operators.runs import attach_run
-from settlekit.operators.settlements import daily_line_totals, is_faulty, standard_text
+from settlekit.operators.settlements import (
+    SETTLEMENT_COLUMNS,
+    daily_line_totals,
+    is_faulty,
+    was_repaired,
+)
 from settlekit.quality.rules import STOP, WARN
 
 
@@ -97,18 +102,16 @@ def file_verdicts(lines: DataFrame, settlements: DataFrame, runs: DataFrame) ->
     A file that contradicts its declared total may have been cut short, so it is stopped. Faults
     and repeats concern single lines, and only warn.
     """
-    counted = (
-        lines.groupBy("file_name")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(is_faulty()).alias("faulty_lines"),
-            F.max("reference_date").alias("reference_date"),
-        )
-        .join(settlements.groupBy("file_name").agg(F.count("*").alias("clean")), "file_name", "left")
+    counted = lines.groupBy("file_name").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(is_faulty()).alias("faulty_lines"),
+        F.max("reference_date").alias("reference_date"),
     )
-    declared = runs.select("file_name", "run_id", F.col("total_transactions").alias("declared_total"))
+    clean = settlements.groupBy("file_name").agg(F.count("*").alias("clean"))
     files = (
-        counted.join(declared, "file_name", "full")
+        counted.join(clean, "file_name", "left")
+        .join(runs.select("file_name", "run_id", "total_transactions"), "file_name", "full")
+        .withColumnRenamed("total_transactions", "declared_total")
         .dropna(how="all", subset=["reference_date", "run_id"])
         .fillna(0, ["line_count", "faulty_lines", "clean"])
         .withColumn("repeat_lines", F.col("line_count") - F.col("faulty_lines") - F.col("clean"))
@@ -137,14 +140,12 @@ def _tally(rows: DataFrame, source: str, day: str, **counts: Column) -> DataFram
 
 def _settlement_tally(lines: DataFrame) -> DataFrame:
     """Reading, rejecting and repairing are all counted in the one pass that finds the repeats."""
-    standard = F.array(*standard_text().values())
-    as_filed = F.array(*[F.col("raw")[name] for name in SETTLEMENT_FIELDS])
     is_valid = F.col("is_valid")
-    copies = lines.groupBy(
-        *SETTLEMENT_FIELDS, "reference_date", (~is_faulty()).alias("is_valid")
-    ).agg(
+    flags = evaluated_once({"is_valid": ~is_faulty(), "is_repaired": was_repaired()})
+    judged = lines.select(*SETTLEMENT_COLUMNS, flags)
+    copies = judged.groupBy(*SETTLEMENT_FIELDS, "reference_date", "is_valid").agg(
         F.count("*").alias("copies"),
-        F.min_by(standard != as_filed, F.struct("file_name", "line_no")).alias("is_repaired"),
+        F.min_by("is_repaired", F.struct("file_name", "line_no")).alias("is_repaired"),
     )
     return _tally(
         copies,

@@ -22,17 +22,18 @@ def _bucket_digests(counts: DataFrame) -> DataFrame:
     spilling as it must, and the ids stream through the digest batch by batch.
     """
 
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def pieces() -> Iterator[tuple]:
-            for batch in batches:
-                names = batch[["source_name", "bucket_name"]]
-                starts = names.ne(names.shift()).any(axis=1).to_numpy().nonzero()[0]
-                keys, ids, copies = names.to_numpy(), batch["id"].to_numpy(), batch["count"].to_numpy()
-                for start, end in itertools.pairwise([*starts, len(batch)]):
-                    yield tuple(keys[start]), ids[start:end].repeat(copies[start:end])
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        """The ids of each batch, cut wherever a new bucket begins."""
+        for batch in batches:
+            keys = batch[["source_name", "bucket_name"]].to_numpy()
+            ids, copies = batch["id"].to_numpy(), batch["count"].to_numpy()
+            cuts = (keys[1:] != keys[:-1]).any(axis=1).nonzero()[0] + 1
+            for start, end in itertools.pairwise([0, *cuts, len(batch)]):
+                yield tuple(keys[start]), ids[start:end].repeat(copies[start:end])
 
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         buckets = []
-        for key, bucket in itertools.groupby(pieces(), lambda piece: piece[0]):
+        for key, bucket in itertools.groupby(pieces(batches), lambda piece: piece[0]):
             md5, size = hashlib.md5(usedforsecurity=False), 0
             for _, ids in bucket:
                 md5.update((("|" if size else "") + "|".join(ids)).encode())

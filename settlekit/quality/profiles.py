@@ -81,7 +81,8 @@ def _row_date(source: DataFrame) -> Column:
 
 def _extent(name: str, source: DataFrame) -> DataFrame:
     if "line_no" in source.columns:
-        pieces = source.groupBy("file_name").agg(F.count("*").alias("rows"), F.lit(1).alias("files"))
+        files = source.groupBy("file_name").agg(F.count("*").alias("rows"))
+        pieces = files.withColumn("files", F.lit(1))
         file_count = sum_or_zero("files")
     else:
         pieces = source.withColumns({"rows": F.lit(1), "files": F.lit(0)})

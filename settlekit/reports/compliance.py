@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.domain import COMPLETED, SETTLED, SETTLEMENT_ORDER, STANDARD_RULE, MatchRule
-from settlekit.functions.draws import Draws
+from settlekit.functions.draws import verifiable_uniform
 from settlekit.functions.labels import first_label
 from settlekit.functions.measures import has_status, is_discrepancy
 from settlekit.functions.times import seconds_between
@@ -99,7 +99,8 @@ def audit_stored_results(
     linked = link(
         transactions, last_settlements(settlements), "full", hot_ids=HotKeys(("transaction_id",))
     )
-    keeps_partner = F.col("processor_id").isNull() | rule.in_window("created_date", "reference_date")
+    in_window = rule.in_window("created_date", "reference_date")
+    keeps_partner = F.col("processor_id").isNull() | in_window
     paired = linked.withColumns(
         {name: F.when(keeps_partner, F.col(name)) for name in ("internal_id", "internal_amount")}
     )
@@ -204,7 +205,7 @@ def rerun_differences(results: DataFrame, runs: DataFrame) -> DataFrame:
 def audit_sample(results: DataFrame, seed: int) -> DataFrame:
     """A sample that auditors can redraw: each result's fate follows from the seed and its id."""
     weight = F.when(is_discrepancy(), DISCREPANCY_SAMPLE_WEIGHT).otherwise(MATCH_SAMPLE_WEIGHT)
-    draw = Draws(seed, "result_id").uniform("audit")
+    draw = verifiable_uniform(seed, "audit", "result_id")
     # The first test needs only the id, so Spark applies it to the change log before any shuffle.
     return results.where((draw * DISCREPANCY_SAMPLE_WEIGHT < 1) & (draw * weight < 1)).select(
         "result_id",

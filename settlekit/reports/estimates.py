@@ -88,8 +88,7 @@ def discrepancy_heavy_hitters(results: DataFrame, share: float) -> DataFrame:
         results.where(is_discrepancy() & F.col("merchant_id").isNotNull())
         .groupBy("category")
         .agg(frequent.alias("frequent"), F.count("*").alias("category_total"))
-        .select(
-            "category", F.inline("frequent").alias("merchant_id", "count_estimate"), "category_total"
-        )
+        .select("category", F.inline("frequent"), "category_total")
+        .withColumnsRenamed({"item": "merchant_id", "count": "count_estimate"})
         .where(F.col("count_estimate") >= 0.75 * share * F.col("category_total"))
     )

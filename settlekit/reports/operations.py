@@ -17,7 +17,7 @@ from settlekit.domain import (
     STANDARD_RULE,
     MatchRule,
 )
-from settlekit.functions.labels import first_label
+from settlekit.functions.labels import first_label, holds
 from settlekit.functions.measures import (
     category_counts,
     discrepancy_rate,
@@ -32,7 +32,6 @@ from settlekit.functions.money import MONEY, total
 from settlekit.functions.times import HOUR, date_literal, midnight, seconds_between, shift
 from settlekit.operators.calendars import fill_calendar
 from settlekit.operators.frames import top_per_key
-from settlekit.operators.matching import amounts_agree
 from settlekit.operators.merchants import attach_merchant
 from settlekit.operators.runs import effective_runs
 from settlekit.operators.settlements import file_sizes
@@ -41,11 +40,12 @@ from settlekit.storage.scratch import materialize
 
 def daily_health(results: DataFrame) -> DataFrame:
     """Each date's results per category, its discrepancy rate and the merchants affected."""
+    affected = F.when(is_discrepancy(), F.col("merchant_id"))
     return results.groupBy("reference_date").agg(
         F.count("*").alias("result_count"),
         *category_counts(),
         discrepancy_rate(),
-        F.count_distinct(F.when(is_discrepancy(), F.col("merchant_id"))).alias("merchants_affected"),
+        F.count_distinct(affected).alias("merchants_affected"),
     )
 
 
@@ -213,6 +213,29 @@ def discrepancy_drivers(ledger: DataFrame, merchants: DataFrame, since: date) ->
     )
 
 
+def _outcome_cells(linked: DataFrame, tolerances: Sequence[Decimal]) -> DataFrame:
+    """Linked rows counted by all that a rule can see: both dates and the least fitting tolerance.
+
+    A transaction is counted once, with its nearest settlement that isn't dated before it, since
+    that is the one that pairs with it if any does.
+    """
+    gap = F.abs(F.col("internal_amount") - F.col("processor_amount"))
+    fits_from = F.coalesce(*[F.when(gap <= limit, limit) for limit in sorted(tolerances)])
+    cell = ["created_date", "reference_date", "fits_from"]
+    lag = F.datediff("reference_date", "created_date")
+    nearest_first = Window.partitionBy("transaction_id").orderBy(lag < 0, lag)
+    is_counted = F.col("created_date").isNotNull() & (F.row_number().over(nearest_first) == 1)
+    # Counting per id comes first, which leaves a hot id with a few rows per date.
+    return (
+        linked.withColumn("fits_from", fits_from)
+        .groupBy("transaction_id", *cell)
+        .agg(F.count("processor_id").alias("settlements"))
+        .withColumn("transactions", is_counted.cast("int"))
+        .groupBy(*cell)
+        .agg(*sums("settlements", "transactions"))
+    )
+
+
 def rule_sensitivity(
     linked: DataFrame, windows: Sequence[int | None], tolerances: Sequence[Decimal]
 ) -> DataFrame:
@@ -221,33 +244,25 @@ def rule_sensitivity(
     `linked` is the full join of both sides on the id alone. All rules are counted from that one
     join: a rule only decides which of its rows are pairs, and which pairs agree.
     """
-    has_both = F.col("internal_id").isNotNull() & F.col("processor_id").isNotNull()
-    per_id = {
-        "transactions": F.max(F.col("internal_id").isNotNull().cast("int")),
-        "settlements": F.count("processor_id"),
-    }
-    outcomes = []
-    for days in windows:
-        is_pair = has_both & MatchRule(days).in_window("created_date", "reference_date")
-        pairs = f"pairs_{days}"
-        per_id[pairs] = F.count_if(is_pair)
-        for index, tolerance in enumerate(tolerances):
-            matches = f"matches_{days}_{index}"
-            per_id[matches] = F.count_if(is_pair & amounts_agree(MatchRule(days, tolerance)))
-            counts = (
-                sum_or_zero(matches),
-                sum_or_zero(pairs) - sum_or_zero(matches),
-                sum_or_zero("settlements") - sum_or_zero(pairs),
-                sum_or_zero("transactions") - F.count_if(F.col(pairs) > 0),
-            )
-            outcomes.append(
-                F.struct(
-                    F.lit(str(days).upper()).alias("window_name"),
-                    F.lit(tolerance).cast(MONEY).alias("tolerance_amount"),
-                    *[count.alias(name.lower()) for name, count in zip(CATEGORIES, counts)],
-                )
-            )
-    ids = linked.groupBy("transaction_id").agg(*[v.alias(name) for name, v in per_id.items()])
-    rules = ids.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    has_both = F.col("created_date").isNotNull() & F.col("reference_date").isNotNull()
+
+    def outcome(rule: MatchRule) -> Column:
+        is_pair = has_both & rule.in_window("created_date", "reference_date")
+        agrees = holds(F.col("fits_from") <= rule.tolerance)
+        counted = {
+            "matched": F.when(is_pair & agrees, F.col("settlements")),
+            "mismatched": F.when(is_pair & ~agrees, F.col("settlements")),
+            "unreconciled_processor": F.when(~is_pair, F.col("settlements")),
+            "unreconciled_internal": F.when(~is_pair, F.col("transactions")),
+        }
+        return F.struct(
+            F.lit(str(rule.window_days).upper()).alias("window_name"),
+            F.lit(rule.tolerance).cast(MONEY).alias("tolerance_amount"),
+            *[sum_or_zero(rows).alias(name) for name, rows in counted.items()],
+        )
+
+    outcomes = [outcome(MatchRule(days, limit)) for days in windows for limit in tolerances]
+    cells = _outcome_cells(linked, tolerances)
+    rules = cells.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
     rows = sum(F.col(name.lower()) for name in CATEGORIES)
     return rules.withColumn("discrepancy_rate", ratio(rows - F.col("matched"), rows))

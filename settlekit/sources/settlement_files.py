@@ -1,6 +1,7 @@
 """Reading a processor's CSV files, each by its own header, with the number of every line."""
 
 import re
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from settlekit.storage import files
 # A piece of a delivery that Spark wrote, such as reference_date=2025-04-09/part-00003.csv.
 EXPORTED_PIECE = r"reference_date=(\d{4}-\d\d-\d\d)/(part-[^/]*)\.csv\z"
 
+# The date in the path of a daily file or of such a piece.
+DATE_IN_PATH = r"\A.*(\d{4}-\d\d-\d\d)(?:/part-[^/]*)?\.csv\z"
+
 
 def _file_name(folder: str) -> Column:
     """A scanned file's path within the folder. Exported pieces are named like daily files."""
@@ -60,13 +64,21 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all UTF-8 CSV files under a folder."""
+def read_text_lines(
+    spark: SparkSession, folder: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """The numbered lines of the UTF-8 CSV files under a folder.
+
+    Given a first or last reference date, the files of other dates are left unread.
+    """
     if not files.exists(spark, folder):
         raise SourceError(f"missing source: {folder}")
     scanned = scan_csv_text(spark.read, folder)
     if scanned.isEmpty():
         raise SourceError(f"missing source: no settlement files under {folder}")
+    if first or last:
+        day = F.regexp_extract("file_path", DATE_IN_PATH, 1)
+        scanned = scanned.where(day.between(str(first or date.min), str(last or date.max)))
     return number_lines(scanned, folder)
 
 
@@ -94,12 +106,13 @@ def bind_fields(text_lines: DataFrame) -> DataFrame:
         "*", evaluated_once({"fields": split_fields(text)})
     )
     is_whole = holds(F.size("fields") == F.col("width"))
-    values = [
-        F.when(is_whole, unquote(F.element_at("fields", F.col("positions")[index]))).alias(name)
+    values = {
+        name: F.when(is_whole, F.element_at("fields", F.col("positions")[index]))
         for index, name in enumerate(SETTLEMENT_FIELDS)
-    ]
-    defect = first_label(BAD_HEADER=F.col("width").isNull(), MALFORMED=~is_whole)
-    return split.select("file_name", "line_no", *values, defect.alias("defect"), "line_text")
+    }
+    values["defect"] = first_label(BAD_HEADER=F.col("width").isNull(), MALFORMED=~is_whole)
+    bound = split.select("file_name", "line_no", evaluated_once(values), "line_text")
+    return bound.withColumns({name: unquote(F.col(name)) for name in SETTLEMENT_FIELDS})
 
 
 def require_headers(raw_lines: DataFrame) -> None:
@@ -109,6 +122,8 @@ def require_headers(raw_lines: DataFrame) -> None:
             raise SourceError(f"{line.file_name} lacks required columns")
 
 
-def read_settlement_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw settlement lines of all CSV files under a folder."""
-    return bind_fields(read_text_lines(spark, folder))
+def read_settlement_files(
+    spark: SparkSession, folder: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """The raw settlement lines of the CSV files under a folder, or of a range of their dates."""
+    return bind_fields(read_text_lines(spark, folder, first, last))

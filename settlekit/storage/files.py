@@ -1,9 +1,12 @@
 """Small file operations through Hadoop, so that they work on whatever storage Spark can read."""
 
+import uuid
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession | SparkContext, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -55,3 +58,12 @@ def rename_if_free(spark: SparkSession, path: str, new_path: str) -> bool:
     file_system, location = _locate(spark, path)
     _, target = _locate(spark, new_path)
     return not file_system.exists(target) and file_system.rename(location, target)
+
+
+def new_temporary_folder(context: SparkContext, parent: str) -> str:
+    """Make a folder with a name of its own in `parent`. It alone is removed when the JVM ends."""
+    folder = f"{parent.rstrip('/')}/settlekit-{uuid.uuid4().hex}"
+    file_system, location = _locate(context, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder

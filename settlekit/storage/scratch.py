@@ -4,21 +4,22 @@ import functools
 import tempfile
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from settlekit.errors import StorageError
+from settlekit.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 @functools.cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    """One temporary folder per process, which Python removes when the process ends."""
-    return tempfile.TemporaryDirectory(prefix="settlekit-", ignore_cleanup_errors=True)
+def _application_folder(context: SparkContext, root: str) -> str:
+    return files.new_temporary_folder(context, root)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder in the cluster's checkpoint folder.
+    """The path of a new folder in the cluster's checkpoint folder, kept while the application runs.
 
     Only a session that runs on one machine may leave that setting unset.
     """
@@ -27,8 +28,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise StorageError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        root = f"file://{_local_folder().name}"
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        root = f"file://{tempfile.gettempdir()}"
+    return f"{_application_folder(context, root)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -65,7 +65,8 @@ class _Published:
         version = previous["version"] + 1 if previous else 1
         draft = f"{self.path}/_published/{uuid.uuid4().hex}.draft"
         files.create_text(self.spark, draft, json.dumps({"version": version, **content}))
-        if not files.rename_if_free(self.spark, draft, f"{self.path}/_published/{version:012}.json"):
+        record = f"{self.path}/_published/{version:012}.json"
+        if not files.rename_if_free(self.spark, draft, record):
             raise StorageError(f"another job published to {self.path} in the meantime")
 
 
@@ -147,7 +148,7 @@ class Table(_Published):
         written = self._write(rows, check)
         if strays := [str(day) for day in map(_date_of, written) if not is_replaced(day)]:
             raise StorageError(f"rows for dates that are not being replaced: {', '.join(strays)}")
-        self._extend(previous, rows.schema, written, keep=lambda old: not is_replaced(_date_of(old)))
+        self._extend(previous, rows.schema, written, lambda old: not is_replaced(_date_of(old)))
         return self
 
     def _write(self, rows: DataFrame, check: Check | None) -> list[str]:

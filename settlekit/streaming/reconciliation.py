@@ -12,7 +12,7 @@ from settlekit.domain import (
     MatchRule,
 )
 from settlekit.functions.labels import first_label, holds
-from settlekit.operators.calendars import dates_of, is_one_of
+from settlekit.operators.calendars import dates_of
 from settlekit.operators.changes import current_state
 from settlekit.operators.frames import union_all
 from settlekit.operators.matching import daily_results
@@ -22,6 +22,7 @@ from settlekit.operators.settlements import (
     clean_lines,
     drop_repeats,
     faulty_lines,
+    file_sizes,
     valid_lines,
 )
 from settlekit.operators.skew import colocate, find_hot_keys, lookup
@@ -45,17 +46,17 @@ def reconcile_new_files(
     Every batch reads the current `transactions`, so they should come from a stored table.
     """
     spark = arriving.sparkSession
-    received = Table(spark, f"{output_dir}/received_lines")
+    received = Table(spark, f"{output_dir}/received_lines", "reference_date")
     quarantine = Table(spark, f"{output_dir}/received_quarantine")
     results = Table(spark, f"{output_dir}/daily_results", "reference_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = clean_lines(bind_fields(number_lines(batch, csv_dir)) if csv_dir else batch)
+        raw_lines = materialize(bind_fields(number_lines(batch, csv_dir))) if csv_dir else batch
+        lines = clean_lines(raw_lines)
         quarantine.append(faulty_lines(lines), batch_id)
-        valid = valid_lines(lines).withColumn("batch_id", F.lit(batch_id))
-        stored = received.append(valid.sortWithinPartitions("reference_date"), batch_id).read()
-        dates = dates_of(stored.where(F.col("batch_id") == batch_id), "reference_date")
-        filed = stored.where(is_one_of("reference_date", dates))
+        received.append(valid_lines(lines), batch_id)
+        dates = dates_of(file_sizes(raw_lines), "reference_date") & received.dates()
+        filed = received.read(dates)
         hot_ids = find_hot_keys(filed, "transaction_id")
         settlements = drop_repeats(colocate(filed, hot_ids))
         results.replace_dates(daily_results(transactions, settlements, dates, rule, hot_ids), dates)
@@ -64,7 +65,9 @@ def reconcile_new_files(
     return results
 
 
-def settlement_status(transactions: DataFrame, settlements: DataFrame, rule: MatchRule) -> DataFrame:
+def settlement_status(
+    transactions: DataFrame, settlements: DataFrame, rule: MatchRule
+) -> DataFrame:
     """The standing of each id that either side knows, as judged by its first settlement."""
     filed = settlements.groupBy("transaction_id").agg(
         F.min(F.struct(*SETTLEMENT_ORDER, "amount")).alias("first"),
@@ -107,7 +110,7 @@ def track_settlement_status(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stored = events.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id).read()
-        touched = stored.where(F.col("batch_id") == batch_id).select(key).distinct()
+        touched = materialize(stored.where(F.col("batch_id") == batch_id).select(key).distinct())
         history, is_change = lookup(stored, touched, key, "semi"), F.col("op").isNotNull()
         judged = settlement_status(
             current_state(history.where(is_change).select(*change_columns), key),

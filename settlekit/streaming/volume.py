@@ -7,17 +7,29 @@ from settlekit.domain import SETTLEMENT_FIELDS
 from settlekit.functions.money import total
 from settlekit.functions.times import hour_start
 from settlekit.operators.settlements import clean_lines, valid_lines
+from settlekit.session import temporary_settings
 from settlekit.storage.tables import Table
 from settlekit.streaming.arrivals import process_available
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def track_settled_volume(raw_lines: DataFrame, output_dir: str) -> Table:
+
+def track_settled_volume(
+    raw_lines: DataFrame, output_dir: str, state_partitions: int | None = None
+) -> Table:
     """Keep totals per hour of settlement, currency and status, counting a resent line once.
 
-    A line may be resent at any time, so the state holds a key for each. That calls for the RocksDB
-    state store, which `build_session` selects. The totals themselves grow only with the calendar.
+    A line may be resent at any time, so the state holds a key for each. It is therefore kept on
+    disk, in RocksDB, unless the session names a state store. The first run fixes its number of
+    partitions, by default the session's. The totals themselves grow only with the calendar.
     """
-    table = Table(raw_lines.sparkSession, f"{output_dir}/hourly_volume")
+    spark = raw_lines.sparkSession
+    settings = {STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING, ROCKSDB)}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+
+    table = Table(spark, f"{output_dir}/hourly_volume")
     hours = (
         valid_lines(clean_lines(raw_lines))
         .select(*SETTLEMENT_FIELDS)
@@ -29,7 +41,7 @@ def track_settled_volume(raw_lines: DataFrame, output_dir: str) -> Table:
             F.max("amount").alias("largest_amount"),
         )
     )
-    process_available(
-        hours, f"{table.path}_checkpoint", lambda totals, _: table.overwrite(totals), "complete"
-    )
+    checkpoint = f"{table.path}_checkpoint"
+    with temporary_settings(spark, settings):
+        process_available(hours, checkpoint, lambda totals, _: table.overwrite(totals), "complete")
     return table

@@ -22,7 +22,7 @@ from settlekit.domain import (
     UNRECONCILED_PROCESSOR,
 )
 from settlekit.functions.draws import Draws
-from settlekit.functions.identifiers import daily_file_name, hyphenate_uuid
+from settlekit.functions.identifiers import daily_file_name
 from settlekit.functions.measures import has_category
 from settlekit.functions.money import MONEY, clamp, difference, from_cents
 from settlekit.functions.times import DAY, HOUR, MINUTE, format_instant, midnight, shift, utc_date
@@ -39,12 +39,6 @@ def _merchant_id(number: Column) -> Column:
     return F.format_string("MERCH_%04d", number)
 
 
-def _uuid(draws: Draws, purpose: str) -> Column:
-    """A version 4 UUID."""
-    versioned = F.overlay(draws.digest(purpose), F.lit("4"), 13)
-    return hyphenate_uuid(F.overlay(versioned, draws.choice(f"{purpose}-variant", "89ab"), 17))
-
-
 def plan_payments(keys: DataFrame, scenario: Scenario) -> DataFrame:
     """One payment for each distinct, positive `key`, with its outcome and what both sides see.
 
@@ -57,7 +51,7 @@ def plan_payments(keys: DataFrame, scenario: Scenario) -> DataFrame:
         draws.chance("late", scenario.defects.late_settlement), draws.integer("delay", 8, 15) * DAY
     ).otherwise(draws.integer("delay", 1, 48) * HOUR)
     traits = {
-        "transaction_id": _uuid(draws, "id"),
+        "transaction_id": draws.uuid("id"),
         "merchant_id": _merchant_id(draws.integer("merchant", 1, scenario.merchants)),
         "category": draws.weighted("category", mixes.CATEGORY_SHARES),
         "currency": draws.weighted("currency", mixes.CURRENCY_SHARES),
@@ -70,7 +64,8 @@ def plan_payments(keys: DataFrame, scenario: Scenario) -> DataFrame:
     )
     reported = F.col("amount") + from_cents(gap_cents * draws.choice("direction", (-1, 1)))
     reported = F.greatest(reported, F.lit(Decimal("0.01"))).cast(MONEY)
-    is_recorded, is_filed = ~has_category(UNRECONCILED_PROCESSOR), ~has_category(UNRECONCILED_INTERNAL)
+    is_recorded = ~has_category(UNRECONCILED_PROCESSOR)
+    is_filed = ~has_category(UNRECONCILED_INTERNAL)
     sides = {
         "internal_amount": F.when(is_recorded, F.col("amount")),
         "processor_amount": F.when(is_filed, reported),
@@ -107,6 +102,7 @@ def internal_changes(payments: DataFrame, scenario: Scenario) -> DataFrame:
     has_method = draws.chance("has-method", mixes.PAYMENT_METHOD_RATE) & (
         F.col("created_at") >= F.lit(scenario.schema_change)
     )
+    method = F.when(has_method, draws.choice("method", mixes.PAYMENT_METHODS))
     keeps_merchant = ~draws.chance("lost-merchant", defects.missing_merchant)
     replays = draws.chance("replay", defects.replayed_insert).cast("int")
     return (
@@ -124,7 +120,7 @@ def internal_changes(payments: DataFrame, scenario: Scenario) -> DataFrame:
             shift("created_at", draws.integer("updated", 0, 180), MINUTE).alias("updated_at"),
             F.lit(INSERT).alias("op"),
             shift("created_at", F.col("replay_no")).alias("changed_at"),
-            F.when(has_method, draws.choice("method", mixes.PAYMENT_METHODS)).alias("payment_method"),
+            method.alias("payment_method"),
         )
     )
 
@@ -132,19 +128,20 @@ def internal_changes(payments: DataFrame, scenario: Scenario) -> DataFrame:
 def processor_settlements(payments: DataFrame, scenario: Scenario) -> DataFrame:
     """The typed settlements of the filed payments, and reversals that belong to no payment."""
     draws, orphan_rate = Draws(scenario.seed, "key"), scenario.defects.orphan_reversal
+    is_reversed = draws.chance("undo", mixes.REVERSAL_RATE)
     year = F.year(utc_date("settled_at"))
     filed = payments.where(F.col("processor_amount").isNotNull()).withColumns(
         {
             "amount": F.col("processor_amount"),
             "processor_reference": F.format_string("REF-%d-%010d", year, "key"),
-            "status": F.when(draws.chance("undo", mixes.REVERSAL_RATE), REVERSED).otherwise(SETTLED),
+            "status": F.when(is_reversed, REVERSED).otherwise(SETTLED),
         }
     )
     # However few the payments, a data set with orphans has at least the last key's.
     is_last = F.lit(orphan_rate > 0) & (F.col("key") == payments.agg(F.max("key")).scalar())
     orphans = payments.where(draws.chance("orphan", orphan_rate) | is_last).withColumns(
         {
-            "transaction_id": _uuid(draws, "orphan-id"),
+            "transaction_id": draws.uuid("orphan-id"),
             "amount": from_cents(draws.integer("orphan-amount", 1_000, 500_000)),
             "currency": F.lit("BRL"),
             "settled_at": F.col("created_at"),
@@ -181,7 +178,8 @@ def _runs(payments: DataFrame) -> DataFrame:
 def stored_results(payments: DataFrame) -> DataFrame:
     """The typed change log of results: one per payment with its planned outcome, late or not."""
     # There is one run per date, so the calendar bounds what is broadcast.
-    dated = payments.select("*", _anchor_date()).join(F.broadcast(_runs(payments)), "reference_date")
+    runs = F.broadcast(_runs(payments))
+    dated = payments.select("*", _anchor_date()).join(runs, "reference_date")
     return dated.select(
         F.col("key").alias("id"),
         "run_id",

@@ -17,7 +17,7 @@ AMOUNTS = [9.99, 10.0, 10.0, 10.0, 10.01, 10.02, 10.03, 20.0]
 RARE_AMOUNTS = [2.675, 0.495, 0.494, 0.0, -5.0, 500000.004, 500000.005, 1e12]
 MERCHANTS = ["M_1"] * 5 + ["M_2", "M_2", "M_3", "M_4", "M_5", "M_UNLISTED", None]
 FILES = [f"feed_{feed}/settlement_{day}.csv" for feed in "ab" for day in DAYS[1:]]
-UNDATED_FILES = ["settlement_latest.csv", "settlement_2025-04-31.csv", "settlement_2025-05-01.csv\n"]
+UNDATED_FILES = ["settlement_latest.csv", "settlement_2025-04-31.csv", FILES[0] + "\n"]
 
 SPOILED = {
     "transaction_id": [None, "", "cut-id", uuid(5).upper(), f" {uuid(6)} ", uuid(7) + "\n"],
@@ -106,7 +106,7 @@ class _Maker(random.Random):
         texts = [self.choice(["", "\ufeff"]) + ",".join(map(written, names))]
         for _ in range(self.choice([0, 8, 14])):
             fields = self.choice(known_lines) if self.random() < 0.4 else self.fields(name)
-            text = ",".join([written(fields[column]) for column in columns] + ['"x,y"'] * len(extra))
+            text = ",".join([written(fields[each]) for each in columns] + ['"x,y"'] * len(extra))
             damaged = [None, "", " ", text + ",", text[: text.rfind(",")], '"' + text, text + '"x']
             texts.append(self.choice(damaged) if self.random() < 0.2 else text)
         ending = self.choice(["", "\r"])
@@ -177,13 +177,12 @@ def awkward_sources(seed: int) -> dict[str, list[dict]]:
     batches = make.choices([{1}, {2}, {1, 2}], [4, 3, 1], k=len(changes))
     lines = make.lines(600)
     entries = [make.partner_entry(number) for number in range(80)]
+    inbox = [make.inbox_file(f"resend_{name}", lines) for name in FILES + UNDATED_FILES]
     return {
         "transactions_batch_1": [row for row, where in zip(changes, batches) if 1 in where],
         "transactions_batch_2": [row for row, where in zip(changes, batches) if 2 in where],
         "settlement_rows": lines,
-        "settlement_inbox": [
-            row for name in FILES + UNDATED_FILES for row in make.inbox_file(f"resend_{name}", lines)
-        ],
+        "settlement_inbox": [row for file in inbox for row in file],
         "partner_settlements": entries + entries[:10],
         "reconciliation_runs": make.logged([make.run() for _ in range(90)], "IIIUUUUUUD"),
         "reconciliation_results": make.logged([make.result() for _ in range(1200)]),

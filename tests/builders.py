@@ -16,7 +16,9 @@ def uuid(number: int) -> str:
     return f"{number:08x}-abcd-4000-8000-{number:012x}"
 
 
-def change(number: int, amount: float = 10.0, created: str = "2025-03-14T12:00:00", **values) -> dict:
+def change(
+    number: int, amount: float = 10.0, created: str = "2025-03-14T12:00:00", **values
+) -> dict:
     created_at = f"{created}+00:00"
     at = f"{values.pop('at', created)}+00:00"
     return {

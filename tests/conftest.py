@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -7,9 +8,13 @@ from pyspark.sql import SparkSession
 
 from settlekit import build_session
 from settlekit.operators.skew import HOT_KEY_ROWS_SETTING
+from settlekit.session import temporary_settings
 from tests.awkward import awkward_sources
 from tests.builders import write_sources
 
+# Tiny jobs end before the JVM's optimizing compiler pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -23,7 +28,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -33,19 +39,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def settings(spark) -> Iterator:
     """Change session settings for one test."""
-    before = {}
-
-    def change(values: dict[str, object]) -> None:
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(temporary_settings(spark, values))
 
 
 @pytest.fixture

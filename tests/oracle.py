@@ -53,13 +53,17 @@ def _same(one, other) -> bool:
     return one == other
 
 
+def column_types(source_dir: Path | str, sql: str) -> list[tuple[str, str]]:
+    """The statement's columns with their types as Spark names them."""
+    columns = [(name, kind.lower()) for name, kind, *_ in query(source_dir, f"DESCRIBE {sql}")]
+    return [(name, DUCKDB_TYPE_NAMES.get(kind, kind)) for name, kind in columns]
+
+
 def assert_matches_sql(frame: DataFrame, source_dir: Path | str, sql: str) -> int:
     """The frame has the statement's columns, types and rows. Returns how many rows that is."""
-    connection = connect(source_dir)
-    described = connection.sql(f"DESCRIBE {sql}").fetchall()
-    types = [(name, DUCKDB_TYPE_NAMES.get(kind.lower(), kind.lower())) for name, kind, *_ in described]
+    types = column_types(source_dir, sql)
     assert frame.dtypes == types, (frame.dtypes, types)
-    actual, expected = rows_of(frame), in_order(connection.sql(sql).fetchall())
+    actual, expected = rows_of(frame), in_order(query(source_dir, sql))
     for got, wanted in zip(actual, expected):
         assert all(map(_same, got, wanted)), (got, wanted)
     assert len(actual) == len(expected), (len(actual), len(expected))

@@ -4,12 +4,13 @@ import hashlib
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from uuid import UUID
 
 import pytest
 from pyspark.sql import functions as F
 
 from settlekit.functions import csv_text, identifiers, money, times
-from settlekit.functions.draws import Draws
+from settlekit.functions.draws import Draws, verifiable_uniform
 from settlekit.operators.frames import small_frame
 from tests.oracle import rows_of
 
@@ -24,8 +25,9 @@ def check(spark):
 
 
 def test_amount_text(check):
-    readable = {"152.30": "152.30", "152,3": "152.30", "-7": "-7", "9" * 16 + ".99": "9" * 16 + ".99"}
-    unreadable = ["1,234", "1.234,56", "1e3", "NaN", "R$ 1.00", ".5", "5.", "+5", "5\n", "9" * 17, ""]
+    largest = "9" * 16 + ".99"
+    readable = {"152.30": "152.30", "152,3": "152.30", "-7": "-7", largest: largest}
+    unreadable = ["1,234", "1.234,56", "1e3", "NaN", "R$ 1", ".5", "5.", "+5", "5\n", "9" * 17, ""]
     expected = {text: Decimal(value) for text, value in readable.items()}
     check(money.parse_amount, expected | dict.fromkeys([*unreadable, None]))
 
@@ -46,7 +48,7 @@ def test_time_text(check, parse):
     moment = datetime(2025, 9, 28, 2, 30)
     readable = [f"2025-09-28T02:30:00{zone}" for zone in ("Z", "", "+00:00")]
     offsets = ["2025-09-27T23:30:00-03:00", "2025-09-28T08:00:00+05:30"]
-    unreadable = ["2025-04-31T10:00:00Z", "2025-04-09T24:00:00", "2025-04-09 10:00:00", "09/04/2025"]
+    unreadable = ["2025-04-31T10:00:00Z", "2025-04-09T24:00:00", "2025-04-09 10:00:00", "9/4/2025"]
     check(parse, dict.fromkeys(readable + offsets, moment) | dict.fromkeys([*unreadable, None]))
 
 
@@ -86,7 +88,7 @@ def test_csv_fields(check):
 
 def test_a_draw_can_be_redone_by_hand(check):
     expected = int(hashlib.md5(b"42:audit:17").hexdigest()[:8], 16) / 2**32
-    check(lambda _: Draws(42, "value").uniform("audit"), {17: expected}, "bigint")
+    check(lambda _: verifiable_uniform(42, "audit", "value"), {17: expected}, "bigint")
 
 
 def test_draws_follow_their_distributions(spark):
@@ -94,9 +96,11 @@ def test_draws_follow_their_distributions(spark):
     rows = spark.range(20_000).select(
         draws.weighted("label", {"a": 3, "b": 1}).alias("label"),
         draws.integer("die", 1, 6).alias("die"),
+        draws.uuid("name").alias("name"),
         F.log(draws.log_normal("size", 4.5, 1.2)).alias("log_size"),
     )
     drawn = rows.toPandas()
     assert Counter(drawn.label)["a"] == pytest.approx(15_000, rel=0.02)
+    assert drawn.name.is_unique and all(str(UUID(name, version=4)) == name for name in drawn.name)
     assert set(drawn.die) == {1, 2, 3, 4, 5, 6}
     assert (drawn.log_size.mean(), drawn.log_size.std()) == pytest.approx((4.5, 1.2), abs=0.03)

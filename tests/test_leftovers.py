@@ -40,7 +40,7 @@ def crowded(seed: int, count: int) -> list[tuple]:
     items = []
     for number in chance.sample(range(10_000), count):
         is_internal, merchant = chance.random() < 0.5, chance.choice("AB")
-        cents = chance.randrange(6) if merchant == "A" else 2 * chance.randrange(3) + (not is_internal)
+        cents = chance.choice(range(6) if merchant == "A" else range(not is_internal, 6, 2))
         at = chance.randrange(12) * MAX_LAG_SECONDS // 3 + chance.randrange(2)
         items.append((f"{number:04}", is_internal, merchant, "BRL", cents, at))
     return items
@@ -75,5 +75,6 @@ def test_a_long_chain_in_which_every_pair_competes_with_the_next(spark):
 def test_one_price_with_most_of_the_leftovers(spark):
     items = [(*item[:2], "A", "BRL", 990 + (item[4] == 5), item[5]) for item in crowded(3, 200)]
     assert matched(spark, items) == best_first(items)
-    listed = rows_of(candidate_pairs(small_frame(spark, items, SCHEMA)), "internal_id", "processor_id")
+    candidates = candidate_pairs(small_frame(spark, items, SCHEMA))
+    listed = rows_of(candidates, "internal_id", "processor_id")
     assert listed == sorted(pair[2:] for pair in all_pairs(items))

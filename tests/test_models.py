@@ -66,12 +66,13 @@ def test_forecast_beats_repeating_the_last_two_weeks(spark, data_dir, out):
     daily_expected = expected.groupby("forecast_date").expected_count.sum().to_numpy()
     assert abs(daily - daily_expected).sum() <= 0.12 * daily.sum()
 
-    reported = Table(spark, f"{out}/volume_forecast_errors").read().where("currency = 'BRL'").first()
+    errors = Table(spark, f"{out}/volume_forecast_errors").read()
+    reported = errors.where("currency = 'BRL'").first()
     for measure in ("count", "amount"):
         model = expected.groupby(series)[f"expected_{measure}"].sum()
         actual, naive = (
-            paid[paid.day.between(*days)].groupby(series)[measure].sum().reindex(model.index).fillna(0)
-            for days in ((0, 13), (-14, -1))
+            period.groupby(series)[measure].sum().reindex(model.index).fillna(0)
+            for period in (paid[paid.day.between(0, 13)], paid[paid.day.between(-14, -1)])
         )
         error, naive_error = (abs(guess - actual)[:, "BRL"].sum() for guess in (model, naive))
         assert error < naive_error
@@ -82,10 +83,9 @@ def test_forecast_beats_repeating_the_last_two_weeks(spark, data_dir, out):
 def test_forecast_ignores_the_days_it_forecasts(spark, tmp_path):
     history = [change(1, -5.0, "2025-05-17T23:59:59"), change(2, 1e12, merchant_id="MERCH_2")]
     future = [change(number, created="2025-05-18T00:00:00") for number in range(3, 50)]
-    forecast, informed = (
-        rows_of(predictions.volume_forecast(spark, write_sources(folder, transactions_batch_1=rows)))
-        for folder, rows in ((tmp_path / "a", history), (tmp_path / "b", history + future))
-    )
+    before = write_sources(tmp_path / "before", transactions_batch_1=history)
+    after = write_sources(tmp_path / "after", transactions_batch_1=history + future)
+    forecast, informed = (rows_of(predictions.volume_forecast(spark, at)) for at in (before, after))
     assert len(forecast) == 28 and forecast == informed
     assert all(math.isfinite(value) and value >= 0 for row in forecast for value in row[-2:])
 
@@ -96,7 +96,7 @@ def test_planted_incidents_rank_first(spark, tmp_path):
         ("MERCH_1", 9): "volume",
         ("MERCH_2", 12): "mismatch",
         ("MERCH_3", 15): "reversal",
-        ("MERCH_4", 18): "delay",
+        ("MERCH_4", 14): "delay",
     }
     chance, changes, lines = random.Random(3), [], []
     for merchant in (f"MERCH_{number}" for number in range(12)):
@@ -113,7 +113,9 @@ def test_planted_incidents_rank_first(spark, tmp_path):
                     | {"settled_at": f"{settled}T{chance.randrange(24):02}:00:00Z"}
                     | {"status": "REVERSED" if is_undone else "SETTLED"}
                 )
-    source = write_sources(tmp_path, transactions_batch_1=changes, settlement_rows=lines)
+    # The files end early, so of the last day only the quickest settlements have been seen.
+    filed = [row for row in lines if row["settled_at"] < "2025-03-22T08"]
+    source = write_sources(tmp_path, transactions_batch_1=changes, settlement_rows=filed)
     ranked = predictions.merchant_anomaly_model(spark, source).orderBy("rank_no").collect()
 
     assert [row.rank_no for row in ranked] == list(range(1, 12 * 21 + 1))

@@ -37,7 +37,8 @@ def test_a_failed_build_leaves_the_last_good_warehouse(spark, tmp_path, out, cap
     sizes = {name: rows.count() for name, rows in warehouse.read_warehouse(spark, out).items()}
     assert sizes == dict.fromkeys(warehouse.SHAPES, 1) | {"finance_daily": 2}
     stages = Table(spark, f"{out}/warehouse_stages").read()
-    assert rows_of(stages.where("status = 'FAILED'"), "stage") == [("fact_settlement",)]
+    failed = rows_of(stages.where("status = 'FAILED'"), "stage")
+    assert failed == [("check_sources",), ("fact_settlement",)]
 
 
 def test_republishing_touches_only_dates_with_ineffective_runs(spark, tmp_path, out):
@@ -122,7 +123,8 @@ def test_rebuilt_extracts_read_back_as_the_ledger(spark, awkward_dir, out):
         LEFT JOIN (SELECT reference_date, count(*) AS lines FROM settlement_lines GROUP BY ALL)
              USING (reference_date)
     """
-    assert_matches_sql(run_log.drop("started_at", "completed_at"), awkward_dir, with_terms(expected))
+    timeless = run_log.drop("started_at", "completed_at")
+    assert_matches_sql(timeless, awkward_dir, with_terms(expected))
     times = run_log.selectExpr("op", "completed_at >= started_at").distinct()
     assert rows_of(times) == [("I", None), ("U", True)]
 

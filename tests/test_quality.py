@@ -89,9 +89,8 @@ def test_diagnosis_names_the_cause_of_each_kind_of_outage(spark, tmp_path):
         reconciliation_results=[result(1, 1), result(6, 6), result(7, 7)],
     )
     findings = quality.outage_diagnosis(spark, source)
-    shown = findings.select(
-        F.day("reference_date"), "stage", "cause", F.day("outage_start"), "outage_days", "is_ongoing"
-    )
+    outage = [F.day("outage_start"), "outage_days", "is_ongoing"]
+    shown = findings.select(F.day("reference_date"), "stage", "cause", *outage)
     assert rows_of(shown) == [
         (2, "DELIVERY", "NO_FILES", 2, 4, False),
         (3, "DELIVERY", "FILE_MISSING", 2, 4, False),

@@ -1,8 +1,15 @@
-"""Every batch job with an exact result, against its reference SQL."""
+"""Every batch job with an exact result, against its reference SQL.
+
+A job on so few rows mostly waits for Spark to plan it, so several are run at a time.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from settlekit.cli import jobs
+from settlekit.operators.skew import HOT_KEY_ROWS_SETTING
 from settlekit.plans import streams
 from settlekit.plans.reference_sql import has_reference_sql, reference_sql
 from tests.oracle import assert_matches_sql
@@ -14,14 +21,29 @@ EXACT_JOBS = {
 }
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_data_with_hot_keys(spark, awkward_dir, eager_for_hot_keys, name):
-    result = EXACT_JOBS[name](spark, awkward_dir)
-    row_count = assert_matches_sql(result, awkward_dir, reference_sql(name))
-    assert row_count > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, data_dir) -> Iterator[dict[tuple, Future]]:
+    """The comparison of each selected test, started in the order in which they will be awaited."""
+    eager_for_hot_keys = spark.newSession()
+    eager_for_hot_keys.conf.set(HOT_KEY_ROWS_SETTING, "2")
+    setups = {
+        "awkward": (eager_for_hot_keys, awkward_dir),
+        "ordinary": (spark, str(data_dir / "sf0.001")),
+    }
+
+    def compare(data: str, name: str) -> int:
+        session, source_dir = setups[data]
+        result = EXACT_JOBS[name](session, source_dir)
+        return assert_matches_sql(result, source_dir, reference_sql(name))
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["data"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_ordinary_data(spark, data_dir, name):
-    source_dir = str(data_dir / "sf0.001")
-    assert_matches_sql(EXACT_JOBS[name](spark, source_dir), source_dir, reference_sql(name))
+@pytest.mark.parametrize("data", ["awkward", "ordinary"])
+def test_job_matches_its_sql(comparisons, data, name):
+    row_count = comparisons[data, name].result()
+    assert row_count > 0 or data == "ordinary", "the awkward data must give every job work to do"

@@ -76,7 +76,7 @@ def test_a_lookup_in_a_table_too_large_to_broadcast_is_split(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(60_000, numPartitions=8).selectExpr("id AS n", "if(id % 2 = 0, 0, id) AS key")
+    rows = spark.range(60_000, numPartitions=8).selectExpr("id AS n", "id * (id % 2) AS key")
     log = spark.range(1_000).selectExpr("id", "id % 500 AS key", "'I' AS op", "id AS changed_at")
     joined = lookup(rows, current_state(log, "key"), "key")
     assert joined.toArrow().num_rows == 60_000

@@ -46,8 +46,9 @@ def test_an_added_column_is_kept_and_reported(spark, tmp_path, out, caplog):
 def test_column_names_may_differ_in_case_or_be_a_synonym(spark, tmp_path):
     source = write_sources(tmp_path, enterprise_company=[merchant(1)])
     other_names = {"op": "Op", "tax_document": "document"}
-    rewrite(tmp_path / "enterprise_company.parquet", lambda table: table.rename_columns(other_names))
-    assert rows_of(Books(spark, source).merchants, "op", "tax_document") == [("I", "00000001000100")]
+    rewrite(tmp_path / "enterprise_company.parquet", lambda rows: rows.rename_columns(other_names))
+    merchants = Books(spark, source).merchants
+    assert rows_of(merchants, "op", "tax_document") == [("I", "00000001000100")]
 
 
 def test_dropped_and_retyped_columns_show_as_drift(spark, tmp_path):
@@ -73,6 +74,15 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting
     assert set(rows_of(read_text_lines(spark, str(tmp_path / "in box")))) == expected
 
 
+def test_files_of_other_dates_are_not_scanned(spark, tmp_path):
+    for day in range(1, 8):
+        write_text(tmp_path / f"2024-01-01/settlement_2025-03-0{day}.csv", str(day))
+    write_text(tmp_path / "reference_date=2025-03-03/part-0.csv", "piece")
+    lines = read_text_lines(spark, str(tmp_path), date(2025, 3, 2), date(2025, 3, 3))
+    assert rows_of(lines, "line_text") == [("2",), ("3",), ("piece",)]
+    assert lines.rdd.getNumPartitions() <= 3
+
+
 def test_an_empty_folder_is_a_missing_source(spark, tmp_path):
     with pytest.raises(SourceError, match="no settlement files"):
         read_text_lines(spark, str(tmp_path))

@@ -54,8 +54,8 @@ def test_clean_data_reconciles_to_its_stored_results(spark, clean):
 
 
 def test_dirty_data_has_all_seven_defects(spark, dirty):
-    on_raw_rows = {"null_merchants", "missing_z", "comma_amounts", "merchant_case", "orphan_reversals"}
-    assert failed_checks(spark, dirty) == on_raw_rows
+    of_format = {"missing_z", "comma_amounts", "merchant_case"}
+    assert failed_checks(spark, dirty) == of_format | {"null_merchants", "orphan_reversals"}
     assert operations.replayed_transactions(spark, dirty).count() == pytest.approx(28, abs=16)
     assert operations.late_settlements(spark, dirty).count() == pytest.approx(135, abs=35)
 
@@ -84,7 +84,8 @@ def test_the_seed_decides_and_partitioning_does_not(spark):
 
 
 def test_a_stand_in_is_as_large_as_its_source_and_loads_to_its_plan(spark, awkward_dir, out):
-    sizes = dict(rows_of(stand_ins.stand_in_dataset(spark, awkward_dir, out), "source_name", "row_count"))
+    summary = stand_ins.stand_in_dataset(spark, awkward_dir, out)
+    sizes = dict(rows_of(summary, "source_name", "row_count"))
     keys = Books(spark, awkward_dir).transaction_log.agg(F.count_distinct("id")).first()[0]
     assert sizes["reconciliation_results"] == keys
 
