@@ -25,7 +25,7 @@ from settlekit.operators.settlements import (
 from settlekit.operators.skew import HotKeys, colocate, find_hot_keys, lookup
 from settlekit.sources.extracts import read_extract, transaction_log
 from settlekit.sources.layouts import SOURCES, TRANSACTION_EXTRACTS, TRANSACTIONS
-from settlekit.sources.settlement_files import read_settlement_files
+from settlekit.sources.settlement_files import find_settlement_folder, read_settlement_files
 from settlekit.storage import files
 from settlekit.storage.scratch import materialize
 
@@ -35,7 +35,7 @@ class Books:
 
     The main processor's lines come from the CSV files under `settlement_dir` if that is given.
     Otherwise they come from the folder's `settlement_rows` table or, if it has none, from the
-    CSV files under its `settlements` folder. CSV is split into fields once, into scratch space.
+    subfolder that holds daily CSV files. CSV is split into fields once, into scratch space.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, settlement_dir: str | None = None):
@@ -69,9 +69,9 @@ class Books:
     def _csv_folder(self) -> str | None:
         if self.settlement_dir:
             return str(self.settlement_dir)
-        folder = f"{self.source_dir}/settlements"
-        is_loaded = files.exists(self.spark, self.path("settlement_rows"))
-        return folder if not is_loaded and files.exists(self.spark, folder) else None
+        if files.exists(self.spark, self.path("settlement_rows")):
+            return None
+        return find_settlement_folder(self.spark, self.source_dir)
 
     def _typed(self, source: str) -> DataFrame:
         return SOURCES[source].conform(self.raw(source))

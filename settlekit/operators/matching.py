@@ -20,6 +20,7 @@ from settlekit.functions.money import difference, total
 from settlekit.operators.calendars import date_range, is_one_of
 from settlekit.operators.frames import union_all
 from settlekit.operators.skew import HotKeys, known_or_measured
+from settlekit.storage.scratch import materialize
 
 # Columns that both sides have; `link` tells them apart by a prefix.
 SHARED_COLUMNS = ("merchant_id", "amount", "currency", "status")
@@ -58,7 +59,8 @@ def link(
     `dates_fit` is a further condition on the transaction and the settlement's `reference_date`.
 
     Spark cannot split a skewed full outer join, so the settlements of hot ids are never shuffled
-    by id. They meet a broadcast of their own few transactions instead.
+    by id. They meet a broadcast of their own transactions, of which there is one per hot id, or
+    one per day of its window.
     """
     hot_ids = known_or_measured(hot_ids, settlements, "transaction_id")
     pairs_up = F.col("internal_id") == F.col("processor_id")
@@ -68,7 +70,7 @@ def link(
     parts = []
     if hot_ids:
         transactions, hot_transactions = hot_ids.split(transactions)
-        settlements, hot_settlements = hot_ids.split(settlements)
+        settlements, hot_settlements = hot_ids.split(materialize(settlements))
         few, many = _as_side(hot_transactions, "internal"), _as_side(hot_settlements, "processor")
         parts.append(many.join(F.broadcast(few), pairs_up, "left" if how == "full" else "inner"))
         if how != "inner":

@@ -51,14 +51,19 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that a frame reads, which Spark knows without running anything."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+
+
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """Find the hot keys from a sample. There are at most as many as shuffle partitions.
 
     This reads the key columns once, so pass a source or a stored table rather than a long plan.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    estimated_bytes = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    if int(estimated_bytes) < hot_rows * BYTES_PER_ROW:
+    if _input_bytes(rows) < hot_rows * BYTES_PER_ROW:
         return HotKeys(columns)
 
     fraction = min(1.0, SAMPLED_ROWS / hot_rows)
@@ -204,7 +209,13 @@ def per_group(
     compute: Callable[[Groups, DataFrame], DataFrame],
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Run `compute` on the ordinary groups and on the hot ones, each in the way that suits them."""
+    """Run `compute` on the ordinary groups and on the hot ones, each in the way that suits them.
+
+    Give `hot` for rows that are costly to compute. They are then not measured, and are computed
+    only once for both ways.
+    """
+    if hot:
+        rows = materialize(rows)
     hot = known_or_measured(hot, rows, *keys)
     if not hot:
         return compute(Groups(hot.columns), rows)

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.books import Books
+from settlekit.errors import StorageError
 from settlekit.quality.profiles import freshness
 from settlekit.session import side_by_side
 from settlekit.sources.layouts import CORE_SOURCES, MERCHANTS, RESULTS, RUNS, SOURCES, TRANSACTIONS
+from settlekit.storage import files
 from settlekit.storage.deliveries import write_settlement_files, write_transaction_extracts
 from settlekit.storage.scratch import materialize, output_folder
 from settlekit.storage.tables import write_parquet
@@ -35,7 +37,10 @@ def _stand_in(spark: SparkSession, source_dir: str, seed: int) -> tuple[DataFram
 
 def _write_sources(payments: DataFrame, scenario: Scenario, folder: str) -> DataFrame:
     """Write a complete source folder, and return the size and the dates of each source in it."""
-    spark, payments = payments.sparkSession, materialize(payments)
+    spark = payments.sparkSession
+    if files.last_name_matching(spark, f"{folder}/*"):
+        raise StorageError(f"{folder} is not empty: synthetic data needs a folder of its own")
+    payments = materialize(payments)
     lines = synthetic.as_filed(synthetic.processor_settlements(payments, scenario), scenario)
     changes = synthetic.internal_changes(payments, scenario)
     register = synthetic.merchant_register(_numbers(spark, scenario.merchants), scenario)

@@ -24,6 +24,9 @@ from settlekit.storage import files
 # A piece of a delivery that Spark wrote, such as reference_date=2025-04-09/part-00003.csv.
 EXPORTED_PIECE = r"reference_date=(\d{4}-\d\d-\d\d)/(part-[^/]*)\.csv\z"
 
+# What a folder of settlement files holds, as a glob.
+DAILY_ENTRIES = "{settlement_*.csv,reference_date=*}"
+
 # The date in the path of a daily file or of such a piece.
 DATE_IN_PATH = r"\A.*(\d{4}-\d\d-\d\d)(?:/part-[^/]*)?\.csv\z"
 
@@ -64,6 +67,17 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def find_settlement_folder(spark: SparkSession, source_dir: str) -> str | None:
+    """The subfolder with daily files or exported dates in it, or `source_dir` if several have."""
+    folders = [
+        f"{source_dir}/{name}"
+        for name in files.names_matching(spark, f"{source_dir}/*")
+        if not name.endswith(".parquet")
+        and files.last_name_matching(spark, f"{source_dir}/{name}/{DAILY_ENTRIES}")
+    ]
+    return source_dir if len(folders) > 1 else next(iter(folders), None)
+
+
 def read_text_lines(
     spark: SparkSession, folder: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:

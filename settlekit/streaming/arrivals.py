@@ -9,9 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from settlekit.errors import SourceError
 from settlekit.sources.extracts import transaction_log
 from settlekit.sources.layouts import RESULTS, SOURCES, TRANSACTION_EXTRACTS
 from settlekit.sources.settlement_files import scan_csv_text
+from settlekit.storage import files
 
 
 @dataclass(frozen=True)
@@ -28,8 +30,11 @@ class Arrivals:
         return self.spark.readStream.options(maxFileAge="36500d", **limit)
 
     def raw(self, source: str) -> DataFrame:
+        folder = f"{self.landing_dir}/{source}"
+        if not files.exists(self.spark, folder):
+            raise SourceError(f"missing source: {folder}")
         reader = self._reader().schema(SOURCES[source].schema())
-        return reader.parquet(f"{self.landing_dir}/{source}", recursiveFileLookup=True)
+        return reader.parquet(folder, recursiveFileLookup=True)
 
     def transaction_changes(self) -> DataFrame:
         return transaction_log({n: self.raw(source) for n, source in TRANSACTION_EXTRACTS.items()})

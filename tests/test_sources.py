@@ -83,6 +83,16 @@ def test_files_of_other_dates_are_not_scanned(spark, tmp_path):
     assert lines.rdd.getNumPartitions() <= 3
 
 
+def test_daily_files_are_found_without_the_undated_copy_beside_them(spark, tmp_path):
+    source = write_sources(tmp_path, settlement_rows=None)
+    with pytest.raises(SourceError, match="settlement_rows"):
+        Books(spark, source).raw("settlement_rows")
+    write_text(tmp_path / "processor/settlement_2025-03-15.csv", HEADER, csv_line(1), ending="\r\n")
+    write_text(tmp_path / "settlement_newest.csv", HEADER, csv_line(1))
+    lines = Books(spark, source).raw_lines
+    assert rows_of(lines, "file_name", "status") == [("settlement_2025-03-15.csv", "SETTLED")]
+
+
 def test_an_empty_folder_is_a_missing_source(spark, tmp_path):
     with pytest.raises(SourceError, match="no settlement files"):
         read_text_lines(spark, str(tmp_path))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from settlekit import Books, MatchRule
 from settlekit.domain import SETTLEMENT_FIELDS
+from settlekit.errors import StorageError
 from settlekit.plans import operations, quality, stand_ins
 from settlekit.synthetic import payments as synthetic
 from settlekit.synthetic.scenario import Scenario
@@ -73,6 +74,11 @@ def test_runs_are_balanced_and_declare_their_lines(spark, dirty):
     assert set(rows_of(quality.control_totals(spark, dirty), "declared_gap")) == {(0,)}
 
 
+def test_a_folder_that_is_in_use_is_refused(spark, clean):
+    with pytest.raises(StorageError, match="not empty"):
+        stand_ins.generate_dataset(spark, clean, payments=10)
+
+
 def test_the_seed_decides_and_partitioning_does_not(spark):
     def planned(scenario: Scenario, partitions: int) -> list[tuple]:
         keys = spark.range(1, 500, numPartitions=partitions).toDF("key")
