@@ -1,6 +1,6 @@
 """The company's books: typed, lazy views of one folder of sources, on which all jobs build."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from functools import cached_property, partial
 
@@ -24,7 +24,7 @@ from settlekit.operators.settlements import (
 )
 from settlekit.operators.skew import HotKeys, colocate, find_hot_keys, lookup
 from settlekit.sources.extracts import read_extract, transaction_log
-from settlekit.sources.layouts import SOURCES, TRANSACTION_EXTRACTS, TRANSACTIONS
+from settlekit.sources.layouts import EXTRACT_PREFIX, TRANSACTION_EXTRACTS, TRANSACTIONS, layout_of
 from settlekit.sources.settlement_files import find_settlement_folder, read_settlement_files
 from settlekit.storage import files
 from settlekit.storage.scratch import materialize
@@ -50,10 +50,7 @@ class Books:
     def raw(self, source: str) -> DataFrame:
         """A source as it is stored. Raises SourceError if it, or a column of it, is missing."""
         if source not in self._opened:
-            if source == "settlement_rows" and (folder := self._csv_folder()):
-                self._opened[source] = materialize(read_settlement_files(self.spark, folder))
-            else:
-                self._opened[source] = read_extract(self.spark, self.path(source), SOURCES[source])
+            self._opened[source] = self._open(source)
         return self._opened[source]
 
     def problems(self, *sources: str) -> dict[str, str]:
@@ -66,6 +63,11 @@ class Books:
                 found[source] = str(error)
         return found
 
+    def _open(self, source: str) -> DataFrame:
+        if source == "settlement_rows" and (folder := self._csv_folder()):
+            return materialize(read_settlement_files(self.spark, folder))
+        return read_extract(self.spark, self.path(source), layout_of(source))
+
     def _csv_folder(self) -> str | None:
         if self.settlement_dir:
             return str(self.settlement_dir)
@@ -74,14 +76,24 @@ class Books:
         return find_settlement_folder(self.spark, self.source_dir)
 
     def _typed(self, source: str) -> DataFrame:
-        return SOURCES[source].conform(self.raw(source))
+        return layout_of(source).conform(self.raw(source))
 
     # Internal records
 
+    @cached_property
+    def batches(self) -> list[int]:
+        """The numbers of the transaction extracts: the two that must exist, and any further."""
+        names = files.names_matching(self.spark, self.path(f"{EXTRACT_PREFIX}*"))
+        numbers = [name.removeprefix(EXTRACT_PREFIX).removesuffix(".parquet") for name in names]
+        return sorted({*TRANSACTION_EXTRACTS, *map(int, filter(str.isdecimal, numbers))})
+
+    def changes_of(self, batches: Iterable[int]) -> DataFrame:
+        """Some extracts as a typed change log, with the columns that any of them has."""
+        return transaction_log({batch: self.raw(f"{EXTRACT_PREFIX}{batch}") for batch in batches})
+
     @cached_property
     def transaction_log(self) -> DataFrame:
-        extracts = {batch: self.raw(source) for batch, source in TRANSACTION_EXTRACTS.items()}
-        return TRANSACTIONS.with_optional(transaction_log(extracts))
+        return TRANSACTIONS.with_optional(self.changes_of(self.batches))
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -183,7 +195,7 @@ class Books:
             keyed = self.raw(source).withColumn("suspect", key)
             return lookup(keyed, ids, "suspect", "semi").drop("suspect")
 
-        keys = dict.fromkeys(TRANSACTION_EXTRACTS.values(), F.col("transaction_id"))
+        keys = {f"{EXTRACT_PREFIX}{batch}": F.col("transaction_id") for batch in self.batches}
         keys["settlement_rows"] = lower_code("transaction_id")
         return _PartOfBooks(self, {name: partial(rows_of, name, key) for name, key in keys.items()})
 

@@ -62,8 +62,9 @@ def current_where(log: DataFrame, key: str, condition: Column) -> DataFrame:
     The condition cannot be applied to the log, since a later change may undo it. But a change
     older than all that meet it can neither be such a row nor displace one, and is left out.
     """
-    earliest = log.where(condition).agg(F.min("changed_at")).scalar()
-    return current_state(log.where(F.col("changed_at") >= earliest), key).where(condition)
+    second = F.unix_seconds("changed_at")
+    earliest = log.where(condition).agg(F.min(second)).first()[0]
+    return current_state(log.where(second >= F.lit(earliest)), key).where(condition)
 
 
 def state_as_of(log: DataFrame, key: str, moment: datetime) -> DataFrame:

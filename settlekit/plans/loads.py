@@ -15,8 +15,8 @@ from settlekit.operators.runs import run_dimension
 from settlekit.operators.settlements import clean_lines, faulty_lines, valid_lines
 from settlekit.quality.rules import unique
 from settlekit.session import side_by_side
-from settlekit.sources.extracts import added_columns, read_extract, transaction_log
-from settlekit.sources.layouts import TRANSACTION_EXTRACTS, TRANSACTIONS
+from settlekit.sources.extracts import added_columns, read_extract
+from settlekit.sources.layouts import EXTRACT_PREFIX, TRANSACTIONS
 from settlekit.sources.processors import PARTNER, ProcessorFeed, adapt_feed, as_main_feed
 from settlekit.sources.settlement_files import bind_fields, read_text_lines
 from settlekit.storage.scratch import output_folder
@@ -55,7 +55,7 @@ def load_transactions(
     A column that an extract has gained is reported and kept in the stored table.
     """
     books = Books(spark, source_dir)
-    for source in TRANSACTION_EXTRACTS.values():
+    for source in (f"{EXTRACT_PREFIX}{batch}" for batch in books.batches):
         if added := added_columns(books.raw(source), TRANSACTIONS):
             log.warning("%s adds columns: %s", source, ", ".join(added))
     table = Table(spark, f"{output_folder(spark, output_dir)}/transactions", "created_date")
@@ -183,15 +183,10 @@ def merge_transaction_changes(
     only the table and the new extract, and adds the extract's new columns to the table.
     """
     books, out = Books(spark, source_dir), output_folder(spark, output_dir)
-
-    def changes(*batches: int) -> DataFrame:
-        paths = {number: books.path(f"transactions_batch_{number}") for number in batches}
-        return transaction_log({n: read_extract(spark, p, TRANSACTIONS) for n, p in paths.items()})
-
-    extract = changes(batch)
+    extract = books.changes_of([batch])
     mirror = Mirror(Table(spark, f"{out}/merged_transactions", "created_date"), "transaction_id")
     if not mirror.table.exists():
-        mirror.apply(changes(*range(1, batch)) if batch > 1 else extract.limit(0))
+        mirror.apply(books.changes_of(range(1, batch)) if batch > 1 else extract.limit(0))
     before = mirror.table.read()
     mirror.apply(extract)
     actions = merge_actions(before, mirror.table.read(), mirror.deletes.read(), mirror.key)

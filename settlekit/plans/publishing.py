@@ -1,5 +1,6 @@
 """Publishing: replacing dates, resuming after a failure, and exports in the sources' formats."""
 
+import contextlib
 import itertools
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, timezone
@@ -101,6 +102,34 @@ def publish_ledger_in_steps(
     )
 
 
+class _PlannedStop(Exception):
+    """Ends the first attempt of a recovery drill."""
+
+
+def resume_after_failure(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A recovery drill, to prove on real storage that a stopped publication can be resumed.
+
+    The first attempt completes half the dates, writes the next and fails before recording it.
+    The second is told nothing, and finishes the ledger from what it finds stored.
+    """
+    out = output_folder(spark, output_dir)
+    step_numbers = itertools.count(1)
+
+    def half_then_one(dates: Sequence[date]) -> list[Sequence[date]]:
+        half = len(dates) // 2
+        return [dates[:half], dates[half : half + 1]]
+
+    def stop_second_step(written: DataFrame) -> None:
+        if next(step_numbers) == 2:
+            raise _PlannedStop("stopped by the drill before recording a written date")
+
+    with contextlib.suppress(_PlannedStop):
+        publish_ledger_in_steps(spark, source_dir, out, steps=half_then_one, check=stop_second_step)
+    return publish_ledger_in_steps(spark, source_dir, out, steps=lambda dates: [dates])
+
+
 def export_settlement_files(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -28,12 +28,14 @@ TRIAL_WINDOWS = (1, 3, 7, 15, None)
 TRIAL_TOLERANCES = tuple(map(Decimal, ("0.00", "0.01", "0.05", "1.00")))
 
 
-def _daily_results(books: Books, dates: Sequence[date], rule: MatchRule) -> DataFrame:
-    """The results of consecutive dates, from only the files and changes that bear on them."""
-    if not dates:
-        return books.ledger(rule).select(*RESULT_COLUMNS).limit(0)
-    filed = books.filed(dates[0], dates[-1])
-    transactions = books.transactions_since(rule.window_start(dates[0]))
+def _no_results(books: Books) -> DataFrame:
+    """What a job returns when there is no settlement, and so no date to run."""
+    return books.ledger().select(*RESULT_COLUMNS).limit(0)
+
+
+def _daily_results(filed: Books, dates: Sequence[date], rule: MatchRule) -> DataFrame:
+    """The results of consecutive dates, from their files and the changes that bear on them."""
+    transactions = filed.transactions_since(rule.window_start(dates[0]))
     return matching.daily_results(
         transactions, filed.settlements, dates, rule, filed.hot_settled_ids
     )
@@ -41,24 +43,24 @@ def _daily_results(books: Books, dates: Sequence[date], rule: MatchRule) -> Data
 
 def _run_dates(books: Books, dates: Sequence[date], out: str, rule: MatchRule) -> DataFrame:
     """Reconcile consecutive dates, replace their stored results and record a run for each."""
+    if not dates:
+        return _no_results(books)
     spark = books.spark
     results = Table(spark, f"{out}/daily_results", "reference_date")
     quarantine = Table(spark, f"{out}/daily_quarantine", "reference_date")
     with RunLog(spark, f"{out}/daily_runs").run(dates) as run:
-        rows = _daily_results(books, dates, rule)
-        if not dates:
-            return rows
         filed = books.filed(dates[0], dates[-1])
         require_headers(filed.raw_lines)
+        rows = _daily_results(filed, dates, rule)
         files = file_sizes(filed.raw_lines).withColumn("run_id", F.lit(run.run_id))
         totals, *_ = side_by_side(
             spark,
             daily_line_totals(filed.raw_lines).collect,
             lambda: Table(spark, f"{out}/daily_run_files").append(files),
             lambda: quarantine.replace_dates(filed.faulty_lines, dates),
+            lambda: results.replace_dates(rows, dates),
         )
         run.sizes = dict.fromkeys(dates, (0, 0)) | {day: tuple(sizes) for day, *sizes in totals}
-        results.replace_dates(rows, dates)
     return results.read(dates)
 
 
@@ -110,9 +112,10 @@ def reconcile_day_open_items(
     books = Books(spark, source_dir)
     day = reference_date or books.latest_date
     if day is None:
-        return _daily_results(books, [], rule)
-    earlier = books.filed(last=day - timedelta(1)).valid_lines
-    return matching.without_settled_earlier(_daily_results(books, [day], rule), earlier)
+        return _no_results(books)
+    results = _daily_results(books.filed(day, day), [day], rule)
+    earlier = books.filed(last=day - timedelta(1))
+    return matching.without_settled_earlier(results, earlier.valid_lines)
 
 
 def reconcile_ledger(

@@ -153,7 +153,8 @@ PARTNER_ENTRIES = Layout(
 )
 
 # The sources of a source folder, each stored there as NAME.parquet.
-TRANSACTION_EXTRACTS = {1: "transactions_batch_1", 2: "transactions_batch_2"}
+EXTRACT_PREFIX = "transactions_batch_"
+TRANSACTION_EXTRACTS = {batch: f"{EXTRACT_PREFIX}{batch}" for batch in (1, 2)}
 SOURCES = {
     **dict.fromkeys(TRANSACTION_EXTRACTS.values(), TRANSACTIONS),
     "settlement_rows": SETTLEMENT_LINES,
@@ -172,3 +173,8 @@ CORE_SOURCES = (
     "reconciliation_results",
     "enterprise_company",
 )
+
+
+def layout_of(source: str) -> Layout:
+    """The layout of a source, which may also be a further transaction extract."""
+    return TRANSACTIONS if source.startswith(EXTRACT_PREFIX) else SOURCES[source]

@@ -87,8 +87,8 @@ class Release(_Published):
 class Table(_Published):
     """A Parquet table. If its first partition column is a date, single dates can be replaced.
 
-    The writing methods take a `check`, which is given the newly written rows and stops their
-    publication by raising.
+    A `check` is given the newly written rows, and stops their publication by raising. A write
+    with the `batch_id` of a stream does nothing when that batch is replayed.
     """
 
     def __init__(self, spark: SparkSession, path: str, *partition_by: str):
@@ -109,10 +109,14 @@ class Table(_Published):
         record = self._newest_record()
         return {_date_of(folder) for folder in record["folders"]} if record else set()
 
-    def overwrite(self, rows: DataFrame, check: Check | None = None) -> "Table":
+    def overwrite(
+        self, rows: DataFrame, check: Check | None = None, batch_id: int | None = None
+    ) -> "Table":
         """Replace the whole table."""
         previous = self._newest_record()
-        self._publish(previous, folders=self._write(rows, check), schema=rows.schema.jsonValue())
+        if not _is_replay(previous, batch_id):
+            written, schema = self._write(rows, check), rows.schema.jsonValue()
+            self._publish(previous, folders=written, schema=schema, batch_id=batch_id)
         return self
 
     def replace_dates(
@@ -127,9 +131,9 @@ class Table(_Published):
         return self._replace(rows, lambda day: day is not None and day >= first, check)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
-        """Add rows. With the `batch_id` of a stream, a batch that is replayed is added once."""
+        """Add rows to the table."""
         previous = self._newest_record()
-        if batch_id is None or not previous or previous.get("batch_id") != batch_id:
+        if not _is_replay(previous, batch_id):
             written = self._write(rows, None)
             self._extend(previous, rows.schema, written, keep=lambda old: True, batch_id=batch_id)
         return self
@@ -138,7 +142,7 @@ class Table(_Published):
         """Folders that no longer count, or never did. Safe to expire while no job is running."""
         current = set(self._required_record()["folders"])
         loads = files.names_matching(self.spark, f"{self.path}/load=*")
-        stored = [folder for load in loads for folder in self._folders_of(load)]
+        stored = [folder for load in loads for folder in self._partitions_of(load) or [load]]
         return [f"{self.path}/{folder}" for folder in stored if folder not in current]
 
     def _replace(
@@ -155,15 +159,13 @@ class Table(_Published):
         load = self._new_load()
         writer = partitioned_writer(rows, *self.partition_by)
         writer.parquet(f"{self.path}/{load}", compression="snappy")
-        folders = self._folders_of(load)
+        folders = self._partitions_of(load) if self.partition_by else [load]
         if check:
             check(self._scan(folders, rows.schema))
         return folders
 
-    def _folders_of(self, load: str) -> list[str]:
-        if not self.partition_by:
-            return [load]
-        pattern = f"{self.path}/{load}/{self.partition_by[0]}=*"
+    def _partitions_of(self, load: str) -> list[str]:
+        pattern = f"{self.path}/{load}/*=*"
         return [f"{load}/{name}" for name in files.names_matching(self.spark, pattern)]
 
     def _extend(
@@ -188,6 +190,10 @@ class Table(_Published):
         return reader.parquet(*[f"{self.path}/{name}" for name in folders]).select(*schema.names)
 
 
+def _is_replay(previous: dict | None, batch_id: int | None) -> bool:
+    return batch_id is not None and previous is not None and previous.get("batch_id") == batch_id
+
+
 def _date_of(folder: str) -> date | None:
     value = folder.rpartition("=")[2]
     return None if value == NULL_PARTITION else date.fromisoformat(value)

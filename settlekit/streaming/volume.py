@@ -1,13 +1,16 @@
-"""Hourly settled and reversed totals, kept in Spark's state store."""
+"""Hourly settled and reversed totals, with Spark's state store telling new lines from resent."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.domain import SETTLEMENT_FIELDS
+from settlekit.functions.measures import sums
 from settlekit.functions.money import total
 from settlekit.functions.times import hour_start
+from settlekit.operators.frames import union_all
 from settlekit.operators.settlements import clean_lines, valid_lines
 from settlekit.session import temporary_settings
+from settlekit.storage.scratch import materialize
 from settlekit.storage.tables import Table
 from settlekit.streaming.arrivals import process_available
 
@@ -15,6 +18,35 @@ STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _first_sightings(lines: DataFrame) -> DataFrame:
+    """Each distinct line of a stream once, in the batch that first brings it.
+
+    `dropDuplicates` would send all copies of a line to one task, whereas an aggregate merges them
+    before the shuffle. In a stream the current time is that of the batch, also when it is replayed.
+    """
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return (
+        lines.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*SETTLEMENT_FIELDS)
+        .agg(is_new.alias("is_new"))
+        .where("is_new")
+    )
+
+
+def _add_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("hour_start", "currency", "status").agg(
+        *sums("line_count"),
+        total("amount").alias("amount"),
+        F.max("largest_amount").alias("largest_amount"),
+    )
+
+
+def _hourly_totals(lines: DataFrame) -> DataFrame:
+    hour = hour_start("settled_at")
+    parts = {"hour_start": hour, "line_count": F.lit(1), "largest_amount": F.col("amount")}
+    return _add_up(lines.withColumns(parts))
+
+
 def track_settled_volume(
     raw_lines: DataFrame, output_dir: str, state_partitions: int | None = None
 ) -> Table:
@@ -25,23 +57,18 @@ def track_settled_volume(
     partitions, by default the session's. The totals themselves grow only with the calendar.
     """
     spark = raw_lines.sparkSession
+    table = Table(spark, f"{output_dir}/hourly_volume")
+
+    def handle(new_lines: DataFrame, batch_id: int) -> None:
+        # Spark saves the state as the batch is computed, so it must be even if the table has it.
+        added = materialize(_hourly_totals(new_lines))
+        stored = [table.read()] if table.exists() else []
+        table.overwrite(_add_up(union_all([*stored, added])), batch_id=batch_id)
+
     settings = {STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING, ROCKSDB)}
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-
-    table = Table(spark, f"{output_dir}/hourly_volume")
-    hours = (
-        valid_lines(clean_lines(raw_lines))
-        .select(*SETTLEMENT_FIELDS)
-        .dropDuplicates()
-        .groupBy(hour_start("settled_at").alias("hour_start"), "currency", "status")
-        .agg(
-            F.count("*").alias("line_count"),
-            total("amount").alias("amount"),
-            F.max("amount").alias("largest_amount"),
-        )
-    )
-    checkpoint = f"{table.path}_checkpoint"
+    new_lines = _first_sightings(valid_lines(clean_lines(raw_lines)))
     with temporary_settings(spark, settings):
-        process_available(hours, checkpoint, lambda totals, _: table.overwrite(totals), "complete")
+        process_available(new_lines, f"{table.path}_checkpoint", handle, "update")
     return table

@@ -29,6 +29,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )

@@ -76,6 +76,16 @@ def test_a_stopped_publication_resumes_from_what_is_stored(spark, awkward_dir, o
     assert [status for _, status in attempts] == ["FAILED", "COMPLETED", "COMPLETED"]
 
 
+def test_the_drill_really_abandons_a_written_date(spark, awkward_dir, out):
+    publishing.resume_after_failure(spark, awkward_dir, out)
+    table = Table(spark, f"{out}/stepwise_ledger", "reference_date")
+    dates = sorted(table.dates())
+    [abandoned] = table.superseded_folders()
+    assert abandoned.endswith(str(dates[len(dates) // 2]))
+    attempts = rows_of(RunLog(spark, f"{table.path}_attempts").read(), "started_at", "status")
+    assert [status for _, status in attempts] == ["FAILED", "COMPLETED"]
+
+
 def test_exported_files_load_again_with_nothing_to_repair(spark, data_dir, out):
     source = str(data_dir / "sf0.001")
     publishing.export_settlement_files(spark, source, out)

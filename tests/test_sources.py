@@ -15,7 +15,16 @@ from settlekit.plans import loads, quality
 from settlekit.sources.layouts import BIGINT, TEXT, Layout
 from settlekit.sources.processors import ProcessorFeed
 from settlekit.sources.settlement_files import read_text_lines
-from tests.builders import HEADER, change, csv_line, merchant, uuid, write_sources, write_text
+from tests.builders import (
+    HEADER,
+    change,
+    csv_line,
+    merchant,
+    uuid,
+    write_rows,
+    write_sources,
+    write_text,
+)
 from tests.oracle import rows_of
 
 
@@ -43,6 +52,13 @@ def test_an_added_column_is_kept_and_reported(spark, tmp_path, out, caplog):
     assert "transactions_batch_2 adds columns: payment_method, channel" in caplog.text
 
 
+def test_a_further_extract_joins_the_log(spark, tmp_path):
+    source = write_sources(tmp_path, transactions_batch_1=[change(1), change(2)])
+    later = [change(1, op="D"), change(3)]
+    write_rows(tmp_path / "transactions_batch_3.parquet", "transactions_batch_2", later)
+    assert rows_of(Books(spark, source).transactions, "id", "batch") == [(2, 1), (3, 3)]
+
+
 def test_column_names_may_differ_in_case_or_be_a_synonym(spark, tmp_path):
     source = write_sources(tmp_path, enterprise_company=[merchant(1)])
     other_names = {"op": "Op", "tax_document": "document"}

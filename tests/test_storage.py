@@ -37,7 +37,8 @@ def test_replacing_dates_clears_empty_ones_and_spares_the_rest(table, rows):
     assert rows_of(table.read()) == [(FIRST, 9), (THIRD, 3), (None, 4)]
     assert table.read([THIRD]).inputFiles() == spared
     assert earlier_read.count() == 4
-    superseded = sorted(Path(folder).name for folder in table.superseded_folders())
+    opened_by_path = Table(table.spark, table.path)
+    superseded = sorted(Path(folder).name for folder in opened_by_path.superseded_folders())
     assert superseded == [f"day={FIRST}", f"day={SECOND}"]
 
 
