@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from settlekit.domain import (
     MATCHED,
     MISMATCHED,
+    SETTLED,
     STANDARD_RULE,
     UNRECONCILED_INTERNAL,
     UNRECONCILED_PROCESSOR,
@@ -19,7 +20,7 @@ from settlekit.functions.measures import has_category
 from settlekit.functions.money import difference, total
 from settlekit.operators.calendars import date_range, is_one_of
 from settlekit.operators.frames import union_all
-from settlekit.operators.skew import HotKeys, known_or_measured
+from settlekit.operators.skew import HotKeys, known_or_measured, with_overall
 from settlekit.storage.scratch import materialize
 
 # Columns that both sides have; `link` tells them apart by a prefix.
@@ -124,6 +125,40 @@ def ledger(
     return rows.withColumn("reference_date", F.coalesce("reference_date", "created_date"))
 
 
+def joint_ledger(
+    transactions: DataFrame,
+    settlements: DataFrame,
+    rule: MatchRule = STANDARD_RULE,
+    hot_ids: HotKeys | None = None,
+) -> DataFrame:
+    """The ledger against the settlements of several processors.
+
+    `settled_by_both` marks every row of an id that more than one of them settled, whatever the
+    dates. That includes the transaction's own row if no settlement came within its window.
+    """
+    hot_ids = known_or_measured(hot_ids, settlements, "transaction_id")
+    rows = ledger(transactions, settlements, rule, hot_ids).select(
+        "transaction_id",
+        "processor",
+        "file_name",
+        "line_no",
+        "entry_id",
+        "reference_date",
+        "merchant_id",
+        "currency",
+        "category",
+        "internal_amount",
+        "processor_amount",
+        "difference",
+        F.when(F.col("processor_status") == SETTLED, F.col("processor")).alias("payer"),
+    )
+    payers = with_overall(
+        rows, ["transaction_id"], hot_ids, one=F.min("payer"), other=F.max("payer")
+    )
+    by_both = holds(F.col("one") != F.col("other"))
+    return payers.select(*rows.drop("payer").columns, by_both.alias("settled_by_both"))
+
+
 def in_scope(transactions: DataFrame, dates: Collection[date], rule: MatchRule) -> DataFrame:
     """Each transaction once for every `run_date`, among the dates, whose window holds it."""
     created = {day for last in dates for day in date_range(rule.window_start(last), last)}

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.books import Books
-from settlekit.domain import SETTLED, STANDARD_RULE, MatchRule
+from settlekit.domain import STANDARD_RULE, MatchRule
 from settlekit.operators import leftovers, matching
 from settlekit.operators.calendars import date_range
 from settlekit.operators.frames import union_all
 from settlekit.operators.matching import RESULT_COLUMNS
 from settlekit.operators.settlements import daily_line_totals, file_sizes
-from settlekit.operators.skew import find_hot_keys, with_overall
+from settlekit.operators.skew import find_hot_keys
 from settlekit.plans.loads import read_feeds, store_quarantine
 from settlekit.reports import operations
 from settlekit.session import side_by_side
@@ -182,29 +182,8 @@ def reconcile_all_processors(
     ids = [rows.select("transaction_id") for rows in (books.line_keys, further)]
     hot_ids = find_hot_keys(union_all(ids), "transaction_id")
     main = books.settlements.withColumn("processor", F.lit(MAIN_PROCESSOR))
-    payer = F.when(F.col("status") == SETTLED, F.col("processor"))
-    settlements = with_overall(
-        union_all([main, further.withColumnRenamed("source_position", "entry_id")]),
-        ["transaction_id"],
-        hot_ids,
-        first_payer=F.min(payer),
-        last_payer=F.max(payer),
-    )
-    ledger = matching.ledger(books.transactions, settlements, rule, hot_ids).select(
-        "transaction_id",
-        "processor",
-        "file_name",
-        "line_no",
-        "entry_id",
-        "reference_date",
-        "merchant_id",
-        "currency",
-        "category",
-        "internal_amount",
-        "processor_amount",
-        "difference",
-        (~F.col("first_payer").eqNullSafe(F.col("last_payer"))).alias("settled_by_both"),
-    )
+    settlements = union_all([main, further.withColumnRenamed("source_position", "entry_id")])
+    ledger = matching.joint_ledger(books.transactions, settlements, rule, hot_ids)
     table = Table(spark, f"{out}/all_processor_ledger", "reference_date")
     side_by_side(
         spark,

@@ -1,6 +1,6 @@
 """The matching rule at its boundaries, and the jobs that store its results."""
 
-from datetime import date
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
@@ -84,6 +84,30 @@ def test_tolerance_is_a_parameter(spark, cases_dir):
         MatchRule(tolerance=0.01)
 
 
+def test_a_payment_that_both_processors_settled_late_is_flagged_on_its_own_row(spark, tmp_path):
+    entry = {
+        "entry_id": 1,
+        "payment_uuid": uuid(1).replace("-", ""),
+        "amount_minor": 1000,
+        "currency_number": 986,
+        "event_time": datetime(2025, 3, 15, tzinfo=timezone.utc),
+        "event_kind": "PAID",
+    }
+    source = write_sources(
+        tmp_path,
+        transactions_batch_1=[change(1, created="2025-03-01T12:00:00")],
+        settlement_rows=[line(1), line(2)],
+        partner_settlements=[entry],
+    )
+    ledger = reconciliation.reconcile_all_processors(spark, source)
+    assert rows_of(ledger, "transaction_id", "processor", "settled_by_both") == [
+        (uuid(1), "MAIN", True),
+        (uuid(1), None, True),
+        (uuid(1), "PARTNER", True),
+        (uuid(2), "MAIN", False),
+    ]
+
+
 def test_rerunning_a_date_replaces_it_and_leaves_the_others(spark, cases_dir, out):
     reconciliation.reconcile_backfill(spark, cases_dir, out)
     table = Table(spark, f"{out}/daily_results")
