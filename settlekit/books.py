@@ -197,7 +197,7 @@ class Books:
 
         keys = {f"{EXTRACT_PREFIX}{batch}": F.col("transaction_id") for batch in self.batches}
         keys["settlement_rows"] = lower_code("transaction_id")
-        return _PartOfBooks(self, {name: partial(rows_of, name, key) for name, key in keys.items()})
+        return _BooksOfIds(self, {name: partial(rows_of, name, key) for name, key in keys.items()})
 
     def concerning_reversals(self) -> "Books":
         return self.concerning(self.line_keys.where(has_status(REVERSED)))
@@ -275,3 +275,11 @@ class _PartOfBooks(Books):
 
     def _csv_folder(self) -> None:
         return None
+
+
+class _BooksOfIds(_PartOfBooks):
+    """Books narrowed by a join. Hot ids are measured before it, so that it runs only once."""
+
+    @cached_property
+    def hot_settled_ids(self) -> HotKeys:
+        return self._whole.hot_settled_ids

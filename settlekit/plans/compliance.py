@@ -110,9 +110,9 @@ def audit_sample(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFr
 
 def reversal_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each chargeback or refund with the settlement that it undoes."""
-    books = Books(spark, source_dir).concerning_reversals()
+    books = Books(spark, source_dir)
     hot = find_hot_keys(books.line_keys, "transaction_id", "currency")
-    return compliance.reversal_links(books.settlements, hot=hot)
+    return compliance.reversal_links(books.concerning_reversals().settlements, hot=hot)
 
 
 def rerun_differences(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,15 +33,23 @@ def _no_results(books: Books) -> DataFrame:
     return books.ledger().select(*RESULT_COLUMNS).limit(0)
 
 
-def _daily_results(filed: Books, dates: Sequence[date], rule: MatchRule) -> DataFrame:
-    """The results of consecutive dates, from their files and the changes that bear on them."""
-    transactions = filed.transactions_since(rule.window_start(dates[0]))
+def _daily_results(
+    filed: Books, dates: Sequence[date], rule: MatchRule, transaction_table: str | None = None
+) -> DataFrame:
+    """The results of consecutive dates, from their files and the transactions of their windows."""
+    first = rule.window_start(dates[0])
+    if transaction_table:
+        transactions = Table(filed.spark, transaction_table).read(date_range(first, dates[-1]))
+    else:
+        transactions = filed.transactions_since(first)
     return matching.daily_results(
         transactions, filed.settlements, dates, rule, filed.hot_settled_ids
     )
 
 
-def _run_dates(books: Books, dates: Sequence[date], out: str, rule: MatchRule) -> DataFrame:
+def _run_dates(
+    books: Books, dates: Sequence[date], out: str, rule: MatchRule, transaction_table: str | None
+) -> DataFrame:
     """Reconcile consecutive dates, replace their stored results and record a run for each."""
     if not dates:
         return _no_results(books)
@@ -51,7 +59,7 @@ def _run_dates(books: Books, dates: Sequence[date], out: str, rule: MatchRule) -
     with RunLog(spark, f"{out}/daily_runs").run(dates) as run:
         filed = books.filed(dates[0], dates[-1])
         require_headers(filed.raw_lines)
-        rows = _daily_results(filed, dates, rule)
+        rows = _daily_results(filed, dates, rule, transaction_table)
         files = file_sizes(filed.raw_lines).withColumn("run_id", F.lit(run.run_id))
         totals, *_ = side_by_side(
             spark,
@@ -70,16 +78,20 @@ def reconcile_day(
     output_dir: str | None = None,
     reference_date: date | None = None,
     settlement_dir: str | None = None,
+    transaction_table: str | None = None,
     rule: MatchRule = STANDARD_RULE,
 ) -> DataFrame:
     """The daily run: reconcile one date's settlement files with the transactions of its window.
 
     The date defaults to the latest that has settlements. Its results replace any stored before,
     its faulty lines are quarantined, and the run is recorded with its files and its outcome.
+
+    The transactions come from the change extracts. With `transaction_table`, the path of a table
+    that a load, merge or stream keeps current, only the dates of the window are read from that.
     """
-    books = Books(spark, source_dir, settlement_dir)
+    books, out = Books(spark, source_dir, settlement_dir), output_folder(spark, output_dir)
     day = reference_date or books.latest_date
-    return _run_dates(books, [day] if day else [], output_folder(spark, output_dir), rule)
+    return _run_dates(books, [day] if day else [], out, rule, transaction_table)
 
 
 def reconcile_backfill(
@@ -89,6 +101,7 @@ def reconcile_backfill(
     first_date: date | None = None,
     last_date: date | None = None,
     settlement_dir: str | None = None,
+    transaction_table: str | None = None,
     rule: MatchRule = STANDARD_RULE,
 ) -> DataFrame:
     """Redo the daily run for a range of dates, by default all, in a single pass over the data.
@@ -98,7 +111,7 @@ def reconcile_backfill(
     books = Books(spark, source_dir, settlement_dir)
     first, last = first_date or books.earliest_date, last_date or books.latest_date
     dates = date_range(first, last) if first and last else []
-    stored = _run_dates(books, dates, output_folder(spark, output_dir), rule)
+    stored = _run_dates(books, dates, output_folder(spark, output_dir), rule, transaction_table)
     return matching.summarize_results(stored)
 
 

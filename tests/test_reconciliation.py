@@ -7,7 +7,7 @@ import pytest
 
 from settlekit import Books, MatchRule, Table
 from settlekit.errors import SourceError
-from settlekit.plans import reconciliation
+from settlekit.plans import loads, reconciliation
 from settlekit.storage.run_log import RunLog
 from tests.builders import HEADER, change, csv_line, line, uuid, write_sources, write_text
 from tests.oracle import rows_of
@@ -145,6 +145,14 @@ def test_daily_run_from_csv_stops_on_a_missing_column_and_keeps_its_results(spar
     assert statuses == [("COMPLETED",), ("FAILED",)]
 
 
+def test_daily_run_from_the_stored_table_needs_no_extracts(spark, cases_dir, tmp_path, out):
+    loads.load_transactions(spark, cases_dir, out)
+    lines = [row for _, lines, _ in CASES.values() for row in lines]
+    source = write_sources(tmp_path, transactions_batch_1=None, settlement_rows=lines)
+    results = reconciliation.reconcile_day(spark, source, transaction_table=f"{out}/transactions")
+    assert rows_of(results) == rows_of(reconciliation.reconcile_day(spark, cases_dir))
+
+
 def test_daily_run_stops_on_a_missing_source(spark, tmp_path, out):
     source = write_sources(tmp_path, transactions_batch_2=None, settlement_rows=[line(1)])
     with pytest.raises(SourceError, match="transactions_batch_2"):
