@@ -1,6 +1,8 @@
 """Small file operations through Hadoop, so that they work on whatever storage Spark can read."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -43,16 +45,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file; fails if there is one already."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_bytes(spark, path, text.encode())
+
+
 def rename_if_free(spark: SparkSession, path: str, new_path: str) -> bool:
     """Give a file a name that nothing has yet, and say whether that worked."""
     file_system, location = _locate(spark, path)
@@ -67,3 +73,15 @@ def new_temporary_folder(context: SparkContext, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a name of its own in `parent`. It alone is removed when the block ends."""
+    folder = f"{parent.rstrip('/')}/steps-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)

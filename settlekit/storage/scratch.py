@@ -1,8 +1,14 @@
 """Scratch space that every executor can reach and that outlives any of them."""
 
 import functools
+import io
 import tempfile
 import uuid
+import zipfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +18,30 @@ from settlekit.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 @functools.cache
 def _application_folder(context: SparkContext, root: str) -> str:
     return files.new_temporary_folder(context, root)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder in the cluster's checkpoint folder, kept while the application runs.
-
-    Only a session that runs on one machine may leave that setting unset.
-    """
+def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise StorageError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         root = f"file://{tempfile.gettempdir()}"
-    return f"{_application_folder(context, root)}/{purpose}-{uuid.uuid4().hex}"
+    return _application_folder(context, root)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder in the cluster's checkpoint folder, kept while the application runs.
+
+    Only a session that runs on one machine may leave that setting unset.
+    """
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -37,12 +49,48 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else scratch_folder(spark, "output")
 
 
+def _store_in(parent: str, rows: DataFrame) -> DataFrame:
+    folder = f"{parent}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from their files.
 
     This cuts the lineage, survives the loss of executors and gives the optimizer true sizes.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store_in(_scratch_root(rows.sparkSession), rows)
+
+
+@contextmanager
+def interim_storage(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` for steps on the way, whose files are freed when the block ends."""
+    with files.own_folder(spark, _scratch_root(spark)) as folder:
+        yield functools.partial(_store_in, folder)
+
+
+def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _modules(entry, f"{path}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{path}/{entry.name}", entry.read_bytes()
+
+
+_supplied_applications: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, also where it isn't installed."""
+    context = spark.sparkContext
+    if context.applicationId in _supplied_applications:
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, source in _modules(resources.files("settlekit"), "settlekit"):
+            archive.writestr(name, source)
+    path = f"{scratch_folder(spark, 'library')}.zip"
+    files.create_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)
+    _supplied_applications.add(context.applicationId)
