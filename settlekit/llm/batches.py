@@ -36,13 +36,13 @@ def map_partitions(
     rows: DataFrame,
     transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str,
-    sized_by: str = "text",
+    sized_by: str | None = "text",
 ) -> DataFrame:
-    """Turn the slices of each partition into columns of `schema`."""
+    """Turn each partition into columns of `schema`: in slices, or else in Spark's own batches."""
     declared = _arrow_schema(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in transform(slices(batches, sized_by)):
+        for columns in transform(slices(batches, sized_by) if sized_by else batches):
             yield pa.RecordBatch.from_pydict(columns, declared)
 
     return rows.mapInArrow(run, schema)
@@ -52,7 +52,7 @@ def map_batches(
     rows: DataFrame,
     transform: Callable[[pa.RecordBatch], Columns],
     schema: str,
-    sized_by: str = "text",
+    sized_by: str | None = "text",
 ) -> DataFrame:
     """`map_partitions` for a function that keeps nothing from one slice to the next."""
     return map_partitions(rows, lambda batches: map(transform, batches), schema, sized_by)

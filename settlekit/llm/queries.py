@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.llm import recipe
+from settlekit.llm.embedding_dedup import Search, embedding_duplicates
 from settlekit.llm.host_rules import apply_host_rules
+from settlekit.llm.jaccard_join import jaccard_components
 from settlekit.llm.mixing import mix_sources
+from settlekit.llm.packing import cut_into_pieces, pack_pieces
 from settlekit.llm.pseudonyms import pseudonymize
 from settlekit.llm.recipe import read_table
+from settlekit.llm.shingle_sets import Similarity
+from settlekit.llm.substrings import remove_repeated_passages
 from settlekit.llm.token_files import read_token_files, write_token_files
 from settlekit.llm.tokenizing import tokenizer_path
 from settlekit.llm.wordpiece import count_word_pieces, sentencepiece_vocabulary
@@ -20,6 +25,19 @@ def token_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return count_word_pieces(read_table(spark, corpus_dir, "documents"), vocabulary)
 
 
+def embedding_near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every vector's links and component among the vectors of its label."""
+    return embedding_duplicates(read_table(spark, corpus_dir, "embeddings"), Search(min_cosine=0.93))
+
+
+def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's score and predicted quality, and whether its label was held out."""
+    documents = read_table(spark, corpus_dir, "documents")
+    score = recipe.quality_score(spark, documents, corpus_dir)
+    scored = documents.select("doc_id", recipe.is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= recipe.MIN_QUALITY_SCORE).cast("int"))
+
+
 def host_quality_rules(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's rule signals and verdict, with its source as its host."""
     return apply_host_rules(read_table(spark, corpus_dir, "documents"), F.col("source"))
@@ -35,6 +53,12 @@ def coded_token_files(
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def jaccard_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's component among those that share 90% of their three-word shingles."""
+    documents = read_table(spark, corpus_dir, "documents")
+    return jaccard_components(documents, Similarity(shingle_words=3, percent=90))
+
+
 def source_mixture(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Which documents a training run reads in which epoch, under the target weights."""
     documents = recipe.with_domain(read_table(spark, corpus_dir, "documents"))
@@ -46,3 +70,18 @@ def pseudonymized_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every text with pseudonyms in place of its personal data."""
     documents = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
     return pseudonymize(documents, recipe.pseudonym_key(spark))
+
+
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How many words of every document lie in repeated passages, and a digest of the others."""
+    cleaned = remove_repeated_passages(read_table(spark, corpus_dir, "documents"), window_words=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every piece of every document, with its checksum and its place in a training sequence."""
+    documents = read_table(spark, corpus_dir, "documents")
+    tokenization = recipe.tokenization(recipe.TRAINING_TOKENIZER)
+    pieces = cut_into_pieces(documents, tokenization, recipe.SEQUENCE_LENGTH)
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(digests, recipe.SEQUENCE_LENGTH)

@@ -2,10 +2,11 @@
 
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.llm.mixing import Level, Mixture
+from settlekit.llm.quality_classifier import fit_quality_model
 from settlekit.llm.tokenizing import Tokenization, tokenizer_path
 
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
@@ -14,6 +15,9 @@ TRAINING_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 SEQUENCE_LENGTH = 1024
 
+MIN_QUALITY_SCORE = 0.3
+LABEL_FOLDS = 5
+
 # Spark hides the value of a setting with "secret" in its name when it logs the configuration.
 PSEUDONYM_KEY_SETTING = "spark.settlekit.pseudonymSecret"
 TRIAL_PSEUDONYM_KEY = "for trial runs only"
@@ -43,6 +47,17 @@ def tokenization(name: str, tokenizer_dir: str | None = None) -> Tokenization:
     return Tokenization(tokenizer_path(name, tokenizer_dir), END_ID)
 
 
+def is_held_out() -> Column:
+    """One fold of the ids, whose labels are kept for evaluation and never learnt from."""
+    return F.crc32(F.col("doc_id").cast("string")) % LABEL_FOLDS == 0
+
+
+def quality_score(spark: SparkSession, documents: DataFrame, corpus_dir: str) -> Column:
+    """Train on those of the documents that the folder's `labels` cover, and score `text`."""
+    labels = read_table(spark, corpus_dir, "labels").where(~is_held_out())
+    return fit_quality_model(documents, labels).score(spark, F.col("text"))
+
+
 def with_domain(documents: DataFrame) -> DataFrame:
     curated = [F.when(F.col("source").isin(*own), name) for name, own in DOMAIN_SOURCES.items()]
     return documents.withColumn("domain", F.coalesce(*curated, F.lit(OTHER_DOMAIN)))

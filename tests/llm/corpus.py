@@ -87,3 +87,11 @@ def as_sorted(rows: Iterable[tuple]) -> list[tuple]:
 def runs_python(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return bool(re.search("Python|Pandas|InArrow", plan))
+
+
+def least_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    groups = {node: {node} for node in ids}
+    for left, right in links:
+        if groups[left] is not groups[right]:
+            groups.update(dict.fromkeys(merged := groups[left] | groups[right], merged))
+    return {node: min(group) for node, group in groups.items()}
