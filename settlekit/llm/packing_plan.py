@@ -16,14 +16,16 @@ from settlekit.llm.arrays import bounds_of, owners
 # The lengths in one sequence, longest first.
 Configuration = tuple[int, ...]
 
-PRICING_PASSES = 32
+PRICING_PASSES = 128
 UPDATES_PER_PASS = 40
+PRICE_STEP = 0.05
 
 # Charging each piece a little makes the knapsack propose short and varied configurations.
 PIECE_CHARGES = (0.1, 0.02, 0.004, 0.0)
 
-# Each rounding fixes at least this share of the sequences that are still fractional.
-ROUNDED_SHARE = 0.2
+# As shares of the demand that it serves: a configuration's use at first, and when it is dropped.
+FIRST_USE = 0.02
+NEGLIGIBLE_USE = 0.002
 
 
 def best_configurations(prices: np.ndarray, wanted: np.ndarray) -> set[Configuration]:
@@ -55,51 +57,28 @@ def _within(configuration: Configuration, demand: np.ndarray) -> Configuration:
     return tuple(piece for length, run in runs for piece in itertools.islice(run, demand[length]))
 
 
-class _Program:
-    """A fractional solution for the `demand` that is still open, and its prices."""
-
-    def __init__(self, demand: np.ndarray) -> None:
-        self.demand = demand.copy()
-        self.uses: dict[Configuration, float] = {}
-        self._volumes = np.arange(len(demand)) / (len(demand) - 1)
-        self._prices = self._volumes.copy()
-        self._charges = itertools.cycle(PIECE_CHARGES)
-
-    def improve(self) -> None:
-        """Add the configurations that the prices favour, then update uses and prices."""
-        charged = np.maximum(self._prices - next(self._charges), self._prices / 2)
-        for proposal in sorted(best_configurations(charged, self.demand > 0)):
-            possible = _within(proposal, self.demand)
-            self.uses.setdefault(possible, 0.02 * self.demand[list(possible)].min() / len(possible))
-
-        lengths = np.fromiter(itertools.chain.from_iterable(self.uses), np.int64)
-        holder = owners(bounds_of(np.fromiter(map(len, self.uses), np.int64)))
-        uses = np.fromiter(self.uses.values(), float)
+def fractional_plan(demand: np.ndarray) -> dict[Configuration, float]:
+    """A near-optimal solution of the linear program: a fractional use for each configuration."""
+    volumes = np.arange(len(demand)) / (len(demand) - 1)
+    prices = volumes
+    plan: dict[Configuration, float] = {}
+    for charge in itertools.islice(itertools.cycle(PIECE_CHARGES), PRICING_PASSES):
+        charged = np.maximum(prices - charge, prices / 2)
+        for proposal in sorted(best_configurations(charged, demand > 0)):
+            possible = _within(proposal, demand)
+            plan.setdefault(possible, FIRST_USE * demand[list(possible)].min() / len(possible))
+
+        lengths = np.fromiter(itertools.chain.from_iterable(plan), np.int64)
+        holder = owners(bounds_of(np.fromiter(map(len, plan), np.int64)))
+        uses = np.fromiter(plan.values(), float)
         for _ in range(UPDATES_PER_PASS):
-            places = np.bincount(lengths, uses[holder], len(self.demand))
-            shortage = self.demand / np.maximum(places, 1e-12)
-            uses *= np.bincount(holder, (self._prices * shortage)[lengths])
-        self._prices = np.clip(self._prices * shortage, self._volumes / 100, 1.0)
-
-        matters = np.bincount(holder, uses[holder] / self.demand[lengths]) > 2e-3
-        self.uses = dict(itertools.compress(zip(self.uses, uses.tolist(), strict=True), matters))
-
-    def take_whole(self) -> Counter[Configuration]:
-        """Fix the whole part of every use, and round up the largest fractions if that is little."""
-        taken: Counter[Configuration] = Counter()
-        missing = ROUNDED_SHARE * sum(self.uses.values())
-        for configuration, use in sorted(self.uses.items(), key=lambda entry: -entry[1]):
-            if use < 1 and missing <= 0:
-                break
-            needs = Counter(configuration).items()
-            count = int(min(max(use, 1), *(self.demand[length] // n for length, n in needs)))
-            np.subtract.at(self.demand, list(configuration), count)
-            taken[configuration], self.uses[configuration] = count, use - count
-            missing -= count
-
-        used_up = set(np.flatnonzero(self.demand == 0).tolist())
-        self.uses = {c: use for c, use in self.uses.items() if use > 0 and used_up.isdisjoint(c)}
-        return +taken
+            shortage = demand / np.maximum(np.bincount(lengths, uses[holder], len(demand)), 1e-12)
+            uses *= np.bincount(holder, (prices * shortage)[lengths])
+        prices = np.clip(prices * shortage.clip(0.5, 2) ** PRICE_STEP, volumes / 100, 1.0)
+
+        matters = np.bincount(holder, uses[holder] / demand[lengths]) > NEGLIGIBLE_USE
+        plan = dict(itertools.compress(zip(plan, uses.tolist(), strict=True), matters))
+    return plan
 
 
 def add_by_best_fit(plan: Counter[Configuration], demand: np.ndarray) -> Counter[Configuration]:
@@ -128,16 +107,14 @@ def add_by_best_fit(plan: Counter[Configuration], demand: np.ndarray) -> Counter
 def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
     """How often to use each configuration so that there are exactly `demand[n]` places of length n.
 
-    The capacity is the last index of `demand`. Rounding and solving again for the rest take turns;
-    the last few pieces go in by best fit.
+    The capacity is the last index of `demand`. Fractional uses are rounded down, and the pieces
+    that this leaves over go in by best fit.
     """
-    program, plan = _Program(demand), Counter()
-    passes = PRICING_PASSES
-    while program.demand.any():
-        for _ in range(passes):
-            program.improve()
-        taken, passes = program.take_whole(), 2
-        if not taken:
-            break
-        plan.update(taken)
-    return add_by_best_fit(plan, program.demand)
+    plan, left = Counter(), demand.copy()
+    uses = fractional_plan(demand) if demand.any() else {}
+    for configuration in sorted(uses, reverse=True):
+        possible = (left[length] // n for length, n in Counter(configuration).items())
+        if count := int(min(uses[configuration], *possible)):
+            plan[configuration] = count
+            np.subtract.at(left, list(configuration), count)
+    return add_by_best_fit(plan, left)

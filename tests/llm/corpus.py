@@ -95,3 +95,11 @@ def least_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dic
         if groups[left] is not groups[right]:
             groups.update(dict.fromkeys(merged := groups[left] | groups[right], merged))
     return {node: min(group) for node, group in groups.items()}
+
+
+def junk(rng: random.Random, length: int) -> str:
+    """Prose that is spoilt on purpose, in one of several ways."""
+    own = words(prose(rng, length))
+    return rng.choice(
+        [" | ".join(own), "!! ".join(own).upper(), f"{own[0]} " * length, " ".join(own[:4])]
+    )
