@@ -22,7 +22,6 @@ from settlekit.plans import (
     publishing,
     quality,
     reconciliation,
-    stand_ins,
     streams,
     warehouse,
 )
@@ -39,7 +38,6 @@ JOB_MODULES = (
     compliance,
     predictions,
     streams,
-    stand_ins,
 )
 
 # How an option's text becomes a value. Parameters of other types keep their defaults.

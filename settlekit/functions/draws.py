@@ -3,11 +3,6 @@
 Unlike `rand`, they come out the same after a task retry and under any partitioning.
 """
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,54 +11,3 @@ def verifiable_uniform(seed: int, purpose: str, key: str) -> Column:
     """A draw that anyone can redo: the first 8 hex digits of MD5(`seed:purpose:key`) over 2^32."""
     digest = F.md5(F.concat(F.lit(f"{seed}:{purpose}:"), F.col(key).cast("string")))
     return F.conv(digest.substr(1, 8), 16, 10).cast("bigint") / 2**32
-
-
-@dataclass(frozen=True)
-class Draws:
-    """Draws for the rows keyed by `key`. Draws for different purposes are independent."""
-
-    seed: int
-    key: str
-
-    def bits(self, purpose: str) -> Column:
-        """64 random bits as a bigint."""
-        return F.xxhash64(F.lit(f"{self.seed}:{purpose}"), self.key)
-
-    def uniform(self, purpose: str) -> Column:
-        """A number from 0 up to, but not including, 1."""
-        return F.shiftrightunsigned(self.bits(purpose), 11) / 2**53
-
-    def chance(self, purpose: str, probability: float) -> Column:
-        return self.uniform(purpose) < probability if probability else F.lit(False)
-
-    def integer(self, purpose: str, lowest: int, highest: int) -> Column:
-        """A whole number in the range, ends included."""
-        return F.floor(self.uniform(purpose) * (highest - lowest + 1)) + lowest
-
-    def choice(self, purpose: str, values: Sequence) -> Column:
-        return F.get(F.lit(list(values)), self.integer(purpose, 0, len(values) - 1).cast("int"))
-
-    def weighted(self, purpose: str, weights: Mapping[str, float]) -> Column:
-        """One of the labels, each as likely as its share of the weights."""
-        *limits, whole = accumulate(weights.values())
-        point = self.uniform(purpose) * whole
-        limits_passed = sum(((point >= limit).cast("int") for limit in limits), F.lit(0))
-        return F.get(F.lit(list(weights)), limits_passed)
-
-    def log_normal(self, purpose: str, mu: float, sigma: float) -> Column:
-        """A log-normal number, by the Box-Muller transform."""
-        radius = F.sqrt(-2 * F.log(1 - self.uniform(f"{purpose}-radius")))
-        angle = 2 * math.pi * self.uniform(f"{purpose}-angle")
-        return F.exp(mu + sigma * radius * F.cos(angle))
-
-    def uuid(self, purpose: str) -> Column:
-        """A version 4 UUID in lower case."""
-
-        def digits(part: int, count: int) -> Column:
-            bits = F.shiftrightunsigned(self.bits(f"{purpose}-{part}"), 64 - 4 * count)
-            return F.lpad(F.hex(bits), count, "0")
-
-        version = F.concat(F.lit("4"), digits(3, 3))
-        variant = F.concat(self.choice(f"{purpose}-variant", "89ab"), digits(4, 3))
-        groups = [digits(1, 8), digits(2, 4), version, variant, digits(5, 12)]
-        return F.lower(F.concat_ws("-", *groups))
