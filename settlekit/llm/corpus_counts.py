@@ -140,5 +140,6 @@ def with_corpus_counts(
     # Answers refer to places in a batch, so a task that is run again must form the same batches.
     ordered = documents.sortWithinPartitions("key")
     questions = map_partitions(ordered, functools.partial(_ask, describe, buckets), MESSAGES)
-    replies = map_groups(questions.repartitionById(buckets, "bucket"), ["bucket"], _answer, MESSAGES)
+    by_bucket = questions.repartitionById(buckets, "bucket")
+    replies = map_groups(by_bucket, ["bucket"], _answer, MESSAGES)
     return map_groups(replies, ["batch"], lambda messages: conclude(_gather(messages)), schema)

@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.llm.arrays import from_lists, owners, row_sums, run_bounds, to_binary, to_lists
-from settlekit.llm.batches import Columns, map_batches, map_groups, map_partitions, short_lived_shuffles
+from settlekit.llm.batches import (
+    Columns,
+    map_batches,
+    map_groups,
+    map_partitions,
+    short_lived_shuffles,
+)
 from settlekit.llm.proximity_graph import GraphShape, as_graph, build_graph, range_search, within
 from settlekit.llm.vector_cells import overlapping_cells, shuffled, unit_matrix
 from settlekit.operators.components import connected_components
@@ -246,7 +252,8 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search()) -> Da
             )
             .where("n_links > 0")
         )
-        linked = materialize(lookup(vectors.select("vec_id", "digest"), outcomes, "digest", "inner"))
+        members = vectors.select("vec_id", "digest")
+        linked = materialize(lookup(members, outcomes, "digest", "inner"))
 
     component = F.coalesce("root", "vec_id")
     return (

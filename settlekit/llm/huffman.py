@@ -84,7 +84,11 @@ class HuffmanCode:
         return (cells.astype(">u4").view(np.uint8), byte_bounds), (checkpoints, block_bounds)
 
     def decode(
-        self, coded: np.ndarray, byte_bounds: np.ndarray, checkpoints: np.ndarray, bounds: np.ndarray
+        self,
+        coded: np.ndarray,
+        byte_bounds: np.ndarray,
+        checkpoints: np.ndarray,
+        bounds: np.ndarray,
     ) -> np.ndarray:
         """The ids of texts with the given `bounds`. All their blocks advance side by side."""
         firsts, block_bounds = self._blocks(bounds)

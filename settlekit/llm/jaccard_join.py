@@ -41,9 +41,11 @@ PROFILES = """
 """
 
 
-def _describe(similarity: Similarity, batch: pa.RecordBatch) -> tuple[Columns, np.ndarray, np.ndarray]:
+def _describe(
+    similarity: Similarity, batch: pa.RecordBatch
+) -> tuple[Columns, np.ndarray, np.ndarray]:
     shingles, bounds = similarity.sets(batch["text"])
-    digests = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in itertools.pairwise(bounds.tolist())]
+    digests = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in itertools.pairwise(bounds)]
     return {"key": batch["key"], "doc_id": batch["doc_id"], "digest": digests}, shingles, bounds
 
 

@@ -82,7 +82,7 @@ def fractional_plan(demand: np.ndarray) -> dict[Configuration, float]:
 
 
 def add_by_best_fit(plan: Counter[Configuration], demand: np.ndarray) -> Counter[Configuration]:
-    """Put pieces, longest first, each in the fullest sequence that has room, or else in a new one."""
+    """Put pieces, longest first, each in the fullest sequence with room, or else in a new one."""
     capacity = len(demand) - 1
     by_room: dict[int, Counter[Configuration]] = defaultdict(Counter)
     for configuration, count in plan.items():

@@ -48,7 +48,8 @@ class Format:
         return F.concat(self._part(value, 1), middle, self._part(value, 3))
 
     def _part(self, value: Column, number: int) -> Column:
-        return F.regexp_extract(value, rf"(?s)\A({self.kept_start})(.*?)({self.kept_end})\z", number)
+        three_parts = rf"(?s)\A({self.kept_start})(.*?)({self.kept_end})\z"
+        return F.regexp_extract(value, three_parts, number)
 
 
 def interleave(gaps: Column, values: Column) -> Column:

@@ -95,7 +95,8 @@ def robust_prune(
     neighbours = np.empty((len(nodes), shape.degree), np.int64)
     for place in range(shape.degree):
         pick = gaps.argmin(axis=1)
-        neighbours[:, place] = np.where(gaps[rows, pick] < np.inf, candidates[rows, pick], len(points))
+        is_left = gaps[rows, pick] < np.inf
+        neighbours[:, place] = np.where(is_left, candidates[rows, pick], len(points))
         gaps[shape.alpha**2 * mutual_gaps[rows, pick] <= gaps] = np.inf
         gaps[rows, pick] = np.inf
     return neighbours

@@ -80,11 +80,12 @@ class QualityModel:
 
 def _labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
     is_small = labels.count() <= BROADCAST_LABELS
-    return documents.select("doc_id", "text").join(F.broadcast(labels) if is_small else labels, "doc_id")
+    texts = documents.select("doc_id", "text")
+    return texts.join(F.broadcast(labels) if is_small else labels, "doc_id")
 
 
 def _class_counts(labelled: DataFrame) -> np.ndarray:
-    """Per class, the number of documents that set each slot. No more rows than that are collected."""
+    """Per class, the number of documents that set each slot. Only those totals are collected."""
     shape = (2, SLOTS + 2)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -176,7 +177,8 @@ def fit_quality_model(
         return QualityModel(np.zeros(SLOTS), float(np.log((good + 1) / (bad + 1))))
     ratios = log_count_ratios(counts[:, :SLOTS], class_sizes, training.min_documents)
 
-    share = min(training.max_rows / (bad + good), training.max_indicators / counts[:, ENTRIES].sum())
+    entries = counts[:, ENTRIES].sum()
+    share = min(training.max_rows / (bad + good), training.max_indicators / entries)
     sample = _sample(documents, labels, float(share), training.max_rows)
     slots, bounds = from_binary(sample["slots"].combine_chunks(), np.int32)
     values = ratios.astype(np.float32)[slots] * _scales(slots, bounds)

@@ -27,14 +27,16 @@ def token_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def embedding_near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every vector's links and component among the vectors of its label."""
-    return embedding_duplicates(read_table(spark, corpus_dir, "embeddings"), Search(min_cosine=0.93))
+    embeddings = read_table(spark, corpus_dir, "embeddings")
+    return embedding_duplicates(embeddings, Search(min_cosine=0.93))
 
 
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's score and predicted quality, and whether its label was held out."""
     documents = read_table(spark, corpus_dir, "documents")
     score = recipe.quality_score(spark, documents, corpus_dir)
-    scored = documents.select("doc_id", recipe.is_held_out().alias("held_out"), score.alias("score"))
+    held_out = recipe.is_held_out().alias("held_out")
+    scored = documents.select("doc_id", held_out, score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= recipe.MIN_QUALITY_SCORE).cast("int"))
 
 
@@ -75,7 +77,8 @@ def pseudonymized_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How many words of every document lie in repeated passages, and a digest of the others."""
     cleaned = remove_repeated_passages(read_table(spark, corpus_dir, "documents"), window_words=35)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def packed_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:

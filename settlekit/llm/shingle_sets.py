@@ -61,7 +61,8 @@ class _Differences:
         shingles, bounds = from_binary(sets, np.uint64)
         _, codes, counts = np.unique(shingles, return_inverse=True, return_counts=True)
         core = np.flatnonzero(2 * counts > len(sets))
-        edits = [np.setxor1d(row, core, assume_unique=True) for row in np.split(codes, bounds[1:-1])]
+        rows = np.split(codes, bounds[1:-1])
+        edits = [np.setxor1d(row, core, assume_unique=True) for row in rows]
         self._edits = np.concatenate(edits)
         self._lengths = np.fromiter(map(len, edits), np.int64)
         self._bounds = bounds_of(self._lengths)
@@ -76,7 +77,7 @@ class _Differences:
 
 
 def _partner_groups(groups: pa.RecordBatch, similarity: Similarity) -> Iterator[np.ndarray]:
-    """For each group, flag the groups from it on that pass the prefix, size and position filters."""
+    """For each group, flag those from it on that pass the prefix, size and position filters."""
     tokens, bounds = from_lists(groups["prefix"])
     group_of = owners(bounds)
     sizes = groups["size"].to_numpy()[group_of]

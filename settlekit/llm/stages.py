@@ -40,7 +40,7 @@ def mask_personal_data(spark: SparkSession, documents: DataFrame, corpus_dir: st
 
 
 def mix_to_weights(spark: SparkSession, documents: DataFrame, corpus_dir: str) -> DataFrame:
-    """Select documents towards the target weights. None is repeated, as copies were just removed."""
+    """Select towards the target weights. Nothing is repeated, as copies were just removed."""
     placed = recipe.with_domain(_beside_whole(documents, "doc_id", "text", "lang", "source"))
     return mix_sources(placed, recipe.SINGLE_PASS_MIXTURE).select("whole.*")
 

@@ -17,7 +17,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.llm.arrays import bounds_of, from_binary, from_lists, owners, ranges, row_sums, to_lists
+from settlekit.llm.arrays import (
+    bounds_of,
+    from_binary,
+    from_lists,
+    owners,
+    ranges,
+    row_sums,
+    to_lists,
+)
 from settlekit.llm.batches import Columns, map_batches, short_lived_shuffles
 from settlekit.llm.corpus_counts import Counted, with_corpus_counts
 from settlekit.llm.expressions import document_key
@@ -65,7 +73,8 @@ def _suspect_stretches(texts: DataFrame, k: int) -> DataFrame:
         rows, starts, lengths = _runs(counted.levels > 0, counted.bounds)
         return {"key": counted.documents["key"].take(rows), "start": starts, "edges": lengths}
 
-    return with_corpus_counts(texts, edges, stretches, "key string, start long, edges long").distinct()
+    schema = "key string, start long, edges long"
+    return with_corpus_counts(texts, edges, stretches, schema).distinct()
 
 
 def _walks(texts: DataFrame, suspects: DataFrame, k: int) -> DataFrame:
@@ -91,7 +100,7 @@ def _walks(texts: DataFrame, suspects: DataFrame, k: int) -> DataFrame:
 
 
 def _nodes(k: int, walks: pa.RecordBatch) -> Columns:
-    """Every visit of a walk to a `node`, with a hash of the words before and after as its `turn`."""
+    """Every visit of a walk to a `node`. Its `turn` is a hash of the words before and after."""
     words = Words(walks["text"])
     starts, bounds = words.windows(k - 1)
     padded = np.append(words.hashes, np.uint64(0))

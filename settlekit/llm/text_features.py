@@ -43,7 +43,8 @@ def _shapes(words: Words) -> np.ndarray:
     repeats = np.zeros(len(words.flat) + 1, bool)
     repeats[1:-1] = words.hashes[1:] == words.hashes[:-1]
     repeats[words.bounds] = False
-    return (_OPENINGS[content[bounds[:-1]]] * 8 + _ENDINGS[content[bounds[1:] - 1]]) * 2 + repeats[:-1]
+    openings, endings = _OPENINGS[content[bounds[:-1]]], _ENDINGS[content[bounds[1:] - 1]]
+    return (openings * 8 + endings) * 2 + repeats[:-1]
 
 
 def _tally(texts: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

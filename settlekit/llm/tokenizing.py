@@ -127,7 +127,7 @@ class Tokenization:
         transform: Callable[[pa.Array, np.ndarray, np.ndarray], Columns],
         schema: str,
     ) -> DataFrame:
-        """Call `transform(doc_ids, ids, bounds)` for each batch of documents. Null text is empty."""
+        """Call `transform(doc_ids, ids, bounds)` for each batch. A null text is an empty one."""
         content = Path(self.tokenizer_file).read_text(encoding="utf-8")
         definition = documents.sparkSession.sparkContext.broadcast(content)
 

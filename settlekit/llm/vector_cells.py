@@ -36,7 +36,8 @@ def shuffled(rows: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _fit(min_cosine: float, sample: pa.RecordBatch) -> Columns:
-    centroids = centroids_of(unit_matrix(shuffled(sample)), sample["children"][0].as_py(), min_cosine)
+    count = sample["children"][0].as_py()
+    centroids = centroids_of(unit_matrix(shuffled(sample)), count, min_cosine)
     return {"cell": sample["cell"][:1], "tasks": sample["tasks"][:1], "unit": [centroids.tobytes()]}
 
 

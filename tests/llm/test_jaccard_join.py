@@ -63,7 +63,7 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, similarity, til
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(random.Random(0), 200), prose(random.Random(1), 50)
-    rows = [(3, text), (2, text + " more"), (2, text), (4, other), (4, other), (None, text), (6, None)]
+    rows = [(3, text), (2, text + " more"), (2, text), *[(4, other)] * 2, (None, text), (6, None)]
     corpus = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(corpus)
     assert kept.columns == corpus.columns

@@ -34,7 +34,8 @@ LEVELS = (Level("lang", {"en": 1, "de": 1, "xx": 0}), Level("source", {"b": 3}))
 def test_shortages_go_to_siblings_before_ancestors(spark, supply, ratio, expected):
     paths = [["en", "a"], ["en", "b"], ["de", "a"], ["de", "b"]]
     leaves = small_frame(spark, zip(paths, supply, strict=True), "path array<string>, tokens long")
-    found = {tuple(r.path): r.budget for r in leaf_budgets(leaves, Mixture(LEVELS, ratio)).collect()}
+    planned = leaf_budgets(leaves, Mixture(LEVELS, ratio)).collect()
+    found = {tuple(row.path): row.budget for row in planned}
     budgets = [found[tuple(path)] for path in paths]
     assert sum(budgets) == sum(expected)
     assert budgets == pytest.approx(expected, abs=0 if sum(expected) > 11 else 1)

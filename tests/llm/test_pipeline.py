@@ -25,7 +25,8 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     texts += [edited(rng, text, 1) for text in texts[1:80:4]]
     rows = [(n, text, rng.choice(["en", "de"]), f"src{n % 3}") for n, text in enumerate(texts)]
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    labels = small_frame(spark, [(n, min(n % 4, 1)) for n in range(300)], "doc_id long, quality int")
+    qualities = [(n, min(n % 4, 1)) for n in range(300)]
+    labels = small_frame(spark, qualities, "doc_id long, quality int")
     labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 

@@ -95,5 +95,6 @@ def test_files_hold_every_document_in_order_and_read_back_exactly(spark, out):
 
 
 def test_no_documents_read_back_as_none(spark, out):
-    write_token_files(documents(spark, []), out, Tokenization(tokenizer_path("word_bpe_49k.json"), 2))
+    tokenization = Tokenization(tokenizer_path("word_bpe_49k.json"), 2)
+    write_token_files(documents(spark, []), out, tokenization)
     assert read_token_files(spark, out).count() == 0
