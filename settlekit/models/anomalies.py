@@ -6,17 +6,15 @@ share that was reversed, and the delay until settlement. A day is compared with
 industry. Each departure is a signed deviance, which reads like a z-score also for small counts.
 """
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlekit.domain import REVERSED, SETTLEMENT_ORDER, STANDARD_RULE
 from settlekit.functions.labels import first_label
 from settlekit.functions.measures import has_status, sums
 from settlekit.functions.times import HOUR, seconds_between
-from settlekit.operators.calendars import date_range
-from settlekit.operators.frames import prefixed, union_all
+from settlekit.operators.calendars import fill_calendar
+from settlekit.operators.frames import prefixed
 from settlekit.operators.merchants import attach_merchant
 from settlekit.operators.skew import lookup, with_running
 from settlekit.storage.scratch import materialize
@@ -27,9 +25,6 @@ SIGNALS = ("volume", "mismatch", "reversal", "delay")
 # The industry's pattern weighs as much as this many of the merchant's own settled payments.
 INDUSTRY_WEIGHT = 30
 
-# A day without payments is judged only for merchants with at least this many on an average day.
-BUSY_DAILY_PAYMENTS = 3
-
 # Four independent standard normal signals exceed this length about once in 1,000 days.
 ANOMALY_SCORE = 4.3
 
@@ -104,32 +99,37 @@ def _once_known(departure: Column) -> Column:
 
 
 def _with_expectations(days: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the silent days of busy merchants, and to each day what would have been normal.
+    """Every day of each merchant since its first, silent ones too, with what would be normal.
 
     Expected volume follows the whole business, so weekends and growth are no anomaly.
     """
-    totals = dict(days.groupBy("business_date").sum("transaction_count").collect())
-    calendar = date_range(min(totals), max(totals)) if totals else [None]
-    volumes = [totals.get(day, 0) for day in calendar]
-    remaining = list(accumulate(reversed(volumes)))[::-1]
-    first, last = F.lit(calendar[0]).cast("date"), F.lit(calendar[-1]).cast("date")
-
-    span = F.datediff(last, "first_date") + 1
-    open_days = profiles.where(F.col("own_transaction_count") >= BUSY_DAILY_PAYMENTS * span).select(
-        "merchant_id", F.explode(F.sequence("first_date", last)).alias("business_date")
+    totals = days.groupBy("business_date").agg(F.sum("transaction_count").alias("volume"))
+    volume, backwards = F.zeroifnull("volume"), Window.orderBy(F.desc("business_date"))
+    calendar = materialize(
+        fill_calendar(totals, "business_date").select(
+            "business_date",
+            volume.alias("business_today"),
+            F.sum(volume).over(backwards).alias("business_since"),
+            F.max("business_date").over(backwards).alias("last_date"),
+        )
     )
-    every_day = union_all([days, open_days]).groupBy("merchant_id", "business_date")
-
-    business_today = F.get(F.lit(volumes), F.datediff("business_date", first))
-    business_since = F.get(F.lit(remaining), F.datediff("first_date", first))
-    own_today = F.col("transaction_count")
+    # The calendar has one row per date, which bounds both broadcasts.
+    openings = calendar.withColumnRenamed("business_date", "first_date").drop("business_today")
+    every_day = (
+        profiles.join(F.broadcast(openings), "first_date")
+        .withColumn("business_date", F.explode(F.sequence("first_date", "last_date")))
+        .join(F.broadcast(calendar.select("business_date", "business_today")), "business_date")
+        .join(days, ["merchant_id", "business_date"], "left")
+        .fillna(0, list(MEASURES))
+    )
+    own_today, business_today = F.col("transaction_count"), F.col("business_today")
     share = F.try_divide(
-        F.col("own_transaction_count") - own_today + 0.5, business_since - business_today
+        F.col("own_transaction_count") - own_today + 0.5, F.col("business_since") - business_today
     )
-    return lookup(every_day.agg(*sums(*MEASURES)), profiles, "merchant_id").withColumns(
+    return every_day.withColumns(
         {
             "expected_count": F.coalesce(share * business_today, own_today),
-            "is_open": STANDARD_RULE.in_window("business_date", last),
+            "is_open": STANDARD_RULE.in_window("business_date", "last_date"),
             **{f"usual_{measure}": _usual(measure) for measure in MEASURES[2:]},
         }
     )
@@ -138,7 +138,7 @@ def _with_expectations(days: DataFrame, profiles: DataFrame) -> DataFrame:
 def rank_days(days: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every merchant day with its four departures and their joint `score`, most unusual first."""
     count, settled = F.col("transaction_count"), F.col("settled")
-    # A day of a quiet merchant is seen only because it has a payment, so the first is no surprise.
+    # However rarely a merchant is paid, its payments must fall on some day, so one is no surprise.
     expected = F.greatest("expected_count", F.least(count, F.lit(1)))
     spread = F.greatest(F.col("usual_delay_squared") - F.col("usual_delay") ** 2, F.lit(0.01))
     extra_delay = F.col("delay") - settled * F.col("usual_delay")

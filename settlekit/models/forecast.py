@@ -6,47 +6,50 @@ merchant in one currency, gets its share of that and its usual ticket.
 """
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.functions.measures import sums
-from settlekit.operators.calendars import date_range
 from settlekit.operators.frames import union_all
 from settlekit.operators.skew import lookup
 from settlekit.storage.scratch import materialize
 
 SERIES = ("merchant_id", "currency")
 
-# A payment this many days old counts half towards the share of its series.
+# A payment this many days old counts half towards the trend and the share of its series.
 HALF_LIFE_DAYS = 60
 
-# The trend is fitted to at most this many days, and not at all to fewer than three weeks.
-TREND_DAYS = 182
-LEAST_TREND_DAYS = 21
+# The slope of the trend is shrunk as if so many flat days had been seen as well.
+FLAT_PRIOR_DAYS = 21
 
-# The largest amount of a series counts as at most this many ordinary tickets.
-TICKET_CAP = 20
+# A series' largest amount counts about fully up to this many ordinary tickets, then ever less.
+TICKET_SCALE = 10
 
 
 def project_totals(daily: Mapping[date, int], start: date, days: int) -> list[float]:
-    """The expected total of each of `days` dates from `start`, given those of the dates before."""
+    """The expected total of each of `days` dates from `start`, given those of the dates before.
+
+    All dates count, recent ones most. The slope compares only equal weekdays with each other.
+    """
     if not daily:
         return [0.0] * days
-    past = date_range(min(daily), start - timedelta(1))[-TREND_DAYS:]
-    counts = np.array([daily.get(day, 0) for day in past], dtype=float)
-    time = np.arange(len(past) + days)
-    known, weekday = time[: len(past)], time % 7
+    time = np.arange((min(daily) - start).days, 0)
+    counts = np.zeros(len(time))
+    counts[[(day - start).days for day in daily]] = list(daily.values())
+    weights = 0.5 ** (-time / HALF_LIFE_DAYS)
+
+    def by_weekday(values: np.ndarray) -> np.ndarray:
+        return np.bincount(time % 7, weights * values, 7)
 
-    level = np.full(len(time), counts.mean())
-    if len(past) >= LEAST_TREND_DAYS:
-        weekly_means = np.convolve(counts, np.ones(7) / 7, mode="valid")
-        level = np.polyval(np.polyfit(known[3:-3], weekly_means, 1), time).clip(min=0)
-    actual, fitted = (np.bincount(weekday[known], values, 7) for values in (counts, level[known]))
-    factors = (actual + 1) / (fitted + 1)
-    return (level * factors[weekday])[len(past) :].tolist()
+    spread = time - by_weekday(time)[time % 7] / by_weekday(np.ones(len(time)))[time % 7]
+    slope = (weights * spread) @ counts / (weights @ spread**2 + FLAT_PRIOR_DAYS**3 / 12)
+    intercept = np.average(counts - slope * time, weights=weights)
+    factors = (by_weekday(counts) + 1) / (by_weekday((intercept + slope * time).clip(min=0)) + 1)
+    coming = np.arange(days)
+    return ((intercept + slope * coming).clip(min=0) * factors[coming % 7]).tolist()
 
 
 def daily_series(transactions: DataFrame) -> DataFrame:
@@ -63,11 +66,12 @@ def daily_series(transactions: DataFrame) -> DataFrame:
 
 
 def _ticket() -> Column:
-    """The mean amount of a series, unmoved by one freak payment."""
+    """The mean amount of a series, little moved by one freak payment."""
     others = F.col("amount") - F.col("largest")
     ordinary = (others + F.col("currency_ticket")) / F.col("history_count")
-    capped = others + F.least("largest", TICKET_CAP * ordinary)
-    return F.greatest(capped / F.col("history_count"), F.lit(0.0))
+    scale = TICKET_SCALE * F.hypot(ordinary, 0.01)
+    tempered = others + scale * F.asinh(F.col("largest") / scale)
+    return F.greatest(tempered / F.col("history_count"), F.lit(0.0))
 
 
 def forecast(daily: DataFrame, start: date, days: int) -> DataFrame:

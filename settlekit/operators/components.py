@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.operators.skew import lookup
-from settlekit.storage.scratch import materialize
+from settlekit.storage.scratch import interim_storage, materialize
 
 
 def link_to_least(memberships: DataFrame, member: str, group: str) -> DataFrame:
@@ -53,5 +53,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     while not _are_stars(edges):
-        edges = materialize(_large_star(materialize(_small_star(edges))))
+        with interim_storage(edges.sparkSession) as store:
+            edges = materialize(_large_star(store(_small_star(edges))))
     return edges

@@ -5,6 +5,9 @@ and its settlement is unknown. One of each form a *candidate pair* if merchant a
 equal, the amounts are at most a cent apart and the settlement follows within `MAX_LAG_SECONDS`.
 """
 
+import itertools
+import operator
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -12,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.domain import SETTLED
+from settlekit.functions.labels import holds
 from settlekit.functions.measures import has_status
 from settlekit.functions.money import from_cents, to_cents
 from settlekit.functions.times import DAY
@@ -25,18 +29,16 @@ from settlekit.operators.skew import (
     with_overall,
     with_running,
 )
-from settlekit.storage.scratch import materialize
+from settlekit.storage.scratch import Store, interim_storage, materialize
 
 MAX_LAG_SECONDS = 7 * DAY
 
-# The most leftovers that one task matches on its own.
-SWEEP_LIMIT = 500_000
-
 # Tasks over which the candidate pairs of a very common amount are spread.
 HOT_AMOUNT_SALTS = 32
 
 ACCOUNT = ("merchant_id", "currency")
 PRICE = (*ACCOUNT, "cents")
+STRETCH = (*ACCOUNT, "chain", "pauses")
 PAIR_SCHEMA = (
     "internal_id string, processor_id string, merchant_id string, currency string,"
     " internal_cents bigint, processor_cents bigint, lag_seconds bigint"
@@ -121,7 +123,7 @@ def candidate_pairs(items: DataFrame) -> DataFrame:
     )
 
 
-def match_one_to_one(items: DataFrame, sweep_limit: int = SWEEP_LIMIT) -> DataFrame:
+def match_one_to_one(items: DataFrame) -> DataFrame:
     """Assign leftovers one to one, best pairs first: by difference, lag and then ids.
 
     The candidate pairs, whose number can be quadratic, are never listed. Among pairs of equal
@@ -131,19 +133,22 @@ def match_one_to_one(items: DataFrame, sweep_limit: int = SWEEP_LIMIT) -> DataFr
 
     1. Equal amounts go first. A settlement has one stack to take from, which running totals solve
        in a single step.
-    2. Of the rest, a settlement chooses between the stacks one cent below and above, so choices
-       can affect each other along a *chain* of consecutive amounts. Chains of up to `sweep_limit`
-       leftovers are swept in one task each; larger ones are solved by repeating step 1's method.
+    2. Of the rest, a settlement chooses between the stacks one cent below and above. A pair that
+       is the best of both its members is certain, and is accepted in the same way.
+    3. The remaining choices can affect each other, but not across a gap in the amounts or a pause
+       longer than the greatest lag. Each stretch between those is swept once, in order of time.
     """
-    events = items.withColumns({"stack": F.col("cents"), "takes": F.lit(True)})
-    exact = materialize(_stack_tops(events))
-    taken = exact.select(F.explode(F.array("internal_id", "processor_id")).alias("id"))
-    rest = materialize(_in_chains(materialize(items.join(taken, "id", "anti"))))
-    is_small = F.col("chain_size") <= sweep_limit
-    pairs = [exact, _sweep(rest.where(is_small))]
-    if not rest.where(~is_small).isEmpty():
-        pairs.append(_revise_until_stable(rest.where(~is_small).select(*items.columns)))
-    return _describe(union_all(pairs))
+    with interim_storage(items.sparkSession) as store:
+        exact = store(_stack_tops(items.withColumn("stack", F.col("cents")), store, pops=True))
+        unequal = store(_without(items, exact))
+        certain = store(_mutually_best(unequal, store))
+        swept = _sweep(_in_stretches(store(_without(unequal, certain)), store))
+        return materialize(_describe(union_all([exact, certain, swept])))
+
+
+def _without(items: DataFrame, pairs: DataFrame) -> DataFrame:
+    taken = pairs.select(F.explode(F.array("internal_id", "processor_id")).alias("id"))
+    return items.join(taken, "id", "anti")
 
 
 def _time_order() -> list[Column | str]:
@@ -151,17 +156,17 @@ def _time_order() -> list[Column | str]:
     return ["at", F.desc("is_internal"), F.when(F.col("is_internal"), F.col("id")).desc(), "id"]
 
 
-def _stack_tops(events: DataFrame) -> DataFrame:
+def _stack_tops(events: DataFrame, store: Store, pops: bool) -> DataFrame:
     """The transaction that each settlement finds on top of a `stack`, if it is recent enough.
 
-    A transaction is pushed; a settlement pops if it `takes` and otherwise only looks. As with
+    A transaction is pushed; a settlement either `pops` or only looks at the top. As with
     nested brackets, the top is the last earlier transaction at the settlement's depth.
     """
     is_internal = F.col("is_internal")
-    step = F.when(is_internal, 1).when(F.col("takes"), -1).otherwise(0)
+    step = F.when(is_internal, 1).otherwise(-1 if pops else 0)
     stack = [*ACCOUNT, "stack"]
     depths = with_running(events, stack, _time_order(), totals={"depth": step})
-    levels = materialize(depths.withColumn("depth", F.greatest("depth", F.col("depth") - step)))
+    levels = store(depths.withColumn("depth", F.greatest("depth", F.col("depth") - step)))
     pushed = F.when(is_internal, F.struct("id", "at"))
     found = with_running(levels, [*stack, "depth"], _time_order(), previous={"top": pushed})
     lag = F.col("at") - F.col("top.at")
@@ -175,77 +180,59 @@ def _stack_tops(events: DataFrame) -> DataFrame:
     )
 
 
-def _in_chains(items: DataFrame) -> DataFrame:
-    """The leftovers with a neighbouring amount, with their `chain` and its `chain_size`."""
-    prices = items.groupBy(*PRICE).count()
-    hot_accounts = find_hot_keys(items, *ACCOUNT)
+def _mutually_best(items: DataFrame, store: Store) -> DataFrame:
+    """The pairs, one cent apart, that neither of their members could improve on."""
+    cents = F.col("cents")
+    stacks = F.when(F.col("is_internal"), F.array(cents)).otherwise(F.array(cents - 1, cents + 1))
+    offers = _stack_tops(items.withColumn("stack", F.explode(stacks)), store, pops=False)
+    chosen = first_per_key(offers, ["processor_id"], ["lag_seconds", "internal_id"])
+    return chosen.intersect(first_per_key(offers, ["internal_id"], ["lag_seconds", "processor_id"]))
+
+
+def _in_stretches(items: DataFrame, store: Store) -> DataFrame:
+    """Add the `chain` of consecutive amounts, and the number of long `pauses` in it so far.
+
+    Transactions of even amounts meet only settlements of odd ones, which halves each chain.
+    """
+    prices, hot_accounts = items.select(*PRICE).distinct(), find_hot_keys(items, *ACCOUNT)
     placed = with_running(prices, ACCOUNT, ["cents"], hot_accounts, totals={"place": F.lit(1)})
-    chains = with_overall(
-        materialize(placed.withColumn("chain", F.col("cents") - F.col("place"))),
-        [*ACCOUNT, "chain"],
-        chain_size=F.sum("count"),
-        amounts=F.count("*"),
-    )
-    price = F.struct(*PRICE).alias("price")
-    long_enough = chains.where(F.col("amounts") > 1).select(price, "chain", "chain_size")
-    return lookup(items.select("*", price), long_enough, "price", "inner").drop("price")
+    price, cents, at = F.struct(*PRICE).alias("price"), F.col("cents"), F.col("at")
+    chain = 2 * (cents - F.col("place")) + F.pmod(cents + F.col("is_internal").cast("int"), 2)
+    chained = lookup(items.select("*", price), placed.select(price, "place"), "price", "inner")
 
+    def count_pauses(chains: Groups, rows: DataFrame) -> DataFrame:
+        rows = chains.running(rows, ["at", "id"], previous={"before": at})
+        is_pause = holds(at - F.col("before") > MAX_LAG_SECONDS)
+        return chains.running(rows, ["at", "id"], totals={"pauses": is_pause.cast("int")})
 
-def _sweep(items: DataFrame) -> DataFrame:
-    """Match amounts one cent apart by going through each chain in order of time."""
-
-    def take_best(stacks: dict[int, list], cents: int, at: int) -> tuple[int, str, int] | None:
-        """Pop the better of a settlement's two tops, and return its lag, id and amount."""
-        offers = []
-        for near in (cents - 1, cents + 1):
-            if stacks.get(near):
-                created_at, internal_id = stacks[near][-1]
-                offers.append((at - created_at, internal_id, near))
-        best = min(offers, default=None)
-        if best is None or best[0] > MAX_LAG_SECONDS:
-            return None
-        stacks[best[2]].pop()
-        return best
+    rows = store(chained.select(*items.columns, chain.alias("chain")))
+    return per_group(rows, [*ACCOUNT, "chain"], count_pauses)
 
-    def sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_chain, stacks = None, {}
-        for batch in batches:
-            pairs = []
-            for item in batch.itertuples(index=False):
-                account = (item.merchant_id, item.currency)
-                if (account, item.chain) != current_chain:
-                    current_chain, stacks = (account, item.chain), {}
-                if item.is_internal:
-                    stacks.setdefault(item.cents, []).append((item.at, item.id))
-                elif best := take_best(stacks, item.cents, item.at):
-                    lag, internal_id, internal_cents = best
-                    pairs.append((internal_id, item.id, *account, internal_cents, item.cents, lag))
-            if pairs:
-                yield pd.DataFrame(pairs)
-
-    chain = [*ACCOUNT, "chain"]
-    ordered = items.repartition(*chain).sortWithinPartitions(*chain, *_time_order())
-    return ordered.mapInPandas(sweep, PAIR_SCHEMA)
 
+def _sweep(items: DataFrame) -> DataFrame:
+    """Match amounts one cent apart in order of time, holding only what is recent and still free."""
+
+    def pairs_of(stretch: Iterator) -> Iterator[tuple]:
+        stacks, pushed = defaultdict(deque), deque()
+        for item in stretch:
+            while pushed and item.at - pushed[0].at > MAX_LAG_SECONDS:
+                expired = pushed.popleft()
+                if stacks[expired.cents] and stacks[expired.cents][0] is expired:
+                    stacks[expired.cents].popleft()
+            if item.is_internal:
+                stacks[item.cents].append(item)
+                pushed.append(item)
+            elif tops := [stacks[c][-1] for c in (item.cents - 1, item.cents + 1) if stacks[c]]:
+                best = stacks[min(tops, key=lambda top: (-top.at, top.id)).cents].pop()
+                account = (item.merchant_id, item.currency)
+                yield best.id, item.id, *account, best.cents, item.cents, item.at - best.at
 
-def _revise_until_stable(items: DataFrame) -> DataFrame:
-    """Match amounts one cent apart, with no chain confined to one task.
+    def sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (item for batch in batches for item in batch.itertuples(index=False))
+        stretches = itertools.groupby(rows, operator.attrgetter(*STRETCH))
+        pairs = (pair for _, stretch in stretches for pair in pairs_of(stretch))
+        while some := list(itertools.islice(pairs, 10_000)):
+            yield pd.DataFrame(some)
 
-    In each pass every settlement looks at both its stacks as the choices of the pass before left
-    them, and chooses the better top. A choice depends only on earlier ones, so each pass settles
-    at least the earliest wrong choice for good, and choices that no longer change are the sweep's.
-    """
-    cents = F.col("cents")
-    stacks = F.when(F.col("is_internal"), F.array(cents)).otherwise(F.array(cents - 1, cents + 1))
-    events = items.withColumns({"stack": F.explode(stacks), "takes": F.lit(False)})
-    while True:
-        tops = _stack_tops(events)
-        pairs = materialize(first_per_key(tops, ["processor_id"], ["lag_seconds", "internal_id"]))
-        choices = pairs.select(F.col("processor_id").alias("id"), "internal_cents")
-        takes = F.col("stack").eqNullSafe(F.col("internal_cents"))
-        revised = events.join(choices, "id", "left").withColumns(
-            {"takes": takes, "is_revised": takes != F.col("takes")}
-        )
-        events = materialize(revised.drop("internal_cents"))
-        if events.where("is_revised").isEmpty():
-            return pairs
+    ordered = items.repartition(*STRETCH).sortWithinPartitions(*STRETCH, *_time_order())
+    return ordered.mapInPandas(sweep, PAIR_SCHEMA)

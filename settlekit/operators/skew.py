@@ -21,9 +21,6 @@ HOT_KEY_ROWS = 100_000
 # Rows that the sample holds of a key that is just hot.
 SAMPLED_ROWS = 100
 
-# Input smaller than this many bytes for each row of a hot key suits one task as a whole.
-BYTES_PER_ROW = 100
-
 SLICES_PER_PARTITION = 4
 
 Values = Mapping[str, Column]
@@ -51,21 +48,12 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of all that a frame reads, which Spark knows without running anything."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-
-
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """Find the hot keys from a sample. There are at most as many as shuffle partitions.
 
     This reads the key columns once, so pass a source or a stored table rather than a long plan.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    if _input_bytes(rows) < hot_rows * BYTES_PER_ROW:
-        return HotKeys(columns)
-
     fraction = min(1.0, SAMPLED_ROWS / hot_rows)
     partitions = _shuffle_partitions(rows)
     sample = rows.select(F.xxhash64(*columns).alias("key")).sample(fraction, seed=0)

@@ -12,8 +12,12 @@ from settlekit.session import temporary_settings
 from tests.awkward import awkward_sources
 from tests.builders import write_sources
 
-# Tiny jobs end before the JVM's optimizing compiler pays off.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Tiny jobs end before the JVM's optimizing compiler pays off, and Hadoop starts a process for
+# each local file that it writes.
+QUICK_START = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    " -Djdk.lang.Process.launchMechanism=vfork"
+)
 
 
 @pytest.fixture(scope="session")

@@ -1,10 +1,8 @@
 """Column expressions on single values."""
 
 import hashlib
-from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
-from uuid import UUID
 
 import pytest
 from pyspark.sql import functions as F

@@ -46,8 +46,8 @@ def crowded(seed: int, count: int) -> list[tuple]:
     return items
 
 
-def matched(spark, items: list[tuple], **options) -> list[tuple]:
-    pairs = match_one_to_one(small_frame(spark, items, SCHEMA), **options)
+def matched(spark, items: list[tuple]) -> list[tuple]:
+    pairs = match_one_to_one(small_frame(spark, items, SCHEMA))
     return rows_of(pairs, "internal_id", "processor_id")
 
 
@@ -57,18 +57,20 @@ def test_crowded_leftovers(spark, settings):
     assert matched(spark, items) == best_first(items)
 
 
-def test_chains_too_large_for_one_task(spark):
-    items = crowded(seed=2, count=120)
-    assert matched(spark, items, sweep_limit=10) == best_first(items)
+def test_chains_with_pauses_around_the_greatest_lag(spark):
+    items = [(*item[:5], 3 * item[5]) for item in crowded(seed=2, count=300)]
+    assert matched(spark, items) == best_first(items)
 
 
 def test_a_long_chain_in_which_every_pair_competes_with_the_next(spark):
     items = [
         (f"{step:04}", step % 2 == 0, "A", "BRL", step, 10_000 + step * (1 if step % 2 else -1))
-        for step in range(801)
+        for step in range(2_001)
     ]
-    assert len(all_pairs(items)) == 800
+    assert len(all_pairs(items)) == 2_000
+    spark.sparkContext.setJobGroup("long chain", "")
     assert matched(spark, items) == best_first(items)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("long chain")) < 60
 
 
 @pytest.mark.usefixtures("eager_for_hot_keys")
