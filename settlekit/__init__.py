@@ -3,6 +3,7 @@
 from settlekit.books import Books
 from settlekit.domain import MatchRule
 from settlekit.session import build_session
-from settlekit.storage.tables import Release, Table
+from settlekit.storage.tables import Release, Table, TableSet
+from settlekit.warehouse import Warehouse
 
-__all__ = ["Books", "MatchRule", "Release", "Table", "build_session"]
+__all__ = ["Books", "MatchRule", "Release", "Table", "TableSet", "Warehouse", "build_session"]

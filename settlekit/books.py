@@ -9,25 +9,39 @@ from pyspark.sql import functions as F
 
 from settlekit.domain import COMPLETED, REVERSED, STANDARD_RULE, MatchRule
 from settlekit.errors import SourceError
-from settlekit.functions.identifiers import is_filed_between, lower_code, tidy, upper_code
+from settlekit.functions.identifiers import (
+    file_reference_date,
+    is_filed_between,
+    lower_code,
+    tidy,
+    upper_code,
+)
 from settlekit.functions.measures import has_status
+from settlekit.functions.times import may_fall_between, utc_date
 from settlekit.operators import matching
-from settlekit.operators.changes import current_state, current_where
+from settlekit.operators.calendars import is_one_of
+from settlekit.operators.changes import current_state
 from settlekit.operators.runs import attach_run, effective_runs
 from settlekit.operators.settlements import (
     clean_lines,
     drop_repeats,
     faulty_lines,
     file_sizes,
+    is_faulty,
     valid_lines,
     volume_lines,
 )
 from settlekit.operators.skew import HotKeys, colocate, find_hot_keys, lookup
+from settlekit.session import side_by_side
 from settlekit.sources.extracts import read_extract, transaction_log
 from settlekit.sources.layouts import EXTRACT_PREFIX, TRANSACTION_EXTRACTS, TRANSACTIONS, layout_of
-from settlekit.sources.settlement_files import find_settlement_folder, read_settlement_files
+from settlekit.sources.settlement_files import (
+    find_settlement_folder,
+    read_settlement_files,
+    require_headers,
+)
 from settlekit.storage import files
-from settlekit.storage.scratch import materialize
+from settlekit.storage.scratch import Store, materialize
 
 
 class Books:
@@ -53,19 +67,26 @@ class Books:
             self._opened[source] = self._open(source)
         return self._opened[source]
 
+    def open(self, *sources: str) -> None:
+        """Open and check several sources at once."""
+        side_by_side(self.spark, *[partial(self.raw, source) for source in sources])
+
     def problems(self, *sources: str) -> dict[str, str]:
         """Why each of the sources that cannot be used cannot be."""
-        found = {}
-        for source in sources:
+
+        def problem(source: str) -> str | None:
             try:
                 self.raw(source)
             except SourceError as error:
-                found[source] = str(error)
-        return found
+                return str(error)
+            return None
+
+        found = side_by_side(self.spark, *[partial(problem, source) for source in sources])
+        return {source: why for source, why in zip(sources, found, strict=True) if why}
 
     def _open(self, source: str) -> DataFrame:
         if source == "settlement_rows" and (folder := self._csv_folder()):
-            return materialize(read_settlement_files(self.spark, folder))
+            return read_settlement_files(self.spark, folder)
         return read_extract(self.spark, self.path(source), layout_of(source))
 
     def _csv_folder(self) -> str | None:
@@ -87,6 +108,14 @@ class Books:
         numbers = [name.removeprefix(EXTRACT_PREFIX).removesuffix(".parquet") for name in names]
         return sorted({*TRANSACTION_EXTRACTS, *map(int, filter(str.isdecimal, numbers))})
 
+    @cached_property
+    def extracts(self) -> list[str]:
+        """The names of those extracts as sources."""
+        return [f"{EXTRACT_PREFIX}{batch}" for batch in self.batches]
+
+    def with_further_extracts(self, sources: Iterable[str]) -> list[str]:
+        return list(dict.fromkeys([*self.extracts, *sources]))
+
     def changes_of(self, batches: Iterable[int]) -> DataFrame:
         """Some extracts as a typed change log, with the columns that any of them has."""
         return transaction_log({batch: self.raw(f"{EXTRACT_PREFIX}{batch}") for batch in batches})
@@ -100,9 +129,18 @@ class Books:
         """The current state of every transaction."""
         return current_state(self.transaction_log, "transaction_id")
 
-    def transactions_since(self, first: date) -> DataFrame:
-        """The current transactions created on or after a date."""
-        return current_where(self.transaction_log, "transaction_id", F.col("created_date") >= first)
+    def transactions_created(self, first: date, last: date) -> DataFrame:
+        """The current transactions created in a range of dates, parsing and sorting no others.
+
+        A later change may move a transaction out of the range, so the range only finds the ids.
+        No change older than all those in the range can decide about them, so none is read.
+        """
+        in_range = may_fall_between("created_at", first, last)
+        found = self.with_changes(in_range).transaction_log.groupBy("transaction_id")
+        ids = materialize(found.agg(F.min(utc_date("changed_at")).alias("since")))
+        since = ids.agg(F.min("since")).first()[0]
+        recent = self.with_changes(may_fall_between("_timestamp", since))
+        return recent.of_ids(ids).transactions.where(F.col("created_date").between(first, last))
 
     @cached_property
     def completed_transactions(self) -> DataFrame:
@@ -155,13 +193,21 @@ class Books:
         """Every line, cleaned, with its faults."""
         return clean_lines(self.raw_lines)
 
+    def parse_lines_once(self, store: Store) -> None:
+        """Store the cleaned lines, for a job that goes on to use both valid and faulty ones."""
+        self.lines = store(self.lines.withColumn("raw", F.when(is_faulty(), F.col("raw"))))
+
     @cached_property
     def faulty_lines(self) -> DataFrame:
         return faulty_lines(self.lines)
 
     @cached_property
     def valid_lines(self) -> DataFrame:
-        """Lines without faults. Cheaper than `settlements` wherever repeats do no harm."""
+        """Lines without faults. Cheaper than `settlements` wherever repeats do no harm.
+
+        Raises SourceError if a CSV file lacks a column, as all its settlements would be missing.
+        """
+        require_headers(self.raw_lines)
         return valid_lines(self.lines)
 
     @cached_property
@@ -177,25 +223,47 @@ class Books:
     def filed(self, first: date | None = None, last: date | None = None) -> "Books":
         """The same books with only the settlement files of a range of dates, ends included."""
         if "settlement_rows" not in self._opened and (folder := self._csv_folder()):
-            lines = materialize(read_settlement_files(self.spark, folder, first, last))
+            lines = read_settlement_files(self.spark, folder, first, last)
         else:
             lines = self.raw_lines
         wanted = lines.where(is_filed_between("file_name", first, last))
         return _PartOfBooks(self, {"settlement_rows": lambda: wanted})
 
+    def filed_on(self, dates: set[date | None]) -> "Books":
+        """The same books with only the files of some dates, where None stands for undated ones."""
+        near = self if None in dates or not dates else self.filed(min(dates), max(dates))
+        is_wanted = is_one_of(file_reference_date("file_name"), dates)
+        return near.restricted({"settlement_rows": lambda lines: lines.where(is_wanted)})
+
+    def restricted(self, filters: Mapping[str, Callable[[DataFrame], DataFrame]]) -> "Books":
+        """The same books with the raw rows of some sources passed through a filter each."""
+
+        def rows_of(source: str) -> DataFrame:
+            return filters[source](self.raw(source))
+
+        return _PartOfBooks(self, {source: partial(rows_of, source) for source in filters})
+
+    def with_changes(self, condition: Column) -> "Books":
+        """The same books with only those raw rows of the extracts that meet a condition."""
+        return self.restricted(dict.fromkeys(self.extracts, lambda raw: raw.where(condition)))
+
     def concerning(self, suspects: DataFrame) -> "Books":
         """The same books with all the changes and lines of the ids in `suspects`, and no others.
 
         A report on something rare first finds the ids that could have it, with a cheap filter.
         Parsing and sorting are then spent on those alone, and the result is the same.
         """
-        ids = materialize(suspects.select(F.col("transaction_id").alias("suspect")).distinct())
+        return self.of_ids(materialize(suspects.select("transaction_id").distinct()))
+
+    def of_ids(self, ids: DataFrame) -> "Books":
+        """`concerning`, for distinct ids that are already stored."""
+        suspects = ids.select(F.col("transaction_id").alias("suspect"))
 
         def rows_of(source: str, key: Column) -> DataFrame:
             keyed = self.raw(source).withColumn("suspect", key)
-            return lookup(keyed, ids, "suspect", "semi").drop("suspect")
+            return lookup(keyed, suspects, "suspect", "semi").drop("suspect")
 
-        keys = {f"{EXTRACT_PREFIX}{batch}": F.col("transaction_id") for batch in self.batches}
+        keys = dict.fromkeys(self.extracts, F.col("transaction_id"))
         keys["settlement_rows"] = lower_code("transaction_id")
         return _BooksOfIds(self, {name: partial(rows_of, name, key) for name, key in keys.items()})
 
@@ -217,7 +285,7 @@ class Books:
     def _outermost_date(self, extreme: Callable[[str], Column]) -> date | None:
         """Go by the file names, and parse all lines only if their date has no valid one."""
         day = file_sizes(self.raw_lines).agg(extreme("reference_date")).first()[0]
-        if day is None or not self.filed(day, day).valid_lines.isEmpty():
+        if day is None or not valid_lines(self.filed(day, day).lines).isEmpty():
             return day
         return self.valid_lines.agg(extreme("reference_date")).first()[0]
 
@@ -276,6 +344,10 @@ class _PartOfBooks(Books):
     def _csv_folder(self) -> None:
         return None
 
+    @cached_property
+    def batches(self) -> list[int]:
+        return self._whole.batches
+
 
 class _BooksOfIds(_PartOfBooks):
     """Books narrowed by a join. Hot ids are measured before it, so that it runs only once."""

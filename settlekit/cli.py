@@ -16,6 +16,7 @@ from settlekit.errors import SettlekitError
 from settlekit.plans import (
     compliance,
     finance,
+    ledger,
     loads,
     operations,
     predictions,
@@ -29,6 +30,7 @@ from settlekit.session import build_session
 
 JOB_MODULES = (
     reconciliation,
+    ledger,
     loads,
     warehouse,
     publishing,

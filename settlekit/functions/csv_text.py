@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 # quantifiers keep matching linear however long the line is.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 LINE = rf"\A{FIELD}(?:,{FIELD})*+\z"
+OPEN_LINE = rf'\A(?:{FIELD},)*+"[^"]*+(?:""[^"]*+)*+\z'
 BYTE_ORDER_MARK = "\ufeff"
 
 

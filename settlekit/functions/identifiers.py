@@ -1,5 +1,6 @@
 """Transaction ids, merchant codes, tax documents and the names of settlement files."""
 
+import os.path
 from datetime import date
 
 from pyspark.sql import Column
@@ -48,13 +49,16 @@ def file_reference_date(file_name: Column | str) -> Column:
 
 
 def is_filed_between(file_name: str, first: date | None, last: date | None) -> Column:
-    """Whether a file's reference date is in a range, either end of which may be open."""
+    """Whether a file's reference date is in a range, either end of which may be open.
+
+    Parquet can test for a fixed piece of the name from its dictionaries, and skip other dates.
+    """
     if first and first == last:
-        # Parquet can answer this form from its dictionaries, and skip the other dates.
         return F.col(file_name).endswith(DAILY_FILE_NAME % first)
     day = file_reference_date(file_name)
     if first and last:
-        return day.between(first, last)
+        shared = os.path.commonprefix([DAILY_FILE_NAME % first, DAILY_FILE_NAME % last])
+        return F.col(file_name).contains(shared) & day.between(first, last)
     return day >= first if first else day <= (last or date.max)
 
 

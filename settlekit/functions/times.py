@@ -4,7 +4,7 @@ Spark's own conversions between text, instants and dates follow the session's ti
 through the epoch instead, so a job gives the same rows in every session.
 """
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +38,15 @@ def parse_logged_instant(text: Column) -> Column:
     return F.when(text.endswith(LOG_SUFFIX), in_utc).otherwise(parse_instant(text))
 
 
+def may_fall_between(text: str, first: date | None, last: date | None = None) -> Column:
+    """A test on unparsed time text that Parquet can answer from its statistics.
+
+    It passes all instants of a range of dates, and a day more at each end for the sake of offsets.
+    """
+    not_before = F.col(text) >= str(first - timedelta(1)) if first else F.lit(True)
+    return not_before & (F.col(text) < str(last + timedelta(2))) if last else not_before
+
+
 def format_instant(instant: Column | str, suffix: str = "Z") -> Column:
     """Render an instant like `2025-04-09T16:05:00Z`."""
     clock = _epoch_clock() + F.make_dt_interval(secs=F.unix_seconds(instant))
@@ -50,7 +59,7 @@ def instant_literal(moment: datetime) -> Column:
 
 
 def date_literal(day: date | None) -> Column:
-    return F.lit(day).cast("date")
+    return F.lit(day and day.isoformat()).cast("date")
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -11,16 +11,24 @@ def date_range(first: date, last: date) -> list[date]:
     return [first + timedelta(days) for days in range((last - first).days + 1)]
 
 
+def shift_month(day: date, months: int) -> date:
+    """The first date of the month that lies so many months after a day's."""
+    year, month = divmod(12 * day.year + day.month - 1 + months, 12)
+    return date(year, month + 1, 1)
+
+
 def dates_of(rows: DataFrame, column: Column | str) -> set[date | None]:
     """The distinct dates in a column, brought to the application."""
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
-def is_one_of(column: str, dates: Iterable[date | None]) -> Column:
+def is_one_of(column: Column | str, dates: Iterable[date | None]) -> Column:
     """Whether the column holds one of the dates, where None stands for an undated row."""
-    dates = set(dates)
-    listed = F.col(column).isin(sorted(dates - {None}))
-    return listed | F.col(column).isNull() if None in dates else listed
+    day, dates = F.col(column) if isinstance(column, str) else column, set(dates)
+    days = sorted(dates - {None})
+    is_range = days and (days[-1] - days[0]).days < len(days)
+    listed = day.between(days[0], days[-1]) if is_range else day.isin(days)
+    return listed | day.isNull() if None in dates else listed
 
 
 def fill_calendar(daily: DataFrame, column: str, series: Sequence[str] = ()) -> DataFrame:

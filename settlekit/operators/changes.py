@@ -56,17 +56,6 @@ def current_state(log: DataFrame, key: str) -> DataFrame:
     return last_changes(log, key).where(~is_op(DELETE))
 
 
-def current_where(log: DataFrame, key: str, condition: Column) -> DataFrame:
-    """The current rows that meet a condition, such as a recent creation, shuffling little else.
-
-    The condition cannot be applied to the log, since a later change may undo it. But a change
-    older than all that meet it can neither be such a row nor displace one, and is left out.
-    """
-    second = F.unix_seconds("changed_at")
-    earliest = log.where(condition).agg(F.min(second)).first()[0]
-    return current_state(log.where(second >= F.lit(earliest)), key).where(condition)
-
-
 def state_as_of(log: DataFrame, key: str, moment: datetime) -> DataFrame:
     """The state at a past instant; `changed_since` says whether a key has changed after it."""
     is_known = F.col("changed_at") <= instant_literal(moment)

@@ -1,46 +1,61 @@
 """Upserts into tables that are stored by date. Only the dates that change are rewritten."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.domain import DELETE, SETTLEMENT_FIELDS
 from settlekit.functions.labels import any_of, first_label
-from settlekit.operators.calendars import dates_of
+from settlekit.operators.calendars import dates_of, is_one_of
 from settlekit.operators.changes import change_identity, current_state, is_op, last_changes
 from settlekit.operators.frames import last_per_key, union_all
+from settlekit.operators.skew import lookup
 from settlekit.storage.scratch import materialize
 from settlekit.storage.tables import Table
 
+Dates = set[date | None]
 
-def _rewrite_keys(
+
+def rewrite_keys(
     table: Table, keys: DataFrame, arriving: DataFrame, revise: Callable[[DataFrame], DataFrame]
-) -> None:
+) -> Dates:
     """Replace the stored rows of some distinct keys by what `revise` makes of them.
 
     Only the dates that hold one of the keys, or that one of the `arriving` rows has, are read in
-    full and rewritten. Of the other dates only the key column is scanned.
+    full, rewritten and returned. Of the other dates only the key column is scanned.
     """
-    day = table.partition_by[0]
-    vacated = table.read().join(keys, keys.columns, "semi")
+    if not table.exists():
+        return table.overwrite(revise(arriving.limit(0))).dates()
+    day, (key,) = table.partition_by[0], keys.columns
+    vacated = lookup(table.read(), keys, key, "semi")
     dates = dates_of(vacated.select(day).union(arriving.select(day)), day)
-    stored = table.read(dates)
-    kept, affected = (stored.join(keys, keys.columns, how) for how in ("anti", "semi"))
-    table.replace_dates(union_all([kept, revise(affected)]), dates)
+    if dates:
+        stored = table.read(dates)
+        kept, affected = (lookup(stored, keys, key, how) for how in ("anti", "semi"))
+        table.replace_dates(union_all([kept, revise(affected)]), dates)
+    return dates
 
 
-def upsert(table: Table, rows: DataFrame, key: str, touched: DataFrame | None = None) -> None:
-    """Make `rows` the table's rows of their keys. A row may move to another date.
+def upsert(table: Table, rows: DataFrame, key: str, touched: DataFrame | None = None) -> Dates:
+    """Make `rows` the table's rows of their keys, and return the dates that were rewritten.
 
-    Keys that are in `touched` but not in `rows` are deleted. Both have one row per key, and both
+    A row may move to another date. Keys that are in `touched` but not in `rows` are deleted. Both
     are read more than once, so they should come from storage.
     """
-    if table.exists():
-        keys = (rows if touched is None else touched).select(key)
-        _rewrite_keys(table, keys, rows, lambda affected: rows)
-    else:
-        table.overwrite(rows)
+    keys = (rows if touched is None else touched).select(key).distinct()
+    return rewrite_keys(table, keys, rows, lambda affected: rows)
+
+
+def replace_changed_dates(table: Table, rows: DataFrame, dates: Dates | None = None) -> Dates:
+    """Make stored `rows` the content of some dates, or all, rewriting only those that differ."""
+    if not table.exists():
+        return table.overwrite(rows).dates()
+    day, stored = table.partition_by[0], table.read(dates).select(*rows.columns)
+    if changed := dates_of(rows.exceptAll(stored).union(stored.exceptAll(rows)), day):
+        table.replace_dates(rows.where(is_one_of(day, changed)), changed)
+    return changed
 
 
 class Mirror:
@@ -50,25 +65,25 @@ class Mirror:
     key's delete revives nothing. Applying changes again, or in another order, gives the same rows.
     """
 
-    def __init__(self, table: Table, key: str):
+    def __init__(self, table: Table, key: str, deletes: Table | None = None):
         self.table = table
-        self.deletes = Table(table.spark, f"{table.path}_deletes")
+        self.deletes = deletes or Table(table.spark, f"{table.path}_deletes")
         self.key = key
 
-    def apply(self, changes: DataFrame) -> None:
-        """Merge typed changes into the table, which gains any columns that they add."""
+    def apply(self, changes: DataFrame) -> Dates:
+        """Merge typed changes into the table, which gains any columns that they add.
+
+        Returns the dates that were rewritten.
+        """
         # Deletes go first, so that no row is ever gone without its delete being on record.
         self._remember(last_changes(changes.where(is_op(DELETE)), self.key))
-        if not self.table.exists():
-            self.table.overwrite(current_state(changes, self.key))
-            return
         keys = changes.select(self.key).distinct()
         deleted = self.deletes.read().join(keys, self.key, "semi")
 
         def revise(stored: DataFrame) -> DataFrame:
             return current_state(union_all([stored, deleted, changes]), self.key)
 
-        _rewrite_keys(self.table, keys, changes, revise)
+        return rewrite_keys(self.table, keys, changes, revise)
 
     def _remember(self, deletes: DataFrame) -> None:
         if self.deletes.exists():

@@ -1,18 +1,20 @@
 """Jobs for compliance: histories, the audit trail and checks of what was stored."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from settlekit.books import Books
 from settlekit.domain import STANDARD_RULE, MatchRule
+from settlekit.functions.times import date_literal, utc_date
 from settlekit.operators.changes import state_as_of, versions
 from settlekit.operators.frames import union_all
 from settlekit.operators.merchants import REGISTERED_DETAILS, attach_merchant, identity_at_creation
 from settlekit.operators.skew import find_hot_keys
-from settlekit.reports import compliance, merchants
+from settlekit.reports import amendments, compliance, merchants
 from settlekit.storage.scratch import output_folder
 from settlekit.storage.tables import Table
+from settlekit.warehouse import published_warehouse
 
 PAYMENT_DETAILS = ("merchant_id", "amount", "currency", "status")
 VALIDITY = ("valid_from", "valid_to", "is_current")
@@ -119,3 +121,32 @@ def rerun_differences(spark: SparkSession, source_dir: str) -> DataFrame:
     """What changed when a file was reconciled again."""
     books = Books(spark, source_dir)
     return compliance.rerun_differences(books.results, books.runs)
+
+
+def changes_after_reconciliation(
+    spark: SparkSession,
+    source_dir: str | None = None,
+    output_dir: str | None = None,
+    first_date: date | None = None,
+    last_date: date | None = None,
+) -> DataFrame:
+    """The transactions that were edited, deleted or restored after a run had judged them.
+
+    Answers from the warehouse in `output_dir`, and reads no change made after the range; the
+    sources are needed only if there is no warehouse yet.
+    """
+    warehouse = published_warehouse(spark, source_dir, output_folder(spark, output_dir))
+    return amendments.changes_after_reconciliation(
+        warehouse["compliance_history"].read_between(None, last_date),
+        utc_date("changed_at") >= date_literal(first_date or date.min),
+        warehouse["fact_result"].read(),
+        warehouse["dim_run"].read(),
+    )
+
+
+def result_overrides(
+    spark: SparkSession, source_dir: str, rule: MatchRule = STANDARD_RULE
+) -> DataFrame:
+    """The stored results that were recategorised or withdrawn, and whether their amounts agree."""
+    books = Books(spark, source_dir)
+    return amendments.result_overrides(books.result_log, books.runs, rule)

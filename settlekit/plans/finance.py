@@ -1,13 +1,22 @@
 """Jobs for finance: volumes, balances, statements and restatements."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from settlekit.books import Books
+from settlekit.domain import COMPLETED
+from settlekit.functions.measures import has_status
+from settlekit.functions.times import date_literal
+from settlekit.operators.calendars import shift_month
 from settlekit.operators.matching import with_match_flag
 from settlekit.operators.skew import find_hot_keys
 from settlekit.reports import estimates, finance, merchants
+from settlekit.sources.processors import PARTNER, adapt_feed, partner_fees
 from settlekit.storage.scratch import output_folder
 from settlekit.storage.tables import Table
+from settlekit.warehouse import published_warehouse
 
 
 def daily_volume(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,3 +99,32 @@ def approx_active_counts(
     sketches = estimates.daily_activity_sketches(Books(spark, source_dir).settlements)
     table = Table(spark, f"{output_folder(spark, output_dir)}/daily_activity_sketches")
     return estimates.trailing_activity(table.overwrite(sketches).read(), (1, 7, 30))
+
+
+def volume_growth_sources(
+    spark: SparkSession,
+    source_dir: str | None = None,
+    output_dir: str | None = None,
+    first_month: date | None = None,
+    last_month: date | None = None,
+) -> DataFrame:
+    """How much of each month's change comes from gained, lost, growing and shrinking merchants.
+
+    Any day names its month. Answers from the warehouse in `output_dir`, of which it reads only
+    those months and the one before; the sources are needed only if there is none yet.
+    """
+    warehouse = published_warehouse(spark, source_dir, output_folder(spark, output_dir))
+    first = first_month and shift_month(first_month, -1)
+    last = last_month and shift_month(last_month, 1) - timedelta(1)
+    completed = warehouse["fact_transaction"].read_between(first, last).where(has_status(COMPLETED))
+    since = shift_month(first_month, 0) if first_month else date.min
+    until = last or completed.agg(F.max("created_date")).scalar()
+    growth = finance.volume_growth_sources(completed, warehouse["dim_merchant"].read())
+    return growth.where(F.col("month_start").between(date_literal(since), until))
+
+
+def partner_fee_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The second processor's fees per merchant and month, against the volume that it settled."""
+    entries = Books(spark, source_dir).raw(PARTNER.source_name)
+    settlements, _ = adapt_feed(entries, PARTNER)
+    return finance.fee_summary(settlements, partner_fees(entries))

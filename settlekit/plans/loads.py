@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,22 @@ from settlekit.books import Books
 from settlekit.domain import SETTLEMENT_FIELDS
 from settlekit.operators.frames import union_all
 from settlekit.operators.merchants import merchant_dimension
-from settlekit.operators.merges import Mirror, latest_per_reference, merge_actions, merge_delivery
+from settlekit.operators.merges import (
+    Mirror,
+    latest_per_reference,
+    merge_actions,
+    merge_delivery,
+    upsert,
+)
 from settlekit.operators.runs import run_dimension
-from settlekit.operators.settlements import clean_lines, faulty_lines, valid_lines
+from settlekit.operators.settlements import clean_lines, faulty_lines, is_faulty, valid_lines
 from settlekit.quality.rules import unique
 from settlekit.session import side_by_side
 from settlekit.sources.extracts import added_columns, read_extract
-from settlekit.sources.layouts import EXTRACT_PREFIX, TRANSACTIONS
+from settlekit.sources.layouts import TRANSACTIONS
 from settlekit.sources.processors import PARTNER, ProcessorFeed, adapt_feed, as_main_feed
-from settlekit.sources.settlement_files import bind_fields, read_text_lines
-from settlekit.storage.scratch import output_folder
+from settlekit.sources.settlement_files import bind_fields, read_settlement_files
+from settlekit.storage.scratch import interim_storage, materialize, output_folder
 from settlekit.storage.tables import Table
 
 log = logging.getLogger(__name__)
@@ -32,6 +39,13 @@ def store_quarantine(faulty: DataFrame, out: str) -> Table:
     return Table(faulty.sparkSession, f"{out}/quarantine").overwrite(faulty.hint("rebalance"))
 
 
+def transactions_between(books: Books, table: str | None, first: date, last: date) -> DataFrame:
+    """The current transactions created in a range: from a stored `table`, or else the extracts."""
+    if table:
+        return Table(books.spark, table).read_between(first, last)
+    return books.transactions_created(first, last)
+
+
 def read_feeds(books: Books, feeds: Sequence[ProcessorFeed]) -> tuple[DataFrame, DataFrame]:
     """The settlements of further processors, and their rejected entries."""
     adapted = [
@@ -55,7 +69,7 @@ def load_transactions(
     A column that an extract has gained is reported and kept in the stored table.
     """
     books = Books(spark, source_dir)
-    for source in (f"{EXTRACT_PREFIX}{batch}" for batch in books.batches):
+    for source in books.extracts:
         if added := added_columns(books.raw(source), TRANSACTIONS):
             log.warning("%s adds columns: %s", source, ", ".join(added))
     table = Table(spark, f"{output_folder(spark, output_dir)}/transactions", "created_date")
@@ -95,8 +109,10 @@ def load_settlements(
     """Store the typed, repaired settlements by reference date, and quarantine the faulty lines."""
     books, out = Books(spark, source_dir, settlement_dir), output_folder(spark, output_dir)
     table = Table(spark, f"{out}/settlements", "reference_date")
-    settlements, faulty = books.settlements, books.faulty_lines
-    side_by_side(spark, lambda: table.overwrite(settlements), lambda: store_quarantine(faulty, out))
+    with interim_storage(spark) as store:
+        books.parse_lines_once(store)
+        rows, faulty = books.settlements, books.faulty_lines
+        side_by_side(spark, lambda: table.overwrite(rows), lambda: store_quarantine(faulty, out))
     return table.read()
 
 
@@ -114,9 +130,13 @@ def latest_settlement_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return books.filed(books.latest_date, books.latest_date).settlements
 
 
-def _inbox_lines(books: Books, inbox_dir: str | None) -> DataFrame:
-    text = read_text_lines(books.spark, inbox_dir) if inbox_dir else books.raw("settlement_inbox")
-    return clean_lines(bind_fields(text))
+def delivered_lines(books: Books, inbox_dir: str | None) -> DataFrame:
+    """The cleaned lines of the CSV files under `inbox_dir`, or else of `settlement_inbox`."""
+    if inbox_dir:
+        raw_lines = read_settlement_files(books.spark, inbox_dir)
+    else:
+        raw_lines = bind_fields(books.raw("settlement_inbox"))
+    return materialize(clean_lines(raw_lines).withColumn("raw", F.when(is_faulty(), F.col("raw"))))
 
 
 def _unusable(lines: DataFrame) -> DataFrame:
@@ -131,6 +151,12 @@ def _unusable(lines: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_delivery(lines: DataFrame, out: str) -> None:
+    """Set a delivery's unusable lines aside. Those of files that it doesn't hold stay."""
+    table = Table(lines.sparkSession, f"{out}/inbox_quarantine", "reference_date")
+    upsert(table, _unusable(lines), "file_name", touched=lines)
+
+
 def ingest_settlement_files(
     spark: SparkSession,
     source_dir: str,
@@ -140,17 +166,18 @@ def ingest_settlement_files(
     """Validate every line of raw CSV files, store the good ones and set the rest aside.
 
     The files are those under `inbox_dir`, or else those of the `settlement_inbox` source. Each is
-    read by its own header, and a bad file stops no other. Returns every line with its outcome.
+    read by its own header, and a bad file stops no other. A file replaces what was stored under
+    its name, and earlier deliveries stay. Returns every delivered line with its outcome.
     """
-    lines, out = _inbox_lines(Books(spark, source_dir), inbox_dir), output_folder(spark, output_dir)
+    books, out = Books(spark, source_dir), output_folder(spark, output_dir)
+    lines = delivered_lines(books, inbox_dir)
     accepted = Table(spark, f"{out}/inbox_accepted", "reference_date")
-    set_aside = Table(spark, f"{out}/inbox_quarantine")
     side_by_side(
         spark,
-        lambda: accepted.overwrite(valid_lines(lines)),
-        lambda: set_aside.overwrite(_unusable(lines)),
+        lambda: upsert(accepted, valid_lines(lines), "file_name", touched=lines),
+        lambda: quarantine_delivery(lines, out),
     )
-    every_line = union_all([set_aside.read().drop("line_text"), accepted.read()])
+    every_line = union_all([_unusable(lines).drop("line_text"), valid_lines(lines)])
     return every_line.fillna({"outcome": "ACCEPTED"})
 
 
@@ -207,7 +234,7 @@ def merge_settlement_deliveries(
     merge, with what happened to each reference.
     """
     books, out = Books(spark, source_dir), output_folder(spark, output_dir)
-    delivered = _inbox_lines(books, inbox_dir)
+    delivered = delivered_lines(books, inbox_dir)
     table = Table(spark, f"{out}/settlements_by_reference", "reference_date")
     if not table.exists():
         table.overwrite(latest_per_reference(books.settlements))
@@ -215,7 +242,7 @@ def merge_settlement_deliveries(
     actions, _ = side_by_side(
         spark,
         lambda: merge_delivery(table, replaced, valid_lines(delivered)),
-        lambda: Table(spark, f"{out}/inbox_quarantine").overwrite(_unusable(delivered)),
+        lambda: quarantine_delivery(delivered, out),
     )
     merged = table.read().join(actions, "processor_reference", "left")
     return merged.fillna({"action": "KEPT"}).select(

@@ -14,6 +14,7 @@ from settlekit.quality.rules import duplicate_keys
 from settlekit.reports import estimates, exceptions, merchants, operations
 from settlekit.storage.scratch import output_folder
 from settlekit.storage.tables import Table
+from settlekit.warehouse import published_warehouse
 
 
 def daily_health(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -175,3 +176,21 @@ def amount_outliers(
     hot = find_hot_keys(books.transaction_log, *merchants.ACCOUNT_KEY)
     assigned = books.transactions.where(F.col("merchant_id").isNotNull())
     return exceptions.amount_outliers(assigned, least_size, factor, hot)
+
+
+def discrepancy_backlog(
+    spark: SparkSession,
+    source_dir: str | None = None,
+    output_dir: str | None = None,
+    first_date: date | None = None,
+    last_date: date | None = None,
+    rule: MatchRule = STANDARD_RULE,
+) -> DataFrame:
+    """Which discrepancies of a range of dates have since cleared, and why the others are open.
+
+    Answers from the warehouse in `output_dir`; the sources are needed only if there is none yet.
+    """
+    warehouse = published_warehouse(spark, source_dir, output_folder(spark, output_dir))
+    results = warehouse["fact_result"].read_between(first_date, last_date)
+    facts = (warehouse[name].read() for name in ("fact_transaction", "fact_settlement"))
+    return operations.discrepancy_backlog(results, *facts, rule)

@@ -24,7 +24,7 @@ from settlekit.operators.settlements import daily_line_totals, standard_text
 from settlekit.sources.layouts import RESULTS, RUNS, TRANSACTION_EXTRACTS
 from settlekit.storage import deliveries
 from settlekit.storage.run_log import RunLog, now
-from settlekit.storage.scratch import materialize, output_folder
+from settlekit.storage.scratch import interim_storage, materialize, output_folder
 from settlekit.storage.tables import Check, Release, Table, write_parquet
 
 # When the source system began to record the payment method.
@@ -81,7 +81,7 @@ def publish_ledger_in_steps(
     """Publish a long ledger some dates at a time, carrying on where an earlier attempt stopped.
 
     A date is complete once the table has published it. Rows that a stopped attempt wrote but
-    didn't publish are never read, and complete dates are never written again. `check` can veto
+    didn't publish are discarded, and complete dates are never written again. `check` can veto
     each step. Returns the counts of every stored date and the attempt that completed it.
     """
     out = output_folder(spark, output_dir)
@@ -135,13 +135,14 @@ def export_settlement_files(
 ) -> DataFrame:
     """Deliver the settlements as standard CSV per reference date, plus a copy of the latest date.
 
-    The new delivery replaces the one before as a whole. Returns its lines as they were read back.
+    The new delivery replaces the one before as a whole; `settlement_export/manifest.json` names
+    its `daily` and `latest` folders. Returns its lines as they were read back.
     """
     release = Release(spark, f"{output_folder(spark, output_dir)}/settlement_export")
-    folder = release.new_folder()
     settlements = Books(spark, source_dir).settlements
-    deliveries.write_settlement_files(settlements.withColumns(standard_text()), folder)
-    release.publish(folder)
+    parts = {"daily": deliveries.DAILY_FOLDER, "latest": deliveries.LATEST_COPY}
+    with release.replacement(**parts) as folder:
+        deliveries.write_settlement_files(settlements.withColumns(standard_text()), folder)
 
     daily = deliveries.read_delivery(spark, f"{folder}/{deliveries.DAILY_FOLDER}", dated=True)
     latest = deliveries.read_delivery(spark, f"{folder}/{deliveries.LATEST_COPY}")
@@ -163,10 +164,9 @@ def export_change_batches(
     Returns the changes as they were read back.
     """
     release = Release(spark, f"{output_folder(spark, output_dir)}/change_export")
-    folder = release.new_folder()
     changes = distinct_changes(Books(spark, source_dir).transaction_log, "transaction_id")
-    deliveries.write_transaction_extracts(materialize(changes), folder, cutoff)
-    release.publish(folder)
+    with release.replacement(sources="") as folder, interim_storage(spark) as store:
+        deliveries.write_transaction_extracts(store(changes), folder, cutoff)
 
     exported = Books(spark, folder)
     extracts = union_all(
@@ -200,7 +200,7 @@ def rebuild_run_log(
     """
     books = Books(spark, source_dir)
     release = Release(spark, f"{output_folder(spark, output_dir)}/rebuilt_extracts")
-    folder, started_at = release.new_folder(), instant_literal(now())
+    started_at = instant_literal(now())
 
     ledger = books.ledger(rule).withColumn("created_at", F.coalesce("created_at", "settled_at"))
     carried = [name for name in RESULT_COLUMNS if name in RESULTS.columns]
@@ -217,18 +217,17 @@ def rebuild_run_log(
     results = numbered.join(F.broadcast(runs), "reference_date").withColumns(
         {"op": F.lit(INSERT), "changed_at": started_at}
     )
-    write_parquet(RESULTS.render(results), f"{folder}/reconciliation_results.parquet")
-
-    finished = runs.withColumns(
-        {
-            "file_name": daily_file_name(F.col("reference_date")),
-            "started_at": started_at,
-            "completed_at": F.greatest(started_at, instant_literal(now())),
-        }
-    )
-    run_log = RUNS.render(as_change_log(finished))
-    stored = RUNS.conform(write_parquet(run_log, f"{folder}/reconciliation_runs.parquet"))
-    release.publish(folder)
+    with release.replacement(sources="") as folder:
+        write_parquet(RESULTS.render(results), f"{folder}/reconciliation_results.parquet")
+        finished = runs.withColumns(
+            {
+                "file_name": daily_file_name(F.col("reference_date")),
+                "started_at": started_at,
+                "completed_at": F.greatest(started_at, instant_literal(now())),
+            }
+        )
+        run_log = RUNS.render(as_change_log(finished))
+        stored = RUNS.conform(write_parquet(run_log, f"{folder}/reconciliation_runs.parquet"))
     return stored.join(runs.select("reference_date", "result_count"), "reference_date").select(
         F.col("id").alias("run_id"),
         "op",

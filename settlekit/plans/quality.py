@@ -14,7 +14,7 @@ from settlekit.operators.skew import find_hot_keys, lookup
 from settlekit.quality import acceptance, controls, diagnosis, fingerprints, profiles, rules
 from settlekit.session import side_by_side
 from settlekit.sources.extracts import read_as_stored
-from settlekit.sources.layouts import CORE_SOURCES, SOURCES, TRANSACTION_EXTRACTS
+from settlekit.sources.layouts import CORE_SOURCES, SOURCES, layout_of
 from settlekit.storage.scratch import materialize, output_folder
 from settlekit.storage.tables import Table
 
@@ -23,11 +23,12 @@ log = logging.getLogger(__name__)
 
 def _available(books: Books, sources: Sequence[str]) -> tuple[dict[str, DataFrame], list[str]]:
     """The raw sources and the names of those that are unusable, which are logged and left empty."""
+    sources = books.with_further_extracts(sources)
     problems = books.problems(*sources)
     rows = {name: books.raw(name) for name in sources if name not in problems}
     for name, problem in problems.items():
         log.warning(problem)
-        rows[name] = empty_frame(books.spark, SOURCES[name].required_schema())
+        rows[name] = empty_frame(books.spark, layout_of(name).required_schema())
     return rows, list(problems)
 
 
@@ -124,8 +125,9 @@ def null_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which columns each transaction extract has, and how well they are filled."""
-    paths = [Books(spark, source_dir).path(source) for source in TRANSACTION_EXTRACTS.values()]
-    return profiles.schema_drift(*[read_as_stored(spark, path) for path in paths])
+    books = Books(spark, source_dir)
+    stored = [read_as_stored(spark, books.path(source)) for source in books.extracts]
+    return profiles.schema_drift(dict(zip(books.batches, stored, strict=True)))
 
 
 def category_mix_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -152,7 +154,7 @@ def control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def dataset_fingerprint(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of the transaction ids in each extract, to compare two copies or two reruns."""
     books = Books(spark, source_dir)
-    sources = (*TRANSACTION_EXTRACTS.values(), "reconciliation_results")
+    sources = (*books.extracts, "reconciliation_results")
     return fingerprints.fingerprint({name: books.raw(name) for name in sources}, "transaction_id")
 
 

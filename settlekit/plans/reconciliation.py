@@ -1,28 +1,40 @@
-"""Reconciliation jobs: one day, a range of days, the whole history, and the second pass."""
+"""Reconciliation jobs: one day, a range of days, all processors, and the second pass."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.books import Books
-from settlekit.domain import STANDARD_RULE, MatchRule
+from settlekit.domain import (
+    CATEGORIES,
+    COMPLETED,
+    FAILED,
+    STANDARD_RULE,
+    UNRECONCILED_INTERNAL,
+    MatchRule,
+)
+from settlekit.functions.measures import category_counts, has_category, has_status, sum_or_zero
+from settlekit.functions.times import instant_literal
 from settlekit.operators import leftovers, matching
-from settlekit.operators.calendars import date_range
+from settlekit.operators.calendars import date_range, dates_of
 from settlekit.operators.frames import union_all
 from settlekit.operators.matching import RESULT_COLUMNS
-from settlekit.operators.settlements import daily_line_totals, file_sizes
-from settlekit.operators.skew import find_hot_keys
-from settlekit.plans.loads import read_feeds, store_quarantine
+from settlekit.operators.runs import number_runs
+from settlekit.operators.settlements import clean_lines, daily_line_totals, file_sizes, valid_lines
+from settlekit.operators.skew import find_hot_keys, lookup
+from settlekit.plans.loads import read_feeds, store_quarantine, transactions_between
+from settlekit.quality.controls import files_against_totals
 from settlekit.reports import operations
 from settlekit.session import side_by_side
 from settlekit.sources.processors import MAIN_PROCESSOR, PARTNER, ProcessorFeed
 from settlekit.sources.settlement_files import require_headers
-from settlekit.storage.run_log import RunLog
-from settlekit.storage.scratch import output_folder
-from settlekit.storage.tables import Table
+from settlekit.storage.run_log import RunLog, now
+from settlekit.storage.scratch import materialize, output_folder
+from settlekit.storage.tables import Table, TableSet
 
 TRIAL_WINDOWS = (1, 3, 7, 15, None)
 TRIAL_TOLERANCES = tuple(map(Decimal, ("0.00", "0.01", "0.05", "1.00")))
@@ -34,17 +46,18 @@ def _no_results(books: Books) -> DataFrame:
 
 
 def _daily_results(
-    filed: Books, dates: Sequence[date], rule: MatchRule, transaction_table: str | None = None
+    filed: Books, dates: Sequence[date], rule: MatchRule, transaction_table: str | None
 ) -> DataFrame:
-    """The results of consecutive dates, from their files and the transactions of their windows."""
-    first = rule.window_start(dates[0])
-    if transaction_table:
-        transactions = Table(filed.spark, transaction_table).read(date_range(first, dates[-1]))
-    else:
-        transactions = filed.transactions_since(first)
-    return matching.daily_results(
-        transactions, filed.settlements, dates, rule, filed.hot_settled_ids
+    """The results of ascending dates, from their files and the transactions of their windows."""
+    if not dates:
+        return _no_results(filed)
+    window = rule.window_start(dates[0]), dates[-1]
+    transactions, settlements = side_by_side(
+        filed.spark,
+        lambda: transactions_between(filed, transaction_table, *window),
+        lambda: filed.settlements,
     )
+    return matching.daily_results(transactions, settlements, dates, rule, filed.hot_settled_ids)
 
 
 def _run_dates(
@@ -58,7 +71,6 @@ def _run_dates(
     quarantine = Table(spark, f"{out}/daily_quarantine", "reference_date")
     with RunLog(spark, f"{out}/daily_runs").run(dates) as run:
         filed = books.filed(dates[0], dates[-1])
-        require_headers(filed.raw_lines)
         rows = _daily_results(filed, dates, rule, transaction_table)
         files = file_sizes(filed.raw_lines).withColumn("run_id", F.lit(run.run_id))
         totals, *_ = side_by_side(
@@ -66,10 +78,10 @@ def _run_dates(
             daily_line_totals(filed.raw_lines).collect,
             lambda: Table(spark, f"{out}/daily_run_files").append(files),
             lambda: quarantine.replace_dates(filed.faulty_lines, dates),
-            lambda: results.replace_dates(rows, dates),
+            lambda: results.replace_dates(rows.withColumn("run_id", F.lit(run.run_id)), dates),
         )
         run.sizes = dict.fromkeys(dates, (0, 0)) | {day: tuple(sizes) for day, *sizes in totals}
-    return results.read(dates)
+    return results.read(dates).select(*RESULT_COLUMNS)
 
 
 def reconcile_day(
@@ -83,8 +95,9 @@ def reconcile_day(
 ) -> DataFrame:
     """The daily run: reconcile one date's settlement files with the transactions of its window.
 
-    The date defaults to the latest that has settlements. Its results replace any stored before,
-    its faulty lines are quarantined, and the run is recorded with its files and its outcome.
+    The date defaults to the latest that has settlements. Its results, each with the `run_id`,
+    replace any stored before. Faulty lines are quarantined, and the run is recorded with its files
+    and its outcome. `gated_daily_runs` also holds back incomplete files.
 
     The transactions come from the change extracts. With `transaction_table`, the path of a table
     that a load, merge or stream keeps current, only the dates of the window are read from that.
@@ -119,6 +132,7 @@ def reconcile_day_open_items(
     spark: SparkSession,
     source_dir: str,
     reference_date: date | None = None,
+    transaction_table: str | None = None,
     rule: MatchRule = STANDARD_RULE,
 ) -> DataFrame:
     """One day's results, without calling a transaction missing that an earlier file settled."""
@@ -126,60 +140,83 @@ def reconcile_day_open_items(
     day = reference_date or books.latest_date
     if day is None:
         return _no_results(books)
-    results = _daily_results(books.filed(day, day), [day], rule)
-    earlier = books.filed(last=day - timedelta(1))
+    results = materialize(_daily_results(books.filed(day, day), [day], rule, transaction_table))
+    unreconciled = results.where(has_category(UNRECONCILED_INTERNAL))
+    earlier = books.filed(last=day - timedelta(1)).of_ids(unreconciled)
     return matching.without_settled_earlier(results, earlier.valid_lines)
 
 
-def reconcile_ledger(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    settlement_dir: str | None = None,
-    rule: MatchRule = STANDARD_RULE,
-) -> DataFrame:
-    """Store the ledger of the whole history: every settlement once, every unpaired payment once."""
-    books, out = Books(spark, source_dir, settlement_dir), output_folder(spark, output_dir)
-    table = Table(spark, f"{out}/ledger", "reference_date")
-    ledger, faulty = books.ledger(rule).select(*RESULT_COLUMNS), books.faulty_lines
-    side_by_side(spark, lambda: table.overwrite(ledger), lambda: store_quarantine(faulty, out))
-    return table.read()
+def _gated_runs(files: DataFrame, earlier: Table) -> DataFrame:
+    """A new run for each date of some judged files, numbered on from the `earlier` runs."""
+    is_accepted = ~F.col("is_stopped")
+    days = files.groupBy("reference_date").agg(
+        F.when(F.bool_or(is_accepted), COMPLETED).otherwise(FAILED).alias("status"),
+        F.count_if(is_accepted).alias("accepted_files"),
+        F.count_if(~is_accepted).alias("stopped_files"),
+        sum_or_zero(F.when(is_accepted, F.col("line_count"))).alias("accepted_lines"),
+    )
+    taken = earlier.read().count() if earlier.exists() else 0
+    run_id = (F.col("run_id") + taken).alias("run_id")
+    return number_runs(days).select("reference_date", run_id, *days.columns[1:])
 
 
-def refresh_ledger_incremental(
+def gated_daily_runs(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    new_date: date | None = None,
+    first_date: date | None = None,
+    last_date: date | None = None,
+    settlement_dir: str | None = None,
+    transaction_table: str | None = None,
     rule: MatchRule = STANDARD_RULE,
 ) -> DataFrame:
-    """Bring the stored ledger up to date with a new day, and return the rows that changed.
+    """The daily runs of a range of dates, by default all, behind a check of each file's total.
 
-    The day's settlements can only pair with transactions of its window, so only the dates from
-    the start of that window on are computed again and replaced. An output without a ledger first
-    gets that of the days before. Corrections to older transactions need `reconcile_ledger`.
+    A file that contradicts its declared total is held apart and counts as never delivered. A date
+    with no other file gets a FAILED run and keeps its last good results. The tables `runs`,
+    `run_files`, `results`, `held_lines` and `quarantine` are published together in `gated`.
+    Returns the new runs, with their results per category and those that a held file would settle.
     """
-    books = Books(spark, source_dir)
-    table = Table(spark, f"{output_folder(spark, output_dir)}/ledger", "reference_date")
-    day = new_date or books.latest_date
-    if day is None:
-        ledger = table.overwrite(books.ledger(rule).select(*RESULT_COLUMNS)).read()
-        return matching.ledger_changes(ledger.limit(0), ledger)
-
-    def ledger_of(transactions: DataFrame, filed: Books) -> DataFrame:
-        rows = matching.ledger(transactions, filed.settlements, rule, filed.hot_settled_ids)
-        return rows.select(*RESULT_COLUMNS)
-
-    if not table.exists():
-        older = books.transactions.where(F.col("created_date") < day)
-        table.overwrite(ledger_of(older, books.filed(last=day - timedelta(1))))
-
-    first = rule.window_start(day)
-    is_open = F.col("reference_date") >= first
-    before = table.read().where(is_open)
-    recent = ledger_of(books.transactions_since(rule.window_start(first)), books.filed(first))
-    table.replace_from(recent.where(is_open), first)
-    return matching.ledger_changes(before, table.read().where(is_open))
+    started_at, books = now(), Books(spark, source_dir, settlement_dir).filed(first_date, last_date)
+    tables = TableSet(spark, f"{output_folder(spark, output_dir)}/gated")
+    results, held_lines, quarantine = (
+        tables.table(name, "reference_date") for name in ("results", "held_lines", "quarantine")
+    )
+    require_headers(books.raw_lines)
+    files = materialize(files_against_totals(books.raw_lines, books.effective_runs))
+    runs = materialize(_gated_runs(files, tables.table("runs")))
+    dates = dates_of(runs, "reference_date")
+    completed = sorted(dates_of(runs.where(has_status(COMPLETED)), "reference_date"))
+
+    stopped = files.where("is_stopped").withColumn("reason", F.lit("wrong_total"))
+    held = lookup(books.raw_lines, stopped, "file_name", "inner")
+    without_stopped = partial(lookup, table=stopped, key="file_name", how="anti")
+    accepted = books.restricted({"settlement_rows": without_stopped})
+    rows = _daily_results(accepted, completed, rule, transaction_table)
+    # There is one run per date, so the calendar bounds what is broadcast.
+    run_ids = F.broadcast(runs.select("reference_date", "run_id"))
+    side_by_side(
+        spark,
+        lambda: results.replace_dates(rows.join(run_ids, "reference_date"), completed),
+        lambda: held_lines.replace_dates(held, dates),
+        lambda: quarantine.replace_dates(accepted.faulty_lines, completed),
+        lambda: tables.table("run_files").append(files.join(run_ids, "reference_date")),
+    )
+    times = {"started_at": instant_literal(started_at), "completed_at": instant_literal(now())}
+    tables.table("runs").append(runs.withColumns(times))
+    tables.commit()
+
+    position = ["reference_date", "transaction_id"]
+    in_held_file = valid_lines(clean_lines(held_lines.read(completed))).select(*position).distinct()
+    stored = results.read(completed)
+    waiting = stored.where(has_category(UNRECONCILED_INTERNAL)).join(in_held_file, position, "semi")
+    held_counts = waiting.groupBy("run_id").agg(F.count("*").alias("held_transactions"))
+    return (
+        runs.join(stored.groupBy("run_id").agg(*category_counts()), "run_id", "left")
+        .join(held_counts, "run_id", "left")
+        .select(*runs.columns, *map(str.lower, CATEGORIES), "held_transactions")
+        .fillna(0)
+    )
 
 
 def reconcile_all_processors(

@@ -24,4 +24,4 @@ def has_reference_sql(job: str) -> bool:
 
 def reference_sql(job: str) -> str:
     """The statement for a job, with the job's default parameters."""
-    return with_terms(_read(job))
+    return with_terms(_read(job).replace("$ledger_of", _read("ledger_of")))

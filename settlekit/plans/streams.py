@@ -1,11 +1,13 @@
 """Jobs that catch up with a landing folder. Each run handles only the files that are new."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from settlekit.books import Books
 from settlekit.domain import STANDARD_RULE, MatchRule
 from settlekit.operators.matching import summarize_results
-from settlekit.plans.loads import TRANSACTION_STATE
+from settlekit.plans.loads import TRANSACTION_STATE, transactions_between
 from settlekit.storage.scratch import materialize
 from settlekit.streaming import mirrors, reconciliation, volume
 from settlekit.streaming.arrivals import Arrivals
@@ -18,16 +20,17 @@ def follow_settlement_files(
     output_dir: str,
     csv: bool = False,
     files_per_batch: int | None = None,
+    transaction_table: str | None = None,
     rule: MatchRule = STANDARD_RULE,
 ) -> DataFrame:
-    """Reconcile newly arrived lines, or raw `csv` files, and return the totals of all results."""
+    """Reconcile newly arrived lines, or raw `csv` files, and return the totals of all results.
+
+    The transactions come from `transaction_table` if it is given, as in `reconcile_day`.
+    """
     arrivals = Arrivals(spark, landing_dir, files_per_batch)
-    transactions = Books(spark, source_dir).transactions.select(
-        "transaction_id", "merchant_id", "amount", "currency", "status", "created_date"
-    )
     results = reconciliation.reconcile_new_files(
         arrivals.csv_text() if csv else arrivals.raw_lines(),
-        materialize(transactions),
+        partial(transactions_between, Books(spark, source_dir), transaction_table),
         output_dir,
         rule,
         csv_dir=landing_dir if csv else None,

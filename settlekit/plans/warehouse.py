@@ -1,133 +1,51 @@
-"""The warehouse: dimensions, facts and the tables for operations, finance and compliance."""
+"""Jobs that build, load and export the warehouse, and the central fact table."""
 
-import logging
-import time
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from settlekit.books import Books
-from settlekit.domain import COMPLETED, FAILED
-from settlekit.errors import SourceError
+from settlekit.functions.measures import sums
+from settlekit.functions.money import MONEY_TOTAL
 from settlekit.functions.times import date_literal, utc_date
-from settlekit.operators.changes import current_state, distinct_changes
-from settlekit.operators.frames import small_frame
-from settlekit.operators.merchants import merchant_dimension
+from settlekit.operators.frames import union_all
 from settlekit.operators.runs import attach_run, run_dimension
-from settlekit.operators.settlements import volume_lines
-from settlekit.operators.skew import colocate, find_hot_keys, lookup
-from settlekit.quality.rules import unique
+from settlekit.operators.skew import find_hot_keys, lookup
+from settlekit.progress import arrived_through
+from settlekit.quality.rules import Rule, standard_rules
 from settlekit.reports.facts import reconciliation_fact
-from settlekit.reports.finance import daily_volume
-from settlekit.reports.operations import daily_health
 from settlekit.session import side_by_side
-from settlekit.sources.extracts import added_columns
-from settlekit.sources.layouts import CORE_SOURCES, SOURCES
-from settlekit.storage.scratch import materialize, output_folder
-from settlekit.storage.tables import Release, Table
-
-log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class Shape:
-    """A warehouse table's unique key and business date, and whether it is stored by that date."""
-
-    key: tuple[str, ...]
-    date_column: str | None = None
-    is_partitioned: bool = False
-
-
-SHAPES = {
-    "dim_merchant": Shape(("merchant_id",)),
-    "dim_run": Shape(("run_id",), "reference_date"),
-    "fact_transaction": Shape(("transaction_id",), "created_date", is_partitioned=True),
-    "fact_settlement": Shape(("file_name", "line_no"), "reference_date", is_partitioned=True),
-    "fact_result": Shape(("result_id",), "reference_date", is_partitioned=True),
-    "quarantine": Shape(("file_name", "line_no"), "reference_date"),
-    "compliance_history": Shape(("id", "op", "changed_at"), "change_date", is_partitioned=True),
-    "operations_daily": Shape(("reference_date",), "reference_date"),
-    "finance_daily": Shape(("business_date", "currency"), "business_date"),
-}
-
-STAGE_SCHEMA = "build string, stage string, status string, seconds double, row_count bigint"
-COUNT_SCHEMA = "table_name string, business_date date, row_count bigint"
-
-
-@dataclass
-class _Build:
-    """The tables of one build, written to a folder that is not yet published."""
-
-    spark: SparkSession
-    folder: str
-    tables: dict[str, DataFrame] = field(default_factory=dict)
-    counts: list[tuple] = field(default_factory=list)
-    stages: list[tuple] = field(default_factory=list)
-
-    @contextmanager
-    def stage(self, name: str) -> Iterator[None]:
-        """Log how a stage ended, how long it took and, if it wrote a table, how many rows."""
-        status, started = FAILED, time.monotonic()
-        try:
-            yield
-            status = COMPLETED
-        finally:
-            seconds, row_count = time.monotonic() - started, self.row_count(name)
-            self.stages.append((self.folder, name, status, seconds, row_count))
-            log.info("%s: %s after %.1f s with %d rows", name, status, seconds, row_count)
-
-    def row_count(self, table: str) -> int:
-        return sum(count for name, _, count in self.counts if name == table)
-
-    def write(self, contents: Mapping[str, DataFrame]) -> None:
-        side_by_side(self.spark, *[partial(self._write_one, *table) for table in contents.items()])
-
-    def _write_one(self, name: str, rows: DataFrame) -> None:
-        """Write a table, then check and count what was written."""
-        shape = SHAPES[name]
-        partition_by = [shape.date_column] if shape.is_partitioned else []
-        with self.stage(name):
-            table = Table(self.spark, f"{self.folder}/{name}", *partition_by)
-            stored = self.tables[name] = table.overwrite(rows, unique(*shape.key)).read()
-            days = stored.groupBy(shape.date_column or date_literal(None)).count()
-            self.counts.extend([(name, *day) for day in days.collect()])
-
-
-def _check_sources(books: Books) -> None:
-    if problems := books.problems(*CORE_SOURCES):
-        raise SourceError("; ".join(problems.values()))
-    for source in CORE_SOURCES:
-        if added := added_columns(books.raw(source), SOURCES[source]):
-            log.warning("%s adds columns: %s", source, ", ".join(added))
-
-
-def _write_tables(books: Books, build: _Build) -> None:
-    changes = distinct_changes(books.transaction_log, "transaction_id")
-    build.write(
-        {
-            "dim_merchant": merchant_dimension(books.merchants),
-            "dim_run": run_dimension(books.runs),
-            "fact_transaction": books.transactions,
-            "fact_settlement": books.settlements,
-            "fact_result": books.effective_results,
-            "quarantine": books.faulty_lines.hint("rebalance"),
-            "compliance_history": changes.withColumn("change_date", utc_date("changed_at")),
-        }
-    )
-    # The summaries read the stored facts, which are already parsed and free of repeats.
-    facts, hot_ids = build.tables, books.hot_settled_ids
-    moved = volume_lines(colocate(facts["fact_settlement"], hot_ids), hot_ids)
-    build.write(
-        {
-            "operations_daily": daily_health(facts["fact_result"]),
-            "finance_daily": daily_volume(facts["fact_transaction"], moved),
-        }
-    )
-    if quarantined := build.row_count("quarantine"):
-        log.warning("%d settlement lines were quarantined", quarantined)
+from settlekit.storage.scratch import interim_storage, output_folder
+from settlekit.storage.tables import Release, Table, write_parquet
+from settlekit.warehouse import (
+    SHAPES,
+    SUMMARIES,
+    Gate,
+    Warehouse,
+    change_logs,
+    load_warehouse,
+    published_warehouse,
+)
+
+
+def _gate(strict: bool, extra_rules: Sequence[Rule]) -> Gate:
+    return Gate([*(standard_rules() if strict else ()), *extra_rules], declared_totals=strict)
+
+
+def _tally(name: str, rows: DataFrame, **counts: Column) -> DataFrame:
+    day = F.col(SHAPES[name].date_column) if SHAPES[name].date_column else date_literal(None)
+    named = [count.cast("bigint").alias(column) for column, count in counts.items()]
+    return rows.select(F.lit(name).alias("table_name"), day.alias("business_date"), *named)
+
+
+def read_warehouse(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
+    """The tables of the last good load, by name."""
+    warehouse = Warehouse(spark, output_dir)
+    tables = side_by_side(spark, *[warehouse[name].read for name in SHAPES])
+    return dict(zip(SHAPES, tables, strict=True))
 
 
 def build_warehouse(
@@ -135,38 +53,106 @@ def build_warehouse(
     source_dir: str,
     output_dir: str | None = None,
     settlement_dir: str | None = None,
+    strict: bool = False,
+    extra_rules: Sequence[Rule] = (),
 ) -> DataFrame:
     """Build all nine warehouse tables from the raw sources and publish them together.
 
     A missing source, a missing column or a duplicate key stops the build, and readers keep the
-    last good one. Every stage is logged to `warehouse_stages`. Returns the rows that were found
-    in each table, by business date.
+    last good one. So does a violated STOP rule among `extra_rules`. With `strict`, so do the
+    standard STOP rules and a file that contradicts its declared total. Every stage is logged to
+    `warehouse_stages`. Returns the rows that were found in each table, by business date.
     """
     books, out = Books(spark, source_dir, settlement_dir), output_folder(spark, output_dir)
-    release = Release(spark, f"{out}/warehouse")
-    build = _Build(spark, release.new_folder())
-    try:
-        with build.stage("check_sources"):
-            _check_sources(books)
-        _write_tables(books, build)
-        release.publish(build.folder)
-    finally:
-        stages = small_frame(spark, build.stages, STAGE_SCHEMA)
-        Table(spark, f"{out}/warehouse_stages").append(stages.coalesce(1))
-    return small_frame(spark, build.counts, COUNT_SCHEMA)
+    load_warehouse(books, out, _gate(strict, extra_rules), anew=True)
+    rows = union_all(_tally(*table) for table in read_warehouse(spark, out).items())
+    return rows.groupBy("table_name", "business_date").agg(F.count("*").alias("row_count"))
 
 
-def read_warehouse(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
-    """The tables of the last good build, by name."""
-    folder = Release(spark, f"{output_dir}/warehouse").current_folder()
-    return {name: Table(spark, f"{folder}/{name}").read() for name in SHAPES}
+def _arrived_on(day: date, rows: DataFrame) -> Column:
+    """Whether a row's own change or line arrived on the day. A summary's has neither."""
+    if "changed_at" in rows.columns:
+        return utc_date("changed_at") == day
+    if "line_no" in rows.columns:
+        return F.coalesce("reference_date", F.lit(day)) == day
+    return F.lit(False)
 
 
-def _results_of_unknown_runs(books: Books) -> DataFrame:
-    """Only a result that ever named an unknown run can do so now, so only those are sorted."""
-    suspects = materialize(attach_run(books.result_log, books.runs, "anti").select("id").distinct())
-    current = current_state(lookup(books.result_log, suspects, "id", "semi"), "id")
-    return attach_run(current.withColumnRenamed("id", "result_id"), books.runs, "anti")
+def load_warehouse_day(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    reference_date: date | None = None,
+    settlement_dir: str | None = None,
+    strict: bool = False,
+    extra_rules: Sequence[Rule] = (),
+) -> DataFrame:
+    """The nightly load: bring the warehouse up to a date, by default the latest with settlements.
+
+    It takes in whatever arrived through that date and isn't loaded yet, missed days and late files
+    included, and rewrites only the dates that this affects. It stops like `build_warehouse`, and
+    also if the warehouse is already beyond the date. An output without a warehouse first gets that
+    of the day before. Returns each table's rows by business date, before and after.
+    """
+    books, out = Books(spark, source_dir, settlement_dir), output_folder(spark, output_dir)
+    day, gate = reference_date or books.latest_date or date.today(), _gate(strict, extra_rules)
+    as_of = partial(arrived_through, books, change_logs(books))
+    if not Warehouse(spark, out).exists():
+        load_warehouse(as_of(day - timedelta(1), undated=False), out, gate)
+    before = read_warehouse(spark, out)
+    load_warehouse(as_of(day, undated=True), out, gate)
+
+    tallies = [_tally(name, rows, rows_before=F.lit(1)) for name, rows in before.items()] + [
+        _tally(name, rows, rows_after=F.lit(1), rows_arrived=_arrived_on(day, rows))
+        for name, rows in read_warehouse(spark, out).items()
+    ]
+    by_date = union_all(tallies).groupBy("table_name", "business_date")
+    counts = by_date.agg(*sums("rows_before", "rows_after", "rows_arrived"))
+    is_summary = F.col("table_name").isin(*SUMMARIES)
+    return counts.withColumn("rows_arrived", F.when(~is_summary, F.col("rows_arrived")))
+
+
+def _control_totals(tables: dict[str, DataFrame]) -> DataFrame:
+    outcomes = {
+        "fact_transaction": "status",
+        "fact_settlement": "status",
+        "fact_result": "category",
+    }
+    facts = union_all(
+        tables[name].select(
+            F.lit(name).alias("table_name"),
+            F.col(SHAPES[name].date_column).alias("business_date"),
+            F.col(outcome).alias("outcome"),
+            *[c for c in ("transaction_id", "currency", "amount") if c in tables[name].columns],
+        )
+        for name, outcome in outcomes.items()
+    )
+    return facts.groupBy("table_name", "business_date", "currency", "outcome").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("transaction_id").alias("transaction_count"),
+        F.sum("amount").cast(MONEY_TOTAL).alias("amount"),
+    )
+
+
+def export_warehouse_snapshot(
+    spark: SparkSession, source_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Hand over every warehouse table as plain Parquet, with control totals, and return those.
+
+    `warehouse_snapshot/manifest.json` maps each table, and `control_totals`, to the files of the
+    last complete export. Every file holds all columns of its table, so any tool can read it. The
+    totals are taken from the exported files.
+    """
+    out = output_folder(spark, output_dir)
+    warehouse = published_warehouse(spark, source_dir, out)
+    parts = {name: f"{name}/*.parquet" for name in (*SHAPES, "control_totals")}
+    with Release(spark, f"{out}/warehouse_snapshot").replacement(**parts) as folder:
+
+        def export(name: str) -> tuple[str, DataFrame]:
+            return name, write_parquet(warehouse[name].read(), f"{folder}/{name}")
+
+        exported = dict(side_by_side(spark, *[partial(export, name) for name in SHAPES]))
+        return write_parquet(_control_totals(exported), f"{folder}/control_totals")
 
 
 def build_reconciliation_fact(
@@ -177,20 +163,24 @@ def build_reconciliation_fact(
     Results of runs that the run log doesn't know have no date, and are set aside.
     """
     books, out = Books(spark, source_dir), output_folder(spark, output_dir)
-    fact = reconciliation_fact(
-        books.effective_results,
-        books.transactions,
-        books.settlements,
-        books.merchants,
-        find_hot_keys(books.result_log, "transaction_id"),
-    )
-    undated = _results_of_unknown_runs(books)
     table = Table(spark, f"{out}/reconciliation_fact", "reference_date")
-    side_by_side(
-        spark,
-        lambda: table.overwrite(fact),
-        lambda: Table(spark, f"{out}/results_of_unknown_runs").overwrite(undated.hint("rebalance")),
-    )
+    set_aside = Table(spark, f"{out}/results_of_unknown_runs")
+    runs = run_dimension(books.runs).select("run_id", "reference_date", "file_name", "is_effective")
+    with interim_storage(spark) as store:
+        results, settlements = side_by_side(
+            spark, lambda: store(lookup(books.results, runs, "run_id")), lambda: books.settlements
+        )
+        hot_ids = find_hot_keys(results, "transaction_id")
+        effective = results.where("is_effective").drop("is_effective")
+        fact = reconciliation_fact(
+            effective, books.transactions, settlements, books.merchants, hot_ids
+        )
+        undated = results.where(F.col("is_effective").isNull()).select(*books.results.columns)
+        side_by_side(
+            spark,
+            lambda: table.overwrite(fact),
+            lambda: set_aside.overwrite(undated.hint("rebalance")),
+        )
     return table.read()
 
 

@@ -11,7 +11,7 @@ from settlekit.operators.changes import is_op
 from settlekit.operators.frames import union_all
 from settlekit.quality.controls import category_mix
 from settlekit.quality.profiles import formatting_defects
-from settlekit.sources.layouts import TRANSACTION_EXTRACTS
+from settlekit.sources.layouts import EXTRACT_PREFIX, TRANSACTION_EXTRACTS
 
 
 def _violations(rows: DataFrame, **checks: Column) -> DataFrame:
@@ -45,7 +45,7 @@ def _cross_references(changes: DataFrame, lines: DataFrame, results: DataFrame)
 def acceptance_checks(sources: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check with its violations. A check that fails keeps no other from running."""
     earlier, later = (sources[name] for name in TRANSACTION_EXTRACTS.values())
-    changes = union_all([earlier, later])
+    changes = union_all(rows for name, rows in sources.items() if name.startswith(EXTRACT_PREFIX))
     lines, results = sources["settlement_rows"], sources["reconciliation_results"]
     drifts_as_agreed = "payment_method" in set(later.columns) - set(earlier.columns)
     filled_sources = union_all(rows.select(F.lit(1)).limit(1) for rows in sources.values())

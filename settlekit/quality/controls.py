@@ -19,6 +19,7 @@ from settlekit.operators.runs import attach_run
 from settlekit.operators.settlements import (
     SETTLEMENT_COLUMNS,
     daily_line_totals,
+    file_sizes,
     is_faulty,
     was_repaired,
 )
@@ -96,6 +97,13 @@ def control_totals(runs: DataFrame, raw_lines: DataFrame, results: DataFrame) ->
     )
 
 
+def files_against_totals(raw_lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each dated file's size; it `is_stopped` if its effective run declares another."""
+    declared = runs.select("file_name", F.col("total_transactions").alias("declared_total"))
+    files = file_sizes(raw_lines).join(declared, "file_name", "left")
+    return files.withColumn("is_stopped", holds(F.col("declared_total") != F.col("line_count")))
+
+
 def file_verdicts(lines: DataFrame, settlements: DataFrame, runs: DataFrame) -> DataFrame:
     """PASS, WARN or STOP for each dated file and each file of an effective run, with `reasons`.
 

@@ -42,16 +42,18 @@ def defect_profile(raw_lines: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """For two extracts, as batch 1 and 2: which columns each has, and how well they are filled."""
-    old, new = dict(earlier.dtypes), dict(later.dtypes)
+def schema_drift(extracts: Mapping[int, DataFrame]) -> DataFrame:
+    """For extracts by batch number: which columns each has, and how well they are filled.
+
+    A column's `drift` compares all later extracts with the first.
+    """
+    schemas = [dict(extracts[batch].dtypes) for batch in sorted(extracts)]
 
     def drift(name: str) -> str:
-        if name not in old:
-            return "ADDED"
-        if name not in new:
-            return "DROPPED"
-        return "SAME" if old[name] == new[name] else "RETYPED"
+        types = [schema.get(name) for schema in schemas]
+        if None in types:
+            return "DROPPED" if types[0] else "ADDED"
+        return "SAME" if len(set(types)) == 1 else "RETYPED"
 
     def describe(batch: int, extract: DataFrame) -> DataFrame:
         filled = {name: F.count(f"`{name}`") for name in extract.columns}
@@ -64,11 +66,11 @@ def schema_drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
                 filled.get(name, F.lit(0).cast("bigint")).alias("non_null_count"),
                 F.lit(drift(name)).alias("drift"),
             )
-            for name in old | new
+            for name in dict.fromkeys(name for schema in schemas for name in schema)
         ]
         return extract.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
-    return describe(1, earlier).union(describe(2, later))
+    return union_all(describe(*extract) for extract in extracts.items())
 
 
 def _row_date(source: DataFrame) -> Column:

@@ -117,11 +117,15 @@ def duplicate_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return counts.where(F.col("row_count") > 1)
 
 
-def unique(*keys: str) -> Check:
-    """A check before publishing that no two rows share a key."""
+def count_unique(rows: DataFrame, *keys: str) -> int:
+    """The number of rows. Raises QualityError if two of them share a key."""
+    per_key = rows.groupBy(*keys).count()
+    row_count, key_count = per_key.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    if row_count > key_count:
+        raise QualityError(f"duplicate key: {duplicate_keys(rows, *keys).first().asDict()}")
+    return row_count
 
-    def check(rows: DataFrame) -> None:
-        if example := duplicate_keys(rows, *keys).first():
-            raise QualityError(f"duplicate key: {example.asDict()}")
 
-    return check
+def unique(*keys: str) -> Check:
+    """A check before publishing that no two rows share a key."""
+    return lambda rows: count_unique(rows, *keys)

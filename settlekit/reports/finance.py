@@ -12,6 +12,7 @@ from settlekit.domain import (
     MATCHED,
     MISMATCHED,
     REVERSED,
+    SETTLED,
     SETTLEMENT_ORDER,
     UNRECONCILED_INTERNAL,
     UNRECONCILED_PROCESSOR,
@@ -217,3 +218,59 @@ def settlement_cohorts(
         )
         .withColumn("settled_share", ratio("settled_count", "cohort_size"))
     )
+
+
+def volume_growth_sources(completed: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Split each month's change in volume into gained, lost, grown and shrunk merchants.
+
+    The month after the last transaction has rows too, in which every merchant is lost.
+    """
+    month, is_prior = month_start("created_date"), F.col("is_prior")
+    monthly = completed.groupBy("merchant_id", "currency", month.alias("month")).agg(
+        total("amount").alias("amount")
+    )
+    compared = (
+        monthly.withColumn("is_prior", F.explode(F.lit([False, True])))
+        .withColumn("month_start", F.add_months("month", is_prior.cast("int")))
+        .groupBy("merchant_id", "currency", "month_start")
+        .agg(
+            F.max(F.when(~is_prior, F.col("amount"))).alias("now"),
+            F.max(F.when(is_prior, F.col("amount"))).alias("prior"),
+        )
+    )
+    now, prior = F.col("now"), F.col("prior")
+    return (
+        attach_merchant(compared, merchants, "primary_cnae")
+        .groupBy("month_start", "currency", "primary_cnae")
+        .agg(
+            F.count(now).alias("active_merchants"),
+            F.count_if(prior.isNull()).alias("gained_merchants"),
+            F.count_if(now.isNull()).alias("lost_merchants"),
+            total(prior).alias("prior_amount"),
+            total(now, prior.isNull()).alias("gained_amount"),
+            total(now - prior, now > prior).alias("grown_amount"),
+            total(prior - now, now < prior).alias("shrunk_amount"),
+            total(prior, now.isNull()).alias("lost_amount"),
+            total(now).alias("amount"),
+        )
+    )
+
+
+def fee_summary(settlements: DataFrame, fees: DataFrame) -> DataFrame:
+    """A processor's fees per merchant, month and currency, against what it settled and reversed."""
+    is_fee = F.col("status").isNull()
+    settled, reversed_ = (total("amount", has_status(status)) for status in (SETTLED, REVERSED))
+    charged = total("amount", is_fee)
+    return (
+        union_all([settlements, fees])
+        .groupBy("merchant_id", month_start("reference_date").alias("month_start"), "currency")
+        .agg(
+            F.count_if(is_fee).alias("fee_count"),
+            charged.alias("fee_amount"),
+            F.count_if(has_status(SETTLED)).alias("settled_count"),
+            settled.alias("settled_amount"),
+            reversed_.alias("reversed_amount"),
+            (settled - reversed_ - charged).cast(MONEY_TOTAL).alias("amount_after_fees"),
+            ratio(charged, settled).alias("fee_rate"),
+        )
+    )

@@ -35,6 +35,7 @@ from settlekit.operators.frames import top_per_key
 from settlekit.operators.merchants import attach_merchant
 from settlekit.operators.runs import effective_runs
 from settlekit.operators.settlements import file_sizes
+from settlekit.operators.skew import lookup
 from settlekit.storage.scratch import materialize
 
 
@@ -266,3 +267,29 @@ def rule_sensitivity(
     rules = cells.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
     rows = sum(F.col(name.lower()) for name in CATEGORIES)
     return rules.withColumn("discrepancy_rate", ratio(rows - F.col("matched"), rows))
+
+
+def discrepancy_backlog(
+    results: DataFrame, transactions: DataFrame, settlements: DataFrame, rule: MatchRule
+) -> DataFrame:
+    """Per date and category: what became of the reported discrepancies, and how many stay open."""
+    key, raised = "transaction_id", results.where(is_discrepancy())
+    amounts = transactions.select(key, F.col("amount").alias("internal_amount"))
+    concerned = amounts.join(raised.select(key).distinct(), key, "semi")
+    agrees = F.bool_or(rule.agree(F.col("internal_amount"), F.col("amount"))).alias("agrees")
+    paired = lookup(settlements.select(key, "amount"), concerned, key, "inner")
+    states = concerned.join(paired.groupBy(key).agg(agrees), key, "left")
+    is_current = F.col("internal_amount").isNotNull()
+    days = (
+        lookup(raised.select("reference_date", "category", key), states, key)
+        .groupBy("reference_date", "category")
+        .agg(
+            F.count("*").alias("raised"),
+            F.count_if(~is_current).alias("no_transaction"),
+            F.count_if(is_current & F.col("agrees").isNull()).alias("no_settlement"),
+            F.count_if("agrees").alias("cleared"),
+            F.count_if(~F.col("agrees")).alias("amount_differs"),
+        )
+    )
+    so_far = Window.partitionBy("category").orderBy("reference_date")
+    return days.withColumn("backlog", F.sum(F.col("raised") - F.col("cleared")).over(so_far))

@@ -47,7 +47,11 @@ def added_columns(raw: DataFrame, layout: Layout) -> list[str]:
     return [name for name in raw.columns if name not in required]
 
 
+def typed_transactions(raw: DataFrame) -> DataFrame:
+    return TRANSACTIONS.conform(raw).withColumn("created_date", utc_date("created_at"))
+
+
 def transaction_log(extracts: Mapping[int, DataFrame]) -> DataFrame:
     """Raw extracts, by batch number, as one typed change log. Their columns may differ."""
-    raw = union_all(rows.withColumn("batch", F.lit(batch)) for batch, rows in extracts.items())
-    return TRANSACTIONS.conform(raw).withColumn("created_date", utc_date("created_at"))
+    numbered = (rows.withColumn("batch", F.lit(batch)) for batch, rows in extracts.items())
+    return typed_transactions(union_all(numbered))

@@ -26,6 +26,7 @@ UNIFIED_COLUMNS = (*ORIGIN_COLUMNS, "reference_date", *SETTLEMENT_FIELDS)
 # The partner's codes: ISO 4217 currency numbers, and the kinds of event that settle a payment.
 CURRENCY_NUMBERS = {986: "BRL", 840: "USD", 978: "EUR"}
 EVENT_STATUSES = {"PAID": SETTLED, "REFUND": REVERSED, "CHARGEBACK": REVERSED}
+FEE_EVENT = "FEE"
 
 
 @dataclass(frozen=True)
@@ -86,6 +87,15 @@ def adapt_feed(entries: DataFrame, feed: ProcessorFeed) -> tuple[DataFrame, Data
     )
 
 
+def partner_fees(entries: DataFrame) -> DataFrame:
+    """The partner's fees, each once. A fee needs an amount, currency and time, but no payment."""
+    charged = entries.where(F.col("event_kind") == FEE_EVENT)
+    fees = first_per_key(charged, ["entry_id"], ["entry_id"]).withColumns(_partner_mapping())
+    return fees.dropna(subset=["amount", "currency", "settled_at"]).select(
+        "merchant_id", "amount", "currency", utc_date("settled_at").alias("reference_date")
+    )
+
+
 def as_main_feed(settlements: DataFrame) -> DataFrame:
     """The main processor's settlements in the columns of the common table."""
     origin = {"file_name": "source_name", "line_no": "source_position"}

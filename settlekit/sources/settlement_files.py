@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from settlekit.domain import SETTLEMENT_FIELDS
 from settlekit.errors import SourceError
 from settlekit.functions.csv_text import (
+    OPEN_LINE,
     split_fields,
     unquote,
     without_byte_order_mark,
@@ -18,8 +19,9 @@ from settlekit.functions.csv_text import (
 from settlekit.functions.identifiers import DAILY_FILE_NAME
 from settlekit.functions.labels import first_label, holds
 from settlekit.operators.frames import evaluated_once
-from settlekit.operators.skew import lookup
+from settlekit.operators.skew import lookup, with_running
 from settlekit.storage import files
+from settlekit.storage.scratch import Store, interim_storage, materialize
 
 # A piece of a delivery that Spark wrote, such as reference_date=2025-04-09/part-00003.csv.
 EXPORTED_PIECE = r"reference_date=(\d{4}-\d\d-\d\d)/(part-[^/]*)\.csv\z"
@@ -30,6 +32,9 @@ DAILY_ENTRIES = "{settlement_*.csv,reference_date=*}"
 # The date in the path of a daily file or of such a piece.
 DATE_IN_PATH = r"\A.*(\d{4}-\d\d-\d\d)(?:/part-[^/]*)?\.csv\z"
 
+# A quote that is still open after this many lines is damage, and its line goes to quarantine.
+LONGEST_RECORD_LINES = 1_000
+
 
 def _file_name(folder: str) -> Column:
     """A scanned file's path within the folder. Exported pieces are named like daily files."""
@@ -107,6 +112,43 @@ def _good_headers(text_lines: DataFrame) -> DataFrame:
     ).where(F.array_min("positions") > 0)
 
 
+def _continued_records(text_lines: DataFrame) -> DataFrame:
+    """The records, from `line_no` to `last_no`, in which a quoted field holds line breaks.
+
+    Such a record runs from one line with an odd number of quotes to the next. It counts only if
+    it then splits into the header's fields, so that two stray quotes swallow nothing between them.
+    """
+    number, last = F.col("line_no"), F.col("last_no")
+    unbalanced = text_lines.where((number > 1) & (F.regexp_count("line_text", F.lit('"')) % 2 == 1))
+    spans = with_running(unbalanced, ["file_name"], [number], following={"last_no": number})
+    closes_in_time = last - number < LONGEST_RECORD_LINES
+    opened = spans.where(F.col("line_text").rlike(OPEN_LINE) & closes_in_time)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    records = (
+        _each_line(opened)
+        .join(text_lines, ["file_name", "line_no"])
+        .groupBy("file_name", "last_no")
+        .agg(F.min(number).alias("line_no"), F.concat_ws("\n", in_order).alias("line_text"))
+    )
+    fields = split_fields(without_line_ending(F.col("line_text")))
+    headed = lookup(records, _good_headers(text_lines), "file_name", "inner")
+    return headed.where(F.size(fields) == F.col("width")).select(*records.columns)
+
+
+def _each_line(records: DataFrame) -> DataFrame:
+    numbers = F.explode(F.sequence("line_no", "last_no")).alias("line_no")
+    return records.select("file_name", "last_no", numbers)
+
+
+def join_continued_lines(text_lines: DataFrame, store: Store) -> DataFrame:
+    """Make one line of each record that spans several, under the number of its first."""
+    text_lines, position = store(text_lines), ["file_name", "line_no"]
+    found = store(_continued_records(text_lines))
+    records = found.join(found.select("file_name", "last_no").toDF(*position), position, "anti")
+    others = text_lines.join(_each_line(records), position, "anti")
+    return others.unionByName(records.drop("last_no"))
+
+
 def bind_fields(text_lines: DataFrame) -> DataFrame:
     """Split the data lines of CSV files into raw settlement lines, by the names in each header.
 
@@ -139,5 +181,10 @@ def require_headers(raw_lines: DataFrame) -> None:
 def read_settlement_files(
     spark: SparkSession, folder: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:
-    """The raw settlement lines of the CSV files under a folder, or of a range of their dates."""
-    return bind_fields(read_text_lines(spark, folder, first, last))
+    """The raw settlement lines of the CSV files under a folder, or of a range of their dates.
+
+    They are split into fields once, into scratch space.
+    """
+    with interim_storage(spark) as store:
+        text_lines = read_text_lines(spark, folder, first, last)
+        return materialize(bind_fields(join_continued_lines(text_lines, store)))

@@ -41,7 +41,7 @@ def write_settlement_files(lines: DataFrame, folder: str) -> None:
     spark, daily = lines.sparkSession, f"{folder}/{DAILY_FOLDER}"
     dated = lines.select(*SETTLEMENT_FIELDS, "reference_date")
     partitioned_writer(dated, "reference_date").options(**CSV_FORMAT).csv(daily)
-    newest = files.last_name_matching(spark, f"{daily}/reference_date=*")
+    newest = files.last_name_matching(spark, f"{daily}/reference_date=[0-9]*")
     latest = read_delivery(spark, f"{daily}/{newest or ''}")
     latest.write.options(**CSV_FORMAT).csv(f"{folder}/{LATEST_COPY}")
 

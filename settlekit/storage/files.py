@@ -45,20 +45,29 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a new file; fails if there is one already."""
+def _write(spark: SparkSession, path: str, content: bytes, may_exist: bool) -> None:
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
+    stream = file_system.create(location, may_exist)
     try:
         stream.write(content)
     finally:
         stream.close()
 
 
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file; fails if there is one already."""
+    _write(spark, path, content, may_exist=False)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     create_bytes(spark, path, text.encode())
 
 
+def update_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of a small pointer file, such as a manifest."""
+    _write(spark, path, text.encode(), may_exist=True)
+
+
 def rename_if_free(spark: SparkSession, path: str, new_path: str) -> bool:
     """Give a file a name that nothing has yet, and say whether that worked."""
     file_system, location = _locate(spark, path)
@@ -85,3 +94,17 @@ def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         yield folder
     finally:
         file_system.delete(location, True)
+
+
+@contextmanager
+def tentative_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Make a folder that doesn't exist yet, and take it back if the block fails."""
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        raise FileExistsError(folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    except BaseException:
+        file_system.delete(location, True)
+        raise

@@ -1,15 +1,18 @@
 """Write, audit, publish: outputs that change in one step or not at all.
 
-Every write goes to a new `load=...` folder through Spark's ordinary writers. Once the files are
-complete and checked, one small record in `_published/` names the folders that now count. Readers
-follow the newest record, so they never see a failed or half-finished write, and a job can read
-the table that it is about to replace. Nothing is overwritten or deleted: superseded loads stay
-for auditors until a retention policy expires them. Each output takes one writer at a time.
+Every write goes to a new folder under `_loads/` through Spark's ordinary writers. Once the files
+are complete and checked, one small record in `_published/` names the folders that now count.
+Readers follow the newest record, so they never see a half-finished write, and a job can read the
+table that it is about to replace. Other tools follow `manifest.json`, which lists the same files.
+
+A write that fails discards its own folder. Superseded loads stay for auditors until a retention
+policy expires them. Each output takes one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -22,7 +25,9 @@ from settlekit.storage import files
 # Spark's folder name for a partition value that is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-Check = Callable[[DataFrame], None]
+MANIFEST = "manifest.json"
+
+Check = Callable[[DataFrame], object]
 
 
 def partitioned_writer(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
@@ -44,10 +49,16 @@ class _Published:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        # Spark and Hive skip names with a leading underscore, so nobody reads all loads by mistake.
+        self._loads = f"{self.path}/_loads"
 
     def exists(self) -> bool:
         return self._newest_record() is not None
 
+    def notes(self) -> dict:
+        """What the last writer recorded together with its data, such as how far it has read."""
+        return (self._newest_record() or {}).get("notes") or {}
+
     def _new_load(self) -> str:
         return f"load={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
@@ -61,27 +72,34 @@ class _Published:
             raise StorageError(f"nothing has been published at {self.path}")
         return record
 
-    def _publish(self, previous: dict | None, **content) -> None:
+    def _publish(self, previous: dict | None, manifest: Mapping, **content) -> None:
         version = previous["version"] + 1 if previous else 1
         draft = f"{self.path}/_published/{uuid.uuid4().hex}.draft"
         files.create_text(self.spark, draft, json.dumps({"version": version, **content}))
         record = f"{self.path}/_published/{version:012}.json"
         if not files.rename_if_free(self.spark, draft, record):
             raise StorageError(f"another job published to {self.path} in the meantime")
+        files.update_text(self.spark, f"{self.path}/{MANIFEST}", json.dumps(manifest, indent=1))
 
 
 class Release(_Published):
-    """Outputs that belong together, such as a warehouse or a delivery, replaced as a whole."""
+    """Files that belong together, such as a delivery or an export, replaced as a whole."""
 
-    def new_folder(self) -> str:
-        """A folder to fill, which readers ignore until it is published."""
-        return f"{self.path}/{self._new_load()}"
+    @contextmanager
+    def replacement(self, **parts: str) -> Iterator[str]:
+        """A new folder to fill, which is published if the block ends well and else discarded.
 
-    def publish(self, folder: str) -> None:
-        self._publish(self._newest_record(), folder=folder.removeprefix(f"{self.path}/"))
+        `parts` are the paths within it, or patterns of them, that the manifest is to name.
+        """
+        previous, load = self._newest_record(), self._new_load()
+        folder = f"{self._loads}/{load}"
+        with files.tentative_folder(self.spark, folder):
+            yield folder
+        manifest = {name: f"{folder}/{part}" for name, part in parts.items()}
+        self._publish(previous, manifest, load=load)
 
     def current_folder(self) -> str:
-        return f"{self.path}/{self._required_record()['folder']}"
+        return f"{self._loads}/{self._required_record()['load']}"
 
 
 class Table(_Published):
@@ -104,68 +122,71 @@ class Table(_Published):
             folders = [folder for folder in folders if _date_of(folder) in wanted]
         return self._scan(folders, StructType.fromJson(record["schema"]))
 
+    def read_between(self, first: date | None, last: date | None) -> DataFrame:
+        """The rows of a range of dates, either end of which may be open."""
+        dated = self.dates() - {None}
+        return self.read(day for day in dated if (first or date.min) <= day <= (last or date.max))
+
     def dates(self) -> set[date | None]:
         """The dates that have published rows."""
         record = self._newest_record()
         return {_date_of(folder) for folder in record["folders"]} if record else set()
 
     def overwrite(
-        self, rows: DataFrame, check: Check | None = None, batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        check: Check | None = None,
+        batch_id: int | None = None,
+        notes: Mapping | None = None,
     ) -> "Table":
         """Replace the whole table."""
         previous = self._newest_record()
         if not _is_replay(previous, batch_id):
-            written, schema = self._write(rows, check), rows.schema.jsonValue()
-            self._publish(previous, folders=written, schema=schema, batch_id=batch_id)
+            written = self._write(rows, check)
+            self._publish_folders(previous, written, rows.schema, batch_id=batch_id, notes=notes)
         return self
 
     def replace_dates(
-        self, rows: DataFrame, dates: Iterable[date | None], check: Check | None = None
+        self,
+        rows: DataFrame,
+        dates: Iterable[date | None],
+        check: Check | None = None,
+        notes: Mapping | None = None,
     ) -> "Table":
         """Make `rows` the content of the given dates. A date without rows ends up empty."""
-        dates = set(dates)
-        return self._replace(rows, lambda day: day in dates, check)
-
-    def replace_from(self, rows: DataFrame, first: date, check: Check | None = None) -> "Table":
-        """Make `rows` the content of a date and of all later ones."""
-        return self._replace(rows, lambda day: day is not None and day >= first, check)
+        previous, dates = self._newest_record(), set(dates)
+        self._extend(previous, rows.schema, self._write(rows, check, dates), dates, notes=notes)
+        return self
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
         """Add rows to the table."""
         previous = self._newest_record()
         if not _is_replay(previous, batch_id):
-            written = self._write(rows, None)
-            self._extend(previous, rows.schema, written, keep=lambda old: True, batch_id=batch_id)
+            self._extend(previous, rows.schema, self._write(rows, None), set(), batch_id=batch_id)
         return self
 
     def superseded_folders(self) -> list[str]:
         """Folders that no longer count, or never did. Safe to expire while no job is running."""
         current = set(self._required_record()["folders"])
-        loads = files.names_matching(self.spark, f"{self.path}/load=*")
+        loads = files.names_matching(self.spark, f"{self._loads}/load=*")
         stored = [folder for load in loads for folder in self._partitions_of(load) or [load]]
-        return [f"{self.path}/{folder}" for folder in stored if folder not in current]
+        return [f"{self._loads}/{folder}" for folder in stored if folder not in current]
 
-    def _replace(
-        self, rows: DataFrame, is_replaced: Callable[[date | None], bool], check: Check | None
-    ) -> "Table":
-        previous = self._newest_record()
-        written = self._write(rows, check)
-        if strays := [str(day) for day in map(_date_of, written) if not is_replaced(day)]:
-            raise StorageError(f"rows for dates that are not being replaced: {', '.join(strays)}")
-        self._extend(previous, rows.schema, written, lambda old: not is_replaced(_date_of(old)))
-        return self
-
-    def _write(self, rows: DataFrame, check: Check | None) -> list[str]:
+    def _write(self, rows: DataFrame, check: Check | None, dates: set | None = None) -> list[str]:
         load = self._new_load()
-        writer = partitioned_writer(rows, *self.partition_by)
-        writer.parquet(f"{self.path}/{load}", compression="snappy")
-        folders = self._partitions_of(load) if self.partition_by else [load]
-        if check:
-            check(self._scan(folders, rows.schema))
+        with files.tentative_folder(self.spark, f"{self._loads}/{load}") as folder:
+            writer = partitioned_writer(rows, *self.partition_by)
+            writer.parquet(folder, mode="append", compression="snappy")
+            folders = self._partitions_of(load) if self.partition_by else [load]
+            if dates is not None and (strays := set(map(_date_of, folders)) - dates):
+                listed = ", ".join(sorted(map(str, strays)))
+                raise StorageError(f"rows for dates that are not being replaced: {listed}")
+            if check:
+                check(self._scan(folders, rows.schema))
         return folders
 
     def _partitions_of(self, load: str) -> list[str]:
-        pattern = f"{self.path}/{load}/*=*"
+        pattern = f"{self._loads}/{load}/*=*"
         return [f"{load}/{name}" for name in files.names_matching(self.spark, pattern)]
 
     def _extend(
@@ -173,21 +194,67 @@ class Table(_Published):
         previous: dict | None,
         schema: StructType,
         written: list[str],
-        keep: Callable[[str], bool],
+        replaced: set[date | None],
         **content,
     ) -> None:
         """Publish new folders beside old ones. New columns read as null in the old."""
         if previous:
             known = StructType.fromJson(previous["schema"])
             schema = StructType(known.fields + [f for f in schema if f.name not in known.names])
-            written = [folder for folder in previous["folders"] if keep(folder)] + written
-        self._publish(previous, folders=written, schema=schema.jsonValue(), **content)
+            kept = [f for f in previous["folders"] if not (replaced and _date_of(f) in replaced)]
+            written = kept + written
+        self._publish_folders(previous, written, schema, **content)
+
+    def _publish_folders(
+        self, previous: dict | None, folders: list[str], schema: StructType, **content
+    ) -> None:
+        data_files = "*/" * len(self.partition_by[1:]) + "*.parquet"
+        manifest = {"files": [f"{self._loads}/{folder}/{data_files}" for folder in folders]}
+        self._publish(previous, manifest, folders=folders, schema=schema.jsonValue(), **content)
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{name}" for name in folders]).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self._loads)
+        return reader.parquet(*[f"{self._loads}/{name}" for name in folders]).select(*schema.names)
+
+
+class TableSet(_Published):
+    """Tables that change together, as they were when the set was opened.
+
+    What is written to them shows only through this object, until `commit` publishes all of it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._opened = super()._newest_record()
+        self._tables: dict[str, dict] = dict(self._opened["tables"]) if self._opened else {}
+
+    def table(self, name: str, *partition_by: str) -> Table:
+        return _Member(self.spark, f"{self.path}/{name}", partition_by, self._tables, name)
+
+    def commit(self, notes: Mapping | None = None) -> None:
+        manifest = {name: record["files"] for name, record in self._tables.items()}
+        self._publish(self._opened, manifest, tables=self._tables, notes=notes)
+
+    def _newest_record(self) -> dict | None:
+        return self._opened
+
+
+class _Member(Table):
+    """A table whose record is an entry of its set's."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: tuple, records: dict, name: str
+    ):
+        super().__init__(spark, path, *partition_by)
+        self._records, self._name = records, name
+
+    def _newest_record(self) -> dict | None:
+        return self._records.get(self._name)
+
+    def _publish(self, previous: dict | None, manifest: Mapping, **content) -> None:
+        self._records[self._name] = {**manifest, **content}
 
 
 def _is_replay(previous: dict | None, batch_id: int | None) -> bool:

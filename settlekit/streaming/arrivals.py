@@ -3,17 +3,46 @@
 A landing folder has one subfolder per source, named like it, into which Parquet files arrive.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from settlekit.errors import SourceError
-from settlekit.sources.extracts import transaction_log
-from settlekit.sources.layouts import RESULTS, SOURCES, TRANSACTION_EXTRACTS
+from settlekit.functions.labels import all_labels
+from settlekit.sources.extracts import typed_transactions
+from settlekit.sources.layouts import EXTRACT_PREFIX, RESULTS, Layout, layout_of
 from settlekit.sources.settlement_files import scan_csv_text
 from settlekit.storage import files
+from settlekit.storage.scratch import Store, interim_storage
+
+LACKS_COLUMNS = " lacks required columns: "
+
+
+def _absent(field: StructField) -> str:
+    """A value, in SQL, that no source holds and that every stored type can."""
+    return f"CAST('-9007199254740881' AS {field.dataType.simpleString()})"
+
+
+def _marking_absent_columns(layout: Layout) -> StructType:
+    """Spark reads a column that a file lacks as its default, which tells it from a null."""
+    schema = layout.schema()
+    for field in schema:
+        if field.name not in layout.optional:
+            field.metadata = {"EXISTS_DEFAULT": _absent(field)}
+    return schema
+
+
+def _has_required_columns(layout: Layout) -> Column:
+    required = layout.required_schema()
+    missing = all_labels({f.name: F.col(f.name) == F.expr(_absent(f)) for f in required})
+    complaint = F.concat("_metadata.file_path", F.lit(LACKS_COLUMNS), missing)
+    return F.assert_true(missing.isNull(), complaint).isNull()
 
 
 @dataclass(frozen=True)
@@ -29,15 +58,23 @@ class Arrivals:
         # By default Spark ignores files dated a week before the newest, as a restored one may be.
         return self.spark.readStream.options(maxFileAge="36500d", **limit)
 
-    def raw(self, source: str) -> DataFrame:
+    def _files(self, source: str, pattern: str) -> DataFrame:
         folder = f"{self.landing_dir}/{source}"
         if not files.exists(self.spark, folder):
             raise SourceError(f"missing source: {folder}")
-        reader = self._reader().schema(SOURCES[source].schema())
-        return reader.parquet(folder, recursiveFileLookup=True)
+        reader = self._reader().schema(_marking_absent_columns(layout_of(source)))
+        rows = reader.parquet(f"{self.landing_dir}/{pattern}", recursiveFileLookup=True)
+        return rows.where(_has_required_columns(layout_of(source)))
+
+    def raw(self, source: str) -> DataFrame:
+        """A source's rows. A file without a required column stops the batch that reads it."""
+        return self._files(source, source)
 
     def transaction_changes(self) -> DataFrame:
-        return transaction_log({n: self.raw(source) for n, source in TRANSACTION_EXTRACTS.items()})
+        """All extracts as one stream, so that a further one needs no new checkpoint."""
+        rows = self._files(f"{EXTRACT_PREFIX}1", f"{EXTRACT_PREFIX}[0-9]*")
+        batch = F.regexp_extract("_metadata.file_path", rf".*/{EXTRACT_PREFIX}(\d+)", 1)
+        return typed_transactions(rows.withColumn("batch", batch.cast("int")))
 
     def result_changes(self) -> DataFrame:
         return RESULTS.conform(self.raw("reconciliation_results"))
@@ -53,23 +90,20 @@ class Arrivals:
 def process_available(
     stream: DataFrame,
     checkpoint: str,
-    handle: Callable[[DataFrame, int], object],
+    handle: Callable[[DataFrame, int, Store], object],
     output_mode: str = "append",
-    reused: bool = False,
 ) -> None:
     """Give each batch of what has arrived since the checkpoint to `handle`, then return.
 
-    A batch that is `reused` by several actions is cached while it is handled.
+    `handle` also gets the batch's number, and scratch space that is freed when it is done.
     """
 
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        try:
-            handle(batch.persist(), batch_id)
-        finally:
-            batch.unpersist()
+    def handle_with_scratch(batch: DataFrame, batch_id: int) -> None:
+        with interim_storage(batch.sparkSession) as store:
+            handle(batch, batch_id, store)
 
     query = (
-        stream.writeStream.foreachBatch(handle_cached if reused else handle)
+        stream.writeStream.foreachBatch(handle_with_scratch)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -77,5 +111,9 @@ def process_available(
     )
     try:
         query.awaitTermination()
+    except StreamingQueryException as error:
+        if complaint := re.search(rf"\S+/\S+{LACKS_COLUMNS}[\w,]+", str(error)):
+            raise SourceError(complaint[0]) from error
+        raise
     finally:
         query.stop()

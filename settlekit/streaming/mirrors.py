@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.domain import CATEGORY_SHARE_BOUNDS, MATCHED
-from settlekit.functions.measures import category_counts, discrepancy_rate, ratio
+from settlekit.domain import CATEGORIES, CATEGORY_SHARE_BOUNDS, MATCHED
+from settlekit.functions.measures import category_counts, ratio, sums
 from settlekit.functions.times import utc_date
 from settlekit.operators.merges import Mirror
 from settlekit.operators.runs import attach_run
-from settlekit.storage.tables import Table
+from settlekit.storage.scratch import Store
+from settlekit.storage.tables import Table, TableSet
 from settlekit.streaming.arrivals import process_available
 
 
@@ -17,7 +18,7 @@ def apply_transaction_changes(changes: DataFrame, output_dir: str) -> Table:
     table = Table(changes.sparkSession, f"{output_dir}/live_transactions", "created_date")
     mirror = Mirror(table, "transaction_id")
     checkpoint = f"{table.path}_checkpoint"
-    process_available(changes, checkpoint, lambda batch, _: mirror.apply(batch), reused=True)
+    process_available(changes, checkpoint, lambda batch, _, store: mirror.apply(store(batch)))
     return table
 
 
@@ -29,23 +30,30 @@ def track_daily_health(
 ) -> Table:
     """Keep each date's results per category up to date, and flag dates with too few matches.
 
-    The figures are counted anew from two narrow columns of the mirrored results, not adjusted by
-    increments. A replayed batch therefore counts nothing twice, and results that arrived before
-    their run completed are counted once it has.
+    Each stored date of the mirrored results has its counts per run, and a batch recounts only the
+    dates that it rewrites. So a replayed batch counts nothing twice, and results that arrived
+    before their run completed are counted once it has.
     """
     spark = result_changes.sparkSession
-    results = Mirror(Table(spark, f"{output_dir}/live_results", "created_date"), "id")
     health = Table(spark, f"{output_dir}/live_daily_health")
 
-    def handle(batch: DataFrame, _: int) -> None:
-        results.apply(batch.withColumn("created_date", utc_date("created_at")))
-        days = (
-            attach_run(results.table.read(), effective_runs, "inner")
-            .groupBy("reference_date")
-            .agg(F.count("*").alias("result_count"), *category_counts(), discrepancy_rate())
-        )
-        is_alert = ratio("matched", "result_count") < least_match_share
-        health.overwrite(days.withColumn("is_alert", is_alert))
-
-    process_available(result_changes, f"{health.path}_checkpoint", handle, reused=True)
+    def handle(batch: DataFrame, _: int, store: Store) -> None:
+        state = TableSet(spark, f"{output_dir}/live_results")
+        results, counts = (state.table(name, "created_date") for name in ("current", "counts"))
+        changes = store(batch.withColumn("created_date", utc_date("created_at")))
+        dates = Mirror(results, "id", state.table("deletes")).apply(changes)
+        by_run = results.read(dates).groupBy("created_date", "run_id")
+        recounted = by_run.agg(F.count("*").alias("result_count"), *category_counts())
+        counts.replace_dates(recounted, dates)
+        state.commit()
+
+        by_date = attach_run(counts.read(), effective_runs, "inner").groupBy("reference_date")
+        days = by_date.agg(*sums("result_count", *map(str.lower, CATEGORIES)))
+        rates = {
+            "discrepancy_rate": ratio(F.col("result_count") - F.col("matched"), "result_count"),
+            "is_alert": ratio("matched", "result_count") < least_match_share,
+        }
+        health.overwrite(days.withColumns(rates))
+
+    process_available(result_changes, f"{health.path}_checkpoint", handle)
     return health

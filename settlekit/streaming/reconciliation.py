@@ -1,9 +1,14 @@
 """Reconciliation as data arrives: the daily results, and the standing of every payment."""
 
+from collections.abc import Callable
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.domain import (
+    DELETE,
     MATCHED,
     MISMATCHED,
     REVERSED,
@@ -13,28 +18,32 @@ from settlekit.domain import (
 )
 from settlekit.functions.labels import first_label, holds
 from settlekit.operators.calendars import dates_of
-from settlekit.operators.changes import current_state
+from settlekit.operators.changes import is_op, last_changes
 from settlekit.operators.frames import union_all
 from settlekit.operators.matching import daily_results
-from settlekit.operators.merges import upsert
+from settlekit.operators.merges import rewrite_keys, upsert
 from settlekit.operators.settlements import (
     SETTLEMENT_COLUMNS,
     clean_lines,
     drop_repeats,
     faulty_lines,
-    file_sizes,
     valid_lines,
 )
 from settlekit.operators.skew import colocate, find_hot_keys, lookup
-from settlekit.sources.settlement_files import bind_fields, number_lines
-from settlekit.storage.scratch import materialize
+from settlekit.sources.settlement_files import (
+    bind_fields,
+    join_continued_lines,
+    number_lines,
+    require_headers,
+)
+from settlekit.storage.scratch import Store
 from settlekit.storage.tables import Table
 from settlekit.streaming.arrivals import process_available
 
 
 def reconcile_new_files(
     arriving: DataFrame,
-    transactions: DataFrame,
+    transactions_between: Callable[[date, date], DataFrame],
     output_dir: str,
     rule: MatchRule = STANDARD_RULE,
     csv_dir: str | None = None,
@@ -43,19 +52,23 @@ def reconcile_new_files(
 
     `arriving` is a stream of raw lines or, with `csv_dir`, of the CSV text in that folder. Valid
     lines are kept, so a further file for a date is reconciled together with its earlier ones.
-    Every batch reads the current `transactions`, so they should come from a stored table.
+    Each batch asks only for the transactions created in the windows of its own dates.
     """
     spark = arriving.sparkSession
     received = Table(spark, f"{output_dir}/received_lines", "reference_date")
     quarantine = Table(spark, f"{output_dir}/received_quarantine")
     results = Table(spark, f"{output_dir}/daily_results", "reference_date")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        raw_lines = materialize(bind_fields(number_lines(batch, csv_dir))) if csv_dir else batch
-        lines = clean_lines(raw_lines)
+    def handle(batch: DataFrame, batch_id: int, store: Store) -> None:
+        if csv_dir:
+            batch = store(bind_fields(join_continued_lines(number_lines(batch, csv_dir), store)))
+            require_headers(batch)
+        lines = store(clean_lines(batch))
         quarantine.append(faulty_lines(lines), batch_id)
         received.append(valid_lines(lines), batch_id)
-        dates = dates_of(file_sizes(raw_lines), "reference_date") & received.dates()
+        dates = dates_of(lines, "reference_date") & received.dates()
+        first, last = (end(dates, default=date.today()) for end in (min, max))
+        transactions = transactions_between(rule.window_start(first), last)
         filed = received.read(dates)
         hot_ids = find_hot_keys(filed, "transaction_id")
         settlements = drop_repeats(colocate(filed, hot_ids))
@@ -100,24 +113,29 @@ def track_settlement_status(
     """Keep the standing of every payment current from two streams, whichever side comes first.
 
     A join of two streams must forget rows after some time, and cannot take back what it has said.
-    So both sides are kept in a table, and each batch judges anew only the ids that it mentions.
+    So a table keeps each id's last change and its settlements, by date. A batch reads only the
+    dates that hold the ids it mentions, and judges only those ids anew.
     """
     spark, key = changes.sparkSession, "transaction_id"
     change_columns = [key, "id", "op", "changed_at", "batch", "amount", "created_date"]
     both_sides = union_all([changes.select(*change_columns), valid_lines(clean_lines(raw_lines))])
-    events = Table(spark, f"{output_dir}/settlement_events")
+    events = Table(spark, f"{output_dir}/settlement_events", "event_date")
     statuses = Table(spark, f"{output_dir}/settlement_status", "payment_date")
+    is_change = F.col("op").isNotNull()
+
+    def compact(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        rows = stored.unionByName(arrived)
+        return last_changes(rows.where(is_change), key).union(drop_repeats(rows.where(~is_change)))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = events.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id).read()
-        touched = materialize(stored.where(F.col("batch_id") == batch_id).select(key).distinct())
-        history, is_change = lookup(stored, touched, key, "semi"), F.col("op").isNotNull()
-        judged = settlement_status(
-            current_state(history.where(is_change).select(*change_columns), key),
-            drop_repeats(history.where(~is_change).select(*SETTLEMENT_COLUMNS)),
-            rule,
-        )
-        upsert(statuses, materialize(judged), key, touched)
+    def handle(batch: DataFrame, _: int, store: Store) -> None:
+        event_date = F.coalesce("created_date", "reference_date")
+        arrived = store(batch.withColumn("event_date", event_date))
+        touched = store(arrived.select(key).distinct())
+        dates = rewrite_keys(events, touched, arrived, partial(compact, arrived))
+        known = store(lookup(events.read(dates), touched, key, "semi"))
+        transactions = known.where(~is_op(DELETE)).select(*change_columns)
+        settlements = known.where(~is_change).select(*SETTLEMENT_COLUMNS)
+        upsert(statuses, store(settlement_status(transactions, settlements, rule)), key, touched)
 
     process_available(both_sides, f"{statuses.path}_checkpoint", handle)
     return statuses

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.domain import SETTLEMENT_FIELDS
 from settlekit.functions.measures import sums
 from settlekit.functions.money import total
 from settlekit.functions.times import hour_start
 from settlekit.operators.frames import union_all
 from settlekit.operators.settlements import clean_lines, valid_lines
 from settlekit.session import temporary_settings
-from settlekit.storage.scratch import materialize
+from settlekit.storage.scratch import Store
 from settlekit.storage.tables import Table
 from settlekit.streaming.arrivals import process_available
 
@@ -23,11 +22,14 @@ def _first_sightings(lines: DataFrame) -> DataFrame:
 
     `dropDuplicates` would send all copies of a line to one task, whereas an aggregate merges them
     before the shuffle. In a stream the current time is that of the batch, also when it is replayed.
+    Of the fields that the totals don't need, the state keeps only 128 bits of a digest.
     """
+    names = F.to_json(F.struct("transaction_id", "merchant_id", "processor_reference"))
+    digest = F.unhex(F.substring(F.sha2(names, 256), 1, 32))
     is_new = F.min("batch_time") == F.max("batch_time")
     return (
         lines.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*SETTLEMENT_FIELDS)
+        .groupBy(digest.alias("digest"), "settled_at", "currency", "status", "amount")
         .agg(is_new.alias("is_new"))
         .where("is_new")
     )
@@ -59,9 +61,9 @@ def track_settled_volume(
     spark = raw_lines.sparkSession
     table = Table(spark, f"{output_dir}/hourly_volume")
 
-    def handle(new_lines: DataFrame, batch_id: int) -> None:
+    def handle(new_lines: DataFrame, batch_id: int, store: Store) -> None:
         # Spark saves the state as the batch is computed, so it must be even if the table has it.
-        added = materialize(_hourly_totals(new_lines))
+        added = store(_hourly_totals(new_lines))
         stored = [table.read()] if table.exists() else []
         table.overwrite(_add_up(union_all([*stored, added])), batch_id=batch_id)
 

@@ -1,12 +1,15 @@
 """Comparing a job's rows with reference SQL that DuckDB runs over the same sources."""
 
 import math
-from datetime import datetime
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from settlekit import Table
 from settlekit.sources.layouts import SOURCES
 
 DUCKDB_TYPE_NAMES = {"varchar": "string", "integer": "int"}
@@ -68,3 +71,12 @@ def assert_matches_sql(frame: DataFrame, source_dir: Path | str, sql: str) -> in
         assert all(map(_same, got, wanted)), (got, wanted)
     assert len(actual) == len(expected), (len(actual), len(expected))
     return len(actual)
+
+
+@contextmanager
+def dates_rewritten(table: Table) -> Iterator[set[date]]:
+    """A set that, after the block, holds the dates whose files the block changed."""
+    rewritten, before = set(), set(table.read().inputFiles())
+    yield rewritten
+    changed = before ^ set(table.read().inputFiles())
+    rewritten.update(date.fromisoformat(Path(file).parent.name[-10:]) for file in changed)

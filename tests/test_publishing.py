@@ -1,5 +1,6 @@
-"""The warehouse, resumable publication and exports."""
+"""Republishing, resumable publication and exports."""
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,40 +8,15 @@ import pytest
 
 from settlekit import Books, Release, Table
 from settlekit.domain import SETTLEMENT_FIELDS
-from settlekit.errors import QualityError, SourceError
+from settlekit.errors import QualityError
 from settlekit.operators.matching import RESULT_COLUMNS
-from settlekit.plans import publishing, quality, warehouse
+from settlekit.plans import loads, publishing, quality
 from settlekit.plans.reference_sql import with_terms
 from settlekit.storage.run_log import RunLog
-from tests.builders import HEADER, change, line, merchant, result, run, write_sources
+from tests.builders import HEADER, line, result, run, write_sources
 from tests.oracle import assert_matches_sql, rows_of
 
 
-def test_a_failed_build_leaves_the_last_good_warehouse(spark, tmp_path, out, caplog):
-    sources = {
-        "transactions_batch_1": [change(1)],
-        "settlement_rows": [line(1), line(2, "?")],
-        "reconciliation_runs": [run(1)],
-        "reconciliation_results": [result(1, 1)],
-    }
-    good = write_sources(tmp_path / "good", **sources, enterprise_company=[merchant(1)])
-    warehouse.build_warehouse(spark, good, out)
-    assert "1 settlement lines were quarantined" in caplog.text
-
-    incomplete = write_sources(tmp_path / "incomplete", **sources, enterprise_company=None)
-    with pytest.raises(SourceError, match="enterprise_company"):
-        warehouse.build_warehouse(spark, incomplete, out)
-    clashing = [line(1, line_no=2), line(2, line_no=2)]
-    with pytest.raises(QualityError, match="duplicate key"):
-        warehouse.build_warehouse(spark, write_sources(tmp_path, settlement_rows=clashing), out)
-
-    sizes = {name: rows.count() for name, rows in warehouse.read_warehouse(spark, out).items()}
-    assert sizes == dict.fromkeys(warehouse.SHAPES, 1) | {"finance_daily": 2}
-    stages = Table(spark, f"{out}/warehouse_stages").read()
-    failed = rows_of(stages.where("status = 'FAILED'"), "stage")
-    assert failed == [("check_sources",), ("fact_settlement",)]
-
-
 def test_republishing_touches_only_dates_with_ineffective_runs(spark, tmp_path, out):
     runs = [run(1, "2025-03-01"), run(2, "2025-03-02", "FAILED"), run(3), run(4)]
     results = [result(number, run_id=number) for number in (1, 2, 3, 4)]
@@ -48,7 +24,7 @@ def test_republishing_touches_only_dates_with_ineffective_runs(spark, tmp_path,
     report = publishing.republish_dates(spark, source, out)
     assert [row[1:4] for row in rows_of(report)] == [(False, 1, 1), (True, 1, 0), (True, 2, 1)]
     assert rows_of(Table(spark, f"{out}/results").read(), "result_id") == [(1,), (4,)]
-    assert len(list(Path(out).glob("results/*/reference_date=2025-03-01"))) == 1
+    assert len(list(Path(out).glob("results/_loads/*/reference_date=2025-03-01"))) == 1
 
 
 def test_a_stopped_publication_resumes_from_what_is_stored(spark, awkward_dir, out):
@@ -76,12 +52,11 @@ def test_a_stopped_publication_resumes_from_what_is_stored(spark, awkward_dir, o
     assert [status for _, status in attempts] == ["FAILED", "COMPLETED", "COMPLETED"]
 
 
-def test_the_drill_really_abandons_a_written_date(spark, awkward_dir, out):
+def test_the_drill_really_stops_and_discards_the_written_date(spark, awkward_dir, out):
     publishing.resume_after_failure(spark, awkward_dir, out)
     table = Table(spark, f"{out}/stepwise_ledger", "reference_date")
-    dates = sorted(table.dates())
-    [abandoned] = table.superseded_folders()
-    assert abandoned.endswith(str(dates[len(dates) // 2]))
+    stored = sum(pq.read_metadata(file).num_rows for file in Path(table.path).rglob("*.parquet"))
+    assert stored == table.read().count() == Books(spark, awkward_dir).ledger().count()
     attempts = rows_of(RunLog(spark, f"{table.path}_attempts").read(), "started_at", "status")
     assert [status for _, status in attempts] == ["FAILED", "COMPLETED"]
 
@@ -98,6 +73,15 @@ def test_exported_files_load_again_with_nothing_to_repair(spark, data_dir, out):
     assert {piece.read_text().split("\n")[0] for piece in Path(folder).rglob("part-*")} == {HEADER}
 
 
+def test_quotes_and_line_breaks_survive_an_export_and_a_load(spark, awkward_dir, out):
+    publishing.export_settlement_files(spark, awkward_dir, out)
+    folder = Release(spark, f"{out}/settlement_export").current_folder()
+    values = ("reference_date", *SETTLEMENT_FIELDS)
+    original = rows_of(Books(spark, awkward_dir).settlements, *values)
+    assert any("\n" in (row[6] or "") for row in original)
+    assert rows_of(loads.load_settlements(spark, folder), *values) == original
+
+
 def test_a_new_export_replaces_the_one_before(spark, tmp_path, out):
     for day in ("2025-03-15", "2025-03-16"):
         source = write_sources(tmp_path / day, settlement_rows=[line(1, day=day)])
@@ -105,6 +89,9 @@ def test_a_new_export_replaces_the_one_before(spark, tmp_path, out):
     folder = Path(Release(spark, f"{out}/settlement_export").current_folder())
     delivered = sorted(piece.parent.name for piece in folder.rglob("part-*"))
     assert delivered == ["reference_date=2025-03-16", "settlement_latest.csv"]
+    manifest = json.loads(Path(out, "settlement_export/manifest.json").read_text())
+    assert manifest["daily"] == f"{folder}/settlements"
+    assert manifest["latest"] == f"{folder}/settlement_latest.csv"
 
 
 def test_exported_extracts_hold_the_same_transactions(spark, awkward_dir, out):

@@ -5,11 +5,11 @@ from decimal import Decimal
 
 import pytest
 
-from settlekit import Books, MatchRule, Table
+from settlekit import Books, MatchRule, Table, TableSet
 from settlekit.errors import SourceError
 from settlekit.plans import loads, reconciliation
 from settlekit.storage.run_log import RunLog
-from tests.builders import HEADER, change, csv_line, line, uuid, write_sources, write_text
+from tests.builders import HEADER, change, csv_line, line, run, uuid, write_sources, write_text
 from tests.oracle import rows_of
 
 DAY = date(2025, 3, 15)
@@ -111,11 +111,12 @@ def test_a_payment_that_both_processors_settled_late_is_flagged_on_its_own_row(s
 def test_rerunning_a_date_replaces_it_and_leaves_the_others(spark, cases_dir, out):
     reconciliation.reconcile_backfill(spark, cases_dir, out)
     table = Table(spark, f"{out}/daily_results")
-    stored, other_files = rows_of(table.read()), table.read([date(2025, 3, 14)]).inputFiles()
+    stored = rows_of(table.read().drop("run_id"))
+    other_files = table.read([date(2025, 3, 14)]).inputFiles()
 
     reconciliation.reconcile_day(spark, cases_dir, out, DAY)
 
-    assert rows_of(table.read()) == stored
+    assert rows_of(table.read().drop("run_id")) == stored
     assert table.read([date(2025, 3, 14)]).inputFiles() == other_files
     assert rows_of(Table(spark, f"{out}/daily_quarantine").read(), "amount") == [("?",)]
     runs = RunLog(spark, f"{out}/daily_runs")
@@ -125,6 +126,8 @@ def test_rerunning_a_date_replaces_it_and_leaves_the_others(spark, cases_dir, ou
         (DAY, "COMPLETED", 1, 15),
     ]
     assert runs.entries.read().where("status = 'IN_PROGRESS'").count() == 3
+    last_run = rows_of(runs.read(), "started_at", "run_id")[-1][1]
+    assert set(rows_of(table.read([DAY]), "run_id")) == {(last_run,)}
 
 
 def test_daily_run_from_csv_stops_on_a_missing_column_and_keeps_its_results(spark, tmp_path, out):
@@ -165,13 +168,34 @@ def test_latest_date_skips_files_without_a_valid_line(spark, tmp_path):
     assert Books(spark, source).latest_date == DAY
 
 
-def test_refresh_equals_a_full_ledger_and_leaves_old_dates_alone(spark, awkward_dir, out):
-    table = Table(spark, f"{out}/ledger")
-    assert not reconciliation.refresh_ledger_incremental(spark, awkward_dir, out).isEmpty()
-    closed_dates = [day for day in table.dates() if day < date(2025, 5, 3)]
-    closed_files = table.read(closed_dates).inputFiles()
+def test_a_day_reads_only_the_transactions_of_its_window(spark, tmp_path, settings):
+    settings({"spark.sql.maxMetadataStringLength": 1_000})
+    others = [change(n, created=f"2025-0{n % 2 * 4 + 1}-01T12:00:00") for n in range(2, 40)]
+    offset = change(0) | {"created_at": "2025-03-16T01:00:00+03:00"}
+    books = Books(spark, write_sources(tmp_path, transactions_batch_1=[offset, change(1), *others]))
+    window = books.transactions_created(date(2025, 3, 8), DAY)
+    assert rows_of(window, "id") == [(0,), (1,)]
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("GreaterThanOrEqual(_timestamp,2025-03-13)") == 2
+    assert plan.index("WindowGroupLimit") < plan.index("LeftSemi")
 
-    assert reconciliation.refresh_ledger_incremental(spark, awkward_dir, out).isEmpty()
 
-    assert closed_files and table.read(closed_dates).inputFiles() == closed_files
-    assert rows_of(table.read()) == rows_of(reconciliation.reconcile_ledger(spark, awkward_dir))
+def test_a_gated_rerun_with_a_cut_file_keeps_the_last_good_results(spark, tmp_path, out):
+    sources = {
+        "transactions_batch_1": [change(1), change(2), change(3)],
+        "reconciliation_runs": [run(1, total_transactions=2), run(2, "2025-03-16")],
+    }
+    other = line(3, day="2025-03-16", file_name="other/settlement_2025-03-16.csv")
+    too_long = [line(1, day="2025-03-16"), line(4, "?", day="2025-03-16")]
+    whole = write_sources(tmp_path / "a", **sources, settlement_rows=[line(1), line(2)])
+    flawed = write_sources(tmp_path / "b", **sources, settlement_rows=[line(1), other, *too_long])
+
+    reconciliation.gated_daily_runs(spark, whole, out)
+    assert rows_of(reconciliation.gated_daily_runs(spark, flawed, out)) == [
+        (DAY, 2, "FAILED", 0, 1, 0, 0, 0, 0, 0, 0),
+        (date(2025, 3, 16), 3, "COMPLETED", 1, 1, 1, 1, 0, 0, 2, 1),
+    ]
+    stored = TableSet(spark, f"{out}/gated")
+    assert rows_of(stored.table("results").read(), "run_id") == [(1,)] * 3 + [(3,)] * 3
+    assert rows_of(stored.table("runs").read(), "run_id") == [(1,), (2,), (3,)]
+    assert rows_of(stored.table("held_lines").read(), "reason") == [("wrong_total",)] * 3

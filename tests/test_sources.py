@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from settlekit import Books, Table
 from settlekit.errors import SourceError
 from settlekit.functions.money import parse_amount
-from settlekit.plans import loads, quality
+from settlekit.plans import ledger, loads, quality, warehouse
 from settlekit.sources.layouts import BIGINT, TEXT, Layout
 from settlekit.sources.processors import ProcessorFeed
-from settlekit.sources.settlement_files import read_text_lines
+from settlekit.sources.settlement_files import read_settlement_files, read_text_lines
 from tests.builders import (
     HEADER,
     change,
     csv_line,
+    line,
     merchant,
     uuid,
     write_rows,
@@ -59,6 +60,56 @@ def test_a_further_extract_joins_the_log(spark, tmp_path):
     assert rows_of(Books(spark, source).transactions, "id", "batch") == [(2, 1), (3, 3)]
 
 
+def test_a_further_extract_reaches_every_check(spark, tmp_path):
+    source = write_sources(tmp_path, settlement_rows=[line(3, status="REVERSED")])
+    write_rows(tmp_path / "transactions_batch_3.parquet", "transactions_batch_2", [change(3)])
+    acceptance = quality.dataset_acceptance_checks(spark, source)
+    assert ("orphan_reversals", 0, True) in rows_of(acceptance)
+    assert (3, "amount", True, 1, 1, "SAME") in rows_of(quality.schema_drift_report(spark, source))
+    for check in (quality.source_freshness, quality.dataset_fingerprint):
+        sizes = rows_of(check(spark, source), "source_name", "row_count")
+        assert ("transactions_batch_3", 1) in sizes
+
+
+def test_a_csv_file_without_a_column_stops_every_load(spark, tmp_path, out):
+    source = write_sources(tmp_path, settlement_rows=None)
+    write_text(tmp_path / "csv/settlement_2025-03-15.csv", HEADER, csv_line(1))
+    loads.load_settlements(spark, source, out)
+    no_amount = HEADER.replace("amount", "x")
+    write_text(tmp_path / "csv/settlement_2025-03-15.csv", no_amount, csv_line(1))
+    for job in (loads.load_settlements, ledger.reconcile_ledger, warehouse.build_warehouse):
+        with pytest.raises(SourceError, match="lacks required columns"):
+            job(spark, source, out)
+    assert Table(spark, f"{out}/settlements").read().count() == 1
+
+
+def test_quoted_line_breaks_are_joined_but_stray_quotes_swallow_nothing(spark, tmp_path):
+    # The damaged lines are made up for this test.
+    references = ['"a\n\n""b""\r\nc"', '"ends\n"', '"\nstarts"', '"open', "plain", '"open', "last"]
+    lines = [csv_line(1, processor_reference=reference) for reference in references]
+    write_text(tmp_path / "settlement_2025-03-15.csv", HEADER, *lines)
+    found = read_settlement_files(spark, str(tmp_path))
+    assert sorted(rows_of(found, "line_no", "processor_reference", "defect")) == [
+        (2, 'a\n\n"b"\r\nc', None),
+        (6, "ends\n", None),
+        (8, "\nstarts", None),
+        (10, None, "MALFORMED"),
+        (11, "plain", None),
+        (12, None, "MALFORMED"),
+        (13, "last", None),
+    ]
+
+
+def test_a_second_delivery_keeps_the_first_and_a_resent_file_replaces_itself(spark, tmp_path, out):
+    deliveries = [(15, [csv_line(1), "bad"]), (16, [csv_line(2), "worse"]), (16, [csv_line(3)])]
+    for number, (day, lines) in enumerate(deliveries):
+        write_text(tmp_path / f"{number}/settlement_2025-03-{day}.csv", HEADER, *lines)
+        loads.ingest_settlement_files(spark, str(tmp_path), out, str(tmp_path / str(number)))
+    accepted = Table(spark, f"{out}/inbox_accepted").read()
+    assert rows_of(accepted, "transaction_id") == [(uuid(1),), (uuid(3),)]
+    assert rows_of(Table(spark, f"{out}/inbox_quarantine").read(), "line_text") == [("bad",)]
+
+
 def test_column_names_may_differ_in_case_or_be_a_synonym(spark, tmp_path):
     source = write_sources(tmp_path, enterprise_company=[merchant(1)])
     other_names = {"op": "Op", "tax_document": "document"}

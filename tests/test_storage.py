@@ -1,20 +1,22 @@
 """Published tables, upserts and scratch space."""
 
 import itertools
+import json
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 
-from settlekit import Books, Table
+from settlekit import Books, Table, TableSet
 from settlekit.errors import QualityError, StorageError
 from settlekit.operators.frames import small_frame
 from settlekit.operators.merges import Mirror, upsert
 from settlekit.plans import loads
 from settlekit.quality.rules import unique
-from settlekit.storage.scratch import materialize, scratch_folder
+from settlekit.storage.scratch import interim_storage, materialize, scratch_folder
 from tests.builders import HEADER, change, csv_line, line, write_sources, write_text
 from tests.oracle import rows_of
 
@@ -54,6 +56,26 @@ def test_a_failed_check_publishes_nothing(table, rows):
     assert rows_of(table.read(), "key") == [(1,), (2,), (3,), (4,)]
 
 
+def test_the_manifest_gives_other_tools_each_row_once(table, rows):
+    table.replace_dates(rows((FIRST, 9)), [FIRST])
+    with pytest.raises(QualityError):
+        table.overwrite(rows((FIRST, 7), (SECOND, 7)), check=unique("key"))
+    listed = json.loads(Path(table.path, "manifest.json").read_text())["files"]
+    found = duckdb.read_parquet(listed).select("key").fetchall()
+    assert sorted(found) == [(2,), (3,), (4,), (9,)]
+    assert len(table.superseded_folders()) == 1
+
+
+def test_tables_of_a_set_show_only_once_it_is_committed(spark, out, rows):
+    tables = TableSet(spark, out)
+    for name in "ab":
+        tables.table(name, "day").overwrite(rows((FIRST, 1)))
+    assert tables.table("a").exists() and not TableSet(spark, out).table("a").exists()
+    tables.commit({"read": "so far"})
+    reopened = TableSet(spark, out)
+    assert (reopened.table("b").read().count(), reopened.notes()) == (1, {"read": "so far"})
+
+
 def test_a_write_that_another_overtook_is_refused(table, rows):
     with pytest.raises(StorageError, match="another job"):
         table.overwrite(rows((FIRST, 7)), check=lambda _: table.overwrite(rows((FIRST, 8))))
@@ -126,6 +148,13 @@ def test_scratch_space_is_in_the_shared_folder(spark, rows):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_interim_steps_are_freed(spark, rows):
+    with interim_storage(spark) as store:
+        file = Path(store(rows((FIRST, 1))).inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):

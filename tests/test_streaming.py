@@ -10,12 +10,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from settlekit import Table
+from settlekit import Table, TableSet
+from settlekit.errors import SourceError
 from settlekit.plans import streams
 from settlekit.plans.reference_sql import reference_sql
 from settlekit.sources.layouts import TRANSACTION_EXTRACTS
-from tests.builders import HEADER, change, csv_line, write_rows, write_sources, write_text
-from tests.oracle import assert_matches_sql, rows_of
+from settlekit.storage.tables import _Published
+from tests.builders import (
+    HEADER,
+    change,
+    csv_line,
+    line,
+    result,
+    run,
+    write_rows,
+    write_sources,
+    write_text,
+)
+from tests.oracle import assert_matches_sql, dates_rewritten, rows_of
 
 EXTRACTS = list(TRANSACTION_EXTRACTS.values())
 
@@ -35,8 +47,9 @@ def replay(awkward_dir, tmp_path, out, monkeypatch):
             write_rows(tmp_path / "landing" / source / f"{wave}.parquet", source, rows[wave::3])
 
     def replay(job: Callable[..., DataFrame], sources: list[str], table_name: str) -> DataFrame:
-        run = partial(job, landing_dir=str(tmp_path / "landing"), output_dir=out, files_per_batch=1)
-        publish = Table._publish
+        landing = str(tmp_path / "landing")
+        follow = partial(job, landing_dir=landing, output_dir=out, files_per_batch=1)
+        publish = _Published._publish
 
         def publish_and_crash(table, *arguments, **content):
             publish(table, *arguments, **content)
@@ -44,13 +57,13 @@ def replay(awkward_dir, tmp_path, out, monkeypatch):
                 raise RuntimeError("crashed")
 
         land(sources, 0)
-        run()
+        follow()
         land(sources, 1)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Table, "_publish", publish_and_crash)
-            run()
+            patch.setattr(_Published, "_publish", publish_and_crash)
+            follow()
         land(sources, 2)
-        return run()
+        return follow()
 
     return replay
 
@@ -88,14 +101,14 @@ def test_daily_health(spark, awkward_dir, replay):
 def test_a_further_csv_file_revises_only_its_own_date(spark, tmp_path, out):
     source = write_sources(tmp_path, transactions_batch_1=[change(1), change(2)])
     landing, results = tmp_path / "landing", Table(spark, f"{out}/daily_results")
-    run = partial(streams.follow_settlement_files, spark, source, str(landing), out, csv=True)
+    follow = partial(streams.follow_settlement_files, spark, source, str(landing), out, csv=True)
     write_text(landing / "a/settlement_2025-03-15.csv", HEADER, csv_line(1))
     write_text(landing / "a/settlement_2025-03-30.csv", HEADER, csv_line(3))
-    run()
+    follow()
     other_files = results.read([date(2025, 3, 30)]).inputFiles()
 
     write_text(landing / "b/settlement_2025-03-15.csv", HEADER, csv_line(1), csv_line(2))
-    run()
+    follow()
     assert results.read([date(2025, 3, 30)]).inputFiles() == other_files
     assert rows_of(results.read([date(2025, 3, 15)]), "file_name", "line_no", "category") == [
         ("a/settlement_2025-03-15.csv", 2, "MATCHED"),
@@ -103,5 +116,46 @@ def test_a_further_csv_file_revises_only_its_own_date(spark, tmp_path, out):
     ]
 
     all_files = results.read().inputFiles()
-    run()
+    follow()
     assert results.read().inputFiles() == all_files
+
+
+def test_a_further_extract_is_followed_and_a_missing_column_stops_the_stream(spark, tmp_path, out):
+    follow = partial(streams.follow_transaction_changes, spark, str(tmp_path), out)
+    with_a_null = change(1, merchant_id=None)
+    write_rows(tmp_path / "transactions_batch_1/a.parquet", EXTRACTS[0], [with_a_null])
+    follow()
+    write_rows(tmp_path / "transactions_batch_3/b.parquet", EXTRACTS[1], [change(2)])
+    assert rows_of(follow(), "id", "amount") == [(1, 10), (2, 10)]
+
+    damaged = tmp_path / "transactions_batch_3/c.parquet"
+    write_rows(damaged, EXTRACTS[1], [change(1, op="U")])
+    pq.write_table(pq.read_table(damaged).drop(["amount", "merchant_id"]), damaged)
+    with pytest.raises(SourceError, match="c.parquet lacks required columns: merchant_id,amount"):
+        follow()
+    stored = Table(spark, f"{out}/live_transactions").read()
+    assert rows_of(stored, "batch", "amount") == [(1, 10), (3, 10)]
+
+
+def test_a_batch_of_one_date_neither_recounts_nor_rewrites_others(spark, tmp_path, out):
+    source, landing = write_sources(tmp_path, reconciliation_runs=[run(1)]), tmp_path / "landing"
+
+    def land_and_follow(day: int) -> None:
+        created = f"2025-03-{day}T09:00:00"
+        arriving = {
+            EXTRACTS[0]: change(day, created=created),
+            "settlement_rows": line(day, day=created[:10]),
+            "reconciliation_results": result(day, 1, created_at=f"{created}+00:00"),
+        }
+        for name, row in arriving.items():
+            write_rows(landing / name / f"{day}.parquet", name, [row])
+        streams.follow_settlement_status(spark, str(landing), out)
+        streams.follow_daily_health(spark, source, str(landing), out)
+
+    land_and_follow(10)
+    events, statuses = (Table(spark, f"{out}/settlement_{name}") for name in ("events", "status"))
+    with dates_rewritten(events) as of_events, dates_rewritten(statuses) as of_statuses:
+        land_and_follow(20)
+    assert of_events == of_statuses == {date(2025, 3, 20)}
+    assert not TableSet(spark, f"{out}/live_results").table("counts").superseded_folders()
+    assert rows_of(Table(spark, f"{out}/live_daily_health").read(), "result_count") == [(2,)]
