@@ -114,21 +114,33 @@ class BankAccount(Format):
 
 
 class NorthAmericanPhone(Format):
-    """Area code and exchange stay between 200 and 999."""
+    """An area code or exchange stays among the assigned ones, from 200 on, or among the others."""
 
     def read(self, value: Column) -> Column:
-        national = F.right(F.regexp_replace(value, r"\D", ""), F.lit(10))
-        area, exchange, line = (
-            F.substring(national, *place).cast("int") for place in ((1, 3), (4, 3), (7, 4))
+        area, exchange, line = self._fields(value)
+        area, exchange = (
+            digit(code - self._least_like(code), F.when(code < 200, 200).otherwise(800))
+            for code in (area, exchange)
         )
-        return F.array(digit(area - 200, 800), digit(line, 10_000), digit(exchange - 200, 800))
+        return F.array(area, digit(line, 10_000), exchange)
 
     def write(self, value: Column, digits: Column) -> Column:
-        area, line, exchange = (digits[place]["value"] for place in range(3))
-        national = F.format_string("%d%d%04d", area + 200, exchange + 200, line)
+        old_area, old_exchange, _ = self._fields(value)
+        area = digits[0]["value"] + self._least_like(old_area)
+        exchange = digits[2]["value"] + self._least_like(old_exchange)
+        national = F.format_string("%03d%03d%04d", area, exchange, digits[1]["value"])
         spelled = interleave(F.split(self._part(value, 2), r"\d"), _all(national, r"\d"))
         return F.concat(self._part(value, 1), spelled)
 
+    @staticmethod
+    def _fields(value: Column) -> list[Column]:
+        national = F.right(F.regexp_replace(value, r"\D", ""), F.lit(10))
+        return [F.substring(national, *place).cast("int") for place in ((1, 3), (4, 3), (7, 4))]
+
+    @staticmethod
+    def _least_like(code: Column) -> Column:
+        return F.when(code < 200, 0).otherwise(200)
+
 
 class SocialSecurityNumber(Format):
     """Areas run from 001 to 899 without 666; group and serial are never zero."""
@@ -203,7 +215,6 @@ class CalendarDate(Format):
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_TRUNK = r"(?:\+?1[ .-]?)?"
 _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)(?: ?= ?["']?|["']?: ?["'])"""
 
 # The first format that fits a value decides.
@@ -222,15 +233,17 @@ FORMATS = (
     ),
     CardNumber(
         "card",
-        r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+        r"\d{16}|[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
         kept_start=r"\d",
         kept_end=r"\d",
     ),
     SocialSecurityNumber("social_security", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"),
     NorthAmericanPhone(
         "phone",
-        _TRUNK + r"(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}|\+1(?:[2-9]\d\d){2}\d{4}",
-        kept_start=_TRUNK,
+        r"(?:\+?1[ .-]?)?\(\d{3}\) ?\d{3}[ .-]\d{4}"
+        r"|\+1(?:[ .-]?\d{3}){2}[ .-]?\d{4}"
+        r"|(?:1[ .-])?(?:[2-9]\d\d[ .-]){2}\d{4}",
+        kept_start=r"\+?1|",
     ),
     Format("phone", r"\+[2-9](?:[ ()-]{0,2}\d){7,14}", kept_start=r"\+\d\d?"),
     InternetAddress("ip_address", rf"{_OCTET}(?:\.{_OCTET}){{3}}"),
