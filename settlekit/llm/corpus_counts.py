@@ -10,7 +10,6 @@ one never looks unique, and all its occurrences get the same answer.
 """
 
 import functools
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -136,10 +135,11 @@ def with_corpus_counts(
     document. `conclude` turns the same batch, once counted, into columns of `schema`.
     """
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), shuffle_partitions(documents))
+    partitions = shuffle_partitions(documents)
+    buckets = partitions * (text_bytes // (partitions * TEXT_BYTES_PER_BUCKET) + 1)
     # Answers refer to places in a batch, so a task that is run again must form the same batches.
     ordered = documents.sortWithinPartitions("key")
     questions = map_partitions(ordered, functools.partial(_ask, describe, buckets), MESSAGES)
-    by_bucket = questions.repartitionById(buckets, "bucket")
+    by_bucket = questions.repartitionById(partitions, "bucket")
     replies = map_groups(by_bucket, ["bucket"], _answer, MESSAGES)
     return map_groups(replies, ["batch"], lambda messages: conclude(_gather(messages)), schema)

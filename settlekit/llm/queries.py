@@ -34,7 +34,7 @@ def embedding_near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's score and predicted quality, and whether its label was held out."""
     documents = read_table(spark, corpus_dir, "documents")
-    score = recipe.quality_score(spark, documents, corpus_dir)
+    score = recipe.quality_score(spark, corpus_dir)
     held_out = recipe.is_held_out().alias("held_out")
     scored = documents.select("doc_id", held_out, score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= recipe.MIN_QUALITY_SCORE).cast("int"))

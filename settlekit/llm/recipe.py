@@ -52,8 +52,9 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % LABEL_FOLDS == 0
 
 
-def quality_score(spark: SparkSession, documents: DataFrame, corpus_dir: str) -> Column:
-    """Train on those of the documents that the folder's `labels` cover, and score `text`."""
+def quality_score(spark: SparkSession, corpus_dir: str) -> Column:
+    """The score of `text` under a model that is trained on the folder's labelled documents."""
+    documents = read_table(spark, corpus_dir, "documents")
     labels = read_table(spark, corpus_dir, "labels").where(~is_held_out())
     return fit_quality_model(documents, labels).score(spark, F.col("text"))
 

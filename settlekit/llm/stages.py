@@ -1,8 +1,8 @@
 """The operators as steps of a pipeline.
 
 Each takes the session, the documents that its predecessor kept, and the corpus folder. All but
-packing return those documents' own columns. Nulls, empty and long texts, repeated rows and empty
-tables have the results that each operator states.
+packing return those documents' own columns, extra ones included, whatever their names. Every stage
+reads texts whole, however long, and turns no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,31 +22,49 @@ def _beside_whole(documents: DataFrame, *columns: str) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, documents: DataFrame, corpus_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on these documents' labels, rejects."""
-    score = recipe.quality_score(spark, documents, corpus_dir)
-    return documents.where(score >= recipe.MIN_QUALITY_SCORE)
+    """Drop what a classifier, trained on the folder's labelled documents, rejects.
+
+    Only the text decides, so repeated rows share a fate and nulls elsewhere don't matter. A null
+    or empty text is scored as one of no words. A score exactly at the threshold stays.
+    """
+    return documents.where(recipe.quality_score(spark, corpus_dir) >= recipe.MIN_QUALITY_SCORE)
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, corpus_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the least id."""
+    """Of each group of near duplicates, keep the document with the least id.
+
+    Of rows with one id, that with the least text stays. Null and empty texts duplicate nothing,
+    and rows without an id all stay.
+    """
     return drop_near_duplicates(documents, Similarity(shingle_words=5, percent=80))
 
 
 def mask_personal_data(spark: SparkSession, documents: DataFrame, corpus_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms. Lengths don't change, so `n_chars` stays right."""
+    """Replace personal data by pseudonyms. Lengths don't change, so `n_chars` stays right.
+
+    No row is dropped. Null and empty texts stay so, and equal values get equal pseudonyms.
+    """
     masked = pseudonymize(_beside_whole(documents, "text"), recipe.pseudonym_key(spark))
     whole = F.col("whole").withField("text", F.col("text"))
     return masked.select(whole.alias("whole")).select("whole.*")
 
 
 def mix_to_weights(spark: SparkSession, documents: DataFrame, corpus_dir: str) -> DataFrame:
-    """Select towards the target weights. Nothing is repeated, as copies were just removed."""
+    """Select towards the target weights. Nothing is repeated, as copies were just removed.
+
+    Null and empty texts have no tokens and go. A null language or source is a branch of its own,
+    and repeated rows are taken or left together.
+    """
     placed = recipe.with_domain(_beside_whole(documents, "doc_id", "text", "lang", "source"))
     return mix_sources(placed, recipe.SINGLE_PASS_MIXTURE).select("whole.*")
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, corpus_dir: str) -> DataFrame:
-    """Tokenize, and give each piece, with its ids, its place in a training sequence."""
+    """Tokenize, and give each piece, with its ids, its place in a training sequence.
+
+    A null or empty text is one piece, its end id. Repeated rows and null ids get pieces of their
+    own, and no column but `doc_id` is carried over.
+    """
     tokenization = recipe.tokenization(recipe.TRAINING_TOKENIZER)
     pieces = cut_into_pieces(documents, tokenization, recipe.SEQUENCE_LENGTH)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), recipe.SEQUENCE_LENGTH)
