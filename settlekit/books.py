@@ -129,7 +129,9 @@ class Books:
         """The current state of every transaction."""
         return current_state(self.transaction_log, "transaction_id")
 
-    def transactions_created(self, first: date, last: date) -> DataFrame:
+    def transactions_created(
+        self, first: date, last: date, store: Store = materialize
+    ) -> DataFrame:
         """The current transactions created in a range of dates, parsing and sorting no others.
 
         A later change may move a transaction out of the range, so the range only finds the ids.
@@ -137,7 +139,7 @@ class Books:
         """
         in_range = may_fall_between("created_at", first, last)
         found = self.with_changes(in_range).transaction_log.groupBy("transaction_id")
-        ids = materialize(found.agg(F.min(utc_date("changed_at")).alias("since")))
+        ids = store(found.agg(F.min(utc_date("changed_at")).alias("since")))
         since = ids.agg(F.min("since")).first()[0]
         recent = self.with_changes(may_fall_between("_timestamp", since))
         return recent.of_ids(ids).transactions.where(F.col("created_date").between(first, last))

@@ -79,8 +79,8 @@ def revise_ledger(
         lags = [timedelta(days) for days in range(window.days + 1)]
         created = dates_of(changes, "created_date")
         dates = filed_dates | {day + lag for day in created for lag in lags}
-        stored = table.read(dates).select(*STORED_COLUMNS)
-        old = materialize(lookup(stored, ids, "transaction_id", "semi"))
+        stored = lookup(table.read(dates), ids, "transaction_id", "semi")
+        old = materialize(stored.select(*STORED_COLUMNS))
         settlements = store(resettle(settlements_in(old)))
         new = materialize(ledger_rows(current_state(changes, "transaction_id"), settlements, rule))
 

@@ -15,7 +15,7 @@ from settlekit.operators.matching import RESULT_COLUMNS
 from settlekit.operators.revisions import ROW_IDENTITY, as_filed, revise_ledger
 from settlekit.operators.settlements import valid_lines
 from settlekit.plans.loads import delivered_lines, quarantine_delivery, store_quarantine
-from settlekit.progress import Progress, change_time
+from settlekit.progress import Progress, change_date
 from settlekit.session import side_by_side
 from settlekit.storage.scratch import interim_storage, materialize, output_folder
 from settlekit.storage.tables import Table
@@ -94,7 +94,7 @@ def refresh_ledger_incremental(
     dates = stored.dates_revised_by(offered)
     filed = materialize(as_filed(books.filed_on(dates).settlements))
     touched = [filed, revisions.settlements_in(table.read(dates))]
-    touched.append(stored.unread_changes(books).transaction_log)
+    touched.append(stored.unread_changes(books, offered).transaction_log)
     if cutoff := table.notes().get("created_before"):
         left_out = may_fall_between("created_at", date.fromisoformat(cutoff))
         touched.append(books.with_changes(left_out).transaction_log)
@@ -124,7 +124,7 @@ def refresh_ledger_for_corrections(
     """
     books, table = Books(spark, source_dir), _ledger_table(spark, output_folder(spark, output_dir))
     created_date = utc_date(parse_logged_instant(F.col("created_at")))
-    is_late = F.datediff(utc_date(change_time()), created_date) > rule.window_days
+    is_late = F.datediff(change_date(), created_date) > rule.window_days
     if not table.exists():
         table.overwrite(_rows_of(books.with_changes(~is_late), rule))
 

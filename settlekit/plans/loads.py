@@ -26,7 +26,7 @@ from settlekit.sources.extracts import added_columns, read_extract
 from settlekit.sources.layouts import TRANSACTIONS
 from settlekit.sources.processors import PARTNER, ProcessorFeed, adapt_feed, as_main_feed
 from settlekit.sources.settlement_files import bind_fields, read_settlement_files
-from settlekit.storage.scratch import interim_storage, materialize, output_folder
+from settlekit.storage.scratch import Store, interim_storage, materialize, output_folder
 from settlekit.storage.tables import Table
 
 log = logging.getLogger(__name__)
@@ -39,11 +39,13 @@ def store_quarantine(faulty: DataFrame, out: str) -> Table:
     return Table(faulty.sparkSession, f"{out}/quarantine").overwrite(faulty.hint("rebalance"))
 
 
-def transactions_between(books: Books, table: str | None, first: date, last: date) -> DataFrame:
+def transactions_between(
+    books: Books, table: str | None, first: date, last: date, store: Store = materialize
+) -> DataFrame:
     """The current transactions created in a range: from a stored `table`, or else the extracts."""
     if table:
         return Table(books.spark, table).read_between(first, last)
-    return books.transactions_created(first, last)
+    return books.transactions_created(first, last, store)
 
 
 def read_feeds(books: Books, feeds: Sequence[ProcessorFeed]) -> tuple[DataFrame, DataFrame]:
@@ -190,14 +192,16 @@ def unify_processor_feeds(
     """Store the settlements of all processors in one table, by processor and reference date."""
     books, out = Books(spark, source_dir), output_folder(spark, output_dir)
     further, rejected = read_feeds(books, feeds)
-    settlements, faulty = as_main_feed(books.settlements).unionByName(further), books.faulty_lines
     table = Table(spark, f"{out}/all_settlements", "processor", "reference_date")
-    side_by_side(
-        spark,
-        lambda: table.overwrite(settlements),
-        lambda: store_quarantine(faulty, out),
-        lambda: Table(spark, f"{out}/feed_quarantine").overwrite(rejected),
-    )
+    with interim_storage(spark) as store:
+        books.parse_lines_once(store)
+        settlements = as_main_feed(books.settlements).unionByName(further)
+        side_by_side(
+            spark,
+            lambda: table.overwrite(settlements),
+            lambda: store_quarantine(books.faulty_lines, out),
+            lambda: Table(spark, f"{out}/feed_quarantine").overwrite(rejected),
+        )
     return table.read()
 
 

@@ -38,6 +38,7 @@ def quality_gate(spark: SparkSession, source_dir: str, output_dir: str | None =
     Verdicts are stored with their reasons, and the raw lines of stopped files are held apart.
     """
     books, out = Books(spark, source_dir), output_folder(spark, output_dir)
+    books.parse_lines_once(materialize)
     settlements = materialize(books.settlements)
     judged = controls.file_verdicts(books.lines, settlements, books.effective_runs)
     verdicts = Table(spark, f"{out}/file_verdicts").overwrite(judged).read()

@@ -1,6 +1,6 @@
 """Reconciliation jobs: one day, a range of days, all processors, and the second pass."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
@@ -39,6 +39,15 @@ from settlekit.storage.tables import Table, TableSet
 TRIAL_WINDOWS = (1, 3, 7, 15, None)
 TRIAL_TOLERANCES = tuple(map(Decimal, ("0.00", "0.01", "0.05", "1.00")))
 
+# Gives the current transactions of a range of creation dates, and maybe others too.
+Transactions = Callable[[date, date], DataFrame]
+
+
+def _transactions(books: Books, table: str | None, for_all_dates: bool = False) -> Transactions:
+    if for_all_dates and not table:
+        return lambda first, last: books.transactions
+    return partial(transactions_between, books, table)
+
 
 def _no_results(books: Books) -> DataFrame:
     """What a job returns when there is no settlement, and so no date to run."""
@@ -46,22 +55,18 @@ def _no_results(books: Books) -> DataFrame:
 
 
 def _daily_results(
-    filed: Books, dates: Sequence[date], rule: MatchRule, transaction_table: str | None
+    filed: Books, dates: Sequence[date], rule: MatchRule, transactions: Transactions
 ) -> DataFrame:
     """The results of ascending dates, from their files and the transactions of their windows."""
     if not dates:
         return _no_results(filed)
-    window = rule.window_start(dates[0]), dates[-1]
-    transactions, settlements = side_by_side(
-        filed.spark,
-        lambda: transactions_between(filed, transaction_table, *window),
-        lambda: filed.settlements,
-    )
-    return matching.daily_results(transactions, settlements, dates, rule, filed.hot_settled_ids)
+    of_windows = partial(transactions, rule.window_start(dates[0]), dates[-1])
+    sides = side_by_side(filed.spark, of_windows, lambda: filed.settlements)
+    return matching.daily_results(*sides, dates, rule, filed.hot_settled_ids)
 
 
 def _run_dates(
-    books: Books, dates: Sequence[date], out: str, rule: MatchRule, transaction_table: str | None
+    books: Books, dates: Sequence[date], out: str, rule: MatchRule, transactions: Transactions
 ) -> DataFrame:
     """Reconcile consecutive dates, replace their stored results and record a run for each."""
     if not dates:
@@ -71,7 +76,7 @@ def _run_dates(
     quarantine = Table(spark, f"{out}/daily_quarantine", "reference_date")
     with RunLog(spark, f"{out}/daily_runs").run(dates) as run:
         filed = books.filed(dates[0], dates[-1])
-        rows = _daily_results(filed, dates, rule, transaction_table)
+        rows = _daily_results(filed, dates, rule, transactions)
         files = file_sizes(filed.raw_lines).withColumn("run_id", F.lit(run.run_id))
         totals, *_ = side_by_side(
             spark,
@@ -104,7 +109,8 @@ def reconcile_day(
     """
     books, out = Books(spark, source_dir, settlement_dir), output_folder(spark, output_dir)
     day = reference_date or books.latest_date
-    return _run_dates(books, [day] if day else [], out, rule, transaction_table)
+    transactions = _transactions(books, transaction_table)
+    return _run_dates(books, [day] if day else [], out, rule, transactions)
 
 
 def reconcile_backfill(
@@ -124,7 +130,8 @@ def reconcile_backfill(
     books = Books(spark, source_dir, settlement_dir)
     first, last = first_date or books.earliest_date, last_date or books.latest_date
     dates = date_range(first, last) if first and last else []
-    stored = _run_dates(books, dates, output_folder(spark, output_dir), rule, transaction_table)
+    transactions = _transactions(books, transaction_table, not (first_date or last_date))
+    stored = _run_dates(books, dates, output_folder(spark, output_dir), rule, transactions)
     return matching.summarize_results(stored)
 
 
@@ -140,7 +147,8 @@ def reconcile_day_open_items(
     day = reference_date or books.latest_date
     if day is None:
         return _no_results(books)
-    results = materialize(_daily_results(books.filed(day, day), [day], rule, transaction_table))
+    transactions = _transactions(books, transaction_table)
+    results = materialize(_daily_results(books.filed(day, day), [day], rule, transactions))
     unreconciled = results.where(has_category(UNRECONCILED_INTERNAL))
     earlier = books.filed(last=day - timedelta(1)).of_ids(unreconciled)
     return matching.without_settled_earlier(results, earlier.valid_lines)
@@ -192,7 +200,8 @@ def gated_daily_runs(
     held = lookup(books.raw_lines, stopped, "file_name", "inner")
     without_stopped = partial(lookup, table=stopped, key="file_name", how="anti")
     accepted = books.restricted({"settlement_rows": without_stopped})
-    rows = _daily_results(accepted, completed, rule, transaction_table)
+    transactions = _transactions(books, transaction_table, not (first_date or last_date))
+    rows = _daily_results(accepted, completed, rule, transactions)
     # There is one run per date, so the calendar bounds what is broadcast.
     run_ids = F.broadcast(runs.select("reference_date", "run_id"))
     side_by_side(
@@ -231,6 +240,7 @@ def reconcile_all_processors(
     further, rejected = read_feeds(books, feeds)
     ids = [rows.select("transaction_id") for rows in (books.line_keys, further)]
     hot_ids = find_hot_keys(union_all(ids), "transaction_id")
+    books.parse_lines_once(materialize)
     main = books.settlements.withColumn("processor", F.lit(MAIN_PROCESSOR))
     settlements = union_all([main, further.withColumnRenamed("source_position", "entry_id")])
     ledger = matching.joint_ledger(books.transactions, settlements, rule, hot_ids)

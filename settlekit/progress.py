@@ -3,9 +3,9 @@
 A load stores its progress in the record that publishes its data, so the two cannot disagree.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date, datetime, timezone
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -19,26 +19,36 @@ from settlekit.operators.settlements import daily_line_totals
 from settlekit.session import side_by_side
 
 
-def change_time() -> Column:
-    """The time of a raw change."""
-    return parse_logged_instant(F.col("_timestamp"))
+def change_date() -> Column:
+    """The date of a raw change."""
+    return utc_date(parse_logged_instant(F.col("_timestamp")))
+
+
+def _differing(before: Mapping[str, object], after: Mapping[str, object]) -> set[date]:
+    return {date.fromisoformat(day) for day, size in after.items() if size != before.get(day)}
 
 
 @dataclass(frozen=True)
 class Progress:
-    """The files and lines of each reference date, and the latest second of each change log."""
+    """The files and lines of each reference date, and the rows of each change log by date."""
 
     files: Mapping[str, list[int]]
-    changes: Mapping[str, int]
+    changes: Mapping[str, Mapping[str, int]]
 
     @classmethod
-    def of(cls, books: Books, logs: Iterable[str]) -> "Progress":
-        """The progress of having read all of these books."""
-        latest = F.unix_seconds(F.max(change_time()))
-        ends = union_all(books.raw(log).agg(F.lit(log), latest).toDF("log", "end") for log in logs)
-        totals = daily_line_totals(books.raw_lines)
-        days, seconds = side_by_side(books.spark, totals.collect, ends.dropna().collect)
-        return cls({str(day): sizes for day, *sizes in days}, dict(seconds))
+    def of(cls, books: Books, logs: Sequence[str]) -> "Progress":
+        """The progress of having read all of these books. It takes one column of each source."""
+        dated = union_all(
+            books.raw(log).select(F.lit(log).alias("log"), change_date().alias("day"))
+            for log in logs
+        )
+        filed, logged = side_by_side(
+            books.spark,
+            daily_line_totals(books.raw_lines).collect,
+            dated.groupBy("log", "day").count().collect,
+        )
+        changes = {log: {str(d): n for name, d, n in logged if name == log and d} for log in logs}
+        return cls({str(day): sizes for day, *sizes in filed}, changes)
 
     @classmethod
     def from_notes(cls, notes: Mapping) -> "Progress":
@@ -48,28 +58,34 @@ class Progress:
         return asdict(self)
 
     def then(self, later: "Progress") -> "Progress":
-        ends = {log: max(end, self.changes.get(log, end)) for log, end in later.changes.items()}
-        return Progress({**self.files, **later.files}, {**self.changes, **ends})
+        return Progress({**self.files, **later.files}, {**self.changes, **later.changes})
+
+    def is_ahead_of(self, other: "Progress") -> bool:
+        """Whether this has read a later date of some source than the other."""
+        pairs = [(self.changes.get(log, {}), days) for log, days in other.changes.items()]
+        pairs.append((self.files, other.files))
+        return any(max(own, default="") > max(others, default="") for own, others in pairs)
 
     def dates_revised_by(self, later: "Progress") -> set[date]:
         """The dates that have gained or changed files: new ones, missed ones and late ones."""
-        revised = (day for day, sizes in later.files.items() if sizes != self.files.get(day))
-        return set(map(date.fromisoformat, revised))
+        return _differing(self.files, later.files)
 
-    def unread_changes(self, books: Books) -> Books:
-        """The books without the changes that were read. A further extract is unread as a whole."""
+    def unread_changes(self, books: Books, offered: "Progress") -> Books:
+        """The books with each change log only from the first date on that has gained rows."""
 
-        def after(end: int, log: DataFrame) -> DataFrame:
-            day = datetime.fromtimestamp(end, timezone.utc).date()
-            recent = log.where(may_fall_between("_timestamp", day))
-            return recent.where(F.unix_seconds(change_time()) > end)
+        def unread(log: str, rows: DataFrame) -> DataFrame:
+            dates = _differing(self.changes.get(log, {}), offered.changes[log])
+            if not dates:
+                return rows.limit(0)
+            recent = rows.where(may_fall_between("_timestamp", min(dates)))
+            return recent.where(change_date() >= min(dates))
 
-        return books.restricted({log: partial(after, end) for log, end in self.changes.items()})
+        return books.restricted({log: partial(unread, log) for log in offered.changes})
 
 
 def arrived_through(books: Books, logs: Iterable[str], day: date, undated: bool) -> Books:
     """The books as they stood at the end of a day, with or without the `undated` files."""
-    is_logged = may_fall_between("_timestamp", None, day) & (utc_date(change_time()) <= day)
+    is_logged = may_fall_between("_timestamp", None, day) & (change_date() <= day)
     is_filed = F.coalesce(file_reference_date("file_name") <= day, F.lit(undated))
     filters = dict.fromkeys(logs, lambda log: log.where(is_logged))
     return books.restricted(filters | {"settlement_rows": lambda lines: lines.where(is_filed)})

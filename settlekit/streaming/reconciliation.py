@@ -43,7 +43,7 @@ from settlekit.streaming.arrivals import process_available
 
 def reconcile_new_files(
     arriving: DataFrame,
-    transactions_between: Callable[[date, date], DataFrame],
+    transactions_between: Callable[[date, date, Store], DataFrame],
     output_dir: str,
     rule: MatchRule = STANDARD_RULE,
     csv_dir: str | None = None,
@@ -68,7 +68,7 @@ def reconcile_new_files(
         received.append(valid_lines(lines), batch_id)
         dates = dates_of(lines, "reference_date") & received.dates()
         first, last = (end(dates, default=date.today()) for end in (min, max))
-        transactions = transactions_between(rule.window_start(first), last)
+        transactions = transactions_between(rule.window_start(first), last, store)
         filed = received.read(dates)
         hot_ids = find_hot_keys(filed, "transaction_id")
         settlements = drop_repeats(colocate(filed, hot_ids))

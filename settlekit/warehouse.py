@@ -305,10 +305,10 @@ def load_warehouse(books: Books, output_dir: str, gate: Gate = Gate(), anew: boo
             with load.stage("check_sources"):
                 _check_sources(books)
                 offered = Progress.of(books, change_logs(books))
-                if loaded.then(offered).changes != offered.changes:
-                    raise SourceError("the warehouse already holds later changes than these")
+                if loaded.is_ahead_of(offered):
+                    raise SourceError("the warehouse already holds later dates than these")
                 filed_dates = {*loaded.dates_revised_by(offered), None}
-                changed, filed = loaded.unread_changes(books), books.filed_on(filed_dates)
+                changed, filed = loaded.unread_changes(books, offered), books.filed_on(filed_dates)
                 require_headers(filed.raw_lines)
                 gate.check(books, changed, filed)
             if anew:

@@ -46,7 +46,7 @@ def test_refresh_catches_up_on_missed_days_late_files_and_corrections(spark, tmp
     stored = write_sources(tmp_path / "a", transactions_batch_1=changes, settlement_rows=lines)
     ledger.reconcile_ledger(spark, stored, out)
 
-    correction = change(3, 12.0, "2025-02-01T12:00:00", op="U", at="2025-03-15T08:00:00")
+    correction = change(3, 12.0, "2025-02-01T12:00:00", op="U", at="2025-02-03T08:00:00")
     lines += [line(1, day="2025-03-15"), line(8, day="2025-03-16"), line(2, day="2025-01-11")]
     changes.append(correction)
     later = write_sources(tmp_path, transactions_batch_1=changes, settlement_rows=lines)

@@ -4,10 +4,11 @@ from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from settlekit import Books, MatchRule, Table, TableSet
 from settlekit.errors import SourceError
-from settlekit.plans import loads, reconciliation
+from settlekit.plans import ledger, loads, reconciliation
 from settlekit.storage.run_log import RunLog
 from tests.builders import HEADER, change, csv_line, line, run, uuid, write_sources, write_text
 from tests.oracle import rows_of
@@ -180,6 +181,30 @@ def test_a_day_reads_only_the_transactions_of_its_window(spark, tmp_path, settin
     assert plan.index("WindowGroupLimit") < plan.index("LeftSemi")
 
 
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [
+        (reconciliation.reconcile_day, {}),
+        (reconciliation.reconcile_day_open_items, {}),
+        (reconciliation.reconcile_backfill, {"first_date": date(2025, 3, 14)}),
+        (ledger.refresh_ledger_incremental, {}),
+    ],
+)
+def test_jobs_by_date_push_their_range_to_the_extracts(
+    spark, cases_dir, settings, monkeypatch, job, options
+):
+    settings({"spark.sql.maxMetadataStringLength": 1_000})
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **named):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **named)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    job(spark, cases_dir, **options)
+    assert any(plan.count("GreaterThanOrEqual(created_at,2025-03-") == 2 for plan in plans)
+
+
 def test_a_gated_rerun_with_a_cut_file_keeps_the_last_good_results(spark, tmp_path, out):
     sources = {
         "transactions_batch_1": [change(1), change(2), change(3)],
