@@ -43,9 +43,7 @@ def _tally(name: str, rows: DataFrame, **counts: Column) -> DataFrame:
 
 def read_warehouse(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
     """The tables of the last good load, by name."""
-    warehouse = Warehouse(spark, output_dir)
-    tables = side_by_side(spark, *[warehouse[name].read for name in SHAPES])
-    return dict(zip(SHAPES, tables, strict=True))
+    return Warehouse(spark, output_dir).read()
 
 
 def build_warehouse(
@@ -63,9 +61,10 @@ def build_warehouse(
     standard STOP rules and a file that contradicts its declared total. Every stage is logged to
     `warehouse_stages`. Returns the rows that were found in each table, by business date.
     """
-    books, out = Books(spark, source_dir, settlement_dir), output_folder(spark, output_dir)
-    load_warehouse(books, out, _gate(strict, extra_rules), anew=True)
-    rows = union_all(_tally(*table) for table in read_warehouse(spark, out).items())
+    books = Books(spark, source_dir, settlement_dir)
+    warehouse = Warehouse(spark, output_folder(spark, output_dir))
+    load_warehouse(warehouse, books, _gate(strict, extra_rules), anew=True)
+    rows = union_all(_tally(*table) for table in warehouse.read().items())
     return rows.groupBy("table_name", "business_date").agg(F.count("*").alias("row_count"))
 
 
@@ -94,17 +93,18 @@ def load_warehouse_day(
     also if the warehouse is already beyond the date. An output without a warehouse first gets that
     of the day before. Returns each table's rows by business date, before and after.
     """
-    books, out = Books(spark, source_dir, settlement_dir), output_folder(spark, output_dir)
+    books = Books(spark, source_dir, settlement_dir)
+    warehouse = Warehouse(spark, output_folder(spark, output_dir))
     day, gate = reference_date or books.latest_date or date.today(), _gate(strict, extra_rules)
     as_of = partial(arrived_through, books, change_logs(books))
-    if not Warehouse(spark, out).exists():
-        load_warehouse(as_of(day - timedelta(1), undated=False), out, gate)
-    before = read_warehouse(spark, out)
-    load_warehouse(as_of(day, undated=True), out, gate)
+    if not warehouse.exists():
+        load_warehouse(warehouse, as_of(day - timedelta(1), undated=False), gate)
+    before = warehouse.read()
+    load_warehouse(warehouse, as_of(day, undated=True), gate)
 
     tallies = [_tally(name, rows, rows_before=F.lit(1)) for name, rows in before.items()] + [
         _tally(name, rows, rows_after=F.lit(1), rows_arrived=_arrived_on(day, rows))
-        for name, rows in read_warehouse(spark, out).items()
+        for name, rows in warehouse.read().items()
     ]
     by_date = union_all(tallies).groupBy("table_name", "business_date")
     counts = by_date.agg(*sums("rows_before", "rows_after", "rows_arrived"))

@@ -112,6 +112,7 @@ class Table(_Published):
     def __init__(self, spark: SparkSession, path: str, *partition_by: str):
         super().__init__(spark, path)
         self.partition_by = partition_by
+        self._last_scan: tuple[tuple, DataFrame] | None = None
 
     def read(self, dates: Iterable[date | None] | None = None) -> DataFrame:
         """The published rows, or those of some dates. Later writes don't affect the result."""
@@ -213,10 +214,15 @@ class Table(_Published):
         self._publish(previous, manifest, folders=folders, schema=schema.jsonValue(), **content)
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        """Folders never change, so those that were just listed are not listed again."""
         if not folders:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._loads)
-        return reader.parquet(*[f"{self._loads}/{name}" for name in folders]).select(*schema.names)
+        wanted, rows = self._last_scan or (None, None)
+        if wanted != (folders, schema):
+            reader = self.spark.read.schema(schema).option("basePath", self._loads)
+            rows = reader.parquet(*[f"{self._loads}/{name}" for name in folders])
+            self._last_scan = (folders, schema), rows
+        return rows.select(*schema.names)
 
 
 class TableSet(_Published):
@@ -229,13 +235,16 @@ class TableSet(_Published):
         super().__init__(spark, path)
         self._opened = super()._newest_record()
         self._tables: dict[str, dict] = dict(self._opened["tables"]) if self._opened else {}
+        self._members: dict[tuple, Table] = {}
 
     def table(self, name: str, *partition_by: str) -> Table:
-        return _Member(self.spark, f"{self.path}/{name}", partition_by, self._tables, name)
+        member = _Member(self.spark, f"{self.path}/{name}", partition_by, self._tables, name)
+        return self._members.setdefault((name, partition_by), member)
 
     def commit(self, notes: Mapping | None = None) -> None:
         manifest = {name: record["files"] for name, record in self._tables.items()}
         self._publish(self._opened, manifest, tables=self._tables, notes=notes)
+        self._opened = super()._newest_record()
 
     def _newest_record(self) -> dict | None:
         return self._opened

@@ -78,11 +78,17 @@ class Warehouse(TableSet):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, f"{output_dir}/warehouse")
+        self.stages = Table(spark, f"{output_dir}/warehouse_stages")
 
     def __getitem__(self, name: str) -> Table:
         day = (SHAPES | MEMORY_SHAPES)[name].date_column
         return self.table(name, *([day] if day else []))
 
+    def read(self) -> dict[str, DataFrame]:
+        """The nine tables for readers, by name."""
+        tables = side_by_side(self.spark, *[self[name].read for name in SHAPES])
+        return dict(zip(SHAPES, tables, strict=True))
+
 
 @dataclass(frozen=True)
 class Gate:
@@ -290,14 +296,15 @@ def _check_sources(books: Books) -> None:
             log.warning("%s adds columns: %s", source, ", ".join(added))
 
 
-def load_warehouse(books: Books, output_dir: str, gate: Gate = Gate(), anew: bool = False) -> None:
+def load_warehouse(
+    warehouse: Warehouse, books: Books, gate: Gate = Gate(), anew: bool = False
+) -> None:
     """Bring the warehouse up to the books, and publish all its tables together.
 
     Unless it is built `anew`, only what the last load had not read is taken in, and only the dates
     that this affects are rewritten. Every stage is logged to `warehouse_stages`.
     """
-    spark, warehouse = books.spark, Warehouse(books.spark, output_dir)
-    anew = anew or not warehouse.exists()
+    spark, anew = books.spark, anew or not warehouse.exists()
     loaded = Progress.from_notes({} if anew else warehouse.notes())
     with interim_storage(spark) as store:
         load = _Load(warehouse, store)
@@ -318,15 +325,16 @@ def load_warehouse(books: Books, output_dir: str, gate: Gate = Gate(), anew: boo
             warehouse.commit(loaded.then(offered).as_notes())
         finally:
             stages = small_frame(spark, load.stages, STAGE_SCHEMA)
-            Table(spark, f"{output_dir}/warehouse_stages").append(stages.coalesce(1))
+            warehouse.stages.append(stages.coalesce(1))
     if quarantined := load.row_counts["quarantine"]:
         log.warning("%d settlement lines were quarantined", quarantined)
 
 
 def published_warehouse(spark: SparkSession, source_dir: str | None, output_dir: str) -> Warehouse:
     """The warehouse in a folder. If there is none, it is first built from the sources."""
-    if not Warehouse(spark, output_dir).exists():
+    warehouse = Warehouse(spark, output_dir)
+    if not warehouse.exists():
         if not source_dir:
             raise SourceError(f"missing source: no warehouse in {output_dir}")
-        load_warehouse(Books(spark, source_dir), output_dir)
-    return Warehouse(spark, output_dir)
+        load_warehouse(warehouse, Books(spark, source_dir))
+    return warehouse
