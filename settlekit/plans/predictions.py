@@ -43,11 +43,9 @@ def discrepancy_risk_model(
         .drop("amount", "is_matched")
     )
 
-    release = Release(spark, f"{out}/risk_model")
-    folder = release.new_folder()
     last_closed = STANDARD_RULE.window_start(score_from - timedelta(1))
-    RiskModel.fit(labelled.where(created <= last_closed)).save(folder)
-    release.publish(folder)
+    with Release(spark, f"{out}/risk_model").replacement(model="") as folder:
+        RiskModel.fit(labelled.where(created <= last_closed)).save(folder)
 
     scored = RiskModel.load(spark, folder).score(labelled.where(created >= score_from))
     has_closed = created + STANDARD_RULE.window_days <= date_literal(books.latest_date)

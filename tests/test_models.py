@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from settlekit import Table
+from settlekit.models.forecast import project_totals
 from settlekit.plans import predictions
 from settlekit.plans.reference_sql import with_terms
 from tests.awkward import awkward_sources
@@ -127,3 +128,21 @@ def test_planted_incidents_rank_first(spark, tmp_path):
 def test_anomaly_scores_are_finite_on_awkward_data(spark, awkward_dir):
     scores = rows_of(predictions.merchant_anomaly_model(spark, awkward_dir), "score")
     assert scores and all(math.isfinite(score) for (score,) in scores)
+
+
+def test_a_quiet_merchant_that_stops_is_scored_on_every_silent_day(spark, tmp_path):
+    busy = [change(day, created=f"2025-03-{day}T09:00:00") for day in range(10, 20)]
+    quiet = change(1, created="2025-03-12T09:00:00", merchant_id="MERCH_2")
+    source = write_sources(tmp_path, transactions_batch_1=[*busy, quiet])
+    days = predictions.merchant_anomaly_model(spark, source).where("merchant_id = 'MERCH_2'")
+    counts = [count for _, count in rows_of(days, "business_date", "transaction_count")]
+    assert counts == [1] + [0] * 7
+
+
+def test_every_day_of_a_long_history_counts_and_one_day_is_enough():
+    start = date(2025, 5, 18)
+    steady = {start - timedelta(age): 100 for age in range(1, 301)}
+    assert project_totals(steady, start, 7) == pytest.approx([100] * 7)
+    old_surge = steady | {start - timedelta(250): 5_000}
+    assert project_totals(old_surge, start, 7) != pytest.approx([100] * 7)
+    assert project_totals({start - timedelta(1): 10}, start, 2) == pytest.approx([10, 10])
