@@ -15,6 +15,7 @@ from settlekit.session import temporary_settings
 from settlekit.storage.scratch import ship_library
 
 BATCH_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Sequence]
 
@@ -25,10 +26,22 @@ def slices(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[pa.Reco
         sizes = pc.binary_length(batch[sized_by]).fill_null(0).to_numpy()
         for start, stop in itertools.pairwise(run_bounds(bounds_of(sizes)[:-1] // BATCH_BYTES)):
             yield batch.slice(start, stop - start)
+    # The worker lives on after its task, and should not keep what it no longer uses.
+    pa.default_memory_pool().release_unused()
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library and, unless the session says otherwise, have Spark send small batches.
+
+    Spark's default is sized for short rows; each task holds several copies of a batch off the heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def _arrow_schema(rows: DataFrame, schema: str) -> pa.Schema:
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 

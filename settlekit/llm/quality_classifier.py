@@ -5,6 +5,9 @@ the log ratio of their counts in the two classes, which Spark takes over all lab
 The hinge loss is minimized on a bounded sample by dual coordinate descent (Hsieh et al., 2008).
 """
 
+import functools
+import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,16 +16,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.llm.arrays import bounds_of, from_binary, row_sums, to_binary
-from settlekit.llm.batches import Columns, map_batches, map_partitions, short_lived_shuffles, slices
+from settlekit.llm.arrays import row_sums, to_binary
+from settlekit.llm.batches import (
+    Columns,
+    map_batches,
+    map_partitions,
+    prepare_workers,
+    short_lived_shuffles,
+    slices,
+)
 from settlekit.llm.text_features import LEXICAL_SLOTS, SLOTS, indicators
-from settlekit.storage.scratch import ship_library
+from settlekit.operators.frames import union_all
+from settlekit.storage.scratch import interim_storage
 
 # Up to this many labels are broadcast, which spares the texts a shuffle.
 BROADCAST_LABELS = 1_000_000
 
 # Beside its slots, each class tallies its documents and their indicators.
 DOCUMENTS, ENTRIES = SLOTS, SLOTS + 1
+COUNTS = (2, SLOTS + 2)
 
 
 @dataclass(frozen=True)
@@ -59,14 +71,15 @@ class QualityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         slots, bounds = indicators(texts)
-        return _sigmoid(row_sums(self.weights[slots] * _scales(slots, bounds), bounds) + self.bias)
+        terms = np.multiply(self.weights[slots], _scales(slots, bounds), dtype=np.float64)
+        return _sigmoid(row_sums(terms, bounds) + self.bias)
 
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The chance, from 0 to 1, that a text is good. It depends on the whole text and no more.
 
         So equal texts tie, and a null text scores like an empty one, as a text of no words.
         """
-        ship_library(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")
@@ -84,12 +97,11 @@ def _labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(labels) if is_small else labels, "doc_id")
 
 
-def _class_counts(labelled: DataFrame) -> np.ndarray:
-    """Per class, the number of documents that set each slot. Only those totals are collected."""
-    shape = (2, SLOTS + 2)
+def _class_counts(labelled: DataFrame) -> DataFrame:
+    """How many documents of each class set each slot, as the number `n` in a `cell` of `COUNTS`."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(shape, np.int64)
+        counts = np.zeros(COUNTS, np.int64)
         for batch in batches:
             for label, own in enumerate(counts):
                 slots, bounds = indicators(batch["text"].filter(batch["label"].to_numpy() == label))
@@ -98,10 +110,14 @@ def _class_counts(labelled: DataFrame) -> np.ndarray:
         yield {"cell": np.flatnonzero(counts), "n": counts[counts > 0]}
 
     tallies = map_partitions(labelled.select("text", "label"), tally, "cell int, n long")
-    totals = tallies.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(shape, np.int64)
-    counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-    return counts
+    return tallies.groupBy("cell").agg(F.sum("n").alias("n"))
+
+
+def _class_totals(counts: DataFrame) -> tuple[int, int, int]:
+    """The numbers of bad documents, of good ones, and of the indicators that they all set."""
+    width = COUNTS[1]
+    totals = Counter(dict(counts.where(F.col("cell") % width >= SLOTS).collect()))
+    return totals[DOCUMENTS], totals[width + DOCUMENTS], totals[ENTRIES] + totals[width + ENTRIES]
 
 
 def log_count_ratios(counts: np.ndarray, class_sizes: np.ndarray, min_documents: int) -> np.ndarray:
@@ -146,7 +162,7 @@ def _calibration(margins: np.ndarray, is_good: np.ndarray) -> np.ndarray:
     return fitted
 
 
-def _sample(documents: DataFrame, labels: DataFrame, share: float, max_rows: int) -> pa.Table:
+def _sample(documents: DataFrame, labels: DataFrame, share: float, max_rows: int) -> DataFrame:
     """The indicators of a share of the labelled documents, drawn and ordered by hashes."""
 
     def describe(batch: pa.RecordBatch) -> Columns:
@@ -156,7 +172,33 @@ def _sample(documents: DataFrame, labels: DataFrame, share: float, max_rows: int
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
     drawn = _labelled(documents, labels.withColumn("draw", draw).where(F.col("draw") < share))
     described = map_batches(drawn, describe, "draw double, label int, slots binary")
-    return described.orderBy("draw", "slots").limit(max_rows).toArrow()
+    return described.orderBy("draw", "slots").limit(max_rows)
+
+
+def _sparse_row(packed_slots: pa.Scalar, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of one text's features that are not zero."""
+    slots = np.frombuffer(packed_slots.as_py(), np.int32)
+    values = (ratios[slots] * _scales(slots, np.array([0, len(slots)]))).astype(np.float32)
+    return slots[values != 0], values[values != 0]
+
+
+def _fit(training: Training, evidence: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The model's weights and bias, from the rows of the class counts and those of the sample."""
+    counts, sampled = np.zeros(COUNTS, np.int64), []
+    for batch in evidence:
+        counted = batch.filter(batch["cell"].is_valid())
+        counts.flat[counted["cell"].to_numpy()] = counted["n"].to_numpy()
+        sampled.append(batch.filter(batch["cell"].is_null()))
+    ratios = log_count_ratios(counts[:, :SLOTS], counts[:, DOCUMENTS], training.min_documents)
+    sample = pa.Table.from_batches(sampled).sort_by("draw")
+    rows = [_sparse_row(slots, ratios) for slots in sample["slots"]]
+
+    is_good = sample["label"].to_numpy() == 1
+    weights, bias = dual_coordinate_descent(rows, np.where(is_good, 1.0, -1.0), SLOTS, training)
+    margins = np.array([weights[places] @ values + bias for places, values in rows])
+    slope, intercept = _calibration(margins, is_good)
+    folded = (slope * weights * ratios).astype(np.float32)
+    yield {"weights": [folded.tobytes()], "bias": [slope * bias + intercept]}
 
 
 def fit_quality_model(
@@ -170,24 +212,16 @@ def fit_quality_model(
     """
     labels = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     labels = labels.agg(F.min("quality").cast("int").alias("label"))
-    with short_lived_shuffles(documents.sparkSession):
-        counts = _class_counts(_labelled(documents, labels))
-    bad, good = class_sizes = counts[:, DOCUMENTS]
-    if not (bad and good):
-        return QualityModel(np.zeros(SLOTS), float(np.log((good + 1) / (bad + 1))))
-    ratios = log_count_ratios(counts[:, :SLOTS], class_sizes, training.min_documents)
-
-    entries = counts[:, ENTRIES].sum()
-    share = min(training.max_rows / (bad + good), training.max_indicators / entries)
-    sample = _sample(documents, labels, float(share), training.max_rows)
-    slots, bounds = from_binary(sample["slots"].combine_chunks(), np.int32)
-    values = ratios.astype(np.float32)[slots] * _scales(slots, bounds)
-    cuts = bounds_of(row_sums(values != 0, bounds))[1:]
-    parts = (np.split(column[values != 0], cuts)[:-1] for column in (slots, values))
-    rows = list(zip(*parts, strict=True))
-
-    is_good = sample["label"].to_numpy() == 1
-    weights, bias = dual_coordinate_descent(rows, np.where(is_good, 1.0, -1.0), SLOTS, training)
-    margins = np.array([weights[places] @ values + bias for places, values in rows])
-    slope, intercept = _calibration(margins, is_good)
-    return QualityModel(slope * weights * ratios, float(slope * bias + intercept))
+    spark = documents.sparkSession
+    with short_lived_shuffles(spark), interim_storage(spark) as store:
+        counts = store(_class_counts(_labelled(documents, labels)))
+        bad, good, entries = _class_totals(counts)
+        if not (bad and good):
+            return QualityModel(np.zeros(SLOTS, np.float32), math.log((good + 1) / (bad + 1)))
+
+        share = min(training.max_rows / (bad + good), training.max_indicators / entries)
+        # The slots bound the counts and `training` bounds the sample, so one task can take both.
+        evidence = union_all([counts, _sample(documents, labels, share, training.max_rows)])
+        fit, schema = functools.partial(_fit, training), "weights binary, bias double"
+        (model,) = map_partitions(evidence.repartition(1), fit, schema, sized_by=None).collect()
+    return QualityModel(np.frombuffer(model.weights, np.float32), model.bias)
