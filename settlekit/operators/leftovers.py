@@ -33,11 +33,12 @@ from settlekit.storage.scratch import Store, interim_storage, materialize
 
 MAX_LAG_SECONDS = 7 * DAY
 
-# Tasks over which the candidate pairs of a very common amount are spread.
-HOT_AMOUNT_SALTS = 32
+# About so many transactions meet about so many settlements under one join key, at most.
+TILE_SIDE = 1_000
 
 ACCOUNT = ("merchant_id", "currency")
 PRICE = (*ACCOUNT, "cents")
+SLOT = (*ACCOUNT, "met_cents", "period")
 STRETCH = (*ACCOUNT, "chain", "pauses")
 PAIR_SCHEMA = (
     "internal_id string, processor_id string, merchant_id string, currency string,"
@@ -81,32 +82,49 @@ def _describe(pairs: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(items: DataFrame) -> DataFrame:
+def _tiled(meeting: DataFrame, side_rows: int) -> DataFrame:
+    """Deal both sides of each `slot` into parts, and repeat a row for each part of the other side.
+
+    Slots that lack a side are left out.
+    """
+    sides = {"internal_part": F.col("is_internal"), "processor_part": ~F.col("is_internal")}
+    counts = meeting.groupBy("slot").agg(
+        *[F.ceil(F.count_if(is_on) / side_rows).alias(part) for part, is_on in sides.items()]
+    )
+    tiled = lookup(meeting, counts.where(F.least(*sides) > 0), "slot", "inner")
+    for part, is_on in sides.items():
+        own, every = F.array(F.pmod(F.xxhash64("id"), part)), F.sequence(F.lit(0), F.col(part) - 1)
+        tiled = tiled.withColumn(part, F.explode(F.when(is_on, own).otherwise(every)))
+    return tiled
+
+
+def candidate_pairs(items: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     """Every candidate pair of leftovers, ranked for its settlement.
 
     Amount and time are part of the join key, so a settlement meets only the transactions of three
-    amounts in two weeks, and the work follows the size of the answer. An amount that is very
-    common at a merchant is salted as well.
+    amounts in two weeks, and the work follows the size of the answer. The pairs of a common amount
+    are spread over as many tiles as they fill, so no join key's share grows with the data.
     """
-    salts = F.when(find_hot_keys(items, *PRICE).is_hot(), HOT_AMOUNT_SALTS).otherwise(1)
     cents, period = F.col("cents"), F.floor(F.col("at") / MAX_LAG_SECONDS)
-    keys = [*PRICE, "period", "salt"]
-    internal = (
-        items.where("is_internal")
-        .withColumns({"period": period, "salt": F.pmod(F.hash("id"), salts)})
-        .select(*keys, *prefixed("internal", "id", "cents", "at"))
-    )
-    processor = (
-        items.where(~F.col("is_internal"))
-        .select("*", *prefixed("processor", "cents"))
-        .withColumn("cents", F.explode(F.sequence(cents - 1, cents + 1)))
-        .withColumn("period", F.explode(F.array(period - 1, period)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        .select(*keys, "processor_cents", *prefixed("processor", "id", "at"))
+    is_internal = F.col("is_internal")
+    amounts = F.when(is_internal, F.array(cents)).otherwise(F.sequence(cents - 1, cents + 1))
+    periods = F.when(is_internal, F.array(period)).otherwise(F.array(period - 1, period))
+    meeting = (
+        items.withColumn("met_cents", F.explode(amounts))
+        .withColumn("period", F.explode(periods))
+        .withColumn("slot", F.xxhash64(*SLOT))
     )
+    keys = [*SLOT, "internal_part", "processor_part"]
     lag = F.col("processor_at") - F.col("internal_at")
-    close = processor.join(internal, keys).where(lag.between(0, MAX_LAG_SECONDS))
-    pairs = materialize(_describe(close.withColumn("lag_seconds", lag)))
+    with interim_storage(items.sparkSession) as store:
+        tiled = store(_tiled(meeting, tile_side))
+        internal, processor = (
+            tiled.where(is_on).select(*keys, *prefixed(side, "id", "cents", "at"))
+            for side, is_on in (("internal", is_internal), ("processor", ~is_internal))
+        )
+        # A broadcast would leave all pairs to the few tasks that read the other side.
+        met = processor.join(internal.hint("merge"), keys).withColumn("lag_seconds", lag)
+        pairs = materialize(_describe(met.where(lag.between(0, MAX_LAG_SECONDS))))
 
     def rank(settlements: Groups, rows: DataFrame) -> DataFrame:
         order = ["difference", "lag_seconds", "internal_id"]

@@ -77,6 +77,6 @@ def test_a_long_chain_in_which_every_pair_competes_with_the_next(spark):
 def test_one_price_with_most_of_the_leftovers(spark):
     items = [(*item[:2], "A", "BRL", 990 + (item[4] == 5), item[5]) for item in crowded(3, 200)]
     assert matched(spark, items) == best_first(items)
-    candidates = candidate_pairs(small_frame(spark, items, SCHEMA))
+    candidates = candidate_pairs(small_frame(spark, items, SCHEMA), tile_side=7)
     listed = rows_of(candidates, "internal_id", "processor_id")
     assert listed == sorted(pair[2:] for pair in all_pairs(items))
