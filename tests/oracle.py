@@ -19,7 +19,7 @@ def connect(source_dir: Path | str):
     """A connection with a view for each source of the folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for source in SOURCES:
+    for source in (*SOURCES, "documents"):
         path = Path(source_dir, f"{source}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
