@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlekit.llm.arrays import bounds_of, from_binary, from_lists, to_binary, to_lists
@@ -51,10 +51,22 @@ def _sums_by(rows: DataFrame, index: str, value: str, size: int) -> np.ndarray:
     return sums
 
 
+def _place() -> Column:
+    """A text that sorts rows by `doc_id`, nulls first, and then by a hash of their `ids`.
+
+    No two rows share it, so a shard can end in the midst of the rows of one id.
+    """
+    unsigned_id = F.col("doc_id").bitwiseXOR(-(1 << 63))
+    parts = (unsigned_id, F.xxhash64("ids"), F.monotonically_increasing_id())
+    return F.concat(*[F.coalesce(F.lpad(F.hex(part), 16, "0"), F.lit("-")) for part in parts])
+
+
 def _shard_limits(tokenized: DataFrame, shards: int) -> np.ndarray:
-    """The greatest `doc_id` of each shard but the last. They only have to be about even."""
-    shares = [shard / shards for shard in range(1, shards + 1)]
-    return np.unique(tokenized.approxQuantile("doc_id", shares, 0.05 / shards)[:-1])
+    """The greatest `place` of each shard but the last. One row for each shard is collected."""
+    ranges = tokenized.select("place").repartitionByRange(shards, "place")
+    numbered = ranges.withColumn("shard", F.spark_partition_id())
+    limits = numbered.groupBy("shard").agg(F.max("place").alias("place")).toArrow()
+    return np.sort(limits["place"].to_numpy())[:-1]
 
 
 def write_token_files(
@@ -68,8 +80,8 @@ def write_token_files(
     """Tokenize every document, fit a code to the counts of all ids, and write a new `folder`.
 
     A null or empty text is stored as its end id. A long one is stored whole, in many blocks.
-    Every row is stored: null ids come first, and rows of one id are ordered by their coded bits.
-    Other columns are ignored, and no rows give a folder that reads back as none.
+    Every row is stored: null ids come first, and rows of one id, however many, are ordered by a
+    hash of their tokens. Other columns are ignored, and no rows give a folder that reads as none.
     """
     spark, id_count = documents.sparkSession, tokenization.id_count()
     id_type = np.min_scalar_type(id_count - 1)
@@ -78,7 +90,8 @@ def write_token_files(
         return {"doc_id": doc_ids, "ids": to_binary(ids.astype(id_type), bounds)}
 
     with short_lived_shuffles(spark), interim_storage(spark) as store:
-        tokenized = store(tokenization.map_ids(documents, narrow, "doc_id long, ids binary"))
+        narrowed = tokenization.map_ids(documents, narrow, "doc_id long, ids binary")
+        tokenized = store(narrowed.withColumn("place", _place()))
         counts = _id_counts(tokenized, id_type, id_count)
         code = HuffmanCode(limited_code_lengths(counts, max_code_bits), block_ids)
         shards = max(math.ceil(counts.sum() / shard_ids), shuffle_partitions(documents))
@@ -87,21 +100,22 @@ def write_token_files(
         def encode(batch: pa.RecordBatch) -> Columns:
             ids, bounds = from_binary(batch["ids"], id_type)
             coded, checkpoints = code.encode(ids, bounds)
-            doc_ids = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
             return {
-                "shard": np.searchsorted(limits, doc_ids),
+                "shard": np.searchsorted(limits, batch["place"].to_numpy(zero_copy_only=False)),
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(bounds),
                 "checkpoints": to_lists(*checkpoints),
                 "bits": to_binary(*coded),
+                "place": batch["place"],
             }
 
-        in_order = Window.partitionBy("shard").orderBy("doc_id", "bits")
+        in_order = Window.partitionBy("shard").orderBy("doc_id", "place")
         so_far = F.sum("n_tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
         (
-            map_batches(tokenized, encode, CODED, sized_by="ids")
+            map_batches(tokenized, encode, f"{CODED}, place string", sized_by="ids")
             .repartitionById(len(limits) + 1, "shard")
             .withColumn("start_in_shard", so_far - F.col("n_tokens"))
+            .drop("place")
             .write.parquet(f"{folder}/shards", compression="none")
         )
 

@@ -94,6 +94,21 @@ def test_files_hold_every_document_in_order_and_read_back_exactly(spark, out):
     assert shards["bits"].nbytes < sum(row.n_tokens for row in found)
 
 
+@pytest.mark.parametrize("common_id", [None, 0])
+def test_one_row_that_makes_up_half_the_corpus_is_spread_over_shards(spark, out, common_id):
+    extremes = [-(1 << 63), -(1 << 63) + 1, (1 << 63) - 2, (1 << 63) - 1]
+    doc_ids = [common_id] * 1_000 + [*range(-500, 500), *extremes]
+    corpus = documents(spark, [(doc_id, "the same words") for doc_id in doc_ids])
+    write_token_files(corpus, out, Tokenization(tokenizer_path("word_bpe_49k.json"), 2))
+
+    shards = [pq.read_table(file) for file in sorted(Path(out).glob("shards/*.parquet"))]
+    assert max(map(len, shards)) < len(doc_ids) / 4
+    in_order = sorted(doc_ids, key=lambda doc_id: (doc_id is not None, doc_id))
+    assert pa.concat_tables(shards)["doc_id"].to_pylist() == in_order
+    found = read_token_files(spark, out).orderBy("start").collect()
+    assert [(row.start / row.n_tokens, row.doc_id) for row in found] == list(enumerate(in_order))
+
+
 def test_no_documents_read_back_as_none(spark, out):
     tokenization = Tokenization(tokenizer_path("word_bpe_49k.json"), 2)
     write_token_files(documents(spark, []), out, tokenization)
