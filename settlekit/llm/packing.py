@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlekit.llm.arrays import bounds_of, owners, ranges, to_binary
@@ -19,6 +19,7 @@ from settlekit.llm.batches import Columns, shuffle_partitions
 from settlekit.llm.packing_plan import Configuration, plan_sequences
 from settlekit.llm.tokenizing import Tokenization
 from settlekit.operators.frames import small_frame
+from settlekit.operators.skew import find_hot_keys
 from settlekit.storage.scratch import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -74,6 +75,13 @@ def _places(plan: Counter[Configuration]) -> Iterator[tuple[int, ...]]:
         sequence += count
 
 
+def _draw(stored: DataFrame) -> Column:
+    """A hash of a piece's id and number and, where very many share those, of its row in its file."""
+    is_hot = find_hot_keys(stored, "doc_id", "piece").is_hot()
+    salt = F.when(is_hot, stored.metadataColumn("_metadata")["row_index"])
+    return F.xxhash64("doc_id", "piece", salt)
+
+
 def _ranked(pieces: DataFrame, demand: np.ndarray) -> DataFrame:
     """Number the pieces of each length from 0, in lanes so that a common length is spread out.
 
@@ -82,7 +90,7 @@ def _ranked(pieces: DataFrame, demand: np.ndarray) -> DataFrame:
     """
     lane_size = max(math.ceil(demand.sum() / (4 * shuffle_partitions(pieces))), 1)
     lane_counts = F.lit(np.maximum(-(-demand // lane_size), 1))
-    lane = F.pmod(F.xxhash64("doc_id", "piece"), lane_counts[F.col("length").cast("int")])
+    lane = F.pmod(_draw(pieces), lane_counts[F.col("length").cast("int")])
     laned = pieces.select(F.struct("*").alias("whole"), "length", lane.alias("lane"))
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")

@@ -9,10 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from settlekit.llm import packing
 from settlekit.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from settlekit.llm.packing_plan import add_by_best_fit, best_configurations, plan_sequences
 from settlekit.llm.tokenizing import Tokenization, tokenizer_path
 from settlekit.operators.frames import small_frame
+from settlekit.storage.scratch import materialize
 from tests.llm.corpus import as_sorted, documents, odd_rows, prose, with_clashing_columns
 
 
@@ -69,6 +71,17 @@ def test_sequences_hold_all_ids_of_all_documents_without_gaps(spark):
     assert len(sequences) <= math.ceil(sum(row.length for row in found) / capacity) + 4
 
 
+@pytest.mark.usefixtures("eager_for_hot_keys")
+def test_a_piece_that_is_repeated_throughout_is_spread_over_lanes(spark):
+    rows = [(None, 0, 4, "extra")] * 2_000
+    pieces = small_frame(spark, rows, "doc_id long, piece int, length long, _metadata string")
+    places = pack_pieces(pieces, 8).select("sequence_id", "offset").collect()
+    assert sorted(places) == list(itertools.product(range(1_000), (0, 4)))
+
+    ranked = packing._ranked(materialize(pieces), np.bincount([4] * len(rows)))
+    assert max(row["count"] for row in ranked.groupBy("lane").count().collect()) < len(rows) / 8
+
+
 def test_no_pieces_and_pieces_that_cannot_fit(spark):
     schema = "doc_id long, piece int, length long"
     assert pack_pieces(small_frame(spark, [], schema), 8).count() == 0
