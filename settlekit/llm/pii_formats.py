@@ -3,7 +3,7 @@
 import re
 import string
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,13 +17,14 @@ class Format:
     """A format whose digits and ASCII letters are each replaced by one of their own kind.
 
     Whatever `kept_start` and `kept_end` match stays as it is. Formats of one `name` share a
-    permutation.
+    permutation. A format uses the first `letters` of the alphabet: six if it is hexadecimal.
     """
 
     name: str
     pattern: str
     kept_start: str = ""
     kept_end: str = ""
+    letters: int = 26
 
     def is_valid(self, value: Column) -> Column:
         """Any check that the pattern cannot make."""
@@ -31,7 +32,7 @@ class Format:
 
     def read(self, value: Column) -> Column:
         def as_digit(character: Column) -> Column:
-            alphabet = _alphabet(character)
+            alphabet = self._alphabet(character)
             return digit(F.position(character, alphabet) - 1, F.length(alphabet))
 
         return F.transform(_all(self._part(value, 2), "[0-9A-Za-z]"), as_digit)
@@ -42,7 +43,7 @@ class Format:
         characters = F.zip_with(
             _all(middle, "[0-9A-Za-z]"),
             digits,
-            lambda old, new: F.substring(_alphabet(old), (new["value"] + 1).cast("int"), 1),
+            lambda old, new: F.substring(self._alphabet(old), (new["value"] + 1).cast("int"), 1),
         )
         middle = interleave(F.split(middle, "[0-9A-Za-z]"), characters)
         return F.concat(self._part(value, 1), middle, self._part(value, 3))
@@ -51,6 +52,13 @@ class Format:
         three_parts = rf"(?s)\A({self.kept_start})(.*?)({self.kept_end})\z"
         return F.regexp_extract(value, three_parts, number)
 
+    def _alphabet(self, character: Column) -> Column:
+        return (
+            F.when(character <= "9", string.digits)
+            .when(character <= "Z", string.ascii_uppercase[: self.letters])
+            .otherwise(string.ascii_lowercase[: self.letters])
+        )
+
 
 def interleave(gaps: Column, values: Column) -> Column:
     """Undo a split, with `values` in the places of its separators."""
@@ -61,14 +69,6 @@ def _all(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def _alphabet(character: Column) -> Column:
-    return (
-        F.when(character <= "9", string.digits)
-        .when(character <= "Z", string.ascii_uppercase)
-        .otherwise(string.ascii_lowercase)
-    )
-
-
 class CardNumber(Format):
     """Valid under the Luhn check, and given a new check digit."""
 
@@ -214,6 +214,50 @@ class CalendarDate(Format):
         return F.concat_ws("-", *fields).try_cast("date")
 
 
+class DayFirstDate(Format):
+    """A date as `dd/MM/yyyy` from the 13th on, which cannot be read with the month first.
+
+    It stays among such dates, or its pseudonym could equal that of a date with the month first.
+    A leap day stays a leap day.
+    """
+
+    COMMON_YEAR = [date(2001, 1, 1) + timedelta(days) for days in range(365)]
+    DAYS = " ".join(f"{day:%d/%m}" for day in COMMON_YEAR if day.day > 12)
+    LEAP_DAY = "29/02"
+
+    def is_valid(self, value: Column) -> Column:
+        return F.concat_ws("-", F.reverse(F.split(value, "/"))).try_cast("date").isNotNull()
+
+    def read(self, value: Column) -> Column:
+        year, days = F.substring(value, 7, 4).cast("int"), F.split(F.lit(self.DAYS), " ")
+        day = digit(F.array_position(days, F.substring(value, 1, 5)) - 1, F.size(days))
+        leap_year = F.when(value.startswith(self.LEAP_DAY), F.array(digit((year - 1904) / 4, 49)))
+        return leap_year.otherwise(F.array(digit(year - 1900, 200), day))
+
+    def write(self, value: Column, digits: Column) -> Column:
+        year = digits[0]["value"]
+        day = F.get(F.split(F.lit(self.DAYS), " "), F.get(digits, 1)["value"].cast("int"))
+        leap_day = F.concat_ws("/", F.lit(self.LEAP_DAY), 1904 + 4 * year)
+        other_day = F.concat_ws("/", day, 1900 + year)
+        return F.when(value.startswith(self.LEAP_DAY), leap_day).otherwise(other_day)
+
+
+# Countries whose IBAN ends with a full group of four, by its groups after the check digits. Only
+# the country tells such an account from a number or word that follows it.
+_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_FULL_GROUPS = "|".join(
+    rf"(?<=(?:{countries})\d\d)(?: [A-Z0-9]{{4}}){{{groups}}}"
+    for groups, countries in _IBAN_GROUPS.items()
+)
+_HEX = "[0-9A-Fa-f]"
+_HEXTET = f"(?::{_HEX}{{1,4}})"
+_HAS_DIGIT = r"(?=[A-Fa-f:]{0,38}\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)(?: ?= ?["']?|["']?: ?["'])"""
 
@@ -228,13 +272,16 @@ FORMATS = (
     Format("access_key", r"A[KS]IA[A-Z0-9]{16}", kept_start=".{4}"),
     BankAccount(
         "bank_account",
-        r"[A-Z]{2}(?!00|01|99)\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)",
+        rf"[A-Z]{{2}}(?!00|01|99)\d\d(?:{_FULL_GROUPS}"
+        r"|[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)",
         kept_start=".{4}",
     ),
     CardNumber(
         "card",
-        r"\d{16}|[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
-        kept_start=r"\d",
+        # A year before a card is not its first group, and no pseudonym comes to begin like one.
+        r"\d{16}|(?!20\d\d \d{4}(?:[ -]\d{4}){3})"
+        r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+        kept_start=r"2?\d",
         kept_end=r"\d",
     ),
     SocialSecurityNumber("social_security", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"),
@@ -247,7 +294,16 @@ FORMATS = (
     ),
     Format("phone", r"\+[2-9](?:[ ()-]{0,2}\d){7,14}", kept_start=r"\+\d\d?"),
     InternetAddress("ip_address", rf"{_OCTET}(?:\.{_OCTET}){{3}}"),
+    Format(
+        "ipv6_address",
+        rf"{_HAS_DIGIT}(?i:[23]{_HEX}{{3}}|f[cd]{_HEX}{{2}}|fe80)"
+        rf"(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})",
+        kept_start=".{4}",
+        letters=6,
+    ),
+    Format("mac_address", rf"{_HAS_DIGIT}{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}", letters=6),
     CalendarDate.written_as("yyyy-MM-dd"),
     CalendarDate.written_as("dd.MM.yyyy"),
+    DayFirstDate("day_first_date", r"(?:1[3-9]|2\d|3[01])/\d\d/(?:19|20)\d\d"),
     CalendarDate.written_as("MM/dd/yyyy"),
 )
