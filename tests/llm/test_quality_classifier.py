@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from settlekit.llm import quality_classifier
 from settlekit.llm.quality_classifier import (
     Training,
     dual_coordinate_descent,
@@ -56,3 +57,15 @@ def test_unseen_documents_are_judged_rightly_and_odd_ones_get_a_score(spark, tra
 def test_without_both_classes_every_text_gets_the_prior(spark, rows, expected):
     model = fit_quality_model(documents(spark, rows), small_frame(spark, [(1, 1), (2, 1)], LABELS))
     assert model.probabilities(pa.array(["any text", None])) == pytest.approx(expected)
+
+
+def test_labels_too_many_to_broadcast_give_the_same_model(spark, settings, monkeypatch):
+    rng = random.Random(0)
+    corpus = documents(spark, [(n, (prose if n % 4 else junk)(rng, 80)) for n in range(200)])
+    labels = small_frame(spark, [(n, min(n % 4, 1)) for n in range(200)], LABELS)
+    broadcast = fit_quality_model(corpus, labels)
+
+    monkeypatch.setattr(quality_classifier, "BROADCAST_LABELS", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    joined = fit_quality_model(corpus, labels)
+    assert joined.bias == broadcast.bias and np.array_equal(joined.weights, broadcast.weights)
