@@ -13,7 +13,7 @@ from settlekit.operators.calendars import shift_month
 from settlekit.operators.matching import with_match_flag
 from settlekit.operators.skew import find_hot_keys
 from settlekit.reports import estimates, finance, merchants
-from settlekit.sources.processors import PARTNER, adapt_feed, partner_fees
+from settlekit.sources.processors import MAIN_PROCESSOR, PARTNER, adapt_feed, partner_fees
 from settlekit.storage.scratch import output_folder
 from settlekit.storage.tables import Table
 from settlekit.warehouse import published_warehouse
@@ -128,3 +128,22 @@ def partner_fee_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     entries = Books(spark, source_dir).raw(PARTNER.source_name)
     settlements, _ = adapt_feed(entries, PARTNER)
     return finance.fee_summary(settlements, partner_fees(entries))
+
+
+def processor_receipts(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the money due from each processor per day and currency, to hold against the bank's.
+
+    The main processor's rows tie out to `daily_volume`, and the second's to `partner_fee_summary`.
+    """
+    books = Books(spark, source_dir)
+    entries = books.raw(PARTNER.source_name)
+    settlements, _ = adapt_feed(entries, PARTNER)
+    receipts = finance.processor_receipts(
+        books.volume_lines.withColumn("processor", F.lit(MAIN_PROCESSOR)),
+        settlements,
+        partner_fees(entries).withColumn("processor", F.lit(PARTNER.processor)),
+    )
+    table = Table(spark, f"{output_folder(spark, output_dir)}/processor_receipts")
+    return table.overwrite(receipts).read()

@@ -11,13 +11,7 @@ FROM (
     FROM (
         SELECT entry_id, merchant_id, amount, currency, settled_at, status FROM partner_lines
         UNION
-        SELECT entry_id, upper(nullif(trim(seller_code, ' '), '')),
-               (abs(amount_minor::HUGEINT) * 0.01)::DECIMAL(18, 2),
-               CASE currency_number WHEN 986 THEN 'BRL' WHEN 840 THEN 'USD' ELSE 'EUR' END,
-               make_timestamp(epoch_us(event_time)), 'FEE'
-        FROM partner_settlements
-        WHERE event_kind = 'FEE' AND abs(amount_minor::HUGEINT) < 1000000000000000000
-          AND currency_number IN (986, 840, 978) AND event_time IS NOT NULL
+        SELECT entry_id, merchant_id, amount, currency, charged_at, 'FEE' FROM partner_fees
     )
     GROUP BY ALL
 )

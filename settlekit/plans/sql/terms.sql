@@ -124,6 +124,15 @@ volume_lines AS (
                                                   settled_at, processor_reference, status
                                      ORDER BY reference_date) = 1)
 ),
+partner_fees AS (
+    SELECT DISTINCT entry_id, upper(nullif(trim(seller_code, ' '), '')) AS merchant_id,
+           (abs(amount_minor::HUGEINT) * 0.01)::DECIMAL(18, 2) AS amount,
+           CASE currency_number WHEN 986 THEN 'BRL' WHEN 840 THEN 'USD' ELSE 'EUR' END AS currency,
+           make_timestamp(epoch_us(event_time)) AS charged_at
+    FROM partner_settlements
+    WHERE event_kind = 'FEE' AND abs(amount_minor::HUGEINT) < 1000000000000000000
+      AND currency_number IN (986, 840, 978) AND event_time IS NOT NULL
+),
 partner_lines AS (
     SELECT DISTINCT entry_id,
            regexp_replace(lower(payment_uuid), '(.{8})(.{4})(.{4})(.{4})', '\1-\2-\3-\4-') AS transaction_id,

@@ -274,3 +274,34 @@ def fee_summary(settlements: DataFrame, fees: DataFrame) -> DataFrame:
             ratio(charged, settled).alias("fee_rate"),
         )
     )
+
+
+def processor_receipts(volume_lines: DataFrame, entries: DataFrame, fees: DataFrame) -> DataFrame:
+    """What each processor owes per day and currency, after reversals and fees.
+
+    All three inputs name their `processor`. A feed of `entries` lists payments and reversals
+    apart, so a reversal there never stands for its payment too, as a lone volume line does.
+    """
+    amount = F.col("amount")
+    moved = entries.withColumns(
+        {
+            "gross": F.when(has_status(SETTLED), amount),
+            "reversed": F.when(has_status(REVERSED), amount),
+        }
+    )
+    daily = (
+        union_all([volume_lines, moved, fees.withColumn("fee", amount)])
+        .groupBy(F.col("reference_date").alias("business_date"), "currency", "processor")
+        .agg(
+            F.count("status").alias("line_count"),
+            *_settled_amounts(),
+            total("fee").alias("fee_amount"),
+        )
+    )
+    all_processors = F.sum("gross_amount").over(Window.partitionBy("business_date", "currency"))
+    return daily.withColumns(
+        {
+            "amount_due": (F.col("net_amount") - F.col("fee_amount")).cast(MONEY_TOTAL),
+            "gross_share": ratio("gross_amount", all_processors),
+        }
+    )

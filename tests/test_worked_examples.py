@@ -239,6 +239,15 @@ EXAMPLES = {
         where="days_after NOT BETWEEN 2 AND 8",
     ),
     "partner_fee_summary": Example("*", ["MERCH_1 03-01 BRL 1 5.00 1 200.00 30.00 165.00 0.025"]),
+    "processor_receipts": Example(
+        "business_date processor line_count gross_amount fee_amount amount_due gross_share",
+        [
+            "03-02 MAIN 2 148.01 0.00 148.01 1.0",
+            "03-04 MAIN 2 7.00 0.00 -100.01 1.0",
+            "03-05 PARTNER 2 200.00 5.00 165.00 1.0",
+            "03-10 MAIN 1 20.00 0.00 20.00 1.0",
+        ],
+    ),
     "audit_trail": Example(
         "step_no stage op outcome amount run_id",
         [
