@@ -18,6 +18,17 @@ from settlekit.storage.tables import Table
 Dates = set[date | None]
 
 
+def dates_holding(rows: DataFrame, day: str, keys: DataFrame) -> Dates:
+    """The dates of the rows that have one of some keys.
+
+    Only the keys' hashes are shuffled. A collision can add a date, but never lose one.
+    """
+    (key,) = keys.columns
+    key_hash = F.xxhash64(key).alias("_key_hash")
+    wanted = keys.dropna().select(key_hash).distinct()
+    return dates_of(lookup(rows.select(day, key_hash), wanted, "_key_hash", "semi"), day)
+
+
 def rewrite_keys(
     table: Table, keys: DataFrame, arriving: DataFrame, revise: Callable[[DataFrame], DataFrame]
 ) -> Dates:
@@ -29,8 +40,7 @@ def rewrite_keys(
     if not table.exists():
         return table.overwrite(revise(arriving.limit(0))).dates()
     day, (key,) = table.partition_by[0], keys.columns
-    vacated = lookup(table.read(), keys, key, "semi")
-    dates = dates_of(vacated.select(day).union(arriving.select(day)), day)
+    dates = dates_holding(table.read(), day, keys) | dates_of(arriving, day)
     if dates:
         stored = table.read(dates)
         kept, affected = (lookup(stored, keys, key, how) for how in ("anti", "semi"))

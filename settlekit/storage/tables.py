@@ -11,6 +11,7 @@ policy expires them. Each output takes one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
@@ -27,6 +28,11 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 MANIFEST = "manifest.json"
 
+# Snappy leaves random ids at their full length, and they are most of a payment's row.
+DENSE = "zstd"
+
+MOST_LOADS_PER_DATE = 16
+
 Check = Callable[[DataFrame], object]
 
 
@@ -109,9 +115,11 @@ class Table(_Published):
     with the `batch_id` of a stream does nothing when that batch is replayed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *partition_by: str):
+    def __init__(
+        self, spark: SparkSession, path: str, *partition_by: str, compression: str = "snappy"
+    ):
         super().__init__(spark, path)
-        self.partition_by = partition_by
+        self.partition_by, self.compression = partition_by, compression
         self._last_scan: tuple[tuple, DataFrame] | None = None
 
     def read(self, dates: Iterable[date | None] | None = None) -> DataFrame:
@@ -166,6 +174,15 @@ class Table(_Published):
             self._extend(previous, rows.schema, self._write(rows, None), set(), batch_id=batch_id)
         return self
 
+    def compact(self, most_loads: int = MOST_LOADS_PER_DATE) -> "Table":
+        """Gather into one folder each date that appends have spread over more than `most_loads`."""
+        record = self._required_record()
+        loads = Counter(map(_date_of, record["folders"]))
+        if dates := {day for day, count in loads.items() if count > most_loads}:
+            rows, kept = self.read(dates), {key: record.get(key) for key in ("batch_id", "notes")}
+            self._extend(record, rows.schema, self._write(rows, None, dates), dates, **kept)
+        return self
+
     def superseded_folders(self) -> list[str]:
         """Folders that no longer count, or never did. Safe to expire while no job is running."""
         current = set(self._required_record()["folders"])
@@ -177,7 +194,7 @@ class Table(_Published):
         load = self._new_load()
         with files.tentative_folder(self.spark, f"{self._loads}/{load}") as folder:
             writer = partitioned_writer(rows, *self.partition_by)
-            writer.parquet(folder, mode="append", compression="snappy")
+            writer.parquet(folder, mode="append", compression=self.compression)
             folders = self._partitions_of(load) if self.partition_by else [load]
             if dates is not None and (strays := set(map(_date_of, folders)) - dates):
                 listed = ", ".join(sorted(map(str, strays)))

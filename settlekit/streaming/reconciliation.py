@@ -2,13 +2,11 @@
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.domain import (
-    DELETE,
     MATCHED,
     MISMATCHED,
     REVERSED,
@@ -18,10 +16,10 @@ from settlekit.domain import (
 )
 from settlekit.functions.labels import first_label, holds
 from settlekit.operators.calendars import dates_of
-from settlekit.operators.changes import is_op, last_changes
+from settlekit.operators.changes import current_state
 from settlekit.operators.frames import union_all
 from settlekit.operators.matching import daily_results
-from settlekit.operators.merges import rewrite_keys, upsert
+from settlekit.operators.merges import dates_holding
 from settlekit.operators.settlements import (
     SETTLEMENT_COLUMNS,
     clean_lines,
@@ -37,7 +35,7 @@ from settlekit.sources.settlement_files import (
     require_headers,
 )
 from settlekit.storage.scratch import Store
-from settlekit.storage.tables import Table
+from settlekit.storage.tables import DENSE, Table
 from settlekit.streaming.arrivals import process_available
 
 
@@ -113,29 +111,34 @@ def track_settlement_status(
     """Keep the standing of every payment current from two streams, whichever side comes first.
 
     A join of two streams must forget rows after some time, and cannot take back what it has said.
-    So a table keeps each id's last change and its settlements, by date. A batch reads only the
+    So each batch adds its changes and lines to a table of events, by date. It then reads only the
     dates that hold the ids it mentions, and judges only those ids anew.
     """
     spark, key = changes.sparkSession, "transaction_id"
     change_columns = [key, "id", "op", "changed_at", "batch", "amount", "created_date"]
     both_sides = union_all([changes.select(*change_columns), valid_lines(clean_lines(raw_lines))])
-    events = Table(spark, f"{output_dir}/settlement_events", "event_date")
-    statuses = Table(spark, f"{output_dir}/settlement_status", "payment_date")
+    events = Table(spark, f"{output_dir}/settlement_events", "event_date", compression=DENSE)
+    statuses = Table(spark, f"{output_dir}/settlement_status", "payment_date", compression=DENSE)
     is_change = F.col("op").isNotNull()
 
-    def compact(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        rows = stored.unionByName(arrived)
-        return last_changes(rows.where(is_change), key).union(drop_repeats(rows.where(~is_change)))
-
-    def handle(batch: DataFrame, _: int, store: Store) -> None:
-        event_date = F.coalesce("created_date", "reference_date")
-        arrived = store(batch.withColumn("event_date", event_date))
-        touched = store(arrived.select(key).distinct())
-        dates = rewrite_keys(events, touched, arrived, partial(compact, arrived))
-        known = store(lookup(events.read(dates), touched, key, "semi"))
-        transactions = known.where(~is_op(DELETE)).select(*change_columns)
-        settlements = known.where(~is_change).select(*SETTLEMENT_COLUMNS)
-        upsert(statuses, store(settlement_status(transactions, settlements, rule)), key, touched)
+    def handle(batch: DataFrame, batch_id: int, _: Store) -> None:
+        day, arrival = F.coalesce("created_date", "reference_date"), F.lit(batch_id).cast("long")
+        events.append(batch.withColumns({"event_date": day, "arrival": arrival}), batch_id)
+        stored, is_new = events.compact().read(), F.col("arrival").eqNullSafe(arrival)
+        arrived, earlier = stored.where(is_new), stored.where(~is_new)
+        ids = arrived.select(key)
+        dates = dates_of(arrived, "event_date") | dates_holding(earlier, "event_date", ids)
+
+        nearby, touched = events.read(dates), ids.distinct()
+        known = lookup(nearby, touched, key, "semi", find_hot_keys(nearby, key))
+        transactions = current_state(known.where(is_change).select(*change_columns), key)
+        settlements = drop_repeats(known.where(~is_change).select(*SETTLEMENT_COLUMNS))
+        rows = settlement_status(transactions, settlements, rule)
+        # A status, old or new, is stored under the date of one of its id's events, or undated.
+        dates.add(None)
+        if statuses.exists():
+            rows = rows.unionByName(statuses.read(dates).join(touched, key, "anti"))
+        statuses.replace_dates(rows, dates)
 
     process_available(both_sides, f"{statuses.path}_checkpoint", handle)
     return statuses

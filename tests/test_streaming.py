@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from settlekit import Table, TableSet
 from settlekit.errors import SourceError
@@ -27,6 +28,7 @@ from tests.builders import (
     write_sources,
     write_text,
 )
+from tests.costs import costs
 from tests.oracle import assert_matches_sql, dates_rewritten, rows_of
 
 EXTRACTS = list(TRANSACTION_EXTRACTS.values())
@@ -159,3 +161,28 @@ def test_a_batch_of_one_date_neither_recounts_nor_rewrites_others(spark, tmp_pat
     assert of_events == of_statuses == {date(2025, 3, 20)}
     assert not TableSet(spark, f"{out}/live_results").table("counts").superseded_folders()
     assert rows_of(Table(spark, f"{out}/live_daily_health").read(), "result_count") == [(2,)]
+
+
+def test_a_status_batch_writes_only_its_own_events_and_the_statuses(spark, tmp_path, out):
+    follow, ids = partial(streams.follow_settlement_status, spark, str(tmp_path), out), range(100)
+    write_rows(tmp_path / EXTRACTS[0] / "a.parquet", EXTRACTS[0], [change(n) for n in ids])
+    write_rows(tmp_path / "settlement_rows/a.parquet", "settlement_rows", [line(n) for n in ids])
+    follow()
+    moved = change(1, created="2025-01-01T12:00:00", at="2025-03-20T12:00:00", op="U")
+    write_rows(tmp_path / EXTRACTS[0] / "b.parquet", EXTRACTS[0], [moved])
+    with costs(spark) as cost:
+        statuses = follow()
+    assert rows_of(statuses.groupBy("standing").count()) == [("MATCHED", 99), ("OUTSIDE_WINDOW", 1)]
+    assert cost["outputRecords"] == 1 + len(ids)
+
+
+def test_compacting_gathers_scattered_dates_and_still_knows_a_replay(spark, out):
+    table, days = Table(spark, out, "day"), [date(2025, 3, day) for day in (1, 2, 2, 2)]
+    for batch_id, day in enumerate(days):
+        rows = spark.range(batch_id, batch_id + 1).withColumn("day", F.lit(day))
+        table.append(rows, batch_id)
+    with dates_rewritten(table) as rewritten:
+        table.compact(most_loads=2).append(rows, batch_id)
+    assert rewritten == {date(2025, 3, 2)}
+    assert len(table.read().inputFiles()) == 2
+    assert rows_of(table.read()) == list(enumerate(days))
