@@ -27,9 +27,9 @@ from settlekit.operators.settlements import (
     drop_repeats,
     faulty_lines,
     file_sizes,
-    is_faulty,
     valid_lines,
     volume_lines,
+    without_valid_raw,
 )
 from settlekit.operators.skew import HotKeys, colocate, find_hot_keys, lookup
 from settlekit.session import side_by_side
@@ -132,17 +132,20 @@ class Books:
     def transactions_created(
         self, first: date, last: date, store: Store = materialize
     ) -> DataFrame:
-        """The current transactions created in a range of dates, parsing and sorting no others.
+        """The current transactions created in a range of dates.
 
         A later change may move a transaction out of the range, so the range only finds the ids.
         No change older than all those in the range can decide about them, so none is read.
+        Where the range holds most of the rest, picking its ids first would cost more than it saves.
         """
         in_range = may_fall_between("created_at", first, last)
-        found = self.with_changes(in_range).transaction_log.groupBy("transaction_id")
-        ids = store(found.agg(F.min(utc_date("changed_at")).alias("since")))
-        since = ids.agg(F.min("since")).first()[0]
+        found = self.with_changes(in_range).transaction_log
+        since, found_count = found.agg(F.min(utc_date("changed_at")), F.count("*")).first()
         recent = self.with_changes(may_fall_between("_timestamp", since))
-        return recent.of_ids(ids).transactions.where(F.col("created_date").between(first, last))
+        if 2 * found_count <= recent.transaction_log.count():
+            recent = recent.of_ids(store(found.select("transaction_id").distinct()))
+        identified = recent.transactions.where(F.col("transaction_id").isNotNull())
+        return identified.where(F.col("created_date").between(first, last))
 
     @cached_property
     def completed_transactions(self) -> DataFrame:
@@ -197,7 +200,7 @@ class Books:
 
     def parse_lines_once(self, store: Store) -> None:
         """Store the cleaned lines, for a job that goes on to use both valid and faulty ones."""
-        self.lines = store(self.lines.withColumn("raw", F.when(is_faulty(), F.col("raw"))))
+        self.lines = store(without_valid_raw(self.lines))
 
     @cached_property
     def faulty_lines(self) -> DataFrame:

@@ -65,6 +65,11 @@ def clean_lines(raw_lines: DataFrame) -> DataFrame:
     return lines.withColumn("faults", all_labels(_line_faults()))
 
 
+def without_valid_raw(lines: DataFrame) -> DataFrame:
+    """Cleaned lines with the `raw` values only of those that go to quarantine."""
+    return lines.withColumn("raw", F.when(is_faulty(), F.col("raw")))
+
+
 def valid_lines(lines: DataFrame) -> DataFrame:
     """The cleaned lines without faults, repeats included."""
     return lines.where(~is_faulty()).select(*SETTLEMENT_COLUMNS)

@@ -36,11 +36,14 @@ MOST_LOADS_PER_DATE = 16
 Check = Callable[[DataFrame], object]
 
 
-def partitioned_writer(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+def partitioned_writer(
+    rows: DataFrame, *partition_by: str, arranged: bool = False
+) -> DataFrameWriter:
     """A writer that makes few files per partition, yet spreads a large one over many tasks."""
     if not partition_by:
         return rows.write
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    dealt = rows if arranged else rows.hint("rebalance", *partition_by)
+    return dealt.write.partitionBy(*partition_by)
 
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -112,7 +115,8 @@ class Table(_Published):
     """A Parquet table. If its first partition column is a date, single dates can be replaced.
 
     A `check` is given the newly written rows, and stops their publication by raising. A write
-    with the `batch_id` of a stream does nothing when that batch is replayed.
+    with the `batch_id` of a stream does nothing when that batch is replayed. Rows are shuffled by
+    date before they are written, unless they are `arranged`: each task then writes what it holds.
     """
 
     def __init__(
@@ -161,10 +165,12 @@ class Table(_Published):
         dates: Iterable[date | None],
         check: Check | None = None,
         notes: Mapping | None = None,
+        arranged: bool = False,
     ) -> "Table":
         """Make `rows` the content of the given dates. A date without rows ends up empty."""
         previous, dates = self._newest_record(), set(dates)
-        self._extend(previous, rows.schema, self._write(rows, check, dates), dates, notes=notes)
+        written = self._write(rows, check, dates, arranged)
+        self._extend(previous, rows.schema, written, dates, notes=notes)
         return self
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
@@ -190,10 +196,12 @@ class Table(_Published):
         stored = [folder for load in loads for folder in self._partitions_of(load) or [load]]
         return [f"{self._loads}/{folder}" for folder in stored if folder not in current]
 
-    def _write(self, rows: DataFrame, check: Check | None, dates: set | None = None) -> list[str]:
+    def _write(
+        self, rows: DataFrame, check: Check | None, dates: set | None = None, arranged: bool = False
+    ) -> list[str]:
         load = self._new_load()
         with files.tentative_folder(self.spark, f"{self._loads}/{load}") as folder:
-            writer = partitioned_writer(rows, *self.partition_by)
+            writer = partitioned_writer(rows, *self.partition_by, arranged=arranged)
             writer.parquet(folder, mode="append", compression=self.compression)
             folders = self._partitions_of(load) if self.partition_by else [load]
             if dates is not None and (strays := set(map(_date_of, folders)) - dates):

@@ -26,6 +26,7 @@ from settlekit.operators.settlements import (
     drop_repeats,
     faulty_lines,
     valid_lines,
+    without_valid_raw,
 )
 from settlekit.operators.skew import colocate, find_hot_keys, lookup
 from settlekit.sources.settlement_files import (
@@ -53,15 +54,15 @@ def reconcile_new_files(
     Each batch asks only for the transactions created in the windows of its own dates.
     """
     spark = arriving.sparkSession
-    received = Table(spark, f"{output_dir}/received_lines", "reference_date")
+    received = Table(spark, f"{output_dir}/received_lines", "reference_date", compression=DENSE)
     quarantine = Table(spark, f"{output_dir}/received_quarantine")
-    results = Table(spark, f"{output_dir}/daily_results", "reference_date")
+    results = Table(spark, f"{output_dir}/daily_results", "reference_date", compression=DENSE)
 
     def handle(batch: DataFrame, batch_id: int, store: Store) -> None:
         if csv_dir:
             batch = store(bind_fields(join_continued_lines(number_lines(batch, csv_dir), store)))
             require_headers(batch)
-        lines = store(clean_lines(batch))
+        lines = store(without_valid_raw(clean_lines(batch)))
         quarantine.append(faulty_lines(lines), batch_id)
         received.append(valid_lines(lines), batch_id)
         dates = dates_of(lines, "reference_date") & received.dates()
@@ -70,7 +71,9 @@ def reconcile_new_files(
         filed = received.read(dates)
         hot_ids = find_hot_keys(filed, "transaction_id")
         settlements = drop_repeats(colocate(filed, hot_ids))
-        results.replace_dates(daily_results(transactions, settlements, dates, rule, hot_ids), dates)
+        rows = daily_results(transactions, settlements, dates, rule, hot_ids)
+        # A transaction has a row on each date of its window. The join has spread those evenly.
+        results.replace_dates(rows, dates, arranged=True)
 
     process_available(arriving, f"{received.path}_checkpoint", handle)
     return results

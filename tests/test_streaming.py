@@ -186,3 +186,14 @@ def test_compacting_gathers_scattered_dates_and_still_knows_a_replay(spark, out)
     assert rewritten == {date(2025, 3, 2)}
     assert len(table.read().inputFiles()) == 2
     assert rows_of(table.read()) == list(enumerate(days))
+
+
+def test_results_are_not_shuffled_once_per_date_of_the_window(spark, tmp_path, out):
+    changes = [change(n, created="2025-03-10T12:00:00") for n in range(500)]
+    source = write_sources(tmp_path, transactions_batch_1=changes)
+    lines = [line(day, day=f"2025-03-{day}") for day in range(10, 18)]
+    write_rows(tmp_path / "landing/settlement_rows/a.parquet", "settlement_rows", lines)
+    with costs(spark) as cost:
+        streams.follow_settlement_files(spark, source, str(tmp_path / "landing"), out)
+    assert Table(spark, f"{out}/daily_results").read().count() == len(lines) * len(changes)
+    assert cost["shuffleWriteRecords"] < 2 * len(changes)
