@@ -6,6 +6,7 @@ into ordered slices that many tasks work on. Both ways are exact, so the measure
 fast a job runs and never what it returns.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ HOT_KEY_ROWS = 100_000
 # Rows that the sample holds of a key that is just hot.
 SAMPLED_ROWS = 100
 
+# To place their boundaries Spark brings some hundred rows per slice to the application. So a slice
+# is about as large as a key that is just hot, until there are this many for each shuffle partition.
 SLICES_PER_PARTITION = 4
 
 Values = Mapping[str, Column]
@@ -48,12 +51,21 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+
+
+def _slice_count(rows: DataFrame) -> int:
+    needed = math.ceil(rows.count() / _hot_key_rows(rows))
+    return max(1, min(needed, SLICES_PER_PARTITION * _shuffle_partitions(rows)))
+
+
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """Find the hot keys from a sample. There are at most as many as shuffle partitions.
 
     This reads the key columns once, so pass a source or a stored table rather than a long plan.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    hot_rows = _hot_key_rows(rows)
     fraction = min(1.0, SAMPLED_ROWS / hot_rows)
     partitions = _shuffle_partitions(rows)
     sample = rows.select(F.xxhash64(*columns).alias("key")).sample(fraction, seed=0)
@@ -153,8 +165,7 @@ class SlicedGroups(Groups):
         following: Values | None = None,
     ) -> DataFrame:
         totals, previous, following = totals or {}, previous or {}, following or {}
-        slice_count = SLICES_PER_PARTITION * _shuffle_partitions(rows)
-        sliced = rows.repartitionByRange(slice_count, *self.keys, *order).withColumns(
+        sliced = rows.repartitionByRange(_slice_count(rows), *self.keys, *order).withColumns(
             {"_group": F.struct(*self.keys), "_slice": F.spark_partition_id()}
         )
         # Slice boundaries come from a sample, so they are fixed in storage before a second read.

@@ -16,6 +16,7 @@ from settlekit.operators.skew import (
     lookup,
     per_group,
 )
+from tests.costs import costs
 from tests.oracle import rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -67,6 +68,15 @@ def test_slices_give_what_plain_windows_give(skewed, settings):
     assert rows_of(sliced) == rows_of(compute(Groups(("key",)), skewed))
 
 
+def test_slicing_brings_only_a_small_sample_to_the_application(spark, settings):
+    settings({HOT_KEY_ROWS_SETTING: 10_000, "spark.sql.shuffle.partitions": 25})
+    rows = spark.range(0, 30_000, 1, 2).selectExpr("0 AS key", "sha2(string(id), 512) AS id")
+    with costs(spark) as cost:
+        ranked = SlicedGroups(("key",)).running(rows, ["id"], totals={"place": F.lit(1)})
+    assert [place for _, place in rows_of(ranked, "id", "place")] == list(range(1, 30_001))
+    assert cost["resultSize"] < 30_000 * 128 / 10
+
+
 def test_a_lookup_in_a_table_too_large_to_broadcast_is_split(spark, settings):
     settings(
         {
