@@ -118,11 +118,14 @@ def duplicate_keys(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def count_unique(rows: DataFrame, *keys: str) -> int:
-    """The number of rows. Raises QualityError if two of them share a key."""
-    per_key = rows.groupBy(*keys).count()
-    row_count, key_count = per_key.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    if row_count > key_count:
-        raise QualityError(f"duplicate key: {duplicate_keys(rows, *keys).first().asDict()}")
+    """The number of rows. Raises QualityError if two of them share a key.
+
+    The keys themselves are shuffled only if two of their hashes are equal.
+    """
+    per_hash = rows.groupBy(F.xxhash64(*keys)).count()
+    row_count, hash_count = per_hash.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    if row_count > hash_count and (duplicate := duplicate_keys(rows, *keys).first()):
+        raise QualityError(f"duplicate key: {duplicate.asDict()}")
     return row_count
 
 

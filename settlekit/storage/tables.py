@@ -151,11 +151,12 @@ class Table(_Published):
         check: Check | None = None,
         batch_id: int | None = None,
         notes: Mapping | None = None,
+        arranged: bool = False,
     ) -> "Table":
         """Replace the whole table."""
         previous = self._newest_record()
         if not _is_replay(previous, batch_id):
-            written = self._write(rows, check)
+            written = self._write(rows, check, arranged=arranged)
             self._publish_folders(previous, written, rows.schema, batch_id=batch_id, notes=notes)
         return self
 
@@ -256,15 +257,15 @@ class TableSet(_Published):
     What is written to them shows only through this object, until `commit` publishes all of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compression: str = "snappy"):
         super().__init__(spark, path)
+        self.compression = compression
         self._opened = super()._newest_record()
         self._tables: dict[str, dict] = dict(self._opened["tables"]) if self._opened else {}
         self._members: dict[tuple, Table] = {}
 
     def table(self, name: str, *partition_by: str) -> Table:
-        member = _Member(self.spark, f"{self.path}/{name}", partition_by, self._tables, name)
-        return self._members.setdefault((name, partition_by), member)
+        return self._members.setdefault((name, partition_by), _Member(self, name, partition_by))
 
     def commit(self, notes: Mapping | None = None) -> None:
         manifest = {name: record["files"] for name, record in self._tables.items()}
@@ -278,11 +279,10 @@ class TableSet(_Published):
 class _Member(Table):
     """A table whose record is an entry of its set's."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: tuple, records: dict, name: str
-    ):
-        super().__init__(spark, path, *partition_by)
-        self._records, self._name = records, name
+    def __init__(self, tables: TableSet, name: str, partition_by: tuple):
+        path = f"{tables.path}/{name}"
+        super().__init__(tables.spark, path, *partition_by, compression=tables.compression)
+        self._records, self._name = tables._tables, name
 
     def _newest_record(self) -> dict | None:
         return self._records.get(self._name)

@@ -3,7 +3,7 @@
 import logging
 import time
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -19,9 +19,9 @@ from settlekit.operators.calendars import dates_of, is_one_of
 from settlekit.operators.changes import distinct_changes, is_op, last_changes
 from settlekit.operators.frames import small_frame, union_all
 from settlekit.operators.merchants import merchant_dimension
-from settlekit.operators.merges import Dates, Mirror, replace_changed_dates, upsert
+from settlekit.operators.merges import Dates, Mirror, dates_holding, replace_changed_dates, upsert
 from settlekit.operators.runs import attach_run, run_dimension
-from settlekit.operators.settlements import volume_lines
+from settlekit.operators.settlements import drop_repeats, volume_lines
 from settlekit.operators.skew import colocate, find_hot_keys, lookup
 from settlekit.progress import Progress
 from settlekit.quality import rules
@@ -33,7 +33,7 @@ from settlekit.sources.extracts import added_columns
 from settlekit.sources.layouts import CORE_SOURCES, layout_of
 from settlekit.sources.settlement_files import require_headers
 from settlekit.storage.scratch import Store, interim_storage
-from settlekit.storage.tables import Table, TableSet
+from settlekit.storage.tables import DENSE, Table, TableSet
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +77,7 @@ class Warehouse(TableSet):
     """The warehouse in an output folder, as it was last published. Index it by table name."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, f"{output_dir}/warehouse")
+        super().__init__(spark, f"{output_dir}/warehouse", DENSE)
         self.stages = Table(spark, f"{output_dir}/warehouse_stages")
 
     def __getitem__(self, name: str) -> Table:
@@ -167,18 +167,29 @@ class _Load:
 
         side_by_side(self.spark, *[partial(write, name) for name in writers])
 
-    def _overwrite(self, contents: Mapping[str, DataFrame]) -> None:
-        def overwrite(rows: DataFrame, table: Table) -> None:
-            table.overwrite(rows)
+    def _overwrite(self, contents: Mapping[str, DataFrame], arranged: Collection[str] = ()) -> None:
+        def overwrite(name: str, table: Table) -> None:
+            table.overwrite(contents[name], arranged=name in arranged)
 
-        self._write({name: partial(overwrite, rows) for name, rows in contents.items()})
+        self._write({name: partial(overwrite, name) for name in contents})
 
     def rebuild(self, books: Books) -> None:
-        results, _ = side_by_side(
+        results, _, hot_changes, hot_lines = side_by_side(
             self.spark,
             lambda: self.store(attach_run(books.results, books.effective_runs)),
             lambda: books.parse_lines_once(self.store),
+            lambda: books.hot_changed_ids,
+            lambda: books.hot_settled_ids,
         )
+        # Copies share their date, so one shuffle both brings them together and lays out the table.
+        # A hot id's copies have to be thinned out before they meet, which takes a shuffle more.
+        changes, lines, arranged = books.transaction_log, books.valid_lines, set()
+        if not hot_changes:
+            changes = changes.repartitionByRange("changed_at", "transaction_id")
+            arranged.add("compliance_history")
+        if not hot_lines:
+            lines = lines.repartitionByRange("reference_date", "settled_at", "transaction_id")
+            arranged.add("fact_settlement")
         deletes = last_changes(books.transaction_log.where(is_op(DELETE)), "transaction_id")
         self._overwrite(
             {
@@ -186,11 +197,12 @@ class _Load:
                 "dim_run": _run_rows(books),
                 "fact_transaction": books.transactions,
                 "deleted_transactions": deletes,
-                "compliance_history": _history_rows(books.transaction_log),
-                "fact_settlement": books.settlements,
+                "compliance_history": _history_rows(changes),
+                "fact_settlement": drop_repeats(lines),
                 "quarantine": books.faulty_lines,
                 **_split_results(results),
-            }
+            },
+            arranged,
         )
         # The summaries read the stored facts, which are already parsed and free of repeats.
         health, volume = self._health(None), self._volume(None)
@@ -277,7 +289,9 @@ class _Load:
         return lookup(table.read(), ids, "transaction_id", "semi")
 
     def _volume_dates(self, filed_dates: Dates) -> Dates:
-        related = dates_of(self._related_settlements(filed_dates), "reference_date")
+        table = self.tables["fact_settlement"]
+        ids = table.read(filed_dates).select("transaction_id")
+        related = dates_holding(table.read(), "reference_date", ids)
         return self.rewritten["fact_transaction"] | filed_dates | related
 
     def _volume(self, dates: Dates | None) -> DataFrame:

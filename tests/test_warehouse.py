@@ -1,6 +1,7 @@
 """Loading the warehouse by date, gating it, answering from it and exporting it."""
 
 import json
+import random
 from datetime import date
 from pathlib import Path
 
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from settlekit import Table, Warehouse
 from settlekit.errors import QualityError, SourceError
 from settlekit.plans import compliance, finance, operations, warehouse
-from settlekit.quality.rules import STOP, Rule
+from settlekit.quality.rules import STOP, Rule, count_unique
 from tests.builders import change, line, merchant, result, run, write_sources
+from tests.costs import costs
 from tests.oracle import rows_of
 
 SOURCES = {
@@ -132,3 +134,29 @@ def test_other_tools_see_each_row_of_the_last_complete_export_once(spark, built,
     assert row_counts("warehouse_snapshot/manifest.json") == expected
     assert row_counts("warehouse/manifest.json") == expected
     assert len(list(Path(built, "warehouse_snapshot/_loads").iterdir())) == 2
+
+
+@pytest.fixture
+def bulky(tmp_path) -> tuple[str, int]:
+    """Sources whose changes, and lines, are mostly long random texts; and the size of those."""
+    rng = random.Random(0)
+    # The descriptions and references are made up for the test.
+    texts = [rng.randbytes(2_000).hex() for _ in range(200)]
+    changes = [change(n, description=text) for n, text in enumerate(texts)]
+    lines = [line(n, processor_reference=text) for n, text in enumerate(texts)]
+    sources = SOURCES | {"transactions_batch_1": changes, "settlement_rows": lines}
+    return write_sources(tmp_path / "bulky", **sources), sum(map(len, texts))
+
+
+def test_a_first_load_shuffles_history_and_settlements_once_to_store_them(spark, bulky, out):
+    source, size = bulky
+    with costs(spark) as cost:
+        warehouse.load_warehouse_day(spark, source, out, date(2025, 3, 20))
+    # Current transactions take two shuffles; history, settlements and their volume take one each.
+    assert cost["shuffleWriteBytes"] < 6 * size
+
+
+def test_keys_that_only_share_their_hash_are_not_duplicates(spark):
+    rows = spark.sql("SELECT * FROM VALUES (1, NULL), (NULL, 1) AS keys(a, b)")
+    assert rows.select(F.xxhash64("a", "b")).distinct().count() == 1
+    assert count_unique(rows, "a", "b") == 2
