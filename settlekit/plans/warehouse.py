@@ -149,7 +149,8 @@ def export_warehouse_snapshot(
     with Release(spark, f"{out}/warehouse_snapshot").replacement(**parts) as folder:
 
         def export(name: str) -> tuple[str, DataFrame]:
-            return name, write_parquet(warehouse[name].read(), f"{folder}/{name}")
+            rows = warehouse[name].read()
+            return name, write_parquet(rows, f"{folder}/{name}", compression=warehouse.compression)
 
         exported = dict(side_by_side(spark, *[partial(export, name) for name in SHAPES]))
         return write_parquet(_control_totals(exported), f"{folder}/control_totals")

@@ -46,9 +46,11 @@ def partitioned_writer(
     return dealt.write.partitionBy(*partition_by)
 
 
-def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write Snappy Parquet to a new folder and return its contents."""
-    partitioned_writer(rows, *partition_by).parquet(path, compression="snappy")
+def write_parquet(
+    rows: DataFrame, path: str, *partition_by: str, compression: str = "snappy"
+) -> DataFrame:
+    """Write Parquet to a new folder and return its contents."""
+    partitioned_writer(rows, *partition_by).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

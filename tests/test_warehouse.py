@@ -160,3 +160,15 @@ def test_keys_that_only_share_their_hash_are_not_duplicates(spark):
     rows = spark.sql("SELECT * FROM VALUES (1, NULL), (NULL, 1) AS keys(a, b)")
     assert rows.select(F.xxhash64("a", "b")).distinct().count() == 1
     assert count_unique(rows, "a", "b") == 2
+
+
+def test_a_snapshot_is_as_dense_as_the_warehouse_that_it_builds(spark, bulky, out):
+    source, size = bulky
+    with costs(spark) as cost:
+        warehouse.export_warehouse_snapshot(spark, source, out)
+    assert cost["shuffleWriteBytes"] < 6 * size
+    manifest = json.loads(Path(out, "warehouse_snapshot/manifest.json").read_text())
+    files = Path(manifest["fact_settlement"])
+    read_back = duckdb.sql(f"SELECT sum(len(processor_reference)) FROM '{files}'")
+    assert read_back.fetchall() == [(size,)]
+    assert sum(file.stat().st_size for file in files.parent.glob(files.name)) < 0.75 * size
