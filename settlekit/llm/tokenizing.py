@@ -2,7 +2,9 @@
 
 import functools
 import itertools
+import json
 import os
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -19,6 +21,13 @@ from settlekit.llm.batches import Columns, map_partitions
 REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 2_000
 
+# Latin, Greek and Cyrillic letters, no two of which combine when a text is normalized.
+LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+
+# Steps ahead of the model that treat each letter by itself and keep a run of letters whole.
+LETTERWISE_STEPS = {"Sequence", "NFC", "Lowercase", "ByteLevel"}
+LETTERWISE_PATTERNS = {r"\s+", r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+
 # First bytes, in UTF-8, of all white space beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -30,10 +39,20 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _cut_before_words(texts: pa.Array, unsafe_leads: set[int]) -> tuple[pa.Array, np.ndarray]:
+def _character_before(content: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The code point that ends ahead of each place in UTF-8, or 0 if it takes over two bytes."""
+    lead, last = (content[np.maximum(places - back, 0)].astype(np.int32) for back in (2, 1))
+    is_pair = (lead >= 0xC2) & (lead < 0xE0) & (last >> 6 == 2)
+    return np.select([last < 0x80, is_pair], [last, (lead & 0x1F) << 6 | last & 0x3F])
+
+
+def _cut_into_words(
+    texts: pa.Array, unsafe_leads: set[int], is_letter: np.ndarray, is_mark: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before the last white space ahead of each word: the parts, and bounds by text.
 
-    A word that begins with one of `unsafe_leads` stays joined to what precedes it.
+    A word that begins with one of `unsafe_leads` stays joined to what precedes it. Texts are also
+    cut between a letter and a mark, both given by code point, so punctuation makes no word new.
     """
     content, bounds = from_binary(texts)
     here, following = content[:-1], content[1:]
@@ -43,15 +62,36 @@ def _cut_before_words(texts: pa.Array, unsafe_leads: set[int]) -> tuple[pa.Array
         is_cut[: len(here)] &= following != lead
     is_cut[bounds - 1] = False
     is_cut[bounds] = True
+    marks = np.flatnonzero(is_mark[following]) + 1
+    is_cut[marks[is_letter[_character_before(content, marks)]]] = True
     cuts = np.flatnonzero(is_cut)
     return to_binary(content, cuts), np.searchsorted(cuts, bounds)
 
 
+def _is_letterwise(step: dict | None) -> bool:
+    """Whether a normalizer or pre-tokenizer, as defined in JSON, has only letterwise steps."""
+    if step is None:
+        return True
+    pattern = step.get("pattern", {}).get("Regex")
+    inner = [*step.get("normalizers", ()), *step.get("pretokenizers", ())]
+    is_known = step["type"] in LETTERWISE_STEPS or pattern in LETTERWISE_PATTERNS
+    return is_known and all(map(_is_letterwise, inner))
+
+
+def _portions(words: pa.Array) -> Iterator[pa.Array]:
+    for start in range(0, len(words), WORDS_PER_CALL):
+        yield words.slice(start, WORDS_PER_CALL)
+
+
 class WordwiseTokenizer:
     """Encodes texts word by word and remembers the words that it met most recently.
 
     The ids equal those of the whole text, provided that no token reaches across the white space
     before a word. A tokenizer that fails this on a probe text is refused.
+
+    Normalizing and splitting a word costs the library several times what its model does. Where
+    those steps are letterwise, it is asked once what they make of each letter, and a plain word,
+    which is a space and letters, goes straight to the model.
     """
 
     def __init__(self, definition: str) -> None:
@@ -60,20 +100,60 @@ class WordwiseTokenizer:
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._unsafe_leads = {*WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)}
+        self._is_mark, self._spelling = np.zeros(256, bool), {}
+        if self._knows_steps(json.loads(definition)):
+            marks = set(string.punctuation).difference(*(token.content for token in added))
+            self._is_mark[[ord(mark) for mark in marks if self._stands_apart(mark)]] = True
+            self._spelling = self._learn_spelling()
+        self._is_letter = np.isin(np.arange(0x800), list(self._spelling.keys() - {ord(" ")}))
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
         self._ages = np.zeros(0, np.int32)
-        whole = self._tokenizer.encode(PROBE, add_special_tokens=False).ids
-        if self.encode(pa.array([PROBE]))[0].tolist() != whole:
+        if self.encode(pa.array([PROBE]))[0].tolist() != self._whole(PROBE):
             raise ValueError("the tokenizer must split texts at white space")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds by text."""
-        words, word_bounds = _cut_before_words(texts, self._unsafe_leads)
+        words, word_bounds = _cut_into_words(
+            texts, self._unsafe_leads, self._is_letter, self._is_mark
+        )
         encoded = words.dictionary_encode()
         ids, bounds = from_lists(self._ids_of(encoded.dictionary).take(encoded.indices))
         return ids, bounds[word_bounds]
 
+    def _whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _parts(self, text: str) -> list[str]:
+        """What the model is given for a text."""
+        normalizer = self._tokenizer.normalizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _knows_steps(self, definition: dict) -> bool:
+        """Whether all steps are letterwise, and no added token can hide in a plain word."""
+        steps = definition.get("normalizer"), definition.get("pre_tokenizer")
+        may_hide = any(
+            token.normalized or token.single_word or token.content[0] not in string.punctuation
+            for token in self._tokenizer.get_added_tokens_decoder().values()
+        )
+        return steps[1] is not None and all(map(_is_letterwise, steps)) and not may_hide
+
+    def _stands_apart(self, mark: str) -> bool:
+        """Whether the tokenizer itself splits between a letter and the mark, and adds nothing."""
+        rests = [mark + rest for rest in ("", "s", "cd", "1", " a", mark)]
+        word = self._parts(" ab")
+        return all(self._parts(f" ab{rest}") == word + self._parts(rest) for rest in rests)
+
+    def _learn_spelling(self) -> dict[int, str]:
+        """How the model is given the space before a word, and each letter that splits no word."""
+        space, spelling = "".join(self._parts(" a")).removesuffix("a"), {}
+        for letter in LETTERS:
+            image = "".join(self._parts(f" {letter}")).removeprefix(space)
+            if image and self._parts(f" {letter}a{letter}") == [f"{space}{image}a{image}"]:
+                spelling[ord(letter)] = image
+        return spelling and spelling | {ord(" "): space}
+
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > REMEMBERED_WORDS:
             recent = np.argsort(self._ages, kind="stable")[: REMEMBERED_WORDS * 3 // 4]
@@ -85,22 +165,41 @@ class WordwiseTokenizer:
         places = np.full(len(words), -1)
         places[wanted_as[known]] = known
         new = np.flatnonzero(places < 0)
+        is_plain = self._is_plain(words.take(new))
+        plain, others = new[is_plain], new[~is_plain]
+        new = np.concatenate([plain, others])
         places[new] = len(self._words) + np.arange(len(new))
 
+        answers = [
+            *map(self._ask_model, _portions(words.take(plain))),
+            *map(self._ask_library, _portions(words.take(others))),
+        ]
         self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._ids = pa.concat_arrays([self._ids, *self._ask_library(words.take(new))])
+        self._ids = pa.concat_arrays([self._ids, *answers])
         self._ages = np.pad(self._ages + 1, (0, len(new)))
         self._ages[known] = 0
         return self._ids.take(places)
 
-    def _ask_library(self, words: pa.Array) -> Iterator[pa.ListArray]:
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words.slice(start, WORDS_PER_CALL).to_numpy(zero_copy_only=False)
-            texts = [word.decode(errors="replace") for word in some]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids = np.fromiter(itertools.chain.from_iterable(lists), np.uint32)
-            yield to_lists(ids, bounds_of(np.fromiter(map(len, lists), np.int64)))
+    def _is_plain(self, words: pa.Array) -> np.ndarray:
+        if not self._spelling:
+            return np.zeros(len(words), bool)
+        letters = "".join(map(chr, np.flatnonzero(self._is_letter)))
+        matches = pc.match_substring_regex(words.view(pa.large_string()), f"^ [{letters}]+$")
+        return matches.to_numpy(zero_copy_only=False)
+
+    def _ask_model(self, words: pa.Array) -> pa.ListArray:
+        lines = from_binary(words)[0].tobytes().replace(b" ", b"\n ").decode()
+        parts = lines.translate(self._spelling).split("\n")[1:]
+        lists = list(map(self._tokenizer.model.tokenize, parts))
+        ids = np.array([token.id for tokens in lists for token in tokens], np.uint32)
+        return to_lists(ids, bounds_of(np.fromiter(map(len, lists), np.int64)))
+
+    def _ask_library(self, words: pa.Array) -> pa.ListArray:
+        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        lists = [encoding.ids for encoding in encodings]
+        ids = np.fromiter(itertools.chain.from_iterable(lists), np.uint32)
+        return to_lists(ids, bounds_of(np.fromiter(map(len, lists), np.int64)))
 
 
 @functools.lru_cache(maxsize=1)

@@ -1,6 +1,9 @@
 import heapq
+import itertools
 import random
+import string
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from tokenizers.models import WordLevel
+from tokenizers.normalizers import Replace
 
 from settlekit.llm import tokenizing
 from settlekit.llm.arrays import bounds_of
@@ -33,6 +37,38 @@ def test_wordwise_ids_equal_those_of_whole_texts(name, monkeypatch):
         assert [row.tolist() for row in np.split(ids, bounds[1:-1])] == [e.ids for e in expected]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_punctuation_and_every_letter_get_the_ids_of_whole_texts(name):
+    library = Tokenizer.from_file(tokenizer_path(name))
+    rng = random.Random(0)
+    # These jumbled texts are made up for the test.
+    parts = [*string.punctuation, *" \nasTéΣİ1\u0338" * 5, "'ll", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(5_000)]
+    letters = [letter for letter in map(chr, range(0x1200)) if letter.isalpha()]
+    texts += [f" {one} {one}{rng.choice(letters[:1_000])} b{one}, {one * 3}." for one in letters]
+    ids, bounds = WordwiseTokenizer(library.to_str()).encode(pa.array(texts))
+    expected = library.encode_batch(texts, add_special_tokens=False)
+    assert [row.tolist() for row in np.split(ids, bounds[1:-1])] == [e.ids for e in expected]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_plain_words_are_not_normalized_and_split_one_by_one(name):
+    wordwise = WordwiseTokenizer(Path(tokenizer_path(name)).read_text("utf-8"))
+    library = wordwise._tokenizer = Mock(wraps=wordwise._tokenizer)
+    words = ["".join(letters) for letters in itertools.product("abcDéЖ", repeat=3)]
+    wordwise.encode(pa.array(["".join(f" {word};" for word in words)]))
+    assert [call.args[0] for call in library.encode_batch_fast.call_args_list] == [[";"]]
+
+
+def test_steps_and_added_tokens_that_span_letters_are_applied():
+    replacing, extended = (Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")) for _ in "ab")
+    replacing.normalizer = Replace("ph", "f")
+    extended.add_tokens(["lephan"])
+    for library in (replacing, extended):
+        ids, _ = WordwiseTokenizer(library.to_str()).encode(pa.array(["an elephant."]))
+        assert ids.tolist() == library.encode("an elephant.", add_special_tokens=False).ids
+
+
 def test_a_tokenizer_that_ignores_white_space_is_refused():
     with pytest.raises(ValueError, match="white space"):
         WordwiseTokenizer(Tokenizer(WordLevel({"?": 0}, unk_token="?")).to_str())
