@@ -139,7 +139,8 @@ class Books:
         Where the range holds most of the rest, picking its ids first would cost more than it saves.
         """
         in_range = may_fall_between("created_at", first, last)
-        found = self.with_changes(in_range).transaction_log
+        changes = self.with_changes(in_range).transaction_log
+        found = store(changes.select("transaction_id", "changed_at"))
         since, found_count = found.agg(F.min(utc_date("changed_at")), F.count("*")).first()
         recent = self.with_changes(may_fall_between("_timestamp", since))
         if 2 * found_count <= recent.transaction_log.count():
